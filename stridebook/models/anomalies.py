@@ -13,7 +13,7 @@ from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources.tables import ACTIVITIES, SPANS, STEPS
 
-# A span is suspicious from this many spreads above the athlete's usual speed.
+# A span is suspicious from this many spreads above the athlete's brisk speed.
 SUSPICIOUS_SCORE = 3.5
 # Metres a second beyond any road or rail trip, and metres beyond any one step.
 FASTEST_VEHICLE = 90
@@ -35,21 +35,23 @@ def span_speed() -> Column:
 
 
 def movement_profiles(spans: DataFrame) -> DataFrame:
-    """Each athlete's ``centre`` and ``spread`` of log speed, drawn towards the typical athlete's.
+    """Each athlete's ``brisk`` log speed and its ``spread``, drawn towards the typical athlete's.
 
-    Both come from quantiles, so the anomalies themselves hardly move them.
+    Walking and running make two humps, and a spread across both would excuse a runner's car trips.
+    So ``brisk`` is the 90th percentile, and the spread comes from the slower half alone. Being
+    quantiles, neither is moved much by the anomalies themselves.
     """
-    quantiles = F.percentile_approx(F.log(span_speed()), [0.5, 0.9], 1000)
+    quantiles = F.percentile_approx(F.log(span_speed()), [0.1, 0.5, 0.9], 1000)
     own = materialize(
         spans.where(span_speed().isNotNull())
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("spans"),
-            quantiles[0].alias("centre"),
+            quantiles[2].alias("brisk"),
             ((quantiles[1] - quantiles[0]) / _P90_SIGMAS).alias("spread"),
         )
     )
-    centre, spread = own.agg(*(F.percentile_approx(n, 0.5) for n in ("centre", "spread"))).first()
+    brisk, spread = own.agg(*(F.percentile_approx(n, 0.5) for n in ("brisk", "spread"))).first()
     trust = F.col("spans") / (F.col("spans") + _HALF_TRUST_SPANS)
 
     def blend(name: str, typical: float | None) -> Column:
@@ -57,7 +59,7 @@ def movement_profiles(spans: DataFrame) -> DataFrame:
 
     return own.withColumns(
         {
-            "centre": blend("centre", centre),
+            "brisk": blend("brisk", brisk),
             "spread": F.greatest(blend("spread", spread), F.lit(_LEAST_SPREAD)),
         }
     )
@@ -97,14 +99,14 @@ def score_spans(
         .join(profiles, "athlete_id", "left")
         .join(day_steps, HEALTH_DAY, "left")
         .join(logged_hours, ["athlete_id", "cell"], "left")
-        .withColumn("score", (F.log(speed) - F.col("centre")) / F.col("spread"))
+        .withColumn("score", (F.log(speed) - F.col("brisk")) / F.col("spread"))
         .select(
             "athlete_id",
             "row_id",
             timestamp_from_ms(F.col("start_time")).alias("span_start"),
             "distance",
             "speed",
-            F.exp("centre").alias("usual_speed"),
+            F.exp("brisk").alias("brisk_speed"),
             "score",
             verdict.alias("verdict"),
         )
@@ -114,7 +116,7 @@ def score_spans(
 def span_anomaly_scores(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Learn each athlete's usual speed, and score every span by how far it lies above that.
+    """Learn how fast each athlete usually moves, and score every span by how far it exceeds that.
 
     ``verdict`` is 'sensor_fault' for impossible values, 'unscored' without a speed, and 'usual'
     for a low score. A high score is a 'logged_activity' if one explains it, a 'vehicle' if speed or

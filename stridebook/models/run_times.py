@@ -125,7 +125,8 @@ def race_time_forecast(
     model.write().overwrite().save(f"{folder}/model")
 
     seconds = F.col("baseline_seconds") * F.exp(clamp(linear_score(model), -1, 1))
-    predicted = races.where(F.col("date") >= train_before).withColumn("predicted_seconds", seconds)
+    later = examples.where(F.col("date") >= train_before)
+    predicted = later.select(*races.columns, seconds.alias("predicted_seconds"))
     stored = write_table(predicted, f"{folder}/predictions")
     _report(stored, folder, F.col("baseline_seconds"))
     return stored

@@ -1,7 +1,7 @@
 """Groups of runners with similar habits."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import week_start
@@ -51,14 +51,25 @@ def _scales(habits: DataFrame) -> Row:
     ).first()
 
 
-def _cluster(points: DataFrame, segments: int) -> KMeansModel:
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     """K-means run to rest, from another start whenever a segment has stayed empty."""
-    wanted = points.select(*HABITS).distinct().limit(segments).count()
+    some = points.select("features").distinct().limit(segments + 1).collect()
+    if len(some) <= segments:
+        return sorted(point.features for point in some)
     for seed in range(_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3, initSteps=2 + seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
+        learner = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3)
+        model = learner.fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
-    return model
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number of the centre that is nearest to ``features``."""
+    squares = F.array(
+        *(sum((F.get("features", n) - z) ** 2 for n, z in enumerate(centre)) for centre in centres)
+    )
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
 
 
 def athlete_segments(
@@ -66,7 +77,8 @@ def athlete_segments(
 ) -> DataFrame:
     """Cluster runners by how often, how far and how fast they run.
 
-    K-means works on z-scores. Stores the ``centres``, both as z-scores and in the habits' units.
+    K-means works on z-scores, and segments are numbered from the least frequent runners up.
+    Stores the ``centres``, both as z-scores and in the habits' own units.
     """
     folder = job_folder(spark, "athlete_segments", output)
     habits = materialize(running_habits(activities.current_runs(ACTIVITIES.read(spark, data_dir))))
@@ -79,13 +91,12 @@ def athlete_segments(
         for name, (mean, spread) in zip(HABITS, scales)
     ]
     points = habits.select("*", as_features(z_scores))
-    model = _cluster(points, segments)
+    centres = _centres(points, segments)
 
-    listed = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    centres = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("segment", "z_scores"))
+    listed = spark.tvf.posexplode(F.lit(centres)).toDF("segment", "z_scores")
     in_units = {
         name: F.get("z_scores", place) * scales[name].spread + scales[name].mean
         for place, name in enumerate(HABITS)
     }
-    write_table(centres.withColumns(in_units), f"{folder}/centres")
-    return model.transform(points).select(*habits.columns, F.col("prediction").alias("segment"))
+    write_table(listed.withColumns(in_units), f"{folder}/centres")
+    return points.select(*habits.columns, _nearest(centres).alias("segment"))

@@ -36,7 +36,7 @@ def with_preceding(
     with the order columns is the previous row, which makes this a lag and an as-of join too.
     """
     aggregate, combine = _AGGREGATES[how]
-    blocks = [*keys, "_block"]
+    given, blocks = rows.columns, [*keys, "_block"]
     rows = rows.withColumns({"_block": block, "_value": value})
 
     def before(partition: Sequence[str], *by: Column | str) -> Column:
@@ -56,7 +56,7 @@ def with_preceding(
         rows.withColumn("_within", before(blocks, *order))
         .join(summaries, blocks)
         .withColumn("preceding", combine(F.col("_carried"), F.col("_within")))
-        .drop("_block", "_value", "_within", "_carried")
+        .select(*given, "preceding", "overall")
     )
 
 

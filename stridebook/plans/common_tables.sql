@@ -1,16 +1,16 @@
 -- Table expressions that every job's SQL may use. Those it does not name cost nothing.
 WITH weighings AS (
     SELECT * REPLACE (if(isnan(weight), NULL, weight) AS weight),
-           epoch_ms(local_date_time)::DATE AS local_date
+           try(epoch_ms(local_date_time))::DATE AS local_date
     FROM weight_record_table
 ),
 spans AS (
     SELECT * REPLACE (if(isnan(distance), NULL, distance) AS distance),
-           epoch_ms(local_date_time_start_time)::DATE AS local_date
+           try(epoch_ms(local_date_time_start_time))::DATE AS local_date
     FROM distance_record_table
 ),
 step_spans AS (
-    SELECT *, epoch_ms(local_date_time_start_time)::DATE AS local_date FROM steps_record_table
+    SELECT *, try(epoch_ms(local_date_time_start_time))::DATE AS local_date FROM steps_record_table
 ),
 weight_days AS (
     SELECT athlete_id, local_date, avg(weight) AS weight
