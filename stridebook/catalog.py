@@ -14,9 +14,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function whose only positional parameters are ``spark`` and ``data_dir``."""
     found = {}
     for package in map(import_module, _PACKAGES):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
+        for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = import_module(listed.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                is_own = function.__module__ == listed.name and not name.startswith("_")
                 if is_own and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
                     found[name] = function
     return found

@@ -9,7 +9,6 @@ from typing import get_args, get_origin
 
 from stridebook.catalog import jobs
 from stridebook.session import get_session
-from stridebook.sinks.tables import write_table
 
 _OPTION_HELP = {
     "as_of": "the run date",
@@ -53,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
-        command.add_argument("--save", help="store the result as Parquet in this folder")
+        command.add_argument("--save", help="store the result as Parquet in this new folder")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser
 
@@ -82,6 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = job(get_session(), **options)
     if save:
-        result = write_table(result, save)
+        result.write.parquet(save)
+        result = result.sparkSession.read.parquet(save)
     if show:
         result.show(show, truncate=40)

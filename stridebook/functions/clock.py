@@ -55,11 +55,6 @@ def slot(time: Column, width: int) -> Column:
     return F.floor(time / width)
 
 
-def hour_slot(timestamp: Column) -> Column:
-    """Whole hours from the epoch to a zone-less timestamp."""
-    return F.unix_date(timestamp.cast("date")).cast("long") * 24 + F.hour(timestamp)
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
@@ -77,9 +72,10 @@ def month_of_ms(ms: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd`` as a date; null for any other text."""
-    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
+    return F.regexp_extract(text, rf"\A({_ISO_DATE})\z", 1).try_cast("date")
 
 
 def parse_wall_clock(text: Column) -> Column:
     """Exactly ``yyyy-MM-ddTHH:mm:ss`` as a zone-less timestamp; a trailing Z shifts nothing."""
-    return F.when(text.rlike(rf"\A{_ISO_DATE}T\d\d:\d\d:\d\dZ?\z"), text.try_cast("timestamp_ntz"))
+    clock = F.regexp_extract(text, rf"\A({_ISO_DATE}T\d\d:\d\d:\d\d)Z?\z", 1)
+    return clock.try_cast("timestamp_ntz")

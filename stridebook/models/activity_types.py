@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stridebook.functions.clock import midnight
 from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import error_rate, report_errors
-from stridebook.models.regression import as_features, for_mllib, with_prior
+from stridebook.models.examples import as_features, for_mllib, in_fixed_order, with_prior
 from stridebook.operators import activities
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
@@ -58,7 +58,8 @@ def activity_type_classifier(
         .select(*shown, "label", "is_training", as_features(features, missing=-1.0))
     )
     training = described.where("is_training")
-    examples = with_prior(training.withColumn("weight", F.lit(1.0)), len(features)).withMetadata(
+    weighted = in_fixed_order(training, "activity_id").withColumn("weight", F.lit(1.0))
+    examples = with_prior(weighted, len(features)).withMetadata(
         "label", {"ml_attr": {"type": "nominal", "vals": KNOWN_TYPES}}
     )
     learner = RandomForestClassifier(

@@ -14,7 +14,8 @@ from stridebook.functions.clock import week_start
 from stridebook.functions.units import run_miles
 from stridebook.functions.values import sum_or_zero
 from stridebook.models.evaluation import mean_absolute_error, report, report_errors
-from stridebook.models.regression import as_features, fit_robust, linear_score, with_prior
+from stridebook.models.examples import as_features, with_prior
+from stridebook.models.regression import fit_robust, linear_score
 from stridebook.operators import activities
 from stridebook.operators.activities import ATHLETE_WEEK
 from stridebook.sinks.folders import job_folder
@@ -32,7 +33,7 @@ _TOLERANCE_MILES = 3.0
 
 
 def monday_views(runs: DataFrame, before: date) -> DataFrame:
-    """For each athlete and Monday with a run in the four weeks before it: that past, and the sequel.
+    """For each athlete and Monday with a run in the four weeks before: the past and the sequel.
 
     The past is ``miles_k`` and ``runs_k`` for the week k weeks back, ``baseline_miles`` and
     ``days_idle``. The sequel is ``actual_miles`` in the coming week and ``lapsed``.

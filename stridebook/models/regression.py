@@ -1,55 +1,27 @@
 """Linear regression that a few wild values, such as faulty tracks, cannot pull away."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.values import clamp
+from stridebook.models.examples import with_prior
 from stridebook.sinks.tables import materialize, write_table
 
 _REWEIGHTINGS = 2
-_MEDIAN_ACCURACY = 1000
 # An athlete's own level counts half once they have this many training rows.
 _HALF_TRUST_ROWS = 1
 
 
-def as_features(values: Sequence[Column], missing: float = 0.0) -> Column:
-    """The array ``features``, with no nulls in it."""
-    filled = (F.coalesce(value.cast("double"), F.lit(missing)) for value in values)
-    return F.array(*filled).alias("features")
-
-
-def for_mllib(rows: DataFrame) -> DataFrame:
-    """Turn ``features`` into the vectors that MLlib reads."""
-    return rows.withColumn("features", array_to_vector(F.col("features")))
-
-
 def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """A linear model's output for ``features`` as a plain expression, which Spark compiles."""
-    terms = (F.get("features", place) * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("features", place) * weight for place, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))
 
 
-def log_ratio(value: Column, usual: Column | float) -> Column:
-    """A positive value against a usual one as a label, with absurd ratios held finite."""
-    return clamp(F.log(value / usual), -10, 10)
-
-
-def with_prior(examples: DataFrame, width: int, labels: Sequence[float] = (0.0,)) -> DataFrame:
-    """Add an almost weightless example per label, so that a fit exists with any history or none."""
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        as_features([F.lit(0)] * width),
-        F.explode(F.lit(list(labels))).alias("label"),
-        F.lit(1e-3).alias("weight"),
-    )
-    return for_mllib(examples.select("features", "label", "weight").union(prior))
-
-
 def fit_robust(examples: DataFrame, width: int, tolerance: float) -> LinearRegressionModel:
     """Huber regression of ``label`` on ``features``, by a few passes of weighted least squares.
 
@@ -112,12 +84,12 @@ class PersonalModel:
 
     @classmethod
     def _with_levels(cls, shared: LinearRegressionModel, levels: DataFrame) -> "PersonalModel":
-        (usual,) = levels.agg(F.percentile_approx("level", 0.5, _MEDIAN_ACCURACY)).first()
+        (usual,) = levels.agg(F.percentile_approx("level", 0.5)).first()
         return cls(shared, levels, usual or 0.0)
 
 
 def _medians(rows: DataFrame, value: Column) -> DataFrame:
     return rows.groupBy("athlete_id").agg(
-        F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY).alias("level"),
+        F.percentile_approx(value, 0.5).alias("level"),
         F.count("*").alias("examples"),
     )

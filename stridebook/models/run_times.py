@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from stridebook.functions.units import RACE_METRES
 from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import median_relative_error, report_errors
-from stridebook.models.regression import (
-    PersonalModel,
-    as_features,
-    fit_robust,
-    linear_score,
-    log_ratio,
-)
+from stridebook.models.examples import as_features, log_ratio
+from stridebook.models.regression import PersonalModel, fit_robust, linear_score
 from stridebook.operators import activities
 from stridebook.operators.activities import WORKOUT_TYPES
 from stridebook.operators.quantiles import expanding_median
@@ -66,7 +61,8 @@ def run_time_model(
     runs = materialize(
         activities.current_runs(ACTIVITIES.read(spark, data_dir))
         .where("distance > 0")
-        .select(*_RUN, positive(F.col("moving_time")).alias("actual_seconds"), as_features(features))
+        .withColumn("actual_seconds", positive(F.col("moving_time")))
+        .select(*_RUN, "actual_seconds", as_features(features))
     )
     is_training = (F.col("date") < train_before) & F.isnotnull("actual_seconds")
     training = runs.where(is_training).withColumn("label", log_ratio(_pace(), _DEFAULT_PACE))

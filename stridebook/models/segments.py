@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.clock import week_start
 from stridebook.functions.units import pace, run_miles
-from stridebook.models.regression import as_features
+from stridebook.models.examples import as_features, in_fixed_order
 from stridebook.operators import activities
 from stridebook.operators.frames import stack
 from stridebook.operators.quantiles import exact_median
@@ -58,7 +58,7 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
         return sorted(point.features for point in some)
     for seed in range(_STARTS):
         learner = KMeans(k=segments, seed=seed, initSteps=2 + seed, maxIter=200, tol=1e-3)
-        model = learner.fit(points)
+        model = learner.fit(in_fixed_order(points, "athlete_id"))
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return sorted(centre.tolist() for centre in model.clusterCenters())

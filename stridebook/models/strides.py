@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import median_relative_error, report_errors
-from stridebook.models.regression import PersonalModel, as_features, log_ratio
+from stridebook.models.examples import as_features, log_ratio
+from stridebook.models.regression import PersonalModel
 from stridebook.operators import activities
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.plans.log.health import step_days

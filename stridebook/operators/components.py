@@ -15,11 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    links = materialize(
-        links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("peer"))
-        .where("node != peer")
-        .distinct()
-    )
+    larger, smaller = F.greatest(*links.columns), F.least(*links.columns)
+    downward = links.select(larger.alias("node"), smaller.alias("peer"))
+    links = materialize(downward.where("node != peer").distinct())
     while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("peer", "root")

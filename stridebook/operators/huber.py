@@ -120,7 +120,8 @@ def _descend(owner, x, y, count, delta) -> tuple[np.ndarray, np.ndarray, np.ndar
         new_loss = loss_of(new_level, new_slope)
 
         better = moving & (new_loss < loss)
-        level, slope, loss = np.where(better, (new_level, new_slope, new_loss), (level, slope, loss))
+        for value, new in ((level, new_level), (slope, new_slope), (loss, new_loss)):
+            value[better] = new[better]
         moving &= better | (damping < 1)
         damping = np.clip(np.where(better, damping / 4, damping * 16), 1e-10, 1)
         if not moving.any():

@@ -60,53 +60,79 @@ def merge_intervals(rows: DataFrame, key: str, gap: int, totals: Sequence[str])
     return merge(numbered, F.col("_number"))
 
 
-def overlap_totals(
-    periods: DataFrame, spans: DataFrame, key: str, period_id: str, amount: str, width: int
+def _edges(pieces: DataFrame) -> DataFrame:
+    """Two rows per piece: ``sign`` 1 ``at`` its low end and -1 at its high end."""
+    signed = pieces.withColumn("sign", F.explode(F.lit([1, -1])))
+    return signed.withColumn("at", F.when(F.col("sign") > 0, F.col("low")).otherwise(F.col("high")))
+
+
+def subtract_pieces(pieces: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Disjoint pieces that cover what ``pieces`` do and ``taken`` don't. Keys include the cell."""
+    edges = _edges(stack([pieces.withColumn("open", F.lit(1)), taken.withColumn("shut", F.lit(1))]))
+    depths, sweep = ("open", "shut"), Window.partitionBy(*keys).orderBy("low")
+    return (
+        edges.groupBy(*keys, F.col("at").alias("low"))
+        .agg(*(sum_or_zero(F.col("sign") * F.col(name)).alias(name) for name in depths))
+        .select(
+            *keys,
+            "low",
+            F.lead("low").over(sweep).alias("high"),
+            *(F.sum(name).over(sweep).alias(name) for name in depths),
+        )
+        .where("open > 0 AND shut = 0")
+        .drop(*depths)
+    )
+
+
+def with_overlap_totals(
+    periods: DataFrame, spans: DataFrame, key: str, amount: str, width: int
 ) -> DataFrame:
-    """For each period, how many of its key's spans overlap it and how much of them lies inside.
+    """Add to each period how many of its key's spans it ``overlaps``, and their amount ``inside``.
 
-    Returns ``period_id``, ``overlaps`` and ``inside``. A span's ``amount`` is spread evenly over
-    its length. Each cell is swept once, keeping running totals of the spans; a period takes the
-    difference between the totals at its two ends.
+    A span's ``amount`` is spread evenly over its length. Each cell is swept once, keeping running
+    totals of the spans; a period takes the difference between the totals at its two ends.
+    ``periods`` is read several times.
     """
-    probes = cut_at_cells(periods.select(key, period_id, "start", "end"), width)
-    rate = (F.col(amount) / (F.col("end") - F.col("start"))).alias("rate")
-    pieces = cut_at_cells(spans.select(key, "start", "end", rate), width)
-    pieces = restrict(pieces, probes.select(key, "cell").distinct())
-
-    is_span, rising = F.col(period_id).isNull(), F.col("sign") > 0
+    period = [key, "start", "end"]
+    rising = F.col("sign") > 0
     begins_here = slot(F.col("start"), width) == F.col("cell")
-    edges = (
-        stack([probes, pieces])
-        .withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
-        .withColumn("at", F.when(rising, F.col("low")).otherwise(F.col("high")))
+
+    rate = (F.col(amount) / (F.col("end") - F.col("start"))).alias("rate")
+    wanted_cells = with_cells(periods, width).select(key, "cell").distinct()
+    span_edges = (
+        _edges(restrict(cut_at_cells(spans.select(*period, rate), width), wanted_cells))
+        .groupBy(key, "cell", "at", F.col("sign").alias("turn"))
+        .agg(
+            F.sum(F.col("sign") * F.col("rate")).alias("change"),
+            F.count_if(rising).alias("entered"),
+            F.count_if(rising & begins_here).alias("begun"),
+            F.count_if(~rising).alias("left"),
+        )
     )
+    period_edges = _edges(cut_at_cells(periods.select(*period).distinct(), width))
 
     # At one instant spans end, then periods are read, then spans start: touching is no overlap.
-    sweep = (
-        Window.partitionBy(key, "cell")
-        .orderBy("at", F.when(is_span, F.col("sign")).otherwise(0))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    sweep = Window.partitionBy("cell", key).orderBy("at", F.zeroifnull("turn"))
 
-    def so_far(value: Column) -> Column:
-        return F.sum(F.when(is_span, value).otherwise(0)).over(sweep)
+    def so_far(value: Column | str) -> Column:
+        return F.zeroifnull(F.sum(value).over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
 
-    change = F.col("sign") * F.col("rate")
-    covered = F.col("at") * so_far(change) - so_far(change * F.col("at"))
+    covered = F.col("at") * so_far("change") - so_far(F.col("change") * F.col("at"))
     # A span that reaches into a period's later cell was already counted in an earlier one.
     met = (
-        F.when(rising, -so_far((~rising).cast("int")))
-        .when(begins_here, so_far(rising.cast("int")))
-        .otherwise(so_far((rising & begins_here).cast("int")))
+        F.when(rising, -so_far("left"))
+        .when(begins_here, so_far("entered"))
+        .otherwise(so_far("begun"))
     )
     inside = F.sum(-F.col("sign") * F.col("covered"))
-    return (
-        edges.select(period_id, "sign", covered.alias("covered"), met.alias("met"))
-        .where(~is_span)
-        .groupBy(period_id)
+    totals = (
+        stack([period_edges, span_edges])
+        .select(*period, "sign", covered.alias("covered"), met.alias("met"))
+        .where("sign IS NOT NULL")
+        .groupBy(*period)
         .agg(
             F.sum("met").alias("overlaps"),
             F.when(F.abs(inside) < _NOISE, 0.0).otherwise(inside).alias("inside"),
         )
     )
+    return periods.join(totals, period, "left")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridebook.operators.intervals import cut_at_cells
 
@@ -43,7 +44,9 @@ def winning_pieces(
         if fresh or carried:
             yield _uppermost(pa.concat_batches(pending), key, preference, width)
 
-    ordered = pieces.repartition(key, "cell").sortWithinPartitions(key, "cell", "low")
+    # Spark sorts fastest when the first column settles most comparisons, as a hash does.
+    cell = [key, "cell"]
+    ordered = pieces.repartition(*cell).sortWithinPartitions(F.xxhash64(*cell), *cell, "low")
     return ordered.mapInArrow(resolve, pieces.schema)
 
 

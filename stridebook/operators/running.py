@@ -1,8 +1,8 @@
 """Running aggregates over groups of any size.
 
-A plain window sorts each group in one task. Here a group is cut into consecutive *blocks*, such
-as hours. Rows are ordered only within their block, and what the earlier blocks add is worked out
-from one summary row per block.
+A plain window sorts each group in one task. Here the rows are first cut into consecutive *blocks*
+of about equal size, wherever the cuts may fall. Rows are ordered only within their block, and what
+a group's earlier blocks add is worked out from one summary row per block.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridebook.sinks.tables import materialize
+
+BLOCK = "_block"
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
@@ -20,49 +24,53 @@ def _add(left: Column, right: Column) -> Column:
 _AGGREGATES = {"max": (F.max, F.greatest), "min": (F.min, F.least), "sum": (F.sum, _add)}
 
 
+def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``BLOCK``, which never falls along ``order``; at most one block per shuffle partition.
+
+    Spark samples the cuts anew each time, so the rows are stored to make the numbers stand.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+
+
 def with_preceding(
     rows: DataFrame,
     how: Literal["max", "min", "sum"],
     value: Column,
     *,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[Column | str],
 ) -> DataFrame:
     """Add ``preceding``, the aggregate over a group's earlier rows, and ``overall``, over all.
 
-    ``block`` must never fall along ``order``, and neither it nor the keys may be null. The first
-    row's ``preceding`` is 0 for a sum and null otherwise. The maximum of a struct that begins
-    with the order columns is the previous row, which makes this a lag and an as-of join too.
+    The first row's ``preceding`` is 0 for a sum and null otherwise. The maximum of a struct that
+    begins with the order columns is the previous row, which makes this a lag and an as-of join
+    too. Keys must not be null. All columns get stored, so select only those needed.
     """
     aggregate, combine = _AGGREGATES[how]
-    given, blocks = rows.columns, [*keys, "_block"]
-    rows = rows.withColumns({"_block": block, "_value": value})
+    given, part = rows.columns, [*keys, BLOCK]
+    rows = in_blocks(rows, [*keys, *order]).withColumn("_value", value)
 
     def before(partition: Sequence[str], *by: Column | str) -> Column:
         window = Window.partitionBy(*partition).orderBy(*by)
         return aggregate("_value").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     summaries = (
-        rows.groupBy(*blocks)
+        rows.groupBy(*part)
         .agg(aggregate("_value").alias("_value"))
         .select(
-            *blocks,
-            before(keys, "_block").alias("_carried"),
+            *part,
+            before(keys, BLOCK).alias("_carried"),
             aggregate("_value").over(Window.partitionBy(*keys)).alias("overall"),
         )
     )
-    return (
-        rows.withColumn("_within", before(blocks, *order))
-        .join(summaries, blocks)
-        .withColumn("preceding", combine(F.col("_carried"), F.col("_within")))
-        .select(*given, "preceding", "overall")
-    )
+    preceding = combine(F.col("_carried"), F.col("_within")).alias("preceding")
+    within = rows.withColumn("_within", before(part, *order))
+    return within.join(summaries, part).select(*given, preceding, "overall")
 
 
 def with_position(
-    rows: DataFrame, name: str, *, keys: Sequence[str], block: Column, order: Sequence[Column | str]
+    rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Number each group's rows from 1, as ``row_number`` would."""
-    counted = with_preceding(rows, "sum", F.lit(1), keys=keys, block=block, order=order)
+    counted = with_preceding(rows, "sum", F.lit(1), keys=keys, order=order)
     return counted.withColumn(name, F.col("preceding") + 1).drop("preceding", "overall")

@@ -1,5 +1,6 @@
 WITH race_weeks AS (
-    SELECT athlete_id, activity_id AS race_id, date AS race_day, moving_time // 3600 AS finish_hours,
+    SELECT athlete_id, activity_id AS race_id, date AS race_day,
+           moving_time // 3600 AS finish_hours,
            unnest(generate_series(1, 16))::INT AS weeks_before
     FROM runs WHERE is_timed AND workout_type = 1 AND distance BETWEEN 42000 AND 43500
 ),

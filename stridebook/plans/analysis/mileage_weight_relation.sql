@@ -9,7 +9,8 @@ mileage AS (
 pairs AS (
     SELECT own.athlete_id, coalesce(miles, 0) AS x, (later.weight - own.weight) * 0.00220462e0 AS y
     FROM weights own LEFT JOIN mileage USING (athlete_id, week_start)
-    JOIN weights later ON later.athlete_id = own.athlete_id AND later.week_start = own.week_start + 7
+    JOIN weights later
+        ON later.athlete_id = own.athlete_id AND later.week_start = own.week_start + 7
 )
 SELECT athlete_id, count(*) AS pair_count,
        if(least(max(x) - min(x), max(y) - min(y)) >= 1e-6, corr(y, x), NULL) AS correlation,

@@ -14,7 +14,9 @@ def mark_logged(outings: DataFrame, current: DataFrame) -> DataFrame:
 
     Sessions lie more than ten minutes apart, so an activity meets at most six in an hour's cell.
     """
-    logged = with_cells(activities.with_period(current), HOUR_US, F.col("end")).select(
+    periods = activities.with_period(current)
+    longest = periods.groupBy("athlete_id", "start").agg(F.max("end").alias("end"))
+    logged = with_cells(longest, HOUR_US, F.col("end")).select(
         "athlete_id", "cell", F.col("start").alias("from_us"), F.col("end").alias("to_us")
     )
     shares_instant = (F.col("from_us") <= F.col("end") * MS_US) & (

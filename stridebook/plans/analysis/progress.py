@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import hour_slot
 from stridebook.functions.units import RACE_METRES, minutes, pace, run_miles
 from stridebook.functions.values import sum_or_zero
 from stridebook.operators import activities
@@ -20,18 +19,18 @@ def best_paces(runs: DataFrame) -> DataFrame:
     metres = F.col("distance")
     longest_first = reversed(RACE_METRES.items())
     band = F.coalesce(*(F.when(metres >= length, name) for name, length in longest_first))
-    efforts = runs.where(activities.is_plausible() & (metres >= RACE_METRES["5k"])).withColumns(
-        {"band": band, "minutes_per_mile": pace(F.col("moving_time"), metres)}
+    order = ["start_date_local", "activity_id"]
+    per_mile = pace(F.col("moving_time"), metres).alias("minutes_per_mile")
+    efforts = runs.where(activities.is_plausible() & (metres >= RACE_METRES["5k"])).select(
+        "athlete_id", band.alias("band"), *order, "date", per_mile
     )
     # Among equal paces the earlier run is the lesser, so equalling a best does not take it over.
-    order = ["start_date_local", "activity_id"]
     compared = F.round("minutes_per_mile", 6)
     ranked = with_preceding(
         efforts,
         "min",
         F.struct(compared.alias("compared"), *order, "minutes_per_mile"),
         keys=["athlete_id", "band"],
-        block=hour_slot(F.col("start_date_local")),
         order=order,
     )
     return ranked.where(F.isnull("preceding") | (compared < F.col("preceding.compared"))).select(

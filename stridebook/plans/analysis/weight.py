@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import LOG_SINCE
-from stridebook.functions.clock import HOUR_US, MS_US, epoch_us, slot, week_start
+from stridebook.functions.clock import HOUR_US, MS_US, epoch_us, week_start
 from stridebook.functions.units import pounds
 from stridebook.operators import activities, health
 from stridebook.operators.activities import ATHLETE_WEEK, RUN_KEY
@@ -28,9 +28,7 @@ TREND_TOLERANCE_LBS = 2.0
 def with_last_weight(runs: DataFrame, weighings: DataFrame) -> DataFrame:
     """As-of join: each run with the latest weighing in the 30 days up to its start."""
     at = F.try_multiply("time", F.lit(MS_US)).alias("at")
-    known = weighings.where((F.col("weight") > 0) & at.isNotNull()).select(
-        "athlete_id", at, F.struct(at, "row_id", "weight").alias("weighing")
-    )
+    known = weighings.where("weight > 0").select("athlete_id", at, "row_id", "weight").dropna()
     # A run without a UTC start gets no weight; its local start only gives it a place in the order.
     started = runs.select(
         *RUN_KEY,
@@ -40,10 +38,9 @@ def with_last_weight(runs: DataFrame, weighings: DataFrame) -> DataFrame:
     timeline = with_preceding(
         stack([known, started]),
         "max",
-        F.col("weighing"),
+        F.when(F.isnotnull("row_id"), F.struct("at", "row_id", "weight")),
         keys=["athlete_id"],
-        block=slot(F.col("at"), HOUR_US),
-        order=["at", F.asc_nulls_first("activity_id")],
+        order=["at", F.asc_nulls_first("activity_id"), "row_id"],
     )
     age = (F.col("at") - F.col("preceding.at")) / HOUR_US
     usable = F.col("has_start") & (age <= MAX_WEIGHT_AGE_HOURS)
@@ -133,7 +130,8 @@ def fit_weight_trends(weighings: DataFrame, cutoff: date) -> DataFrame:
     )
     dates = points.groupBy("athlete_id").agg(F.count_distinct("x").alias("dates"))
     enough = dates.where(F.col("dates") >= MIN_TREND_DATES).select("athlete_id")
-    return huber_lines(restrict(points, enough), "athlete_id", TREND_TOLERANCE_LBS).withColumnsRenamed(
+    lines = huber_lines(restrict(points, enough), "athlete_id", TREND_TOLERANCE_LBS)
+    return lines.withColumnsRenamed(
         {"size": "weighings", "intercept": "lbs_at_cutoff", "slope": "lbs_per_week"}
     )
 

@@ -1,11 +1,12 @@
 -- Table expressions that every job's SQL may use. Those it does not name cost nothing.
+-- NaN is found by its spelling: DuckDB answers isnan() from Parquet statistics, which omit NaN.
 WITH weighings AS (
-    SELECT * REPLACE (if(isnan(weight), NULL, weight) AS weight),
+    SELECT * REPLACE (if(weight::VARCHAR LIKE '%nan', NULL, weight) AS weight),
            try(epoch_ms(local_date_time))::DATE AS local_date
     FROM weight_record_table
 ),
 spans AS (
-    SELECT * REPLACE (if(isnan(distance), NULL, distance) AS distance),
+    SELECT * REPLACE (if(distance::VARCHAR LIKE '%nan', NULL, distance) AS distance),
            try(epoch_ms(local_date_time_start_time))::DATE AS local_date
     FROM distance_record_table
 ),
@@ -33,7 +34,8 @@ health_stats AS (
     WINDOW seven AS (PARTITION BY athlete_id ORDER BY local_date ROWS 6 PRECEDING)
 ),
 fetches AS (
-    SELECT DISTINCT * REPLACE (if(isnan(distance), NULL, distance) AS distance) FROM activities
+    SELECT DISTINCT * REPLACE (if(distance::VARCHAR LIKE '%nan', NULL, distance) AS distance)
+    FROM activities
 ),
 current_activities AS (
     SELECT * FROM fetches

@@ -1,9 +1,10 @@
 """Every version of every activity, with its period of validity."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import hour_slot
+from stridebook.operators.frames import restrict
+from stridebook.operators.running import BLOCK, in_blocks
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import write_table
 from stridebook.sources.tables import ACTIVITIES
@@ -11,51 +12,66 @@ from stridebook.sources.tables import ACTIVITIES
 # A change in any of these starts a new version.
 TRACKED = ["type", "distance", "moving_time", "activity_name"]
 
-_BLOCK = ["activity_id", "hour"]
+_PART = ["activity_id", BLOCK]
 
 
 def versions(fetched: DataFrame) -> DataFrame:
     """One row per stretch of fetches in which an activity's tracked values stay the same.
 
-    Fetches are compared within each hour, and the hours are then stitched together from one
-    summary each. So an activity that is polled without pause is not sorted in one task.
+    Fetches are compared within blocks, which are then stitched together. So an activity that is
+    polled without pause is not sorted in one task.
     """
-    in_hour = Window.partitionBy(*_BLOCK).orderBy("fetched_at")
-    # ``edited`` is null for the first fetch of an hour, which has nothing to be compared with.
-    fetches = (
-        fetched.select("activity_id", "athlete_id", "fetched_at", *TRACKED)
-        .distinct()
-        .withColumns({"hour": hour_slot(F.col("fetched_at")), "state": F.struct(*TRACKED)})
-        .withColumn("edited", F.col("state") != F.lag("state").over(in_hour))
-    )
-    starts = fetches.join(_stitch_hours(fetches), _BLOCK).where(F.coalesce("edited", "opens"))
-    return starts.select(
-        "activity_id",
-        (F.col("versions_before") + F.row_number().over(in_hour)).cast("int").alias("version_no"),
-        "athlete_id",
-        "state.*",
-        F.col("fetched_at").alias("valid_from"),
-        F.coalesce(F.lead("fetched_at").over(in_hour), "next_version_at").alias("valid_to"),
+    distinct = fetched.select("activity_id", "athlete_id", "fetched_at", *TRACKED).distinct()
+    fetches = in_blocks(distinct, ["activity_id", "fetched_at"])
+    # Only a block's first and last activity can go on in another: two rows per block to broadcast.
+    ends = F.explode(F.array(F.min("activity_id"), F.max("activity_id"))).alias("activity_id")
+    at_cuts = restrict(fetches, F.broadcast(fetches.groupBy(BLOCK).agg(ends)))
+    seams = F.broadcast(_stitch(_with_edits(at_cuts)))
+
+    number = F.zeroifnull("versions_before") + F.row_number().over(_in_part())
+    return (
+        _with_edits(fetches)
+        .join(seams, _PART, "left")
+        .where(F.coalesce("edited", "opens", F.lit(True)))
+        .select(
+            "activity_id",
+            number.cast("int").alias("version_no"),
+            "athlete_id",
+            *TRACKED,
+            F.col("fetched_at").alias("valid_from"),
+            F.coalesce(F.lead("fetched_at").over(_in_part()), "next_version_at").alias("valid_to"),
+        )
     )
 
 
-def _stitch_hours(fetches: DataFrame) -> DataFrame:
-    """Per hour: whether its first fetch opens a version, and the versions before and after it."""
-    hours = fetches.groupBy(*_BLOCK).agg(
-        F.min_by("state", "fetched_at").alias("first_state"),
-        F.max_by("state", "fetched_at").alias("last_state"),
+def _in_part() -> WindowSpec:
+    return Window.partitionBy(*_PART).orderBy("fetched_at")
+
+
+def _with_edits(fetches: DataFrame) -> DataFrame:
+    """Add ``edited``: whether a fetch differs from the one before it; null for a block's first."""
+    before = F.struct(*(F.lag(name).over(_in_part()).alias(name) for name in TRACKED))
+    has_before = F.lag("fetched_at").over(_in_part()).isNotNull()
+    return fetches.withColumn("edited", F.when(has_before, F.struct(*TRACKED) != before))
+
+
+def _stitch(fetches: DataFrame) -> DataFrame:
+    """Per part of an activity: whether it opens with a new version, and the versions around it."""
+    parts = fetches.groupBy(*_PART).agg(
+        F.min_by(F.struct(*TRACKED), "fetched_at").alias("first_state"),
+        F.max_by(F.struct(*TRACKED), "fetched_at").alias("last_state"),
         F.min("fetched_at").alias("first_fetch"),
         F.min(F.when(F.col("edited"), F.col("fetched_at"))).alias("first_edit"),
         F.count_if("edited").alias("edits"),
     )
     activity = Window.partitionBy("activity_id")
-    in_order = activity.orderBy("hour")
-    later = activity.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = activity.orderBy(BLOCK)
+    later = activity.orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
     opened = F.col("edits") + F.col("opens").cast("int")
     first_version_at = F.when(F.col("opens"), F.col("first_fetch")).otherwise(F.col("first_edit"))
     opens = ~F.col("first_state").eqNullSafe(F.lag("last_state").over(in_order))
-    return hours.withColumn("opens", opens).select(
-        *_BLOCK,
+    return parts.withColumn("opens", opens).select(
+        *_PART,
         "opens",
         (F.sum(opened).over(in_order) - opened).alias("versions_before"),
         F.min(first_version_at).over(later).alias("next_version_at"),

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import hour_slot, midnight, month_start
+from stridebook.functions.clock import midnight, month_start
 from stridebook.operators import activities
 from stridebook.operators.frames import restrict, stack
 from stridebook.operators.running import with_preceding
@@ -76,7 +76,6 @@ def cursor_misses(fetched: DataFrame) -> DataFrame:
         "max",
         F.col("latest_start"),
         keys=["athlete_id"],
-        block=hour_slot(F.col("fetched_at")),
         order=["fetched_at"],
     ).select(*fetch, F.col("preceding").alias("cursor_at"))
     first_seen = fetched.groupBy("activity_id").agg(

@@ -16,11 +16,18 @@ def page_validation(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     folder = job_folder(spark, "page_validation", output)
     parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir))
-    without_id = F.filter("elements", lambda element: element.activity_id.isNull())
-    counts = {"elements": F.array_size("elements"), "without_id": F.array_size(without_id)}
-    checked = materialize(parsed.withColumns(counts).distinct())
-    write_table(checked.where("outcome != 'ok'").drop(*counts), f"{folder}/quarantine")
-    return checked.select("page_id", "athlete_id", "outcome", *counts)
+    is_ok = F.col("outcome") == "ok"
+    # Places are counted rather than rows, since a page may have landed twice.
+    elements = F.coalesce(F.max("place") + 1, F.lit(0))
+    without_id = F.count_distinct(F.when(F.isnull("activity_id"), F.col("place"))).cast("int")
+    body = F.when(~is_ok, F.col("rejected")).alias("response_body")
+    checked = materialize(
+        parsed.groupBy("page_id", "athlete_id", "outcome", body).agg(
+            F.when(is_ok, elements).alias("elements"), F.when(is_ok, without_id).alias("without_id")
+        )
+    )
+    write_table(checked.where(~is_ok).drop("elements", "without_id"), f"{folder}/quarantine")
+    return checked.drop("response_body")
 
 
 def activity_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import hour_slot
 from stridebook.operators.frames import restrict
 from stridebook.operators.running import with_preceding
 from stridebook.sinks.folders import job_folder
@@ -16,14 +15,8 @@ from stridebook.sources.tables import DRIVE_FILES
 def successive_files(files: DataFrame) -> DataFrame:
     """Pair each file, ``later``, with the athlete's file just before it, ``earlier``."""
     order = ["modified_time", "file_id"]
-    linked = with_preceding(
-        files.select("athlete_id", *order),
-        "max",
-        F.struct(*order),
-        keys=["athlete_id"],
-        block=hour_slot(F.col("modified_time")),
-        order=order,
-    )
+    listing = files.select("athlete_id", *order)
+    linked = with_preceding(listing, "max", F.struct(*order), keys=["athlete_id"], order=order)
     return linked.where("preceding IS NOT NULL").select(
         F.col("preceding.file_id").alias("earlier"), F.col("file_id").alias("later")
     )

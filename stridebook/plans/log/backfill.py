@@ -1,9 +1,8 @@
 """Rebuild the whole history of the training log, month by month."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +10,13 @@ from stridebook.functions.clock import month_start
 from stridebook.operators import activities, health
 from stridebook.operators.log import join_unlimited_log
 from stridebook.plans.log.health import health_daily_stats
+from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder, names_in
 from stridebook.sinks.merging import in_partitions, partition_values
 from stridebook.sinks.tables import is_finished, materialize, write_finished
 from stridebook.sources.tables import ACTIVITIES
 
 _MONTH = "month_start"
-_MONTHS_AT_ONCE = 4
 
 
 def training_log_backfill(
@@ -56,9 +55,7 @@ def training_log_backfill(
         write_finished(join_unlimited_log(*sides), f"{path}/{_MONTH}={month}")
 
     months = {*partition_values(stats[[_MONTH]].union(runs[[_MONTH]])), *present} - set(done)
-    with ThreadPoolExecutor(_MONTHS_AT_ONCE) as pool:
-        for written in [pool.submit(inheritable_thread_target(spark)(write_month), m) for m in sorted(months)]:
-            written.result()
+    run_together(spark, [partial(write_month, month) for month in sorted(months)])
 
     layout = join_unlimited_log(stats, runs).withColumn(_MONTH, month_start("date"))
     if not _stored_months(spark, path):

@@ -1,7 +1,8 @@
 WITH run_days AS (
     SELECT athlete_id, date, count(*) AS run_count, sum(distance_miles) AS miles,
            sum(moving_time_minutes) AS minutes,
-           sum(moving_time_minutes) FILTER (is_timed) / sum(distance_miles) FILTER (is_timed) AS pace
+           sum(moving_time_minutes) FILTER (is_timed) / sum(distance_miles) FILTER (is_timed)
+               AS pace
     FROM runs GROUP BY ALL
 )
 SELECT athlete_id, date, weight_lbs, distance_miles_hc, coalesce(run_count, 0) AS run_count,

@@ -33,10 +33,10 @@ def daily_sketches(records: DataFrame) -> DataFrame:
 def active_from_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct athletes in the periods that end on each date. A date may have several sketches."""
     ages = F.sequence(F.lit(0), F.lit(max(ACTIVE_PERIODS.values()) - 1))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")))).alias(name)
-        for name, days in ACTIVE_PERIODS.items()
-    ]
+    estimates = []
+    for name, days in ACTIVE_PERIODS.items():
+        merged = F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch")))
+        estimates.append(F.hll_sketch_estimate(merged).alias(name))
     return (
         sketches.withColumn("age", F.explode(ages))
         .groupBy(F.date_add("local_date", "age").alias("local_date"))

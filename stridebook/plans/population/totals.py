@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.clock import month_start
 from stridebook.functions.units import minutes, run_miles
-from stridebook.functions.values import magnitude_band, sum_or_zero
+from stridebook.functions.values import sum_or_zero
 from stridebook.operators import activities
 from stridebook.operators.running import with_preceding
+from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
 _FINEST = ["athlete_id", "month_start", "type"]
@@ -60,13 +61,12 @@ def activity_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_weeks(weeks: DataFrame) -> DataFrame:
     """Rank weekly totals within their week, without sorting a whole week in one task."""
     level = ["week_start", "total"]
-    weeks = weeks.withColumn("total", F.round("metres", 3))
+    weeks = materialize(weeks.withColumn("total", F.round("metres", 3)))
     standings = with_preceding(
         weeks.groupBy(*level).count(),
         "sum",
         F.col("count"),
         keys=["week_start"],
-        block=-magnitude_band(F.col("total")),
         order=[F.desc("total")],
     )
     ahead, field = F.col("preceding"), F.col("overall")

@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT week_start, athlete_id, sum(distance_miles) AS run_miles, round(sum(distance), 3) AS total
+    SELECT week_start, athlete_id, sum(distance_miles) AS run_miles,
+           round(sum(distance), 3) AS total
     FROM runs WHERE distance > 0 GROUP BY ALL
 )
 SELECT week_start, athlete_id, run_miles,

@@ -30,9 +30,11 @@ def failing_records(
 ) -> DataFrame:
     """The records that fail any check, whole, with their ``failed_checks``."""
     failed = F.array(*(F.when(fails, name) for name, fails in _checks(table).items()))
+    known_athletes = athletes.selectExpr("athlete_id", "true AS athlete_known")
+    known_apps = apps.selectExpr("app_info_id", "true AS app_known")
     return (
-        records.join(athletes.selectExpr("athlete_id", "true AS athlete_known"), "athlete_id", "left")
-        .join(apps.selectExpr("app_info_id", "true AS app_known"), "app_info_id", "left")
+        records.join(known_athletes, "athlete_id", "left")
+        .join(known_apps, "app_info_id", "left")
         .where(F.greatest(*_checks(table).values()))
         .select(
             F.lit(table.name).alias("table_name"),

@@ -35,7 +35,13 @@ def duplicate_groups(current: DataFrame) -> DataFrame:
     uploads = uploads.withColumn("cell", slot(F.col("start"), START_WITHIN_US))
     crowded = materialize(restrict(uploads, _cells_with_company(uploads)))
 
-    followers = connected_components(_witness_links(crowded)).toDF("activity_id", "group_id")
+    # Uploads that agree in everything are linked to the first of them, which then stands for all.
+    same = [*_KIND, "cell", "start", "distance"]
+    firsts = crowded.groupBy(*same).agg(F.min("activity_id").alias("first_id"))
+    copies = crowded.join(firsts, same).select("activity_id", "first_id")
+    links = copies.union(_witness_links(firsts.withColumnRenamed("first_id", "activity_id")))
+
+    followers = connected_components(links).toDF("activity_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("activity_id", F.col("group_id"))
     return (

@@ -35,6 +35,7 @@ def _suspect_days(weighings: DataFrame) -> DataFrame:
         disagrees = _is_off(F.col("high"), other.low) | _is_off(F.col("low"), other.high)
         return count + F.when(disagrees, 0).otherwise(other["size"])
 
+    agreeing = F.aggregate("others", F.lit(0).cast("long"), add_agreeing)
     return (
         days.withColumns(
             {
@@ -43,7 +44,7 @@ def _suspect_days(weighings: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .where(2 * F.aggregate("others", F.lit(0).cast("long"), add_agreeing) <= F.col("neighbours"))
+        .where(2 * agreeing <= F.col("neighbours"))
         .select(*HEALTH_DAY)
     )
 

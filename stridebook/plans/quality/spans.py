@@ -8,10 +8,10 @@ from stridebook.functions.values import positive, sum_or_zero
 from stridebook.operators import activities
 from stridebook.operators.frames import stack
 from stridebook.operators.health import HEALTH_DAY
-from stridebook.operators.intervals import overlap_totals
+from stridebook.operators.intervals import with_overlap_totals
 from stridebook.operators.precedence import winning_pieces
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import write_table
+from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources.tables import ACTIVITIES, SOURCE_APPS, SPANS
 
 _SAME_SPAN = ["athlete_id", "app_info_id", "start_time", "end_time", "distance"]
@@ -58,13 +58,15 @@ def resolve_overlaps(spans: DataFrame, apps: DataFrame) -> DataFrame:
         {"start_time": "start", "end_time": "end"}
     )
     length = F.col("end") - F.col("start")
-    rivals = usable.join(apps, "app_info_id", "left").select(
-        *HEALTH_DAY,
-        "start",
-        "end",
-        "app_priority",
-        "row_id",
-        (F.col("distance") / length).alias("rate"),
+    # Of equally trusted spans with the same times, only the last can win anything.
+    rivals = (
+        usable.join(apps, "app_info_id", "left")
+        .groupBy("athlete_id", "start", "end", "app_priority")
+        .agg(
+            F.max("row_id").alias("row_id"),
+            F.max_by("local_date", "row_id").alias("local_date"),
+            F.max_by(F.col("distance") / length, "row_id").alias("rate"),
+        )
     )
     won_ms = F.col("high") - F.col("low")
     won = winning_pieces(rivals, "athlete_id", _MOST_TRUSTED, HOUR_MS).select(
@@ -97,25 +99,24 @@ def overlap_resolved_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_runs(current: DataFrame, spans: DataFrame) -> DataFrame:
     """Each run that lasts some time, beside the span metres that fall within it."""
-    runs = activities.with_period(current.where("is_run"))
+    runs = activities.with_period(current.where("is_run")).select(
+        "athlete_id", "activity_id", "start", "end", F.col("distance").alias("run_metres")
+    )
     measured = spans.where("start_time < end_time AND distance IS NOT NULL").select(
         "athlete_id",
         (F.col("start_time") * MS_US).alias("start"),
         (F.col("end_time") * MS_US).alias("end"),
         "distance",
     )
-    periods = runs.select(
-        "athlete_id", "start", "end", F.struct("athlete_id", "activity_id", "distance").alias("run")
-    )
-    totals = overlap_totals(periods, measured, "athlete_id", "run", "distance", HOUR_US)
+    totals = with_overlap_totals(materialize(runs), measured, "athlete_id", "distance", HOUR_US)
     health_metres = F.when(F.col("overlaps") > 0, F.col("inside"))
     return totals.select(
-        "run.athlete_id",
-        "run.activity_id",
-        F.col("run.distance").alias("run_metres"),
+        "athlete_id",
+        "activity_id",
+        "run_metres",
         health_metres.alias("health_metres"),
         F.col("overlaps").alias("span_count"),
-        (health_metres / positive(F.col("run.distance"))).alias("ratio"),
+        (health_metres / positive(F.col("run_metres"))).alias("ratio"),
     )
 
 

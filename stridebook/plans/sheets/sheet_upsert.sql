@@ -2,7 +2,9 @@ WITH targets AS (
     SELECT athlete_id, file_id FROM drive_files
     WHERE file_name = 'Automated training log'
       AND mime_type = 'application/vnd.google-apps.spreadsheet'
-    QUALIFY row_number() OVER (PARTITION BY athlete_id ORDER BY modified_time DESC, file_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY athlete_id ORDER BY modified_time DESC, file_id DESC
+    ) = 1
 ),
 tab AS (FROM sheet_rows JOIN targets USING (file_id) WHERE tab_name = 'Sheet1'),
 grid AS (

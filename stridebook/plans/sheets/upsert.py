@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridebook.defaults import AS_OF, LOG_ACTIVITIES, LOG_SINCE, SHEET_NAME, TAB_NAME
-from stridebook.functions.clock import parse_date, slot
+from stridebook.functions.clock import parse_date
 from stridebook.operators.log import LOG_METRICS
 from stridebook.operators.running import with_position
 from stridebook.plans.log.training import build_log
@@ -19,7 +19,6 @@ from stridebook.sources.tables import DRIVE_FILES, SHEET_ROWS
 # Headers that the log writes, or wrote in the past for athletes without runs.
 _METRIC_HEADERS = [*LOG_METRICS, "distance_miles"]
 _ENTRY = ["athlete_id", "file_id", "date", "seq"]
-_BLOCK_ROWS = 2**16
 
 
 def with_own_columns(targets: DataFrame, sheet_rows: DataFrame, tab_name: str) -> DataFrame:
@@ -33,7 +32,8 @@ def with_own_columns(targets: DataFrame, sheet_rows: DataFrame, tab_name: str) -
         F.transform(F.coalesce("cells", F.array()), column),
         lambda cell: (cell.place > 0) & ~cell.header.isin(_METRIC_HEADERS),
     )
-    return targets.join(headers, "file_id", "left").select(*targets.columns, own.alias("own_columns"))
+    headed = targets.join(headers, "file_id", "left")
+    return headed.select(*targets.columns, own.alias("own_columns"))
 
 
 def merge_entries(log: DataFrame, targets: DataFrame, dated_rows: DataFrame) -> DataFrame:
@@ -54,14 +54,15 @@ def merge_entries(log: DataFrame, targets: DataFrame, dated_rows: DataFrame) ->
     def labelled(column: Column) -> Column:
         return F.when(text(column) != "", F.concat(column.header, F.lit("="), text(column)))
 
-    block = slot(F.col("row_no"), _BLOCK_ROWS)
-    typed = with_position(
-        dated_rows, "seq", keys=["file_id", "date"], block=block, order=["row_no"]
-    ).select(
-        *_ENTRY,
+    own = dated_rows.select(
+        "athlete_id",
+        "file_id",
+        "date",
+        "row_no",
         F.transform("own_columns", text).alias("own_values"),
         F.array_compact(F.transform("own_columns", labelled)).alias("own_cells"),
     )
+    typed = with_position(own, "seq", keys=["file_id", "date"], order=["row_no"]).drop("row_no")
     return (
         logged.join(typed, _ENTRY, "full")
         .where(F.col("in_log") | (F.array_size("own_cells") > 0))
@@ -107,8 +108,7 @@ def _rewritten(
     sheet_rows: DataFrame, targets: DataFrame, tab_name: str, merged: DataFrame
 ) -> DataFrame:
     header = F.concat(tabs.header_values(), "own_columns.header")
-    block = F.struct("date", slot(F.col("seq"), _BLOCK_ROWS))
-    placed = with_position(merged, "place", keys=["file_id"], block=block, order=["seq"])
+    placed = with_position(merged, "place", keys=["file_id"], order=["date", "seq"])
     values = F.concat(tabs.log_values(), "own_values")
     return tabs.replace_tabs(
         sheet_rows,

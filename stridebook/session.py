@@ -1,5 +1,9 @@
 """A Spark session set up for the jobs. They also run in any session that the caller makes."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +24,10 @@ def get_session(local_cores: int | None = None, **settings: str) -> SparkSession
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -18,17 +18,14 @@ from stridebook.sources.tables import ddl
 class AppendTable:
     """A table that only grows. Each load owns one folder, so a repeated load replaces itself."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: dict[str, str], partition: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]):
         self.spark = spark
         self.path = path
         self.columns = columns
-        self.partition = partition
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Store the rows of a load."""
-        write_table(_typed(rows, self.columns), f"{self.path}/load={load}", self.partition)
+        write_table(_typed(rows, self.columns), f"{self.path}/load={load}")
 
     def read(self) -> DataFrame:
         """The stored rows, each with its ``load``."""

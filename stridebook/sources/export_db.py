@@ -89,7 +89,7 @@ def count_filled(database: sqlite3.Connection, table: str, columns: list[str]) -
 
 
 def require(database: sqlite3.Connection, wanted: dict[str, dict[str, str]]) -> None:
-    """Raise unless the database has all these tables, each with all its columns."""
+    """Raise unless the database has all these tables, with their columns, readable to the end."""
     absent = sorted(set(wanted) - set(table_names(database)))
     if absent:
         raise UnreadableExport("missing_table", f"no table {', '.join(absent)}")
@@ -97,6 +97,7 @@ def require(database: sqlite3.Connection, wanted: dict[str, dict[str, str]]) ->
         absent = sorted(set(columns) - set(declared_types(database, table)))
         if absent:
             raise UnreadableExport("missing_column", f"{table} has no {', '.join(absent)}")
+        count_filled(database, table, list(columns))
 
 
 def select_numbers(

@@ -37,7 +37,8 @@ VERDICT_COLUMNS = {
 _BATCH_ROWS = 50_000
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
-# Reads an open database as chunks: a table's name, and values by column.
+# Reads an open database as chunks: a table's name, and values by column. Any fault must show in
+# the call itself, before the first chunk is asked for.
 _Reader = Callable[[sqlite3.Connection], Iterable[tuple[str, dict[str, Sequence]]]]
 
 
@@ -51,13 +52,16 @@ def scan_records(exports: DataFrame, tables: Sequence[RecordTable] = LOG_TABLES)
     """The records of the given tables. Columns of the other tables are null in each row."""
     wanted = {table.name: exported_columns(table) for table in tables}
 
-    def read(database):
-        require(database, wanted)
+    def chunks(database):
         for table, columns in wanted.items():
             cursor = select_numbers(database, table, columns)
             while rows := cursor.fetchmany(_BATCH_ROWS):
                 yield table, dict(zip(columns, zip(*rows)))
 
+    def read(database):
+        require(database, wanted)
+        return chunks(database)
+
     all_columns = {name: kind for columns in wanted.values() for name, kind in columns.items()}
     return _scan(exports, all_columns, read)
 
@@ -68,8 +72,6 @@ def scan_verdicts(exports: DataFrame, tables: Sequence[RecordTable] = LOG_TABLES
 
     def read(database):
         require(database, wanted)
-        for table, columns in wanted.items():
-            count_filled(database, table, list(columns))
         return ()
 
     return verdicts(_scan(exports, {}, read))
@@ -79,8 +81,8 @@ def scan_tables(exports: DataFrame) -> DataFrame:
     """Every table of each export with its ``row_count``."""
 
     def read(database):
-        for table in table_names(database):
-            yield table, {"row_count": count_filled(database, table, [])}
+        tables = table_names(database)
+        return [(table, {"row_count": count_filled(database, table, [])}) for table in tables]
 
     return _scan(exports, {"row_count": "bigint"}, read)
 
@@ -94,12 +96,14 @@ def scan_columns(exports: DataFrame) -> DataFrame:
         "null_count": "bigint",
     }
 
+    def describe(database, table):
+        types = declared_types(database, table)
+        total, *filled = count_filled(database, table, list(types))
+        rows = [(*column, total, total - count) for column, count in zip(types.items(), filled)]
+        return dict(zip(columns, zip(*rows)))
+
     def read(database):
-        for table in table_names(database):
-            types = declared_types(database, table)
-            total, *filled = count_filled(database, table, list(types))
-            rows = [(*column, total, total - count) for column, count in zip(types.items(), filled)]
-            yield table, dict(zip(columns, zip(*rows)))
+        return [(table, describe(database, table)) for table in table_names(database)]
 
     return _scan(exports, columns, read)
 
@@ -167,16 +171,15 @@ def _scan(exports: DataFrame, content_columns: dict[str, str], read: _Reader) ->
 
 def _decode_file(
     file: dict, content: bytes | None, read: _Reader, schema: pa.Schema
-) -> list[pa.RecordBatch]:
+) -> Iterator[pa.RecordBatch]:
     try:
         with open_export(content) as database:
-            chunks = [
-                _chunk(schema, file | {"table_name": table}, values)
-                for table, values in read(database)
-            ]
+            for table, values in read(database):
+                yield _chunk(schema, file | {"table_name": table}, values)
     except UnreadableExport as fault:
-        return [_chunk(schema, file | {"reason": str(fault)}, {"status": [fault.status]})]
-    return [_chunk(schema, file, {"status": ["ok"]}), *chunks]
+        yield _chunk(schema, file | {"reason": str(fault)}, {"status": [fault.status]})
+    else:
+        yield _chunk(schema, file, {"status": ["ok"]})
 
 
 def _chunk(schema: pa.Schema, constants: dict, values: dict[str, Sequence]) -> pa.RecordBatch:

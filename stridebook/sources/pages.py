@@ -31,12 +31,15 @@ REJECT_COLUMNS = {
     "rejected": "string",
 }
 
+_PAGE = ["page_id", "athlete_id", "fetched_at"]
+_RAW_ACTIVITY = f"struct<{', '.join(f'{field}: variant' for field, _ in ACTIVITY_FIELDS.values())}>"
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Give each page its ``outcome`` and, if that is 'ok', its ``elements``.
+    """One row per array element, with its ``place`` from 0, or one for a page that has none.
 
-    An element has the declared fields and, if it lacks an integer id, its JSON as ``rejected``.
-    Only pages that are not 'ok' keep their body.
+    Every row has its page's ``outcome`` and the declared fields. ``rejected`` is the body of a
+    page that is not 'ok', or the JSON of an element without an integer id.
     """
     # JSON allows a key to repeat, and the last value counts; variants refuse that by default.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -46,7 +49,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # hash shows whether it is exactly one value: only then is the hash the second element.
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
-    values = F.when(
+    elements = F.when(
         F.try_variant_get("sealed", "$[1]", "bigint") == seal,
         F.try_variant_get("sealed", "$[0]", "array<variant>"),
     )
@@ -58,23 +61,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.isnull("elements"), "malformed")
         .otherwise("ok")
     )
+    fields = {name: _typed(F.col("raw")[at], kind) for name, (at, kind) in ACTIVITY_FIELDS.items()}
+    rejected = F.when(F.isnull("activity_id"), F.coalesce(F.to_json("element"), "unusable_body"))
     return (
         pages.withColumn("sealed", F.when(status == 200, sealed))
-        .withColumn("elements", F.transform(values, _element))
-        .select(
-            "page_id",
-            "athlete_id",
-            "fetched_at",
-            outcome.alias("outcome"),
-            "elements",
-            F.when(F.isnull("elements"), body).alias("response_body"),
-        )
+        .withColumn("elements", elements)
+        .withColumns({"outcome": outcome, "unusable_body": F.when(F.isnull("elements"), body)})
+        .select("*", F.posexplode_outer("elements").alias("place", "element"))
+        .withColumn("raw", F.try_variant_get("element", "$", _RAW_ACTIVITY))
+        .withColumns(fields)
+        .select(*_PAGE, "outcome", "place", *ACTIVITY_FIELDS, rejected.alias("rejected"))
     )
 
 
 def sightings(parsed: DataFrame) -> DataFrame:
     """One row for each time that a usable page lists an activity."""
-    return _elements(parsed).where("activity_id IS NOT NULL").drop("rejected")
+    return parsed.where("activity_id IS NOT NULL").drop("outcome", "rejected")
 
 
 def last_sightings(seen: DataFrame) -> DataFrame:
@@ -84,37 +86,13 @@ def last_sightings(seen: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Unusable pages, and elements without an id, each once with the reason and its text."""
-    page = ["page_id", "athlete_id", "fetched_at"]
-    pages = parsed.where("outcome != 'ok'").select(
-        *page, F.col("outcome").alias("reason"), F.col("response_body").alias("rejected")
-    )
-    elements = (
-        _elements(parsed)
-        .where("activity_id IS NULL")
-        .select(*page, "place", F.lit("without_id").alias("reason"), "rejected")
-    )
-    return elements.unionByName(pages, allowMissingColumns=True).distinct()
-
-
-def _elements(parsed: DataFrame) -> DataFrame:
-    # An inner explode would add a filter on the array, and so parse every body again.
-    page = ["page_id", "athlete_id", "fetched_at"]
-    return (
-        parsed.select(*page, F.posexplode_outer("elements").alias("place", "element"))
-        .where("place IS NOT NULL")
-        .select(*page, "place", "element.*")
-    )
-
-
-def _element(value: Column) -> Column:
-    fields = {name: _field(value, *declared) for name, declared in ACTIVITY_FIELDS.items()}
-    rejected = F.when(fields["activity_id"].isNull(), F.to_json(value))
-    return F.struct(*(field.alias(name) for name, field in fields.items()), rejected.alias("rejected"))
+    reason = F.when(F.col("outcome") == "ok", "without_id").otherwise(F.col("outcome"))
+    faulty = parsed.where("outcome != 'ok' OR rejected IS NOT NULL")
+    return faulty.withColumn("reason", reason).select(*REJECT_COLUMNS).distinct()
 
 
-def _field(element: Column, field: str, kind: str) -> Column:
-    """A top-level field, or null unless its JSON type suits the declared one."""
-    value = F.try_variant_get(element, f"$.{field}", "variant")
+def _typed(value: Column, kind: str) -> Column:
+    """A variant as its declared type, or null if its JSON type is another."""
     json_type = F.schema_of_variant(value)
     if kind == "bigint":
         return F.when(json_type == "BIGINT", value.try_cast(kind))

@@ -93,7 +93,8 @@ def apply_sightings(standing: MergeTable, runs: MergeTable, seen: DataFrame, loa
     known = restrict(standing.read(), seen.select(*SIGHTING_KEY).distinct())
     month = month_start(F.coalesce("start_date_local", "fetched_at").cast("date"))
     latest = pages.last_sightings(stack([known, seen]))
-    standing.upsert(load, latest.withColumns({"last_load": F.lit(load), "month": month}), SIGHTING_KEY)
+    latest = latest.withColumns({"last_load": F.lit(load), "month": month})
+    standing.upsert(load, latest, SIGHTING_KEY)
 
     touched = standing.read().where(F.col("last_load") == load)
     rows = activities.with_metrics(activities.only_runs(touched))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import HOUR_MS, month_of_ms, month_start, slot, timestamp_from_ms
+from stridebook.functions.clock import month_of_ms, month_start, timestamp_from_ms
 from stridebook.operators.frames import restrict, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
@@ -37,16 +37,11 @@ def apply_weighings(alerts: MergeTable, history: DataFrame, load: int) -> None:
         arrived = history.where(F.col("load") == load)
         is_older = F.col("time") < arrived.agg(F.min("time")).first()[0]
         lead_in = top_rows(history.where(is_older), ["athlete_id"], [*map(F.desc, order)])
-        history = restrict(stack([lead_in, history.where(~is_older)]), arrived[["athlete_id"]].distinct())
-
-    linked = with_preceding(
-        history,
-        "max",
-        F.struct(*order, "weight", "load"),
-        keys=["athlete_id"],
-        block=slot(F.col("time"), HOUR_MS),
-        order=order,
-    )
+        nearby = stack([lead_in, history.where(~is_older)])
+        history = restrict(nearby, arrived.select("athlete_id").distinct())
+
+    weighing = F.struct(*order, "weight", "load")
+    linked = with_preceding(history, "max", weighing, keys=["athlete_id"], order=order)
     judged = linked.where(F.greatest("load", "preceding.load") == load).withColumns(
         {
             "weighed_at": timestamp_from_ms(F.col("time")),

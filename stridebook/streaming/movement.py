@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.clock import HOUR_MS, HOUR_US, MS_US, month_of_ms, slot, timestamp_from_ms
 from stridebook.operators import activities, sessions
-from stridebook.operators.frames import exclude, stack
-from stridebook.operators.intervals import with_cells
+from stridebook.operators.frames import exclude, restrict, stack
+from stridebook.operators.intervals import cut_at_cells, subtract_pieces
 from stridebook.operators.sessions import SESSION_GAP_MS
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.merging import AppendTable, MergeTable, in_partitions, partition_values
+from stridebook.sinks.merging import AppendTable, MergeTable
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES, SPANS
 from stridebook.streaming.runner import catch_up
@@ -28,7 +28,6 @@ _MATCH_COLUMNS = {
     "row_id": "bigint",
     "span_start": "timestamp_ntz",
     "distance": "double",
-    "month": "date",
 }
 _RUN = ["athlete_id", "activity_id"]
 
@@ -75,36 +74,47 @@ def stream_movement_sessions(
 
 
 def _run_periods(fetched: DataFrame) -> DataFrame:
-    """The period of every fetched run, once for each hour that it touches."""
-    periods = activities.with_period(fetched.where(activities.is_run()))
-    return with_cells(periods.select(*_RUN, "start", "end"), HOUR_US)
+    """The period of every fetched run, cut at the hours."""
+    pieces = cut_at_cells(activities.with_period(fetched.where(activities.is_run())), HOUR_US)
+    return pieces.select(*_RUN, "cell", "low", "high")
 
 
 def _span_starts(spans: DataFrame) -> DataFrame:
     """The start of every span, with its hour."""
-    starts = spans.where("start_time IS NOT NULL")
-    return starts.select("athlete_id", "row_id", "start_time", "distance").withColumn(
-        "cell", slot(F.col("start_time"), HOUR_MS)
+    hour = slot(F.col("start_time"), HOUR_MS).alias("cell")
+    started = spans.where("start_time IS NOT NULL")
+    return started.select("athlete_id", "row_id", hour, "start_time", "distance")
+
+
+def _match(periods: DataFrame, spans: DataFrame) -> DataFrame:
+    into_hour = F.pmod("start_time", F.lit(HOUR_MS)) * MS_US
+    return (
+        periods.join(spans, ["athlete_id", "cell"])
+        .where((F.col("low") <= into_hour) & (into_hour < F.col("high")))
+        .withColumn("span_start", timestamp_from_ms(F.col("start_time")))
+        .select(*_MATCH_COLUMNS)
     )
 
 
-def new_matches(periods: DataFrame, spans: DataFrame, load: int) -> DataFrame:
-    """The matches in which the period, the span or both came with this load."""
+def match_arrivals(
+    periods: AppendTable, spans: AppendTable, arrivals: DataFrame, load: int
+) -> DataFrame:
+    """Store arriving periods and spans, and give the matches that are new with them.
+
+    Of a run that is fetched again, only the time not covered before is stored. So a run's stored
+    periods never overlap, no match arises twice, and matches need no shuffle to weed out repeats.
+    """
+    # The tables are written as time goes by, so this bound lets their scans skip the older files.
+    in_reach = F.col("cell") >= arrivals.agg(F.min("cell")).first()[0]
     is_new = F.col("load") == load
-    months = partition_values(stack(side.where(is_new)[["month"]] for side in (periods, spans)))
-    periods, spans = (in_partitions(side, "month", months) for side in (periods, spans))
-    starts_within = (F.col("start_time") * MS_US).between(F.col("start"), F.col("end") - 1)
-
-    def match(left: DataFrame, right: DataFrame) -> DataFrame:
-        return (
-            left.join(right, ["athlete_id", "cell", "month"])
-            .where(starts_within)
-            .withColumn("span_start", timestamp_from_ms(F.col("start_time")))
-            .select(*_MATCH_COLUMNS)
-        )
+    key = [*_RUN, "cell"]
+    fetched, older = arrivals.where("row_id IS NULL"), periods.read().where(in_reach & ~is_new)
+    covered = restrict(older, fetched.select(*key).distinct())
+    periods.append(load, subtract_pieces(fetched, covered, key))
+    spans.append(load, arrivals.where("row_id IS NOT NULL"))
 
-    found = [match(periods.where(is_new), spans), match(periods.where(~is_new), spans.where(is_new))]
-    return stack(found).distinct()
+    newer, known = periods.read().where(is_new), spans.read().where(in_reach)
+    return stack([_match(newer, known), _match(older, known.where(is_new))])
 
 
 def stream_run_span_match(
@@ -120,19 +130,15 @@ def stream_run_span_match(
     ``matches``. The result adds a row with a null span for each run that has no match so far.
     """
     folder = job_folder(spark, "stream_run_span_match", output)
-    matches = MergeTable(spark, f"{folder}/matches", _MATCH_COLUMNS, "month")
-    month = month_of_ms(F.col("cell") * HOUR_MS)
-    runs = _run_periods(ACTIVITIES.stream(spark, data_dir, files_per_batch)).withColumn("month", month)
-    starts = _span_starts(SPANS.stream(spark, data_dir, files_per_batch)).withColumn("month", month)
-    periods = AppendTable(spark, f"{folder}/periods", dict(runs.dtypes), "month")
-    spans = AppendTable(spark, f"{folder}/spans", dict(starts.dtypes), "month")
+    runs = _run_periods(ACTIVITIES.stream(spark, data_dir, files_per_batch))
+    starts = _span_starts(SPANS.stream(spark, data_dir, files_per_batch))
+    periods = AppendTable(spark, f"{folder}/periods", dict(runs.dtypes))
+    spans = AppendTable(spark, f"{folder}/spans", dict(starts.dtypes))
+    matches = AppendTable(spark, f"{folder}/matches", _MATCH_COLUMNS)
 
     def apply(batch: DataFrame, load: int) -> None:
-        periods.append(load, batch.where("row_id IS NULL").distinct())
-        spans.append(load, batch.where("row_id IS NOT NULL"))
-        found = new_matches(periods.read(), spans.read(), load)
-        matches.upsert(load, found, [*_RUN, "row_id", "month"])
+        matches.append(load, match_arrivals(periods, spans, batch, load))
 
     catch_up(stack([runs, starts]), apply, folder)
-    unmatched = exclude(periods.read(), matches.read().select(*_RUN).distinct())
-    return stack([matches.read().drop("month"), unmatched.select(*_RUN).distinct()])
+    all_runs, matched_runs = (table.read().select(*_RUN).distinct() for table in (periods, matches))
+    return stack([matches.read().drop("load"), exclude(all_runs, matched_runs)])

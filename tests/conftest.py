@@ -44,7 +44,17 @@ def no_data(tmp_path_factory):
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, so that groups are cut as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=["season", "awkward_data", "no_data"])
 def data_dir(request):
     """Each kind of input in turn."""
+    if request.param == "awkward_data":
+        request.getfixturevalue("many_partitions")
     return request.getfixturevalue(request.param)

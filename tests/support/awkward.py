@@ -49,7 +49,7 @@ def _moment(random: Random) -> datetime:
 
 
 def _with_holes(random: Random, row: dict, keep=("athlete_id", "row_id")) -> dict:
-    return {name: None if name not in keep and random.random() < 0.04 else row[name] for name in row}
+    return row | {name: None for name in row if name not in keep and random.random() < 0.04}
 
 
 def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
@@ -62,7 +62,8 @@ def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
 
 
 def _weighing(random: Random, row_id: int) -> dict:
-    grams = [70_000.0] * 4 + [70_400.5, 71_000.0, 72_100.0, 84_000.0, 154_000.0, 70.0, 0.0, -1.0, NAN]
+    grams = [70_000.0] * 4 + [70_400.5, 71_000.0, 72_100.0, 84_000.0]
+    grams += [154_000.0, 70.0, 0.0, -1.0, NAN]
     row = tables.weighing(row_id, _moment(random), random.choice(grams), random.choice(ATHLETES))
     return _with_holes(random, row | {"app_info_id": random.choice([1, 99])})
 
@@ -77,7 +78,8 @@ def _span(random: Random, row_id: int) -> dict:
 
 def _fetches(random: Random, activity_id: int) -> list[dict]:
     kinds = ["Run"] * 10 + ["Ride", "Walk", "run", "Run ", "VirtualRun"]
-    lengths = [NAN, -1.0, 0.0, 4750.0, 5000.0, 5250.0, 9500.0, 10_000.0, 21_097.5, 42_000.0, 42_195.0]
+    lengths = [NAN, -1.0, 0.0, 4750.0, 5000.0, 5250.0, 9500.0, 10_000.0]
+    lengths += [21_097.5, 42_000.0, 42_195.0]
     start = _moment(random) + timedelta(microseconds=random.choice([0, 0, 0, 1]))
     row = tables.activity(
         activity_id,
@@ -185,8 +187,9 @@ def _sheets(random: Random) -> list[dict]:
     def body():
         dates = [*BUSY_DAYS, *BUSY_DAYS, "2025-02-30", "2025-1-5", "2025-01-01 ", "total", "", None]
         cells = ["", "", None, "1.5", "a=b", " ", "müde"]
-        rows = [[random.choice(dates), *random.choices(cells, k=random.randrange(7))] for _ in range(40)]
-        return [*rows, []]
+        for _ in range(40):
+            yield [random.choice(dates), *random.choices(cells, k=random.randrange(7))]
+        yield []
 
     return [
         *tables.tab("sheet-1", [["date", "notes", "weight_lbs", "", "shoes", "notes"], *body()]),

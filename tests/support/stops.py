@@ -6,17 +6,20 @@ import pytest
 
 
 @contextmanager
-def stopped_before_note(module, ending: str):
-    """Expect the block to be stopped just before ``module`` saves the note whose path ends so."""
-    save = module.write_note
+def stopped_before(module, ending: str):
+    """Expect the block to be stopped just before ``module`` writes to a path that ends so."""
 
-    def save_or_stop(spark, location, content):
-        if location.endswith(ending):
-            raise RuntimeError("stopped on purpose")
-        save(spark, location, content)
+    def guarded(write):
+        def write_or_stop(source, path, *rest):
+            if path.endswith(ending):
+                raise RuntimeError("stopped on purpose")
+            return write(source, path, *rest)
+
+        return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "write_note", save_or_stop)
+        for name in ("write_note", "write_table"):
+            patch.setattr(module, name, guarded(getattr(module, name)))
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 

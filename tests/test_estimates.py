@@ -21,7 +21,7 @@ from stridebook.plans.population.sketches import (
 )
 from tests.support.brute_force import huber_loss, least_huber_loss
 from tests.support.compare import assert_same_rows, query, rows_of
-from tests.support.tables import activity, at, write_tables
+from tests.support.tables import activity, write_tables
 
 
 def weekly_miles(data_dir: str) -> dict[int, dict[date, float]]:
@@ -135,20 +135,22 @@ def best_split(miles: list[float]) -> tuple[int, ...]:
 def test_mileage_phases(spark, data_dir):
     expected = []
     for athlete, season in weekly_miles(data_dir).items():
-        weeks = [min(season) + timedelta(n) for n in range(0, (max(season) - min(season)).days + 1, 7)]
+        first, last = min(season), max(season)
+        weeks = [first + timedelta(n) for n in range(0, (last - first).days + 1, 7)]
         miles = [season.get(week, 0.0) for week in weeks]
         stops = best_split(miles)
         for number, (start, stop) in enumerate(zip((0, *stops), stops), start=1):
-            expected.append((athlete, number, weeks[start], weeks[stop - 1], fmean(miles[start:stop])))
+            mean = fmean(miles[start:stop])
+            expected.append((athlete, number, weeks[start], weeks[stop - 1], mean))
     assert_same_rows(mileage_phases(spark, data_dir), expected)
 
 
 def test_equal_costs_prefer_fewer_phases_then_earlier_cuts(spark, tmp_path):
     seasons = {1: [10, 30], 2: [10, 25, 40]}
     runs = [
-        activity(10 * key + n, at("2025-01-06") + timedelta(weeks=n), m * 1609.34, 1, athlete_id=key)
-        for key, miles in seasons.items()
-        for n, m in enumerate(miles)
+        activity(100 * key + day, f"2025-01-{day}", miles * 1609.34, 1, athlete_id=key)
+        for key, season in seasons.items()
+        for day, miles in zip((13, 20, 27), season)
     ]
     phases = mileage_phases(spark, write_tables(tmp_path, activities=runs))
     assert_same_rows(phases.select("athlete_id", "mean_miles"), [(1, 20.0), (2, 10.0), (2, 32.5)])

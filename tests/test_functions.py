@@ -58,8 +58,8 @@ def test_only_exact_dates_parse(spark):
 
 
 def test_pace_is_zero_without_ground_covered_even_if_untimed(spark):
-    untimed = F.lit(None).cast("long")
-    paces = apply(spark, lambda metres: units.pace(untimed, metres), [0.0, -1.0, 5.0, None], "double")
+    untimed, distances = F.lit(None).cast("long"), [0.0, -1.0, 5.0, None]
+    paces = apply(spark, lambda metres: units.pace(untimed, metres), distances, "double")
     assert paces == [0.0, 0.0, None, None]
 
 

@@ -8,14 +8,14 @@ from stridebook.plans.log.refresh import health_stats_incremental_refresh
 from stridebook.sinks import merging
 from stridebook.sinks.merging import MergeTable
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.stops import file_stamps, stopped_before_note
+from tests.support.stops import file_stamps, stopped_before
 from tests.support.tables import activity, at, span, write_tables
 
 
 @pytest.mark.parametrize("job", [activity_incremental_load, health_stats_incremental_refresh])
 def test_stops_lose_nothing_and_a_rerun_writes_nothing(spark, awkward_data, tmp_path, job):
     for note in ("loads/1", "loads/2.staged", "loads/2"):
-        with stopped_before_note(merging, note):
+        with stopped_before(merging, note):
             job(spark, awkward_data, output=str(tmp_path))
     job(spark, awkward_data, output=str(tmp_path))
     stored = file_stamps(tmp_path)
@@ -26,8 +26,8 @@ def test_stops_lose_nothing_and_a_rerun_writes_nothing(spark, awkward_data, tmp_
 
 
 def test_a_later_fetch_makes_a_further_load(spark, tmp_path):
-    run = activity(1, "2025-01-10", 5000.0, 1500)
-    for row in (run, run | {"fetched_at": at("2025-03-05")}, run | {"fetched_at": at("2025-03-06")}):
+    for fetched in ("2025-01-11", "2025-03-05", "2025-03-06"):
+        row = activity(1, "2025-01-10", 5000.0, 1500, fetched_at=at(fetched))
         data_dir = write_tables(tmp_path / "in", activities=[row])
         table = activity_incremental_load(spark, data_dir, output=str(tmp_path))
     assert_same_rows(table.select("first_load", "last_load"), [(2, 4)])
@@ -49,7 +49,7 @@ def test_a_partition_lost_while_publishing_is_restored(spark, tmp_path):
 
     table = MergeTable(spark, str(tmp_path), {"id": "int", "part": "int"}, "part")
     table.upsert(0, rows((1, 1), (2, 1), (3, 2)), ["id"], cursor="a")
-    with stopped_before_note(merging, "loads/1"):
+    with stopped_before(merging, "loads/1"):
         table.upsert(1, rows((3, 1)), ["id"], cursor="b")
     for file in (tmp_path / "rows" / "part=1").iterdir():
         file.unlink()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from stridebook.models.activity_types import KNOWN_TYPES, activity_type_classifier
 from stridebook.models.anomalies import span_anomaly_scores
+from stridebook.models.examples import as_features
 from stridebook.models.outlook import lapse_risk, weekly_mileage_forecast
-from stridebook.models.regression import PersonalModel, as_features
+from stridebook.models.regression import PersonalModel
 from stridebook.models.run_times import race_time_forecast, run_time_model
 from stridebook.models.segments import HABITS, athlete_segments
 from stridebook.models.strides import distance_from_steps
@@ -100,7 +101,8 @@ def test_every_row_gets_a_valid_prediction(spark, data_dir, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "share"), [(run_time_model, 0.6), (race_time_forecast, 0.6), (distance_from_steps, 0.95)]
+    ("job", "share"),
+    [(run_time_model, 0.6), (race_time_forecast, 0.6), (distance_from_steps, 0.95)],
 )
 def test_relative_error_beats_the_baseline(spark, large_season, tmp_path, job, share):
     result = job(spark, large_season, output=str(tmp_path)).toPandas().dropna()
@@ -113,7 +115,8 @@ def test_relative_error_beats_the_baseline(spark, large_season, tmp_path, job, s
 
 def test_weekly_forecast_beats_repeating_last_week(spark, large_season, tmp_path):
     weeks = weekly_mileage_forecast(spark, large_season, output=str(tmp_path)).toPandas()
-    errors = weeks[["predicted_miles", "baseline_miles"]].sub(weeks.actual_miles, axis=0).abs().mean()
+    guesses = weeks[["predicted_miles", "baseline_miles"]]
+    errors = guesses.sub(weeks.actual_miles, axis=0).abs().mean()
     (report,) = read_rows(tmp_path / "evaluation")
     assert [report["model"], report["baseline"]] == pytest.approx(errors.tolist())
     assert errors.predicted_miles <= 0.95 * errors.baseline_miles

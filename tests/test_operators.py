@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stridebook.operators.components import connected_components
 from stridebook.operators.huber import huber_lines
-from stridebook.operators.intervals import overlap_totals
+from stridebook.operators.intervals import with_overlap_totals
 from stridebook.operators.neighbours import nearest_neighbours
 from stridebook.operators.precedence import winning_pieces
 from stridebook.operators.quantiles import exact_median, exact_percentiles, expanding_median
@@ -30,13 +30,13 @@ def test_top_rows_beyond_the_count_that_spark_cuts_early(spark):
 
 
 @pytest.mark.parametrize("how", ["max", "min", "sum"])
-def test_running_aggregates_equal_a_plain_window(spark, how):
+def test_running_aggregates_equal_a_plain_window(spark, many_partitions, how):
     rows = spark.range(500).selectExpr("id", "id % 3 AS key", "nullif(hash(id) % 9, 0) AS value")
     aggregate, group = getattr(F, how)("value"), Window.partitionBy("key")
     before = aggregate.over(group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
-    expected = rows.select("*", F.zeroifnull(before) if how == "sum" else before, aggregate.over(group))
-    block = F.floor(F.col("id") / 20)
-    found = with_preceding(rows, how, F.col("value"), keys=["key"], block=block, order=["id"])
+    before = F.zeroifnull(before) if how == "sum" else before
+    expected = rows.select("*", before, aggregate.over(group))
+    found = with_preceding(rows, how, F.col("value"), keys=["key"], order=["id"])
     assert_same_rows(found, rows_of(expected))
 
 
@@ -101,15 +101,14 @@ def test_overlap_totals(spark):
             if owner == key and low < end and start < high
         ]
         expected.append((period, len(shares), float(sum(shares))))
-    totals = overlap_totals(
+    totals = with_overlap_totals(
         spark.createDataFrame(periods, "key long, period long, start long, end long"),
         spark.createDataFrame(spans, "key long, amount long, start long, end long"),
         "key",
-        "period",
         "amount",
         width=25,
     )
-    assert_same_rows(totals, expected)
+    assert_same_rows(totals.select("period", "overlaps", "inside"), expected)
 
 
 @pytest.fixture
@@ -121,7 +120,10 @@ def tiny_arrow_batches(spark):
 
 @pytest.mark.parametrize("count", [12, 600])
 def test_winning_pieces_across_many_chunks(spark, tiny_arrow_batches, count):
-    intervals = [(*row, row[3] - row[2] if row[1] % 5 else None) for row in random_intervals(4, count)]
+    intervals = [
+        (key, number, start, end, end - start if number % 5 else None)
+        for key, number, start, end in random_intervals(4, count)
+    ]
     owners = {}
     for key, number, start, end, _ in sorted(intervals, key=lambda row: (row[4] or 999, -row[1])):
         for instant in range(start, end):

@@ -10,7 +10,7 @@ from stridebook.sinks import tables as table_sink
 from stridebook.sources.tables import SHEET_ROWS
 from tests.support import tables
 from tests.support.compare import assert_same_rows, query
-from tests.support.stops import file_stamps, stopped_before_note
+from tests.support.stops import file_stamps, stopped_before
 from tests.support.tables import input_rows, read_rows, write_tables
 from tests.support.unpacking import all_exports, as_input_tables, good, newest
 
@@ -108,7 +108,7 @@ def test_daily_sync_stopped_at_every_step_redoes_none(spark, awkward_data, tmp_p
     steps = ["downloads", "export_days", "export_quarantine", "pages", "page_quarantine"]
     finished, previous = {}, None
     for step in [*steps, "outcomes", "sheet_rows", "status"]:
-        with stopped_before_note(table_sink, f"/{step}/_FINISHED"):
+        with stopped_before(table_sink, f"/{step}/_FINISHED"):
             daily_sync(spark, awkward_data, output=str(tmp_path))
         finished |= file_stamps(run / previous) if previous else {}
         previous = step

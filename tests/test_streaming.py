@@ -13,11 +13,13 @@ from stridebook.streaming.monitoring import stream_weight_alerts
 from stridebook.streaming.movement import stream_movement_sessions, stream_run_span_match
 from tests.support import awkward, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.support.stops import file_stamps, stopped_before_note
+from tests.support.stops import file_stamps, stopped_before
 from tests.support.tables import activity, at, span, weighing, write_tables
 from tests.support.unpacking import all_exports, as_input_tables, good, newest
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
+MERGE_STOPS = ("loads/0", "loads/1.staged", "loads/2")
+APPEND_STOPS = ("spans/load=0", "matches/load=1", "spans/load=2")
 
 
 def assert_final_result(name, result, data_dir, scratch):
@@ -53,8 +55,8 @@ def test_shuffled_batches_with_stops(spark, tmp_path, name):
     def run():
         return STREAMS[name](spark, data_dir, files_per_batch=1, output=str(tmp_path / "out"))
 
-    for note in ("loads/0", "loads/1.staged", "loads/2"):
-        with stopped_before_note(merging, note):
+    for path in APPEND_STOPS if name == "stream_run_span_match" else MERGE_STOPS:
+        with stopped_before(merging, path):
             run()
     assert_final_result(name, run(), data_dir, tmp_path / "unpacked")
 

@@ -13,7 +13,7 @@ from stridebook.plans.log.stages import sort_by_date
 from stridebook.plans.log.training import log_overwrite, recent_training_log, training_log
 from stridebook.sinks import tables as table_sink
 from tests.support.compare import assert_same_rows, query, rows_of
-from tests.support.stops import file_stamps, stopped_before_note
+from tests.support.stops import file_stamps, stopped_before
 from tests.support.tables import activity, span, weighing, write_tables
 
 AS_OF = date(2025, 1, 7)
@@ -93,7 +93,8 @@ def test_rolling_sum_spans_seven_rows_not_seven_days(spark, fortnight):
 
 def test_cutoff_comes_last_and_a_rerun_leaves_no_stale_rows(spark, fortnight, tmp_path):
     training_log(spark, fortnight, since=date(2024, 1, 1), output=str(tmp_path))
-    assert_same_rows(training_log(spark, fortnight, as_of=AS_OF, output=str(tmp_path)), WHOLE_LOG[4:])
+    log = training_log(spark, fortnight, as_of=AS_OF, output=str(tmp_path))
+    assert_same_rows(log, WHOLE_LOG[4:])
 
 
 @pytest.mark.parametrize(
@@ -139,7 +140,7 @@ def test_shorter_export_replaces_the_longer_one(spark, fortnight, tmp_path):
 
 
 def test_backfill_resumes_without_touching_finished_months(spark, awkward_data, tmp_path):
-    with stopped_before_note(table_sink, "2025-02-01/_FINISHED"):
+    with stopped_before(table_sink, "2025-02-01/_FINISHED"):
         training_log_backfill(spark, awkward_data, output=str(tmp_path))
     december = file_stamps(tmp_path / "log" / "month_start=2024-12-01")
 
