@@ -41,12 +41,16 @@ def movement_profiles(spans: DataFrame) -> DataFrame:
     So ``brisk`` is the 90th percentile, and the spread comes from the slower half alone. Being
     quantiles, neither is moved much by the anomalies themselves.
     """
-    quantiles = F.percentile_approx(F.log(span_speed()), [0.1, 0.5, 0.9], 1000)
+    # Speeds are first counted in steps of one percent, which leaves few values per athlete.
+    level = (F.rint(F.log(span_speed()) * 100) / 100).alias("level")
+    quantiles = F.percentile("level", [0.1, 0.5, 0.9], F.col("count"))
     own = materialize(
-        spans.where(span_speed().isNotNull())
+        spans.groupBy("athlete_id", level)
+        .count()
+        .dropna()
         .groupBy("athlete_id")
         .agg(
-            F.count("*").alias("spans"),
+            F.sum("count").alias("spans"),
             quantiles[2].alias("brisk"),
             ((quantiles[1] - quantiles[0]) / _P90_SIGMAS).alias("spread"),
         )

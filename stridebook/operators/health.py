@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stridebook.functions.units import health_miles, kilometres, pounds
 from stridebook.functions.values import positive
 from stridebook.operators.frames import stack
+from stridebook.operators.series import by_day
 from stridebook.sources.tables import SPANS, WEIGHINGS
 
 HEALTH_DAY = ["athlete_id", "local_date"]
@@ -86,9 +87,9 @@ def dated_days(days: DataFrame, *keep: str) -> DataFrame:
     return days.where("local_date IS NOT NULL").select(*HEALTH_DAY, *keep, "weight", "distance")
 
 
-def rolling_window():
+def rolling_window() -> WindowSpec:
     """A day and the athlete's six rows before it, however far back in the calendar they lie."""
-    return Window.partitionBy("athlete_id").orderBy("local_date").rowsBetween(1 - ROLLING_ROWS, 0)
+    return by_day("local_date").rowsBetween(1 - ROLLING_ROWS, 0)
 
 
 def rolling_sum(value: Column) -> Column:
@@ -99,16 +100,16 @@ def rolling_sum(value: Column) -> Column:
 
 def daily_stats(days: DataFrame) -> DataFrame:
     """Add pounds, miles, kilometres and the rolling distances to health days."""
-    miles, km = health_miles(F.col("distance")), kilometres(F.col("distance"))
-    return days.withColumns(
-        {
-            "weight_lbs": pounds(F.col("weight")),
-            "distance_miles": miles,
-            "distance_miles_7d_sum": rolling_sum(miles),
-            "distance_km": km,
-            "distance_km_7d_sum": rolling_sum(km),
-        }
-    )
+    metres, total = F.col("distance"), F.col("rolling_metres")
+    converted = {
+        "weight_lbs": pounds(F.col("weight")),
+        "distance_miles": health_miles(metres),
+        "distance_miles_7d_sum": health_miles(total),
+        "distance_km": kilometres(metres),
+        "distance_km_7d_sum": kilometres(total),
+    }
+    rolled = days.withColumn("rolling_metres", rolling_sum(metres))
+    return rolled.withColumns(converted).drop("rolling_metres")
 
 
 def summary(stats: DataFrame) -> DataFrame:
