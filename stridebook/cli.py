@@ -18,7 +18,7 @@ _OPTION_HELP = {
     "files_per_batch": "most files of a table in one micro-batch",
     "first_load_before": "records stored before this date make the first load",
     "first_month": "a date in the first month to write",
-    "landing": "a folder of exports laid out as athlete_id=<n>/<file name>",
+    "landing": "a folder of athletes' files, laid out as athlete_id=<n>/<file name>",
     "last_month": "a date in the last month to write",
     "limit": "latest activities, of any type, to look at per athlete",
     "loads_before": "dates that cut a backlog into loads",

@@ -20,6 +20,8 @@ _POINT = ["id", "axes", "values"]
 _REGION_POINTS = 2048
 _CHUNK_POINTS = 20_000
 _MAX_PIVOTS = 512
+# Squares of larger values would overflow, and leave no nearest point to choose.
+_LARGEST_VALUE = 1e100
 # How many pivots a point joins in the first splits; in later ones it joins one.
 _OVERLAPS = (6, 2)
 
@@ -110,10 +112,11 @@ def _dense(points: pa.Table) -> np.ndarray:
 
 
 def _squared_gaps(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = (side.clip(-_LARGEST_VALUE, _LARGEST_VALUE) for side in (left, right))
     squares = left @ (-2 * right.T)
     squares += (left * left).sum(axis=1)[:, None]
     squares += (right * right).sum(axis=1)
-    return np.nan_to_num(squares, copy=False, nan=np.finfo(float).max)
+    return squares
 
 
 def _least(matrix: np.ndarray, count: int) -> np.ndarray:

@@ -1,48 +1,18 @@
 """Daily figures on a truer calendar than the log's stored start dates."""
 
-import zoneinfo
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import DAY_MS, timestamp_from_ms
+from stridebook.functions.clock import DAY_MS
 from stridebook.functions.units import health_miles
 from stridebook.operators import health
 from stridebook.operators.frames import stack
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.intervals import cut_at_cells
 from stridebook.operators.series import by_day, fill_calendar
+from stridebook.operators.zones import with_zone_date
 from stridebook.sources.tables import ATHLETES, SPANS, WEIGHINGS
 
-# IANA names that Java's zone list leaves out, with a zone of the same rules.
-_ZONE_ALIASES = {
-    "EST": "Etc/GMT+5",
-    "Factory": "UTC",
-    "GMT+0": "UTC",
-    "GMT-0": "UTC",
-    "HST": "Etc/GMT+10",
-    "MST": "Etc/GMT+7",
-    "ROC": "Asia/Taipei",
-}
-
-
-@cache
-def _iana_zones() -> frozenset[str]:
-    return frozenset(zoneinfo.available_timezones())
-
-
-def athlete_zones(athletes: DataFrame) -> DataFrame:
-    """The athletes whose ``time_zone`` is exactly an IANA name.
-
-    Spark would also accept offsets and abbreviations, and fail the job on anything else.
-    """
-    java_zones = athletes.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds().toString()
-    usable = sorted(_iana_zones() & set(java_zones.strip("[]").split(", ")))
-    listed = ", ".join(f"'{name}'" for name in usable)
-    zones = athletes.select("athlete_id", "time_zone").replace(_ZONE_ALIASES, subset=["time_zone"])
-    return zones.where(f"time_zone IN ({listed})")
-
 
 def true_local_days(weighings: DataFrame, spans: DataFrame, athletes: DataFrame) -> DataFrame:
     """Daily weight and distance by the athlete's zone; the stored date stands in without one."""
@@ -52,12 +22,9 @@ def true_local_days(weighings: DataFrame, spans: DataFrame, athletes: DataFrame)
             health.distance_readings(spans, F.col("start_time").alias("instant")),
         ]
     ).withColumnRenamed("local_date", "stored_date")
-    wall_clock = F.convert_timezone(
-        F.lit("UTC"), F.col("time_zone"), timestamp_from_ms(F.col("instant"))
-    )
     return (
-        readings.join(athlete_zones(athletes), "athlete_id", "left")
-        .withColumn("local_date", F.coalesce(wall_clock.cast("date"), "stored_date"))
+        with_zone_date(readings, "instant", athletes)
+        .withColumn("local_date", F.coalesce("zone_date", "stored_date"))
         .where("local_date IS NOT NULL")
         .groupBy(*HEALTH_DAY)
         .agg(

@@ -1,7 +1,8 @@
 """A Spark session set up for the jobs. They also run in any session that the caller makes."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,17 @@ def get_session(local_cores: int | None = None, **settings: str) -> SparkSession
     return builder.config(map=settings).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:
     """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import EXPORT_NAME, SHEET_NAME
+from stridebook.functions.clock import timestamp_from_ms
 from stridebook.operators.ranking import top_rows
-from stridebook.sources.tables import DRIVE_FILES
+from stridebook.sources.tables import ACTIVITY_PAGES, DRIVE_FILES
 
 SPREADSHEET_MIME_TYPE = "application/vnd.google-apps.spreadsheet"
 
@@ -35,18 +36,21 @@ def log_spreadsheets(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFram
     return newest_per_athlete(named).select("athlete_id", "file_id")
 
 
-def landed_exports(spark: SparkSession, folder: str, file_name: str = EXPORT_NAME) -> DataFrame:
-    """The files ``athlete_id=<n>/<file_name>`` of a landing folder, with the path as ``file_id``.
+def landed_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The exports in a landing folder's ``athlete_id=<n>`` folders, with paths for ids."""
+    return _landed(spark, folder, EXPORT_NAME).selectExpr(
+        "athlete_id", "path AS file_id", "content AS file_bytes"
+    )
+
 
-    Spark passes over files of no bytes.
-    """
-    exact_name = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in file_name)
-    return (
-        spark.read.format("binaryFile")
-        .schema(_LANDED)
-        .option("pathGlobFilter", exact_name)
-        .load(folder)
-        .select("athlete_id", F.col("path").alias("file_id"), F.col("content").alias("file_bytes"))
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved as ``athlete_id=<n>/*.json``, each fetched when its file was last changed."""
+    return _landed(spark, folder, "*.json").select(
+        F.xxhash64("path").alias("page_id"),
+        "athlete_id",
+        timestamp_from_ms(F.unix_millis("modificationTime")).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("response_body"),
     )
 
 
@@ -55,3 +59,13 @@ def current_exports(spark: SparkSession, data_dir: str, landing: str | None = No
     if landing:
         return landed_exports(spark, landing)
     return newest_exports(DRIVE_FILES.read(spark, data_dir))
+
+
+def current_pages(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
+    """All responses: from a landing folder if one is given, else from their table."""
+    return landed_pages(spark, landing) if landing else ACTIVITY_PAGES.read(spark, data_dir)
+
+
+def _landed(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Whole files by name. Spark passes over those that have no bytes."""
+    return spark.read.load(folder, "binaryFile", _LANDED, pathGlobFilter=pattern)

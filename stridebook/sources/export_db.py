@@ -11,6 +11,9 @@ from contextlib import closing, contextmanager
 
 MEMBER = "health_connect_export.db"
 
+# Tables by name, each with its columns and their SQL types.
+Layout = dict[str, dict[str, str]]
+
 # SQLite cannot hold a larger database in one block of memory.
 _MAX_DATABASE_BYTES = 2**31 - 512
 _ZIP_ERRORS = (
@@ -88,7 +91,17 @@ def count_filled(database: sqlite3.Connection, table: str, columns: list[str]) -
     return database.execute(f"SELECT {counts} FROM {quoted(table)}").fetchone()
 
 
-def require(database: sqlite3.Connection, wanted: dict[str, dict[str, str]]) -> None:
+def present(database: sqlite3.Connection, wanted: Layout) -> Layout:
+    """The part of a layout that the database has."""
+    found = {}
+    for table in sorted(wanted.keys() & table_names(database)):
+        names = declared_types(database, table)
+        if columns := {name: kind for name, kind in wanted[table].items() if name in names}:
+            found[table] = columns
+    return found
+
+
+def require(database: sqlite3.Connection, wanted: Layout) -> None:
     """Raise unless the database has all these tables, with their columns, readable to the end."""
     absent = sorted(set(wanted) - set(table_names(database)))
     if absent:

@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.sources.export_db import (
+    Layout,
     UnreadableExport,
     count_filled,
     declared_types,
     open_export,
+    present,
     require,
     select_numbers,
     table_names,
 )
-from stridebook.sources.tables import SPANS, WEIGHINGS, RecordTable, ddl
+from stridebook.sources.tables import RECORD_TABLES, SPANS, WEIGHINGS, RecordTable, ddl
 
 # The tables that an export must have for the training log.
 LOG_TABLES = (WEIGHINGS, SPANS)
@@ -50,31 +52,20 @@ def exported_columns(table: RecordTable) -> dict[str, str]:
 
 def scan_records(exports: DataFrame, tables: Sequence[RecordTable] = LOG_TABLES) -> DataFrame:
     """The records of the given tables. Columns of the other tables are null in each row."""
-    wanted = {table.name: exported_columns(table) for table in tables}
+    return _scan_numbers(exports, _needs(tables), _needs(tables))
 
-    def chunks(database):
-        for table, columns in wanted.items():
-            cursor = select_numbers(database, table, columns)
-            while rows := cursor.fetchmany(_BATCH_ROWS):
-                yield table, dict(zip(columns, zip(*rows)))
 
-    def read(database):
-        require(database, wanted)
-        return chunks(database)
-
-    all_columns = {name: kind for columns in wanted.values() for name, kind in columns.items()}
-    return _scan(exports, all_columns, read)
+def scan_all_records(exports: DataFrame) -> DataFrame:
+    """Like ``scan_records`` for the log, plus the steps and app ids of exports that have them."""
+    everything = {
+        table.name: exported_columns(table) | {"app_info_id": "bigint"} for table in RECORD_TABLES
+    }
+    return _scan_numbers(exports, _needs(LOG_TABLES), everything)
 
 
-def scan_verdicts(exports: DataFrame, tables: Sequence[RecordTable] = LOG_TABLES) -> DataFrame:
+def scan_verdicts(exports: DataFrame) -> DataFrame:
     """The verdicts of ``scan_records`` alone. The tables are read through but not unpacked."""
-    wanted = {table.name: exported_columns(table) for table in tables}
-
-    def read(database):
-        require(database, wanted)
-        return ()
-
-    return verdicts(_scan(exports, {}, read))
+    return verdicts(_scan_numbers(exports, _needs(LOG_TABLES), {}))
 
 
 def scan_tables(exports: DataFrame) -> DataFrame:
@@ -148,6 +139,30 @@ def measurements(scan: DataFrame) -> DataFrame:
     )
 
 
+def _needs(tables: Sequence[RecordTable]) -> Layout:
+    return {table.name: exported_columns(table) for table in tables}
+
+
+def _scan_numbers(exports: DataFrame, needed: Layout, wanted: Layout) -> DataFrame:
+    """Refuse exports that lack something ``needed``; unpack what the others have of ``wanted``."""
+
+    def chunks(database, layout):
+        for table, columns in layout.items():
+            cursor = select_numbers(database, table, columns)
+            while rows := cursor.fetchmany(_BATCH_ROWS):
+                yield table, dict(zip(columns, zip(*rows)))
+
+    def read(database):
+        require(database, needed)
+        layout = present(database, wanted)
+        if layout != needed:
+            require(database, layout)
+        return chunks(database, layout)
+
+    all_columns = {name: kind for columns in wanted.values() for name, kind in columns.items()}
+    return _scan(exports, all_columns, read)
+
+
 def _scan(exports: DataFrame, content_columns: dict[str, str], read: _Reader) -> DataFrame:
     columns = VERDICT_COLUMNS | {"table_name": "string"} | content_columns
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])

@@ -20,6 +20,13 @@ ACTIVITY_FIELDS = {
     "moving_time": ("moving_time", "bigint"),
     "activity_name": ("name", "string"),
 }
+# Further fields that the analyses use but the log does not.
+DETAIL_FIELDS = {
+    "elapsed_time": ("elapsed_time", "bigint"),
+    "total_elevation_gain": ("total_elevation_gain", "double"),
+    "average_heartrate": ("average_heartrate", "double"),
+    "workout_type": ("workout_type", "bigint"),
+}
 SIGHTING_KEY = ["athlete_id", "activity_id"]
 SIGHTING_ORDER = ["fetched_at", "page_id", "place"]
 REJECT_COLUMNS = {
@@ -32,13 +39,12 @@ REJECT_COLUMNS = {
 }
 
 _PAGE = ["page_id", "athlete_id", "fetched_at"]
-_RAW_ACTIVITY = f"struct<{', '.join(f'{field}: variant' for field, _ in ACTIVITY_FIELDS.values())}>"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
     """One row per array element, with its ``place`` from 0, or one for a page that has none.
 
-    Every row has its page's ``outcome`` and the declared fields. ``rejected`` is the body of a
+    Every row has its page's ``outcome`` and the schema's fields. ``rejected`` is the body of a
     page that is not 'ok', or the JSON of an element without an integer id.
     """
     # JSON allows a key to repeat, and the last value counts; variants refuse that by default.
@@ -61,16 +67,17 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.isnull("elements"), "malformed")
         .otherwise("ok")
     )
-    fields = {name: _typed(F.col("raw")[at], kind) for name, (at, kind) in ACTIVITY_FIELDS.items()}
+    untyped = ", ".join(f"{field}: variant" for field, _ in schema.values())
+    fields = {name: _typed(F.col("raw")[field], kind) for name, (field, kind) in schema.items()}
     rejected = F.when(F.isnull("activity_id"), F.coalesce(F.to_json("element"), "unusable_body"))
     return (
         pages.withColumn("sealed", F.when(status == 200, sealed))
         .withColumn("elements", elements)
         .withColumns({"outcome": outcome, "unusable_body": F.when(F.isnull("elements"), body)})
         .select("*", F.posexplode_outer("elements").alias("place", "element"))
-        .withColumn("raw", F.try_variant_get("element", "$", _RAW_ACTIVITY))
+        .withColumn("raw", F.try_variant_get("element", "$", f"struct<{untyped}>"))
         .withColumns(fields)
-        .select(*_PAGE, "outcome", "place", *ACTIVITY_FIELDS, rejected.alias("rejected"))
+        .select(*_PAGE, "outcome", "place", *schema, rejected.alias("rejected"))
     )
 
 

@@ -27,7 +27,7 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows."""
-        return self.conform(spark.read.schema(ddl(self.columns)).parquet(self._path(data_dir)))
+        return self.conform(spark.read.schema(ddl(self.columns)).parquet(self.path(data_dir)))
 
     def stream(
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -46,7 +46,7 @@ class Table:
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
         """Raise unless the stored table has every declared column with its declared type."""
-        found = dict(spark.read.parquet(self._path(data_dir)).dtypes)
+        found = dict(spark.read.parquet(self.path(data_dir)).dtypes)
         faults = [
             f"{name} is {found.get(name, 'missing')}, expected {kind}"
             for name, kind in self.columns.items()
@@ -55,7 +55,8 @@ class Table:
         if faults:
             raise ValueError(f"{self.name} does not match its schema: {'; '.join(faults)}")
 
-    def _path(self, data_dir: str) -> str:
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
 

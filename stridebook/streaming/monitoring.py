@@ -8,6 +8,7 @@ from stridebook.operators.frames import restrict, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
 from stridebook.plans.quality.delivery import LATE_AFTER_MS, sync_lag
+from stridebook.session import setting
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import AppendTable, MergeTable
 from stridebook.sinks.tables import materialize
@@ -27,6 +28,8 @@ _ALERT_COLUMNS = {
     "month": "date",
 }
 _COUNTS = ["record_count", "late_count", "undated_count"]
+# Every partition of stream state writes files in every batch, and the window counts are few.
+_STATE_PARTITIONS = 4
 
 
 def apply_weighings(alerts: MergeTable, history: DataFrame, load: int) -> None:
@@ -128,6 +131,7 @@ def stream_sync_monitor(
             changed.write.format("noop").mode("append").save()
         windows.upsert(load, changed, ["window_start", "app_key", "month"])
 
-    catch_up(counts, apply, folder, mode="update")
+    with setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        catch_up(counts, apply, folder, mode="update")
     named = windows.read().join(SOURCE_APPS.read(spark, data_dir), "app_info_id", "left")
     return named.select("window_start", "app_info_id", "app_name", *_COUNTS)

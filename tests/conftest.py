@@ -1,11 +1,17 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from stridebook.session import get_session
+from stridebook.catalog import jobs
+from stridebook.session import get_session, setting
 from tests.support import awkward, tables
 
+DATA_KINDS = ["season", "awkward_data", "no_data"]
+COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -47,14 +54,35 @@ def no_data(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles in several partitions, so that groups are cut as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, COALESCE, "false"):
+        yield
 
 
-@pytest.fixture(params=["season", "awkward_data", "no_data"])
+@pytest.fixture(params=DATA_KINDS)
 def data_dir(request):
     """Each kind of input in turn."""
     if request.param == "awkward_data":
         request.getfixturevalue("many_partitions")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", params=DATA_KINDS)
+def job_results(request, spark):
+    """A data folder, and the outcome of each job ``name`` that the module's tests ask for.
+
+    Tiny jobs mostly wait, so running several at once saves minutes.
+    """
+    folder, available = request.getfixturevalue(request.param), jobs()
+    names = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and "job_results" in test.fixturenames
+    )
+
+    def run(name):
+        return available[name](spark, folder).toArrow()
+
+    coalesce = "false" if request.param == "awkward_data" else "true"
+    with setting(spark, COALESCE, coalesce), ThreadPoolExecutor(5) as pool:
+        results = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+    return folder, results

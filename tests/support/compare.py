@@ -28,8 +28,7 @@ def query(data_dir: str, sql: str) -> list[tuple]:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -40,14 +39,18 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Same column names, types and rows as a complete SQL statement."""
-    actual, expected = result.toArrow(), pa.table(connect(data_dir).sql(sql))
+    actual, expected = _as_arrow(result), pa.table(connect(data_dir).sql(sql))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -28,14 +28,14 @@ MONDAYS = """
 
 # For each job, SQL for all its columns but the last, and what the last must always satisfy.
 KNOWN_PARTS = {
-    run_time_model: (
+    "run_time_model": (
         """
         SELECT athlete_id, activity_id, date, distance, if(is_timed, moving_time, NULL)
         FROM runs WHERE distance > 0 AND (date >= DATE '2025-03-01' OR is_timed IS NOT TRUE)
         """,
         lambda seconds: 0 < seconds < math.inf,
     ),
-    race_time_forecast: (
+    "race_time_forecast": (
         """
         SELECT athlete_id, race.activity_id, race.date, race.distance, count(*), race.moving_time,
                any_value(race.distance) * median(past.moving_time / past.distance)
@@ -46,7 +46,7 @@ KNOWN_PARTS = {
         """,
         lambda seconds: 0 < seconds < math.inf,
     ),
-    distance_from_steps: (
+    "distance_from_steps": (
         """
         SELECT athlete_id, local_date, sum(step_count), if(distance > 0, distance, NULL) AS metres
         FROM step_spans LEFT JOIN distance_days USING (athlete_id, local_date)
@@ -55,7 +55,7 @@ KNOWN_PARTS = {
         """,
         lambda metres: 0 < metres < math.inf,
     ),
-    weekly_mileage_forecast: (
+    "weekly_mileage_forecast": (
         f"""
         SELECT athlete_id, monday, sum(if(week_start = monday, distance_miles, 0)),
                sum(if(week_start = monday - 7, distance_miles, 0))
@@ -64,7 +64,7 @@ KNOWN_PARTS = {
         """,
         lambda miles: 0 <= miles < math.inf,
     ),
-    lapse_risk: (
+    "lapse_risk": (
         f"""
         SELECT athlete_id, monday, count(*) FILTER (monday - date BETWEEN 1 AND 14) AS recent,
                NOT bool_or(date - monday BETWEEN 0 AND 13)
@@ -73,7 +73,7 @@ KNOWN_PARTS = {
         """,
         lambda risk: 0 <= risk <= 1,
     ),
-    activity_type_classifier: (
+    "activity_type_classifier": (
         f"""
         SELECT athlete_id, activity_id, type FROM current_activities
         WHERE start_date_local IS NOT NULL
@@ -81,7 +81,7 @@ KNOWN_PARTS = {
         """,
         lambda kind: kind in KNOWN_TYPES,
     ),
-    athlete_segments: (
+    "athlete_segments": (
         """
         SELECT athlete_id, count(*) / count(DISTINCT week_start), median(distance_miles),
                median(minutes_per_mile)
@@ -92,10 +92,10 @@ KNOWN_PARTS = {
 }
 
 
-@pytest.mark.parametrize("job", KNOWN_PARTS)
-def test_every_row_gets_a_valid_prediction(spark, data_dir, job):
-    sql, is_valid = KNOWN_PARTS[job]
-    rows = rows_of(job(spark, data_dir))
+@pytest.mark.parametrize("name", KNOWN_PARTS)
+def test_every_row_gets_a_valid_prediction(job_results, name):
+    (data_dir, results), (sql, is_valid) = job_results, KNOWN_PARTS[name]
+    rows = rows_of(results[name].result())
     assert_same_rows([row[:-1] for row in rows], query(data_dir, sql))
     assert all(is_valid(row[-1]) for row in rows)
 

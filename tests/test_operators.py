@@ -19,6 +19,7 @@ from stridebook.operators.quantiles import exact_median, exact_percentiles, expa
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
 from stridebook.operators.series import with_decayed_mean
+from stridebook.session import setting
 from tests.support.brute_force import huber_loss, least_huber_loss
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -113,9 +114,8 @@ def test_overlap_totals(spark):
 
 @pytest.fixture
 def tiny_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
+        yield
 
 
 @pytest.mark.parametrize("count", [12, 600])

@@ -1,15 +1,39 @@
 """Every job that has a SQL equivalent gives the same rows, on realistic, awkward and no data."""
 
+import pyarrow as pa
 import pytest
 
-from stridebook.catalog import jobs
 from stridebook.equivalents import sql_equivalents
-from tests.support.compare import assert_matches_sql
+from stridebook.plans.quality.corrected import corrected_training_log
+from tests.support.compare import assert_matches_sql, connect
+from tests.support.tables import write_tables
 
-JOBS = jobs()
 EQUIVALENTS = sql_equivalents()
 
 
 @pytest.mark.parametrize("name", EQUIVALENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, EQUIVALENTS[name])
+def test_job_matches_its_sql(job_results, name):
+    data_dir, results = job_results
+    assert_matches_sql(results[name].result(), data_dir, EQUIVALENTS[name])
+
+
+def test_corrected_log_is_the_plain_log_of_corrected_tables(spark, data_dir, tmp_path):
+    corrected = {
+        "weight_record_table": f"""
+            FROM weight_record_table ANTI JOIN ({EQUIVALENTS["weight_outliers"]})
+            USING (athlete_id, row_id) WHERE weight > 0 AND weight::VARCHAR != 'nan'
+        """,
+        "distance_record_table": f"""
+            SELECT athlete_id, resolved_distance AS distance,
+                   epoch_ms(local_date::TIMESTAMP) AS local_date_time_start_time
+            FROM ({EQUIVALENTS["overlap_resolved_distance"]})
+        """,
+        "activities": f"""
+            FROM activities ANTI JOIN ({EQUIVALENTS["duplicate_activity_groups"]}) grouped
+            ON activities.activity_id = grouped.activity_id AND NOT is_kept
+        """,
+    }
+    rows = {name: pa.table(connect(data_dir).sql(sql)) for name, sql in corrected.items()}
+    folder = write_tables(tmp_path, **{name: table.to_pylist() for name, table in rows.items()})
+    log = corrected_training_log(spark, data_dir)
+    assert_matches_sql(log, folder, EQUIVALENTS["stream_training_log"])
