@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridebook.operators.frames import stack
 from stridebook.operators.ranking import top_rows
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize_all, write_table
 from stridebook.sources import exports, pages
 from stridebook.sources.drive import current_exports, current_pages
 from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES
@@ -28,10 +28,12 @@ def unpack_inputs(
     numbers of rows and athletes.
     """
     folder = job_folder(spark, "unpack_inputs", output)
-    scan = materialize(exports.scan_all_records(current_exports(spark, data_dir, landing)))
+    fields = pages.ACTIVITY_FIELDS | pages.DETAIL_FIELDS
+    scan, parsed = materialize_all(
+        exports.scan_all_records(current_exports(spark, data_dir, landing)),
+        pages.parse_pages(current_pages(spark, data_dir, landing), fields),
+    )
     write_table(exports.unreadable(scan), f"{folder}/export_quarantine")
-    responses = current_pages(spark, data_dir, landing)
-    parsed = materialize(pages.parse_pages(responses, pages.ACTIVITY_FIELDS | pages.DETAIL_FIELDS))
     write_table(pages.rejects(parsed), f"{folder}/page_quarantine")
 
     unpacked = [(table, scan.where(F.col("table_name") == table.name)) for table in RECORD_TABLES]

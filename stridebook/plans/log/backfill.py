@@ -13,7 +13,7 @@ from stridebook.plans.log.health import health_daily_stats
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder, names_in
 from stridebook.sinks.merging import in_partitions, partition_values
-from stridebook.sinks.tables import is_finished, materialize, write_finished
+from stridebook.sinks.tables import is_finished, materialize_all, write_finished
 from stridebook.sources.tables import ACTIVITIES
 
 _MONTH = "month_start"
@@ -40,15 +40,15 @@ def training_log_backfill(
     present = [month for month in _stored_months(spark, path) if first <= month <= last]
     done = [] if rebuild else [m for m in present if is_finished(spark, f"{path}/{_MONTH}={m}")]
 
-    def by_month(rows: DataFrame, day: str) -> DataFrame:
+    def due(rows: DataFrame, day: str) -> DataFrame:
         label = F.col(_MONTH).cast("string")
-        due = label.between(first, last) & ~label.isin(done)
-        return materialize(rows.withColumn(_MONTH, month_start(day)).where(due), _MONTH)
+        dated = rows.withColumn(_MONTH, month_start(day))
+        return dated.where(label.between(first, last) & ~label.isin(done))
 
     # Rolling sums reach back any distance, so the raw tables are reduced once, not once a month.
-    stats = by_month(health.summary(health_daily_stats(spark, data_dir)), "local_date")
+    stats = health.summary(health_daily_stats(spark, data_dir))
     runs = activities.with_metrics(activities.current_runs(ACTIVITIES.read(spark, data_dir)))
-    runs = by_month(runs, "date")
+    stats, runs = materialize_all(due(stats, "local_date"), due(runs, "date"), partition_by=_MONTH)
 
     def write_month(month: str) -> None:
         sides = (in_partitions(side, _MONTH, [month]).drop(_MONTH) for side in (stats, runs))

@@ -7,6 +7,7 @@ from stridebook.functions.clock import month_start
 from stridebook.functions.units import RACE_METRES, pace
 from stridebook.operators import activities
 from stridebook.operators.frames import stack
+from stridebook.session import setting
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import write_table
 from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES, SPANS, STEPS
@@ -22,6 +23,8 @@ _QUANTILE_ACCURACY = 1000
 _TRACKED_WRITERS = 10_000
 # Halfway between the share that must be reported, 0.2 percent, and the one that must not.
 _HEAVY_SHARE = 0.0015
+# Tasks' sketches are merged in two steps, so that no one task reads a sketch from every other.
+_MERGERS = 1024
 
 
 def daily_sketches(records: DataFrame) -> DataFrame:
@@ -58,7 +61,10 @@ def approx_active_athletes(
         table.read(spark, data_dir).select("athlete_id", table.local_date)
         for table in RECORD_TABLES
     )
-    return active_from_sketches(write_table(daily_sketches(records), f"{folder}/sketches"))
+    # By default Spark sorts the records once a task holds 128 sketches; years of days fit easily.
+    with setting(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 4096):
+        sketches = write_table(daily_sketches(records), f"{folder}/sketches")
+    return active_from_sketches(sketches)
 
 
 def pace_quantiles(runs: DataFrame) -> DataFrame:
@@ -88,15 +94,22 @@ def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_writers(records: DataFrame) -> DataFrame:
-    """The pairs of athlete and app with a large share of the rows, from one pass and one sketch."""
-    most = int(2 / _HEAVY_SHARE)
-    sketched = records.select(F.concat_ws(" ", "athlete_id", "app_info_id").alias("writer")).agg(
-        F.expr(f"approx_top_k(writer, {most}, {_TRACKED_WRITERS})").alias("top"),
-        F.count("*").alias("total_rows"),
+    """The pairs of athlete and app with a large share of the rows, sketched in one pass."""
+    writer = F.concat_ws(" ", "athlete_id", "app_info_id")
+    sketch = F.call_function("approx_top_k_accumulate", writer, F.lit(_TRACKED_WRITERS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_WRITERS))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / _HEAVY_SHARE)))
+    sketched = (
+        records.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key Spark would merge on empty partitions too, which this sketch cannot do.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
     )
     ids = F.split("item", " ").cast("array<bigint>")
     return (
-        sketched.select(F.inline("top"), "total_rows")
+        sketched.select(F.inline(top), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * _HEAVY_SHARE)
         .select(
             F.get(ids, 0).alias("athlete_id"),

@@ -13,8 +13,7 @@ from stridebook.operators.log import join_unlimited_log
 from stridebook.plans.quality.duplicates import duplicate_groups
 from stridebook.plans.quality.outliers import find_outliers
 from stridebook.plans.quality.spans import resolve_overlaps
-from stridebook.session import run_together
-from stridebook.sinks.tables import materialize
+from stridebook.sinks.tables import materialize_all
 from stridebook.sources.tables import ACTIVITIES, SOURCE_APPS, SPANS, WEIGHINGS
 
 
@@ -43,9 +42,5 @@ def corrected_training_log(
     inputs = (table.read(spark, data_dir) for table in (WEIGHINGS, SPANS, SOURCE_APPS))
     summary = health.summary(health.daily_stats(corrected_days(*inputs)))
     current = activities.current(ACTIVITIES.read(spark, data_dir))
-
-    def store_runs() -> DataFrame:
-        return materialize(activities.with_metrics(activities.only_runs(single_uploads(current))))
-
-    stats, runs = run_together(spark, [lambda: materialize(summary), store_runs])
-    return join_unlimited_log(stats, runs, since)
+    runs = activities.with_metrics(activities.only_runs(single_uploads(current)))
+    return join_unlimited_log(*materialize_all(summary, runs), since)

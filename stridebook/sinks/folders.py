@@ -36,6 +36,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with the scheme and host that Spark takes it to have."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     files, path = _locate(spark, location)

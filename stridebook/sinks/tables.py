@@ -1,7 +1,10 @@
 """Parquet tables that are written whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stridebook.session import run_together
 from stridebook.sinks.folders import exists, scratch_folder, write_note
 
 _FINISHED = "_FINISHED"
@@ -25,6 +28,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
+def materialize_all(*frames: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    writes = [partial(materialize, rows, partition_by) for rows in frames]
+    return run_together(frames[0].sparkSession, writes)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether ``write_finished`` has run to its end for this table."""
     return exists(spark, f"{path}/{_FINISHED}")

@@ -13,6 +13,7 @@ from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.log import LOG_DAY, LOG_METRICS, join_unlimited_log
 from stridebook.plans.ingest.incremental import STORED_FIELDS, activity_table, apply_fetches
 from stridebook.plans.log.refresh import STATISTICS, apply_readings, stats_table
+from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import MergeTable, in_partitions, partition_values
 from stridebook.sinks.tables import materialize
@@ -92,8 +93,11 @@ def stream_training_log(
     log = MergeTable(spark, f"{folder}/log", _LOG_COLUMNS, "month")
 
     def apply(batch: DataFrame, load: int) -> None:
-        apply_readings(stats, batch.where("activity_id IS NULL"), load)
-        apply_fetches(current, batch.where("activity_id IS NOT NULL"), load)
+        merges = [
+            lambda: apply_readings(stats, batch.where("activity_id IS NULL"), load),
+            lambda: apply_fetches(current, batch.where("activity_id IS NOT NULL"), load),
+        ]
+        run_together(spark, merges)
         restate_log(log, stats.read(), current.read(), load, since)
 
     fetches = ACTIVITIES.stream(spark, data_dir, files_per_batch).select(*STORED_FIELDS)
