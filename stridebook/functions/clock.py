@@ -26,19 +26,19 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def _on_calendar(ms: Column) -> Column:
+def on_calendar(ms: Column) -> Column:
     """Null for a reading outside the years 1 to 9999, so that one broken clock stops no job."""
     return F.when(ms.between(midnight_ms(date.min), midnight_ms(date.max) + DAY_MS - 1), ms)
 
 
 def timestamp_from_ms(ms: Column) -> Column:
     """Epoch milliseconds as a zone-less timestamp, with no shift."""
-    return F.timestamp_add("MILLISECOND", _on_calendar(ms), F.expr(_EPOCH))
+    return F.timestamp_add("MILLISECOND", on_calendar(ms), F.expr(_EPOCH))
 
 
 def date_from_ms(ms: Column) -> Column:
     """The date that a wall clock encoded as epoch milliseconds shows."""
-    return F.date_from_unix_date(slot(_on_calendar(ms), DAY_MS).cast("int"))
+    return F.date_from_unix_date(slot(on_calendar(ms), DAY_MS).cast("int"))
 
 
 def epoch_us(timestamp: Column) -> Column:

@@ -24,7 +24,7 @@ def for_mllib(rows: DataFrame) -> DataFrame:
 
 def log_ratio(value: Column, usual: Column | float) -> Column:
     """A positive value against a usual one as a label, with absurd ratios held finite."""
-    return clamp(F.log(value / usual), -10, 10)
+    return F.log(clamp(value / usual, 1e-4, 1e4))
 
 
 def with_prior(examples: DataFrame, width: int, labels: Sequence[float] = (0.0,)) -> DataFrame:

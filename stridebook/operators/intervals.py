@@ -15,13 +15,17 @@ from stridebook.operators.frames import restrict, stack
 
 # Totals smaller than this are what is left when running sums of doubles cancel.
 _NOISE = 1e-9
+_CELLS_AT_ONCE = 2**16
 
 
 def with_cells(rows: DataFrame, width: int, last_instant: Column | None = None) -> DataFrame:
     """Repeat each interval for every ``cell`` it touches; by default its end is excluded."""
     last_instant = F.col("end") - 1 if last_instant is None else last_instant
-    cells = F.sequence(slot(F.col("start"), width), slot(last_instant, width))
-    return rows.withColumn("cell", F.explode(cells))
+    first, last = slot(F.col("start"), width), slot(last_instant, width)
+    # In two steps, so that an interval of centuries never becomes one huge array.
+    strides = F.sequence(first, last, F.lit(_CELLS_AT_ONCE))
+    cells = F.sequence("cell", F.least(F.col("cell") + (_CELLS_AT_ONCE - 1), last))
+    return rows.withColumn("cell", F.explode(strides)).withColumn("cell", F.explode(cells))
 
 
 def cut_at_cells(rows: DataFrame, width: int) -> DataFrame:

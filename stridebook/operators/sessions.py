@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.clock import MINUTE_MS, timestamp_from_ms
 from stridebook.operators.intervals import merge_intervals
+from stridebook.sources.tables import SPANS
 
 # The longest pause that does not end an outing.
 SESSION_GAP_MS = 10 * MINUTE_MS
@@ -12,7 +13,8 @@ SESSION_GAP_MS = 10 * MINUTE_MS
 
 def single_span_sessions(spans: DataFrame) -> DataFrame:
     """Each span that does not end before it starts, as a session of its own."""
-    return spans.where("start_time <= end_time").select(
+    usable = SPANS.with_sound_clocks(spans).where("start_time <= end_time")
+    return usable.select(
         "athlete_id",
         F.col("start_time").alias("start"),
         F.col("end_time").alias("end"),

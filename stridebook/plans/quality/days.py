@@ -45,7 +45,7 @@ def split_at_midnight(spans: DataFrame) -> DataFrame:
     start = F.col("local_date_time_start_time")
     # A span without a usable end is given one millisecond, which puts it on its start date.
     end = F.greatest("local_date_time_end_time", start + 1)
-    usable = SPANS.dated(spans.where("distance IS NOT NULL"))
+    usable = SPANS.dated(SPANS.with_sound_clocks(spans).where("distance IS NOT NULL"))
     pieces = cut_at_cells(usable.withColumns({"start": start, "end": end}), DAY_MS)
     share = (F.col("high") - F.col("low")) / (F.col("end") - F.col("start"))
     day = F.date_from_unix_date(F.col("cell").cast("int")).alias("local_date")

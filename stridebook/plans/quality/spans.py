@@ -52,11 +52,15 @@ def distance_record_dedupe(
     return write_table(without_copies(SPANS.read(spark, data_dir)), f"{folder}/records")
 
 
+def _lasting(spans: DataFrame) -> DataFrame:
+    """The spans of positive length, as intervals from ``start`` to ``end`` in milliseconds."""
+    lasting = SPANS.with_sound_clocks(spans).where("start_time < end_time")
+    return lasting.withColumnsRenamed({"start_time": "start", "end_time": "end"})
+
+
 def resolve_overlaps(spans: DataFrame, apps: DataFrame) -> DataFrame:
     """Daily metres as recorded, and with each instant left to its most trusted span."""
-    usable = SPANS.dated(spans.where("start_time < end_time AND distance >= 0")).withColumnsRenamed(
-        {"start_time": "start", "end_time": "end"}
-    )
+    usable = SPANS.dated(_lasting(spans).where("distance >= 0"))
     length = F.col("end") - F.col("start")
     # Of equally trusted spans with the same times, only the last can win anything.
     rivals = (
@@ -102,12 +106,8 @@ def reconcile_runs(current: DataFrame, spans: DataFrame) -> DataFrame:
     runs = activities.with_period(current.where("is_run")).select(
         "athlete_id", "activity_id", "start", "end", F.col("distance").alias("run_metres")
     )
-    measured = spans.where("start_time < end_time AND distance IS NOT NULL").select(
-        "athlete_id",
-        (F.col("start_time") * MS_US).alias("start"),
-        (F.col("end_time") * MS_US).alias("end"),
-        "distance",
-    )
+    in_microseconds = {name: F.col(name) * MS_US for name in ("start", "end")}
+    measured = _lasting(spans).where("distance IS NOT NULL").withColumns(in_microseconds)
     totals = with_overlap_totals(materialize(runs), measured, "athlete_id", "distance", HOUR_US)
     health_metres = F.when(F.col("overlaps") > 0, F.col("inside"))
     return totals.select(

@@ -4,12 +4,13 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 NaN becomes null as a table is read, so the rest of the library meets one kind of missing value.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import date_from_ms, timestamp_from_ms
+from stridebook.functions.clock import date_from_ms, on_calendar, timestamp_from_ms
 from stridebook.functions.values import nan_to_null
 
 
@@ -78,8 +79,15 @@ class RecordTable(Table):
 
     def with_timestamps(self, records: DataFrame) -> DataFrame:
         """Turn every clock reading from epoch milliseconds into a zone-less timestamp."""
-        clocks = [name for name in self.columns if name.endswith("time")]
-        return records.withColumns({name: timestamp_from_ms(F.col(name)) for name in clocks})
+        return self._map_clocks(records, timestamp_from_ms)
+
+    def with_sound_clocks(self, records: DataFrame) -> DataFrame:
+        """Take readings that lie off the calendar as missing, before doing arithmetic on them."""
+        return self._map_clocks(records, on_calendar)
+
+    def _map_clocks(self, records: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
+        clocks = [name for name in self.columns.keys() & records.columns if name.endswith("time")]
+        return records.withColumns({name: convert(F.col(name)) for name in clocks})
 
 
 _RECORD_KEY = {"athlete_id": "bigint", "row_id": "bigint", "last_modified_time": "bigint"}
