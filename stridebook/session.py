@@ -16,13 +16,19 @@ SETTINGS = {
     # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the data is small, so the fixed costs of each task and query matter most.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def get_session(local_cores: int | None = None, **settings: str) -> SparkSession:
     """The active session, or a new one. Without ``local_cores``, spark-submit picks the cluster."""
     builder = SparkSession.builder.appName("stridebook").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=settings).getOrCreate()
 

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "4g",
         "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
