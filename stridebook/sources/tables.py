@@ -34,7 +34,8 @@ class Table:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table's rows as a stream over its files."""
-        reader = spark.readStream.schema(ddl(self.columns))
+        # By default Spark ignores a file that is dated a week before the newest it has seen.
+        reader = spark.readStream.schema(ddl(self.columns)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; the braces admit a single file as well.

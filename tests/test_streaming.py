@@ -1,5 +1,6 @@
 """Streams end at the batch answer, in any order and batching and across stops."""
 
+import os
 from random import Random
 
 import pytest
@@ -132,3 +133,13 @@ def test_a_first_match_replaces_the_empty_row(deliver):
     assert deliver(*shown, activities=[activity(7, "2025-01-31 23:50", 1.0, 1200)]) == [(7, None)]
     spans = [span(1, "2025-02-01 00:09", 1.0), span(2, "2025-02-01 00:10", 1.0)]
     assert deliver(*shown, distance_record_table=spans) == [(7, 1)]
+
+
+def test_a_file_copied_in_with_an_old_date_is_still_read(spark, tmp_path):
+    for row_id in (0, 1, 2):
+        arrival = [span(row_id, "2025-01-01", 1.0)]
+        data_dir = write_tables(tmp_path / "in", distance_record_table=arrival)
+        if row_id:
+            os.utime(f"{data_dir}/distance_record_table.parquet/part-{row_id}.parquet", (1, 1))
+        stats = stream_health_daily_stats(spark, data_dir, output=str(tmp_path / "out"))
+    assert_same_rows(stats.select("distance"), [(3.0,)])
