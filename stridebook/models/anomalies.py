@@ -7,6 +7,7 @@ from stridebook.functions.clock import HOUR_MS, HOUR_US, slot, timestamp_from_ms
 from stridebook.functions.values import positive
 from stridebook.operators import activities
 from stridebook.operators.activities import FASTEST_RUN
+from stridebook.operators.frames import look_up
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.intervals import with_cells
 from stridebook.sinks.folders import job_folder
@@ -97,23 +98,20 @@ def score_spans(
         .otherwise("unusual")
     )
     middle = F.col("start_time") / 2 + F.col("end_time") / 2
-    return (
-        spans.select("*", SPANS.local_date, span_speed().alias("speed"))
-        .withColumn("cell", slot(middle, HOUR_MS))
-        .join(profiles, "athlete_id", "left")
-        .join(day_steps, HEALTH_DAY, "left")
-        .join(logged_hours, ["athlete_id", "cell"], "left")
-        .withColumn("score", (F.log(speed) - F.col("brisk")) / F.col("spread"))
-        .select(
-            "athlete_id",
-            "row_id",
-            timestamp_from_ms(F.col("start_time")).alias("span_start"),
-            "distance",
-            "speed",
-            F.exp("brisk").alias("brisk_speed"),
-            "score",
-            verdict.alias("verdict"),
-        )
+    known = spans.select(
+        "*", SPANS.local_date, span_speed().alias("speed"), slot(middle, HOUR_MS).alias("cell")
+    ).join(profiles, "athlete_id", "left")
+    known = look_up(known, day_steps, HEALTH_DAY, "left")
+    known = look_up(known, logged_hours, ["athlete_id", "cell"], "left")
+    return known.withColumn("score", (F.log(speed) - F.col("brisk")) / F.col("spread")).select(
+        "athlete_id",
+        "row_id",
+        timestamp_from_ms(F.col("start_time")).alias("span_start"),
+        "distance",
+        "speed",
+        F.exp("brisk").alias("brisk_speed"),
+        "score",
+        verdict.alias("verdict"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.models.examples import with_prior
+from stridebook.operators.frames import look_up
 from stridebook.sinks.tables import materialize, write_table
 
 _REWEIGHTINGS = 2
@@ -55,7 +56,7 @@ class PersonalModel:
         The regression is fitted to differences from each athlete's median, so that it learns what
         changes within an athlete rather than which athletes tend to do what.
         """
-        rough = examples.join(_medians(examples, F.col("label")), "athlete_id")
+        rough = look_up(examples, _medians(examples, F.col("label")), ["athlete_id"])
         centred = rough.select("features", (F.col("label") - F.col("level")).alias("label"))
         shared = fit_robust(materialize(centred), width, tolerance)
         levels = _medians(examples, F.col("label") - linear_score(shared))

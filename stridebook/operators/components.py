@@ -7,6 +7,7 @@ grows with the logarithm of a component's size, and no pass adds links or gather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridebook.operators.frames import look_up
 from stridebook.sinks.tables import materialize
 
 
@@ -30,14 +31,14 @@ def _least_peers(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's smaller end on to that end's own least neighbour."""
     onward = _least_peers(links).withColumnRenamed("node", "peer")
-    moved = links.join(onward, "peer", "left")
+    moved = look_up(links, onward, ["peer"], "left")
     return moved.select("node", F.coalesce("least", "peer").alias("peer")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and all its smaller neighbours to the least of them."""
     attached = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
-    paired = links.join(_least_peers(links), "node")
+    paired = look_up(links, _least_peers(links), ["node"])
     return paired.select(attached.alias("node"), F.col("least").alias("peer")).distinct()
 
 

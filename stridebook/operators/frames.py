@@ -1,9 +1,10 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,3 +20,16 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys`` in all its columns."""
     return rows.join(keys, keys.columns, "anti")
+
+
+def look_up(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, of which very many may share a key, to a summary that has few rows per key.
+
+    Spark splits a crowded key over tasks only if the join has its shuffles to itself, not if it
+    shares one with the aggregation that made the summary or with one that follows. Joining on the
+    keys' hash as well keeps them apart. A small summary is still broadcast.
+    """
+    rows, summary = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return rows.join(summary, ["_hash", *keys], how).drop("_hash")

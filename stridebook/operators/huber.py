@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import stack
+from stridebook.operators.frames import look_up, stack
 from stridebook.sinks.tables import materialize
 
 _UNBINNED_POINTS = 4096
@@ -26,14 +26,26 @@ _BIN_FIELDS = ("x", "y", "count", "low", "high", "variance")
 
 
 def huber_lines(
-    points: DataFrame, key: str, delta: float, unbinned_points: int = _UNBINNED_POINTS
+    points: DataFrame,
+    key: str,
+    delta: float,
+    unbinned_points: int = _UNBINNED_POINTS,
+    least_x_values: int = 2,
 ) -> DataFrame:
     """``size``, ``intercept``, ``slope`` and ``loss`` for each key's points ``x`` and ``y``.
 
-    The key is a bigint. ``x`` must take at least two but few values per key, as dates do.
+    The key is a bigint. ``x`` must take few values per key, as dates do; a key with fewer than
+    ``least_x_values`` gets no line.
     """
-    lines = points.groupBy(key).agg(
-        F.count("*").alias("size"), F.avg("y").alias("intercept"), F.lit(0.0).alias("slope")
+    lines = (
+        points.groupBy(key)
+        .agg(
+            F.count("*").alias("size"),
+            F.avg("y").alias("intercept"),
+            F.lit(0.0).alias("slope"),
+            F.count_distinct("x").alias("x_values"),
+        )
+        .where(F.col("x_values") >= least_x_values)
     )
     residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
     past_kink = F.abs(residual) - delta
@@ -44,7 +56,8 @@ def huber_lines(
 
     finished = []
     for _ in range(_MAX_PASSES):
-        fits = materialize(_fit_bins(points.join(lines, key).withColumn("bin", bin_id), key, delta))
+        binned = look_up(points, lines, [key]).withColumn("bin", bin_id)
+        fits = materialize(_fit_bins(binned, key, delta))
         finished.append(fits.where("is_final"))
         lines = fits.where("NOT is_final")
         if lines.isEmpty():

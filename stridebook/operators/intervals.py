@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.clock import slot
 from stridebook.functions.values import sum_or_zero
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import look_up, stack
 
 # Totals smaller than this are what is left when running sums of doubles cancel.
 _NOISE = 1e-9
@@ -103,8 +103,9 @@ def with_overlap_totals(
 
     rate = (F.col(amount) / (F.col("end") - F.col("start"))).alias("rate")
     wanted_cells = with_cells(periods, width).select(key, "cell").distinct()
+    span_pieces = cut_at_cells(spans.select(*period, rate), width)
     span_edges = (
-        _edges(restrict(cut_at_cells(spans.select(*period, rate), width), wanted_cells))
+        _edges(look_up(span_pieces, wanted_cells, [key, "cell"], "semi"))
         .groupBy(key, "cell", "at", F.col("sign").alias("turn"))
         .agg(
             F.sum(F.col("sign") * F.col("rate")).alias("change"),
@@ -139,4 +140,4 @@ def with_overlap_totals(
             F.when(F.abs(inside) < _NOISE, 0.0).otherwise(inside).alias("inside"),
         )
     )
-    return periods.join(totals, period, "left")
+    return look_up(periods, totals, period, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import DAY_MS, date_from_ms
+from stridebook.operators.frames import look_up
 from stridebook.sinks.tables import materialize
 
 # IANA names that Java's zone list leaves out, each with a zone of the same rules.
@@ -51,7 +52,7 @@ def with_zone_date(rows: DataFrame, instant: str, athletes: DataFrame) -> DataFr
     )
     offset = F.when(F.col("clocks_change"), _offset_ms(F.col(instant))).otherwise(F.col("offset"))
     return (
-        dated.join(zones, "athlete_id", "left")
+        look_up(dated, zones, ["athlete_id"], "left")
         .join(offsets, ["time_zone", "utc_date"], "left")
         .select(*rows.columns, date_from_ms(F.col(instant) + offset).alias("zone_date"))
     )

@@ -10,7 +10,7 @@ from stridebook.functions.clock import HOUR_US, MS_US, epoch_us, week_start
 from stridebook.functions.units import pounds
 from stridebook.operators import activities, health
 from stridebook.operators.activities import ATHLETE_WEEK, RUN_KEY
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import stack
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.huber import huber_lines
 from stridebook.operators.quantiles import exact_median
@@ -128,9 +128,7 @@ def fit_weight_trends(weighings: DataFrame, cutoff: date) -> DataFrame:
         (F.datediff("local_date", F.lit(cutoff)) / 7).alias("x"),
         pounds(F.col("weight")).alias("y"),
     )
-    dates = points.groupBy("athlete_id").agg(F.count_distinct("x").alias("dates"))
-    enough = dates.where(F.col("dates") >= MIN_TREND_DATES).select("athlete_id")
-    lines = huber_lines(restrict(points, enough), "athlete_id", TREND_TOLERANCE_LBS)
+    lines = huber_lines(points, "athlete_id", TREND_TOLERANCE_LBS, least_x_values=MIN_TREND_DATES)
     return lines.withColumnsRenamed(
         {"size": "weighings", "intercept": "lbs_at_cutoff", "slope": "lbs_per_week"}
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stridebook.functions.clock import SECOND_US, epoch_us, slot
 from stridebook.operators import activities
 from stridebook.operators.components import connected_components
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import look_up, restrict, stack
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
@@ -35,23 +35,40 @@ def duplicate_groups(current: DataFrame) -> DataFrame:
     uploads = uploads.withColumn("cell", slot(F.col("start"), START_WITHIN_US))
     crowded = materialize(restrict(uploads, _cells_with_company(uploads)))
 
-    # Uploads that agree in everything are linked to the first of them, which then stands for all.
-    same = [*_KIND, "cell", "start", "distance"]
-    firsts = crowded.groupBy(*same).agg(F.min("activity_id").alias("first_id"))
-    copies = crowded.join(firsts, same).select("activity_id", "first_id")
-    links = copies.union(_witness_links(firsts.withColumnRenamed("first_id", "activity_id")))
-
+    links = _links(crowded.withColumn("band", _band()))
     followers = connected_components(links).toDF("activity_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("activity_id", F.col("group_id"))
     return (
-        stack([followers.join(sizes, "group_id"), leaders])
+        stack([look_up(followers, sizes, ["group_id"]), leaders])
         .join(crowded, "activity_id")
         .select("activity_id", "athlete_id", "group_id", "group_size")
         .withColumn("is_kept", F.col("activity_id") == F.col("group_id"))
     )
 
 
+def _band(shift: float = 0) -> Column:
+    return F.floor((F.log("distance") + shift) / _BAND)
+
+
+def _links(uploads: DataFrame) -> DataFrame:
+    """Link uploads of one start and band to the first of them, which then stands for them all.
+
+    Whatever is close to any of them is close to their shortest or their longest, so only those two
+    distances look for witnesses. A flood of near copies then leaves two rows per start to sort.
+    """
+    alike = [*_KIND, "cell", "start", "band"]
+    extremes = F.array_distinct(F.array(F.min("distance"), F.max("distance")))
+    firsts = uploads.groupBy(*alike).agg(
+        F.min("activity_id").alias("first_id"), extremes.alias("extremes")
+    )
+    stand_ins = firsts.select(
+        *alike, F.col("first_id").alias("activity_id"), F.explode("extremes").alias("distance")
+    )
+    to_first = look_up(uploads, firsts, alike).select("activity_id", "first_id")
+    return to_first.union(_witness_links(stand_ins))
+
+
 def _cells_with_company(uploads: DataFrame) -> DataFrame:
     """Cells of time that, taken with a neighbouring cell, hold more than one upload of a kind."""
     cell = F.col("cell")
@@ -71,15 +88,11 @@ def _witness_links(uploads: DataFrame) -> DataFrame:
     into such a box is enough. If any of its uploads that start late enough is close in distance,
     then so is the shortest or the longest of them; a running minimum and maximum find both.
     """
-
-    def band(shift: float) -> Column:
-        return F.floor((F.log("distance") + shift) / _BAND)
-
     upload = F.struct("distance", "activity_id")
-    members = uploads.select(*_KIND, "cell", band(0).alias("band"), "start", upload.alias("member"))
+    members = uploads.select(*_KIND, "cell", "band", "start", upload.alias("member"))
     seekers = (
         uploads.withColumn("cell", F.explode(F.array(F.col("cell") - 1, "cell")))
-        .withColumn("band", F.explode(F.sequence(band(-_REACH), band(_REACH))))
+        .withColumn("band", F.explode(F.sequence(_band(-_REACH), _band(_REACH))))
         .withColumn("start", F.col("start") - START_WITHIN_US)
     )
     late_enough = Window.partitionBy(*_KIND, "cell", "band").orderBy(F.desc("start"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import month_of_ms, month_start, timestamp_from_ms
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import look_up, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
 from stridebook.plans.quality.delivery import LATE_AFTER_MS, sync_lag
@@ -41,7 +41,7 @@ def apply_weighings(alerts: MergeTable, history: DataFrame, load: int) -> None:
         is_older = F.col("time") < arrived.agg(F.min("time")).first()[0]
         lead_in = top_rows(history.where(is_older), ["athlete_id"], [*map(F.desc, order)])
         nearby = stack([lead_in, history.where(~is_older)])
-        history = restrict(nearby, arrived.select("athlete_id").distinct())
+        history = look_up(nearby, arrived.select("athlete_id").distinct(), ["athlete_id"], "semi")
 
     weighing = F.struct(*order, "weight", "load")
     linked = with_preceding(history, "max", weighing, keys=["athlete_id"], order=order)

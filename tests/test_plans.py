@@ -1,12 +1,16 @@
 """What the query plans must look like for the jobs to hold up on large and skewed input."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
+from stridebook.operators.frames import look_up
 from stridebook.operators.running import BLOCK, in_blocks
 from stridebook.plans.ingest.history import versions
 from stridebook.plans.log.health import health_daily_stats
 from stridebook.plans.log.stages import log_since
+from stridebook.session import setting
 from stridebook.sources.drive import current_exports
 from tests.support.compare import assert_same_rows
 
@@ -21,6 +25,36 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Scale Spark's size thresholds down, so that it joins small tables as it would large ones."""
+    thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with ExitStack() as settings:
+        for name, value in thresholds.items():
+            settings.enter_context(setting(spark, name, value))
+        yield
+
+
+def test_a_crowded_key_is_split_when_rows_look_up_their_own_summary(spark, as_if_large):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) key", "id")
+    means = rows.groupBy("key").agg(F.avg("id").alias("mean"))
+
+    def largest_task(joined) -> int:
+        tasks = joined.select(F.spark_partition_id(), "id", "mean").toPandas().iloc[:, 0]
+        assert len(tasks) == 90_000
+        return tasks.value_counts().max()
+
+    assert largest_task(rows.join(means, "key")) >= 30_000
+    assert largest_task(look_up(rows, means, ["key"])) < 10_000
+
+
 def test_health_records_are_shuffled_only_as_daily_sums(spark, season, plan_of):
     plan = plan_of(health_daily_stats(spark, season))
     assert plan.count("Exchange") == 2

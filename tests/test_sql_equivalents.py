@@ -1,12 +1,16 @@
 """Every job that has a SQL equivalent gives the same rows, on realistic, awkward and no data."""
 
+from datetime import timedelta
+from random import Random
+
 import pyarrow as pa
 import pytest
 
 from stridebook.equivalents import sql_equivalents
 from stridebook.plans.quality.corrected import corrected_training_log
+from stridebook.plans.quality.duplicates import duplicate_activity_groups
 from tests.support.compare import assert_matches_sql, connect
-from tests.support.tables import write_tables
+from tests.support.tables import activity, at, write_tables
 
 EQUIVALENTS = sql_equivalents()
 
@@ -37,3 +41,17 @@ def test_corrected_log_is_the_plain_log_of_corrected_tables(spark, data_dir, tmp
     folder = write_tables(tmp_path, **{name: table.to_pylist() for name, table in rows.items()})
     log = corrected_training_log(spark, data_dir)
     assert_matches_sql(log, folder, EQUIVALENTS["stream_training_log"])
+
+
+def test_crowds_of_near_copies_are_grouped_as_all_their_links_say(spark, tmp_path):
+    random, uploads = Random(3), []
+    for _ in range(70):
+        start = at("2025-01-01") + timedelta(seconds=random.randrange(0, 1200, 20))
+        metres = random.uniform(3000, 12_000)
+        for _ in range(random.randrange(1, 9)):
+            uploads.append((start, metres * random.uniform(1, 1.06)))
+    random.shuffle(uploads)
+    rows = [activity(number, *upload, 1500) for number, upload in enumerate(uploads)]
+    data_dir = write_tables(tmp_path, activities=rows)
+    groups = duplicate_activity_groups(spark, data_dir)
+    assert_matches_sql(groups, data_dir, EQUIVALENTS["duplicate_activity_groups"])
