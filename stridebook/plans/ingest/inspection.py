@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources import exports
-from stridebook.sources.drive import all_exports, current_exports, newest_exports
+from stridebook.sources.drive import all_exports, current_exports, newest_exports, spread
 from stridebook.sources.tables import DRIVE_FILES
 
 
@@ -20,7 +20,7 @@ def archive_validation(
     """
     folder = job_folder(spark, "archive_validation", output)
     files = DRIVE_FILES.read(spark, data_dir)
-    verdicts = materialize(exports.scan_verdicts(all_exports(files)))
+    verdicts = materialize(exports.scan_verdicts(spread(all_exports(files))))
     write_table(exports.unreadable(verdicts), f"{folder}/quarantine")
 
     newest = newest_exports(files).select("file_id", F.lit(True).alias("is_newest"))

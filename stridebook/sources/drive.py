@@ -1,6 +1,6 @@
 """Find files by name in athletes' shared storage and in the landing folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import EXPORT_NAME, SHEET_NAME
@@ -13,9 +13,14 @@ SPREADSHEET_MIME_TYPE = "application/vnd.google-apps.spreadsheet"
 _LANDED = "path string, modificationTime timestamp, length long, content binary, athlete_id bigint"
 
 
+def newest_first() -> list[Column]:
+    """The order in which files are listed: latest change, then greatest id."""
+    return [F.desc("modified_time"), F.desc("file_id")]
+
+
 def newest_per_athlete(files: DataFrame) -> DataFrame:
-    """Each athlete's first file in listing order: latest change, then greatest id."""
-    return top_rows(files, ["athlete_id"], [F.desc("modified_time"), F.desc("file_id")])
+    """Each athlete's first file in listing order."""
+    return top_rows(files, ["athlete_id"], newest_first())
 
 
 def all_exports(files: DataFrame, file_name: str = EXPORT_NAME) -> DataFrame:
@@ -23,6 +28,11 @@ def all_exports(files: DataFrame, file_name: str = EXPORT_NAME) -> DataFrame:
     return files.where(F.col("file_name") == file_name)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Deal stored files out evenly over tasks. Unpacking one costs far more than shuffling it."""
+    return files.repartition("file_id")
+
+
 def newest_exports(files: DataFrame, file_name: str = EXPORT_NAME) -> DataFrame:
     """Each athlete's newest health export, readable or not."""
     return newest_per_athlete(all_exports(files, file_name))

@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 MEMBER = "health_connect_export.db"
 
@@ -29,6 +30,13 @@ _ZIP_ERRORS = (
 )
 
 
+class Share(NamedTuple):
+    """One of several equal parts of a table's rows, numbered from 0."""
+
+    number: int
+    out_of: int
+
+
 class UnreadableExport(Exception):
     """An export that cannot be loaded, with a short status and a reason in words."""
 
@@ -114,12 +122,16 @@ def require(database: sqlite3.Connection, wanted: Layout) -> None:
 
 
 def select_numbers(
-    database: sqlite3.Connection, table: str, columns: dict[str, str]
+    database: sqlite3.Connection, table: str, columns: dict[str, str], share: Share
 ) -> sqlite3.Cursor:
-    """A cursor over bigint and double columns. SQLite lets any cell hold text; that is null."""
+    """A share of a table's bigint and double columns. Any cell may hold text; that is null."""
     cells = ", ".join(
         f"CASE WHEN typeof({quoted(name)}) IN ('integer', 'real') "
         f"THEN CAST({quoted(name)} AS {kind}) END"
         for name, kind in columns.items()
     )
-    return database.execute(f"SELECT {cells} FROM {quoted(table)}")
+    # Without indexes every task meets the rows in the same order: that in which they are stored.
+    rows = f"FROM {quoted(table)} NOT INDEXED"
+    (total,) = database.execute(f"SELECT count(*) {rows}").fetchone()
+    first, stop = (total * number // share.out_of for number in (share.number, share.number + 1))
+    return database.execute(f"SELECT {cells} {rows} LIMIT ? OFFSET ?", (stop - first, first))

@@ -1,4 +1,4 @@
-"""Scan health exports, spread over tasks file by file.
+"""Scan health exports, spread over tasks file by file, and a large file share by share.
 
 Every scan takes rows with ``athlete_id``, ``file_id`` and ``file_bytes``. For each file it gives
 one *verdict* row, which has a ``status`` and perhaps a ``reason``, and, if the status is 'ok',
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stridebook.sources.export_db import (
     Layout,
+    Share,
     UnreadableExport,
     count_filled,
     declared_types,
@@ -36,12 +37,19 @@ VERDICT_COLUMNS = {
     "reason": "string",
 }
 
+# A larger zip is unpacked by several tasks. Each of them must unzip all of it, so beyond a
+# certain number they would finish no sooner, and the shares grow instead.
+_SHARE_BYTES = 2 * 2**20
+_MOST_SHARES = 16
+_FILE = ["athlete_id", "file_id", "file_bytes"]
 _BATCH_ROWS = 50_000
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
 # Reads an open database as chunks: a table's name, and values by column. Any fault must show in
 # the call itself, before the first chunk is asked for.
-_Reader = Callable[[sqlite3.Connection], Iterable[tuple[str, dict[str, Sequence]]]]
+_Reader = Callable[[sqlite3.Connection, Share], Iterable[tuple[str, dict[str, Sequence]]]]
+# Some rows of a scan: the values that they all have, and the others by column. The rest are null.
+_Chunk = tuple[dict, dict[str, Sequence]]
 
 
 def exported_columns(table: RecordTable) -> dict[str, str]:
@@ -71,11 +79,11 @@ def scan_verdicts(exports: DataFrame) -> DataFrame:
 def scan_tables(exports: DataFrame) -> DataFrame:
     """Every table of each export with its ``row_count``."""
 
-    def read(database):
+    def read(database, _share):
         tables = table_names(database)
         return [(table, {"row_count": count_filled(database, table, [])}) for table in tables]
 
-    return _scan(exports, {"row_count": "bigint"}, read)
+    return _scan(_whole(exports), {"row_count": "bigint"}, read)
 
 
 def scan_columns(exports: DataFrame) -> DataFrame:
@@ -93,10 +101,10 @@ def scan_columns(exports: DataFrame) -> DataFrame:
         rows = [(*column, total, total - count) for column, count in zip(types.items(), filled)]
         return dict(zip(columns, zip(*rows)))
 
-    def read(database):
+    def read(database, _share):
         return [(table, describe(database, table)) for table in table_names(database)]
 
-    return _scan(exports, columns, read)
+    return _scan(_whole(exports), columns, read)
 
 
 def verdicts(scan: DataFrame) -> DataFrame:
@@ -146,64 +154,80 @@ def _needs(tables: Sequence[RecordTable]) -> Layout:
 def _scan_numbers(exports: DataFrame, needed: Layout, wanted: Layout) -> DataFrame:
     """Refuse exports that lack something ``needed``; unpack what the others have of ``wanted``."""
 
-    def chunks(database, layout):
+    def chunks(database, layout, share):
         for table, columns in layout.items():
-            cursor = select_numbers(database, table, columns)
+            cursor = select_numbers(database, table, columns, share)
             while rows := cursor.fetchmany(_BATCH_ROWS):
                 yield table, dict(zip(columns, zip(*rows)))
 
-    def read(database):
+    def read(database, share):
         require(database, needed)
         layout = present(database, wanted)
         if layout != needed:
             require(database, layout)
-        return chunks(database, layout)
+        return chunks(database, layout, share)
 
     all_columns = {name: kind for columns in wanted.values() for name, kind in columns.items()}
-    return _scan(exports, all_columns, read)
+    return _scan(_in_shares(exports) if wanted else _whole(exports), all_columns, read)
 
 
-def _scan(exports: DataFrame, content_columns: dict[str, str], read: _Reader) -> DataFrame:
+def _whole(exports: DataFrame) -> DataFrame:
+    return exports.selectExpr(*_FILE, "0 AS share", "1 AS shares")
+
+
+def _in_shares(exports: DataFrame) -> DataFrame:
+    """Send copies of each large export to several tasks. The small ones are not shuffled.
+
+    A zip cannot be split, but unzipping costs little beside turning its contents into rows.
+    """
+    shares = F.ceil(F.zeroifnull(F.length("file_bytes")) / _SHARE_BYTES)
+    copies = (
+        exports.where(shares > 1)
+        .withColumn("shares", F.least(shares, F.lit(_MOST_SHARES)))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .select(*_FILE, "share", "shares")
+    )
+    return _whole(exports.where(shares <= 1)).union(copies.repartition("file_id", "share"))
+
+
+def _scan(shares: DataFrame, content_columns: dict[str, str], read: _Reader) -> DataFrame:
     columns = VERDICT_COLUMNS | {"table_name": "string"} | content_columns
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_rows = [], 0
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
         for batch in batches:
-            for athlete_id, file_id, content in zip(*batch.columns):
-                file = {"athlete_id": athlete_id.as_py(), "file_id": file_id.as_py()}
-                for chunk in _decode_file(file, content.as_py(), read, schema):
-                    pending.append(chunk)
-                    pending_rows += chunk.num_rows
-                    if pending_rows >= _BATCH_ROWS:
-                        yield pa.concat_batches(pending)
-                        pending, pending_rows = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
+            for row in zip(*batch.columns):
+                athlete_id, file_id, content, *share = (cell.as_py() for cell in row)
+                file = {"athlete_id": athlete_id, "file_id": file_id}
+                yield from _decode_file(file, content, Share(*share), read)
 
-    return exports.select("athlete_id", "file_id", "file_bytes").mapInArrow(decode, ddl(columns))
+    return shares.mapInArrow(lambda batches: _in_batches(chunks(batches), schema), ddl(columns))
 
 
 def _decode_file(
-    file: dict, content: bytes | None, read: _Reader, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+    file: dict, content: bytes | None, share: Share, read: _Reader
+) -> Iterator[_Chunk]:
+    """Every share checks the whole file, so all reach the same verdict; the first reports it."""
+    status, reason = "ok", None
     try:
         with open_export(content) as database:
-            for table, values in read(database):
-                yield _chunk(schema, file | {"table_name": table}, values)
+            for table, values in read(database, share):
+                yield file | {"table_name": table}, values
     except UnreadableExport as fault:
-        yield _chunk(schema, file | {"reason": str(fault)}, {"status": [fault.status]})
-    else:
-        yield _chunk(schema, file, {"status": ["ok"]})
-
-
-def _chunk(schema: pa.Schema, constants: dict, values: dict[str, Sequence]) -> pa.RecordBatch:
-    """Rows of ``values``, with ``constants`` repeated and every other column null."""
-    size = len(next(iter(values.values())))
-    arrays = [
-        pa.array(values[field.name], field.type)
-        if field.name in values
-        else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
-        for field in schema
-    ]
-    return pa.record_batch(arrays, schema=schema)
+        status, reason = fault.status, str(fault)
+    if share.number == 0:
+        yield file, {"status": [status], "reason": [reason]}
+
+
+def _in_batches(chunks: Iterable[_Chunk], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather the chunks of many small files, since building an Arrow array has a fixed cost."""
+    pending = {name: [] for name in schema.names}
+    for constants, values in chunks:
+        size = len(next(iter(values.values())))
+        for name, cells in pending.items():
+            cells.extend(values[name] if name in values else [constants.get(name)] * size)
+        if len(pending["file_id"]) >= _BATCH_ROWS:
+            yield pa.record_batch(pending, schema=schema)
+            pending = {name: [] for name in schema.names}
+    if pending["file_id"]:
+        yield pa.record_batch(pending, schema=schema)

@@ -39,13 +39,25 @@ REJECT_COLUMNS = {
 }
 
 _PAGE = ["page_id", "athlete_id", "fetched_at"]
+# How a field is first taken out. Any JSON value would convert to a string, but only text to binary.
+_RAW_TYPES = {
+    "bigint": "variant",
+    "double": "variant",
+    "string": "binary",
+    "timestamp_ntz": "binary",
+}
 
 
-def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
-    """One row per array element, with its ``place`` from 0, or one for a page that has none.
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Each page's ``outcome`` alone, without unpacking its activities."""
+    return _with_elements(pages, "struct<>").select(*_PAGE, "outcome")
 
-    Every row has its page's ``outcome`` and the schema's fields. ``rejected`` is the body of a
-    page that is not 'ok', or the JSON of an element without an integer id.
+
+def _with_elements(pages: DataFrame, element: str) -> DataFrame:
+    """Each page once, with its ``outcome`` and, if that is 'ok', ``elements`` of a given SQL type.
+
+    Parsing a body costs far more than shuffling it. So repeats are dropped first, which also deals
+    the pages out evenly over tasks, however they were stored.
     """
     # JSON allows a key to repeat, and the last value counts; variants refuse that by default.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -57,7 +69,7 @@ def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     elements = F.when(
         F.try_variant_get("sealed", "$[1]", "bigint") == seal,
-        F.try_variant_get("sealed", "$[0]", "array<variant>"),
+        F.try_variant_get("sealed", "$[0]", f"array<{element}>"),
     )
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -67,15 +79,29 @@ def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
         .when(F.isnull("elements"), "malformed")
         .otherwise("ok")
     )
-    untyped = ", ".join(f"{field}: variant" for field, _ in schema.values())
-    fields = {name: _typed(F.col("raw")[field], kind) for name, (field, kind) in schema.items()}
-    rejected = F.when(F.isnull("activity_id"), F.coalesce(F.to_json("element"), "unusable_body"))
     return (
-        pages.withColumn("sealed", F.when(status == 200, sealed))
+        pages.select(*_PAGE, status, body)
+        .distinct()
+        .withColumn("sealed", F.when(status == 200, sealed))
         .withColumn("elements", elements)
-        .withColumns({"outcome": outcome, "unusable_body": F.when(F.isnull("elements"), body)})
-        .select("*", F.posexplode_outer("elements").alias("place", "element"))
-        .withColumn("raw", F.try_variant_get("element", "$", f"struct<{untyped}>"))
+        .withColumn("outcome", outcome)
+    )
+
+
+def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
+    """One row per array element, with its ``place`` from 0, or one for a page that has none.
+
+    Every row has its page's ``outcome`` and the schema's fields. ``rejected`` is the body of a
+    page that is not 'ok', or the JSON of an element without an integer id.
+    """
+    raw = ", ".join(f"{field}: {_RAW_TYPES[kind]}" for field, kind in schema.values())
+    fields = {name: _typed(F.col("raw")[field], kind) for name, (field, kind) in schema.items()}
+    element = F.variant_get("sealed", F.concat(F.lit("$[0]["), "place", F.lit("]")), "variant")
+    rejected = F.when(F.isnull("activity_id"), F.coalesce(F.to_json(element), "unusable_body"))
+    return (
+        _with_elements(pages, f"struct<{raw}>")
+        .withColumn("unusable_body", F.when(F.isnull("elements"), F.col("response_body")))
+        .select("*", F.posexplode_outer("elements").alias("place", "raw"))
         .withColumns(fields)
         .select(*_PAGE, "outcome", "place", *schema, rejected.alias("rejected"))
     )
@@ -92,18 +118,17 @@ def last_sightings(seen: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """Unusable pages, and elements without an id, each once with the reason and its text."""
+    """Unusable pages, and elements without an id, each with the reason and its text."""
     reason = F.when(F.col("outcome") == "ok", "without_id").otherwise(F.col("outcome"))
     faulty = parsed.where("outcome != 'ok' OR rejected IS NOT NULL")
-    return faulty.withColumn("reason", reason).select(*REJECT_COLUMNS).distinct()
+    return faulty.withColumn("reason", reason).select(*REJECT_COLUMNS)
 
 
 def _typed(value: Column, kind: str) -> Column:
-    """A variant as its declared type, or null if its JSON type is another."""
-    json_type = F.schema_of_variant(value)
+    """A raw field as its declared type, or null if its JSON type is another."""
     if kind == "bigint":
-        return F.when(json_type == "BIGINT", value.try_cast(kind))
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
     if kind == "double":
-        return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(kind))
-    text = F.when(json_type == "STRING", value.try_cast("string"))
+        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
+    text = value.cast("string")
     return parse_wall_clock(text) if kind == "timestamp_ntz" else text

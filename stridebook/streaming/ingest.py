@@ -11,7 +11,7 @@ from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import AppendTable, MergeTable
 from stridebook.sinks.tables import materialize
 from stridebook.sources import exports, pages
-from stridebook.sources.drive import all_exports, newest_per_athlete
+from stridebook.sources.drive import all_exports, newest_per_athlete, spread
 from stridebook.sources.pages import SIGHTING_KEY
 from stridebook.sources.tables import ACTIVITY_PAGES, DRIVE_FILES
 from stridebook.streaming.runner import catch_up
@@ -52,7 +52,7 @@ def apply_exports(table: MergeTable, quarantine: AppendTable, files: DataFrame,
 
     Every export also leaves one undated row, so that one without records still outranks older ones.
     """
-    scanned = materialize(health.export_days(exports.scan_records(files)))
+    scanned = materialize(health.export_days(exports.scan_records(spread(files))))
     quarantine.append(load, exports.unreadable(scanned))
 
     upload = ["athlete_id", "file_id", "modified_time"]
@@ -118,10 +118,9 @@ def stream_run_log(
     quarantine = AppendTable(spark, f"{folder}/quarantine", pages.REJECT_COLUMNS)
 
     def apply(batch: DataFrame, load: int) -> None:
-        parsed = materialize(batch)
+        parsed = materialize(pages.parse_pages(batch))
         quarantine.append(load, pages.rejects(parsed))
         apply_sightings(standing, runs, pages.sightings(parsed), load)
 
-    responses = ACTIVITY_PAGES.stream(spark, data_dir, files_per_batch)
-    catch_up(pages.parse_pages(responses), apply, folder)
+    catch_up(ACTIVITY_PAGES.stream(spark, data_dir, files_per_batch), apply, folder)
     return runs.read().drop("month")
