@@ -10,9 +10,10 @@ from stridebook.functions.clock import midnight
 from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import error_rate, report_errors
 from stridebook.models.examples import as_features, for_mllib, in_fixed_order, with_prior
+from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
 # The activity service's types. A model's label is a position in this list.
@@ -66,11 +67,10 @@ def activity_type_classifier(
         numTrees=12, maxDepth=8, maxBins=64, featureSubsetStrategy="0.7", weightCol="weight", seed=1
     )
     model = learner.fit(examples)
-    model.write().overwrite().save(f"{folder}/model")
 
     name = F.get(F.lit(KNOWN_TYPES), F.col("prediction").cast("int")).alias("predicted_type")
     predicted = model.transform(for_mllib(described.where("NOT is_training")))
-    stored = write_table(predicted.select(*shown, name), f"{folder}/predictions")
+    stored = store_fit(folder, model.write().overwrite().save, predicted.select(*shown, name))
     (commonest,) = training.agg(F.mode("type")).first()
     report_errors(
         stored.where(F.col("type").isin(KNOWN_TYPES)),

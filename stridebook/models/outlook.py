@@ -16,10 +16,11 @@ from stridebook.functions.values import sum_or_zero
 from stridebook.models.evaluation import mean_absolute_error, report, report_errors
 from stridebook.models.examples import as_features, with_prior
 from stridebook.models.regression import fit_robust, linear_score
+from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.operators.activities import ATHLETE_WEEK
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
 HISTORY_WEEKS = 8
@@ -111,11 +112,10 @@ def weekly_mileage_forecast(
     finished = views.where(F.col("week_start") <= train_before - timedelta(weeks=1))
     training = finished.withColumn("label", F.least("actual_miles", F.lit(1e3)) - F.col("mean"))
     model = fit_robust(training, len(features), _TOLERANCE_MILES)
-    model.write().overwrite().save(f"{folder}/model")
 
     miles = F.greatest(F.col("mean") + linear_score(model), F.lit(0.0)).alias("predicted_miles")
     predicted = views.where(F.col("week_start") >= train_before)
-    stored = write_table(predicted.select(*shown, miles), f"{folder}/predictions")
+    stored = store_fit(folder, model.write().overwrite().save, predicted.select(*shown, miles))
     report_errors(
         stored,
         folder,
@@ -164,13 +164,11 @@ def lapse_risk(
     examples = finished.withColumns({"label": F.col("lapsed").cast("double"), "weight": F.lit(1.0)})
     learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=30, tol=1e-4)
     model = learner.fit(with_prior(examples, len(features), labels=(0.0, 1.0)))
-    model.write().overwrite().save(f"{folder}/model")
 
     risk = (1 / (1 + F.exp(-linear_score(model)))).alias("risk")
-    predicted = views.where(F.col("week_start") >= train_before)
-    stored = write_table(
-        predicted.select(*ATHLETE_WEEK, "recent_runs", "lapsed", risk), f"{folder}/predictions"
-    )
+    later = views.where(F.col("week_start") >= train_before)
+    predicted = later.select(*ATHLETE_WEEK, "recent_runs", "lapsed", risk)
+    stored = store_fit(folder, model.write().overwrite().save, predicted)
     outcomes = stored.withColumn("label", F.col("lapsed").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
     report(stored.agg(F.count("*"), F.lit(area), F.lit(0.5)), folder, "area_under_roc")

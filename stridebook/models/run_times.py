@@ -10,11 +10,12 @@ from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import median_relative_error, report_errors
 from stridebook.models.examples import as_features, log_ratio
 from stridebook.models.regression import PersonalModel, fit_robust, linear_score
+from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.operators.activities import WORKOUT_TYPES
 from stridebook.operators.quantiles import expanding_median
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
 FORECAST_DAYS = 7
@@ -67,13 +68,12 @@ def run_time_model(
     is_training = (F.col("date") < train_before) & F.isnotnull("actual_seconds")
     training = runs.where(is_training).withColumn("label", log_ratio(_pace(), _DEFAULT_PACE))
     model = PersonalModel.fit(training, len(features), _TOLERANCE)
-    model.save(f"{folder}/model")
 
     seconds = F.col("distance") * _DEFAULT_PACE * F.exp("prediction")
     predicted = model.predict(runs.where(~is_training)).select(
         *_RUN, "actual_seconds", seconds.alias("predicted_seconds")
     )
-    stored = write_table(predicted, f"{folder}/predictions")
+    stored = store_fit(folder, model.save, predicted)
     (median_pace,) = training.agg(F.percentile_approx(_pace(), 0.5)).first()
     _report(stored, folder, F.col("distance") * median_pace)
     return stored
@@ -118,12 +118,11 @@ def race_time_forecast(
         log_ratio(F.col("actual_seconds"), F.col("baseline_seconds")).alias("label"),
     )
     model = fit_robust(examples.where(F.col("date") < train_before), 1, _TOLERANCE)
-    model.write().overwrite().save(f"{folder}/model")
 
     seconds = F.col("baseline_seconds") * F.exp(clamp(linear_score(model), -1, 1))
     later = examples.where(F.col("date") >= train_before)
     predicted = later.select(*races.columns, seconds.alias("predicted_seconds"))
-    stored = write_table(predicted, f"{folder}/predictions")
+    stored = store_fit(folder, model.write().overwrite().save, predicted)
     _report(stored, folder, F.col("baseline_seconds"))
     return stored
 

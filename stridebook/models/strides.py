@@ -9,11 +9,12 @@ from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import median_relative_error, report_errors
 from stridebook.models.examples import as_features, log_ratio
 from stridebook.models.regression import PersonalModel
+from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.plans.log.health import step_days
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES, SPANS, STEPS
 
 # Metres per step assumed before anything is learned.
@@ -63,11 +64,10 @@ def distance_from_steps(
     is_training = (F.col("local_date") < train_before) & F.isnotnull("actual_metres")
     training = days.where(is_training).withColumn("label", log_ratio(stride, _DEFAULT_STRIDE))
     model = PersonalModel.fit(training, len(features), _TOLERANCE)
-    model.save(f"{folder}/model")
 
     metres = (F.col("steps") * _DEFAULT_STRIDE * F.exp("prediction")).alias("predicted_metres")
     predicted = model.predict(days.where(~is_training)).select(*shown, metres)
-    stored = write_table(predicted, f"{folder}/predictions")
+    stored = store_fit(folder, model.save, predicted)
     (median_stride,) = training.agg(F.percentile_approx(stride, 0.5)).first()
     report_errors(
         stored,

@@ -1,15 +1,18 @@
 """From raw uploads to the unpacked tables that the log and the analyses read."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.operators.frames import stack
 from stridebook.operators.ranking import top_rows
+from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize_all, write_table
+from stridebook.sinks.tables import materialize_all, write_table, write_tables
 from stridebook.sources import exports, pages
 from stridebook.sources.drive import current_exports, current_pages
-from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES
+from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES, Table
 
 
 def fetched_activities(parsed: DataFrame) -> DataFrame:
@@ -33,15 +36,17 @@ def unpack_inputs(
         exports.scan_all_records(current_exports(spark, data_dir, landing)),
         pages.parse_pages(current_pages(spark, data_dir, landing), fields),
     )
-    write_table(exports.unreadable(scan), f"{folder}/export_quarantine")
-    write_table(pages.rejects(parsed), f"{folder}/page_quarantine")
+    write_tables(
+        folder, export_quarantine=exports.unreadable(scan), page_quarantine=pages.rejects(parsed)
+    )
 
-    unpacked = [(table, scan.where(F.col("table_name") == table.name)) for table in RECORD_TABLES]
-    return stack(
-        write_table(rows.select(*table.columns), table.path(f"{folder}/tables")).agg(
+    def store(table: Table, rows: DataFrame) -> DataFrame:
+        return write_table(rows.select(*table.columns), table.path(f"{folder}/tables")).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("athlete_id").alias("athlete_count"),
         )
-        for table, rows in [*unpacked, (ACTIVITIES, fetched_activities(parsed))]
-    )
+
+    unpacked = [(table, scan.where(F.col("table_name") == table.name)) for table in RECORD_TABLES]
+    unpacked.append((ACTIVITIES, fetched_activities(parsed)))
+    return stack(run_together(spark, [partial(store, *pair) for pair in unpacked]))

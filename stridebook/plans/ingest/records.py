@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize, write_tables
 from stridebook.sources import exports
 from stridebook.sources.drive import current_exports
 from stridebook.sources.tables import SPANS, WEIGHINGS, RecordTable
@@ -12,13 +12,6 @@ from stridebook.sources.tables import SPANS, WEIGHINGS, RecordTable
 RECORD_KEY = ["athlete_id", "row_id"]
 
 
-def unpack(files: DataFrame, table: RecordTable, quarantine: str) -> DataFrame:
-    """One table's raw records from exports; those that can't give it go to the quarantine."""
-    scan = materialize(exports.scan_records(files, [table]))
-    write_table(exports.unreadable(scan), quarantine)
-    return exports.records_of(scan, table)
-
-
 def archive_scan(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
     """The raw weighings and spans of each athlete's export in one list; nothing is written."""
     scan = exports.scan_records(current_exports(spark, data_dir, landing))
@@ -48,8 +41,9 @@ def distance_records(
 
 
 def _write_typed(files: DataFrame, table: RecordTable, folder: str) -> DataFrame:
-    records = unpack(files, table, f"{folder}/quarantine")
-    return write_table(table.with_timestamps(records), f"{folder}/records")
+    scan = materialize(exports.scan_records(files, [table]))
+    typed = table.with_timestamps(exports.records_of(scan, table))
+    return write_tables(folder, records=typed, quarantine=exports.unreadable(scan))["records"]
 
 
 def merge_records(held: DataFrame, offered: DataFrame) -> DataFrame:
@@ -81,5 +75,6 @@ def distance_record_merge(
     Writes the merged ``records`` and a ``quarantine`` of unreadable exports.
     """
     folder = job_folder(spark, "distance_record_merge", output)
-    offered = unpack(current_exports(spark, data_dir, landing), SPANS, f"{folder}/quarantine")
-    return write_table(merge_records(SPANS.read(spark, data_dir), offered), f"{folder}/records")
+    scan = materialize(exports.scan_records(current_exports(spark, data_dir, landing), [SPANS]))
+    merged = merge_records(SPANS.read(spark, data_dir), exports.records_of(scan, SPANS))
+    return write_tables(folder, records=merged, quarantine=exports.unreadable(scan))["records"]

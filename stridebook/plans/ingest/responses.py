@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize, write_table, write_tables
 from stridebook.sources import pages
 from stridebook.sources.tables import ACTIVITY_PAGES
 
@@ -15,11 +15,11 @@ def page_validation(spark: SparkSession, data_dir: str, *, output: str | None =
     Pages that are not 'ok' go to ``quarantine`` with their body.
     """
     folder = job_folder(spark, "page_validation", output)
-    parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir))
+    id_only = {"activity_id": pages.ACTIVITY_FIELDS["activity_id"]}
+    parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir), id_only)
     is_ok = F.col("outcome") == "ok"
-    # Places are counted rather than rows, since a page may have landed twice.
-    elements = F.coalesce(F.max("place") + 1, F.lit(0))
-    without_id = F.count_distinct(F.when(F.isnull("activity_id"), F.col("place"))).cast("int")
+    elements = F.count("place").cast("int")
+    without_id = F.count(F.when(F.isnull("activity_id"), F.col("place"))).cast("int")
     body = F.when(~is_ok, F.col("rejected")).alias("response_body")
     checked = materialize(
         parsed.groupBy("page_id", "athlete_id", "outcome", body).agg(
@@ -37,6 +37,5 @@ def activity_records(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     folder = job_folder(spark, "activity_records", output)
     parsed = materialize(pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir)))
-    write_table(pages.rejects(parsed), f"{folder}/quarantine")
-    current = pages.last_sightings(pages.sightings(parsed))
-    return write_table(current.select("athlete_id", *pages.ACTIVITY_FIELDS), f"{folder}/activities")
+    current = pages.last_sightings(pages.sightings(parsed))[["athlete_id", *pages.ACTIVITY_FIELDS]]
+    return write_tables(folder, activities=current, quarantine=pages.rejects(parsed))["activities"]

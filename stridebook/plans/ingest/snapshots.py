@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stridebook.operators.frames import restrict
 from stridebook.operators.running import with_preceding
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize, write_tables
 from stridebook.sources import exports
-from stridebook.sources.drive import all_exports
+from stridebook.sources.drive import all_exports, spread
 from stridebook.sources.tables import DRIVE_FILES
 
 
@@ -56,8 +56,8 @@ def export_snapshot_diff(
     """
     folder = job_folder(spark, "export_snapshot_diff", output)
     files = all_exports(DRIVE_FILES.read(spark, data_dir))
-    scan = materialize(exports.scan_records(files))
-    write_table(exports.unreadable(scan), f"{folder}/quarantine")
+    scan = materialize(exports.scan_records(spread(files)))
 
     pairs = materialize(successive_files(restrict(files, exports.readable(scan)[["file_id"]])))
-    return write_table(changes_between(exports.measurements(scan), pairs), f"{folder}/changes")
+    changes = changes_between(exports.measurements(scan), pairs)
+    return write_tables(folder, changes=changes, quarantine=exports.unreadable(scan))["changes"]

@@ -12,12 +12,10 @@ from stridebook.operators.running import with_position
 from stridebook.plans.log.training import build_log
 from stridebook.plans.sheets import tabs
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.sinks.tables import materialize, write_tables
 from stridebook.sources.drive import log_spreadsheets
 from stridebook.sources.tables import DRIVE_FILES, SHEET_ROWS
 
-# Headers that the log writes, or wrote in the past for athletes without runs.
-_METRIC_HEADERS = [*LOG_METRICS, "distance_miles"]
 _ENTRY = ["athlete_id", "file_id", "date", "seq"]
 
 
@@ -30,7 +28,7 @@ def with_own_columns(targets: DataFrame, sheet_rows: DataFrame, tab_name: str) -
 
     own = F.filter(
         F.transform(F.coalesce("cells", F.array()), column),
-        lambda cell: (cell.place > 0) & ~cell.header.isin(_METRIC_HEADERS),
+        lambda cell: (cell.place > 0) & ~cell.header.isin(tabs.METRIC_HEADERS),
     )
     headed = targets.join(headers, "file_id", "left")
     return headed.select(*targets.columns, own.alias("own_columns"))
@@ -97,10 +95,13 @@ def sheet_upsert(
     body = tabs.target_tabs(sheet_rows, targets, tab_name).where("row_no > 1")
     body = body.withColumn("date", parse_date(F.get("cells", 0)))
     undated = body.where(F.isnull("date") & F.exists("cells", lambda cell: cell != ""))
-    write_table(undated.select("athlete_id", *sheet_rows.columns), f"{folder}/quarantine")
 
     merged = materialize(merge_entries(log, targets, body.where("date IS NOT NULL")))
-    write_table(_rewritten(sheet_rows, targets, tab_name, merged), f"{folder}/sheet_rows")
+    write_tables(
+        folder,
+        sheet_rows=_rewritten(sheet_rows, targets, tab_name, merged),
+        quarantine=undated.select("athlete_id", *sheet_rows.columns),
+    )
     return merged.drop("own_values")
 
 

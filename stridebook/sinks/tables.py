@@ -20,6 +20,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace independent tables of a folder side by side, and return them as stored."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(next(iter(tables.values())).sparkSession, writes)))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into shared scratch space, for reuse or to cut a long lineage.
 

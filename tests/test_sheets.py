@@ -103,9 +103,13 @@ def test_daily_sync(spark, data_dir, tmp_path):
     assert_same_rows(daily_sync(spark, data_dir), expected_status(data_dir, log_rows))
 
 
-def test_daily_sync_stopped_at_every_step_redoes_none(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize(
+    "steps",
+    [["downloads", "export_days", "export_quarantine"], ["pages", "page_quarantine"]],
+    ids=["exports", "responses"],
+)
+def test_daily_sync_stopped_at_every_step_redoes_none(spark, awkward_data, tmp_path, steps):
     run = tmp_path / "2025-03-31"
-    steps = ["downloads", "export_days", "export_quarantine", "pages", "page_quarantine"]
     finished, previous = {}, None
     for step in [*steps, "outcomes", "sheet_rows", "status"]:
         with stopped_before(table_sink, f"/{step}/_FINISHED"):
