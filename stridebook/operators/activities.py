@@ -60,10 +60,14 @@ def started_by(activities: DataFrame, as_of: date) -> DataFrame:
     return activities.where(F.col("start_date") < midnight(as_of + timedelta(days=1)))
 
 
+def latest_first() -> list[Column]:
+    """The order in which the service lists activities: latest start, then greatest id."""
+    return [F.desc("start_date"), F.desc("activity_id")]
+
+
 def latest(activities: DataFrame, as_of: date, limit: int) -> DataFrame:
     """Each athlete's latest activities of any type, with ``recency`` counting from 1."""
-    order = [F.desc("start_date"), F.desc("activity_id")]
-    return top_rows(started_by(activities, as_of), ["athlete_id"], order, limit, "recency")
+    return top_rows(started_by(activities, as_of), ["athlete_id"], latest_first(), limit, "recency")
 
 
 def only_runs(activities: DataFrame) -> DataFrame:

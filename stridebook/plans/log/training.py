@@ -18,7 +18,6 @@ from stridebook.operators import activities, health
 from stridebook.operators.activities import RUN_KEY
 from stridebook.operators.frames import stack
 from stridebook.operators.log import LOG_DAY, export_rows, join_log, last_rows
-from stridebook.plans.log.health import health_daily_stats
 from stridebook.sinks.folders import job_folder, write_note
 from stridebook.sinks.reports import write_csv, write_report
 from stridebook.sinks.tables import materialize, write_table
@@ -26,6 +25,21 @@ from stridebook.sources.tables import ACTIVITIES, SPANS, WEIGHINGS
 
 logger = logging.getLogger(__name__)
 
+LOG_INPUTS = (WEIGHINGS, SPANS, ACTIVITIES)
+
+
+def log_of(
+    weighings: DataFrame,
+    spans: DataFrame,
+    fetched: DataFrame,
+    as_of: date,
+    limit: int = LOG_ACTIVITIES,
+    since: date | None = None,
+) -> DataFrame:
+    """The log of health records and fetched activities, wherever they were read from."""
+    stats = health.daily_stats(health.health_days(weighings, spans))
+    return join_log(stats, activities.recent_runs(activities.current(fetched), as_of, limit), since)
+
 
 def build_log(
     spark: SparkSession,
@@ -35,9 +49,7 @@ def build_log(
     since: date | None = None,
 ) -> DataFrame:
     """The log of a data folder as a lazy plan; nothing is written."""
-    current = activities.current(ACTIVITIES.read(spark, data_dir))
-    runs = activities.recent_runs(current, as_of, limit)
-    return join_log(health_daily_stats(spark, data_dir), runs, since)
+    return log_of(*(table.read(spark, data_dir) for table in LOG_INPUTS), as_of, limit, since)
 
 
 def training_log(

@@ -1,12 +1,4 @@
-WITH targets AS (
-    SELECT athlete_id, file_id FROM drive_files
-    WHERE file_name = 'Automated training log'
-      AND mime_type = 'application/vnd.google-apps.spreadsheet'
-    QUALIFY row_number() OVER (
-        PARTITION BY athlete_id ORDER BY modified_time DESC, file_id DESC
-    ) = 1
-),
-tab AS (FROM sheet_rows JOIN targets USING (file_id) WHERE tab_name = 'Sheet1'),
+WITH tab AS (FROM sheet_rows JOIN log_sheets USING (file_id) WHERE tab_name = 'Sheet1'),
 grid AS (
     SELECT file_id, row_no, generate_subscripts(cells, 1) AS place, unnest(cells) AS cell FROM tab
 ),
@@ -30,7 +22,7 @@ dated AS (
 logged AS (
     SELECT *, true AS in_log,
            row_number() OVER (PARTITION BY athlete_id, date ORDER BY activity_id) AS seq
-    FROM limited_log JOIN targets USING (athlete_id) WHERE date >= DATE '2025-01-01'
+    FROM limited_log JOIN log_sheets USING (athlete_id) WHERE date >= DATE '2025-01-01'
 )
 SELECT athlete_id, file_id, date, seq::INT AS seq, weight_lbs, distance_miles_hc,
        distance_miles_7d_sum, distance_miles_strava, moving_time_minutes, minutes_per_mile,
