@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.operators.frames import look_up
-from stridebook.sinks.tables import materialize
+from stridebook.sinks.tables import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(larger.alias("node"), smaller.alias("peer"))
     links = materialize(downward.where("node != peer").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links.withColumnRenamed("peer", "root")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,5 +48,8 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:
     """Run independent Spark actions side by side, so that one's last tasks idle no executors."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

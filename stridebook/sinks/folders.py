@@ -3,10 +3,15 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,13 +32,33 @@ def job_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
     return f"{shared_folder(spark)}/stridebook/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage that lasts until the application ends."""
-    folder = job_folder(spark, "scratch")
-    files, path = _locate(spark, folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
+class ScratchFolder:
+    """A new folder on shared storage that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.location = job_folder(spark, "scratch")
+        self._files, self._path = _locate(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        _made_in_scope.get([]).append(self)
+
+    def release(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of a block, all the scratch folders that were made inside it."""
+    made: list[ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.release()
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

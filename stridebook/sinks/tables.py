@@ -1,13 +1,15 @@
 """Parquet tables that are written whole."""
 
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebook.session import run_together
-from stridebook.sinks.folders import exists, scratch_folder, write_note
+from stridebook.sinks.folders import ScratchFolder, exists, write_note
 
 _FINISHED = "_FINISHED"
+_scratch_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -31,7 +33,16 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike a cache this survives the loss of executors, and Spark learns the true size.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
+    folder = ScratchFolder(rows.sparkSession)
+    stored = write_table(rows, f"{folder.location}/rows", partition_by)
+    _scratch_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned and that nothing will read again."""
+    for rows in stored:
+        _scratch_of.pop(rows).release()
 
 
 def materialize_all(*frames: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
