@@ -10,36 +10,43 @@ from typing import NamedTuple
 
 import numpy as np
 
-_L1, _L2, _STEPS = 0.1, 0.01, 300
+_L1, _L2, _STEPS = 0.01, 0.1, 300
 
 
 class Marks(NamedTuple):
-    """A matrix of zeros and ones, given by the row and column of each one."""
+    """A matrix of zeros and ones, given by the row and column of each one.
+
+    ``exposure`` measures how many chances each row had to get a mark by accident.
+    """
 
     row: np.ndarray
     column: np.ndarray
-    n_rows: int
     n_columns: int
+    exposure: np.ndarray
+
+    def first_inputs(self) -> np.ndarray:
+        """The dense inputs of the first model: a line of ones, for its bias, and the exposure."""
+        return np.stack([np.ones(len(self.exposure)), self.exposure])
 
 
 class Link(NamedTuple):
-    """One model: a weight per column; and its bias, followed by a weight per earlier model."""
+    """One model: a weight for each column of marks, and one for each line of dense inputs."""
 
     of_marks: np.ndarray
-    of_earlier: np.ndarray
+    of_inputs: np.ndarray
 
-    def probabilities(self, marks: Marks, earlier: np.ndarray) -> np.ndarray:
-        """``earlier`` has a line of ones, then a line of probabilities for each earlier model."""
-        margin = np.bincount(marks.row, self.of_marks[marks.column], marks.n_rows)
-        return 0.5 + 0.5 * np.tanh((margin + self.of_earlier @ earlier) / 2)
+    def probabilities(self, marks: Marks, inputs: np.ndarray) -> np.ndarray:
+        """``inputs`` are the first model's, then a line of probabilities per earlier model."""
+        margin = np.bincount(marks.row, self.of_marks[marks.column], inputs.shape[1])
+        return 0.5 + 0.5 * np.tanh((margin + self.of_inputs @ inputs) / 2)
 
 
 def predict_chain(chain: Sequence[Link], marks: Marks) -> np.ndarray:
     """A line of probabilities for each model."""
-    earlier = np.ones((1, marks.n_rows))
+    inputs = marks.first_inputs()
     for link in chain:
-        earlier = np.vstack([earlier, link.probabilities(marks, earlier)])
-    return earlier[1:]
+        inputs = np.vstack([inputs, link.probabilities(marks, inputs)])
+    return inputs[-len(chain) :]
 
 
 def fit_chain(
@@ -50,37 +57,37 @@ def fit_chain(
     ``usable[f]`` says which columns were chosen without looking at fold ``f``. Its last line is
     for the final models, which see every fold.
     """
-    chain, earlier = [], np.ones((1, marks.n_rows))
+    chain, inputs = [], marks.first_inputs()
     for target in targets:
-        known, out_of_fold = ~np.isnan(target), np.zeros(marks.n_rows)
-        chain.append(_fit(marks, earlier, target, known, usable[-1]))
+        known, out_of_fold = ~np.isnan(target), np.zeros(len(target))
+        chain.append(_fit(marks, inputs, target, known, usable[-1]))
         if len(chain) < len(targets):
             for fold, columns in enumerate(usable[:-1]):
-                link = _fit(marks, earlier, target, known & (folds != fold), columns)
-                out_of_fold[folds == fold] = link.probabilities(marks, earlier)[folds == fold]
-            earlier = np.vstack([earlier, out_of_fold])
+                link = _fit(marks, inputs, target, known & (folds != fold), columns)
+                out_of_fold[folds == fold] = link.probabilities(marks, inputs)[folds == fold]
+            inputs = np.vstack([inputs, out_of_fold])
     return chain
 
 
 def _fit(
-    marks: Marks, earlier: np.ndarray, target: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    marks: Marks, inputs: np.ndarray, target: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> Link:
     """Elastic-net logistic regression on some rows and columns, by accelerated proximal steps."""
     kept, width = rows[marks.row] & columns[marks.column], marks.n_columns
-    marks = Marks((np.cumsum(rows) - 1)[marks.row[kept]], marks.column[kept], rows.sum(), width)
-    earlier, target = earlier[:, rows], target[rows]
+    marks = marks._replace(row=(np.cumsum(rows) - 1)[marks.row[kept]], column=marks.column[kept])
+    inputs, target = inputs[:, rows], target[rows]
     if not target.any():
-        return Link(np.zeros(width), np.append(-np.inf, np.zeros(len(earlier) - 1)))
+        return Link(np.zeros(width), np.append(-np.inf, np.zeros(len(inputs) - 1)))
 
     def per_weight(per_row: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(marks.column, per_row[marks.row], width), earlier @ per_row)
+        return np.append(np.bincount(marks.column, per_row[marks.row], width), inputs @ per_row)
 
     # A bound on the loss's curvature along each weight gives it a safe step of its own.
-    row_sums = np.bincount(marks.row, minlength=marks.n_rows) + earlier.sum(axis=0)
+    row_sums = np.bincount(marks.row, minlength=len(target)) + inputs.sum(axis=0)
     step = 1 / (per_weight(row_sums) / 4 + _L2)
     weights = ahead = np.zeros(len(step))
     for done in range(_STEPS):
-        errors = Link(ahead[:width], ahead[width:]).probabilities(marks, earlier) - target
+        errors = Link(ahead[:width], ahead[width:]).probabilities(marks, inputs) - target
         moved = ahead - step * (per_weight(errors) + _L2 * ahead)
         moved -= np.clip(moved, -step * _L1, step * _L1)
         weights, ahead = moved, moved + (moved - weights) * done / (done + 3)

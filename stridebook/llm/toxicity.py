@@ -37,6 +37,8 @@ class ToxicityModel(NamedTuple):
     categories: Sequence[str]
     markers: np.ndarray
     chain: list[Link]
+    # What length does to a score is not carried on beyond the longest training text.
+    max_exposure: float
 
 
 def with_categories(
@@ -91,15 +93,16 @@ def train_toxicity(
     def held_markers(chunk: pa.RecordBatch) -> list:
         _, marks = _marks(chunk["text"], markers)
         bounds = bounds_of(np.bincount(marks.row, minlength=len(chunk)))
-        return [lists(marks.column.astype(np.int32), bounds)]
+        return [lists(marks.column.astype(np.int32), bounds), marks.exposure]
 
-    matrix = annotate(examples, held_markers, "held array<int>", without=["text"]).toArrow()
+    marked = annotate(examples, held_markers, "held array<int>, exposure double", without=["text"])
+    matrix = marked.toArrow().sort_by("draw")
     release(examples)
     held, bounds = elements(matrix["held"])
-    marks = Marks(owners(bounds), held, len(matrix), len(markers))
+    marks = Marks(owners(bounds), held, len(markers), matrix["exposure"].to_numpy())
     targets = elements(matrix["targets"])[0].reshape(-1, len(categories)).T
     chain = fit_chain(marks, targets, matrix["fold"].to_numpy(), usable)
-    return ToxicityModel(tuple(categories), markers, chain)
+    return ToxicityModel(tuple(categories), markers, chain, marks.exposure.max(initial=0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -112,8 +115,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     shared = Shared(docs.sparkSession, model)
 
     def score(chunk: pa.RecordBatch) -> list:
-        _, marks = _marks(chunk["text"], shared.get().markers)
-        scores = predict_chain(shared.get().chain, marks)
+        _, markers, chain, max_exposure = shared.get()
+        _, marks = _marks(chunk["text"], markers)
+        scores = predict_chain(chain, marks._replace(exposure=marks.exposure.clip(0, max_exposure)))
         return [scores.max(axis=0) > threshold, *scores]
 
     scores = ", ".join(f"`{name}_score` double" for name in model.categories)
@@ -135,7 +139,8 @@ def _marks(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndar
     held = columns[words.codes[telling]]
     cells = np.sort((owners(words.bounds)[telling, None] << 32 | held)[held >= 0])
     cells = cells[run_bounds(cells)[:-1]]
-    return features, Marks(cells >> 32, cells & 0xFFFFFFFF, len(texts), len(features))
+    exposure = np.log10(1 + np.diff(words.bounds))
+    return features, Marks(cells >> 32, cells & 0xFFFFFFFF, len(features), exposure)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
