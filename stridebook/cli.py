@@ -15,6 +15,7 @@ _OPTION_HELP = {
     "cutoff": "the date for which the trend's weight is given",
     "days": "health days to show per athlete",
     "file_name": "the exact name of the health export",
+    "file_pattern": "names of health exports, with * for any text and ? for any character",
     "files_per_batch": "most files of a table in one micro-batch",
     "first_load_before": "records stored before this date make the first load",
     "first_month": "a date in the first month to write",
@@ -22,6 +23,7 @@ _OPTION_HELP = {
     "last_month": "a date in the last month to write",
     "limit": "latest activities, of any type, to look at per athlete",
     "loads_before": "dates that cut a backlog into loads",
+    "max_examples": "about how many labelled rows training may use",
     "output": "the job's own folder; without it, a new one under spark.checkpoint.dir",
     "peers": "similar athletes to find for each one",
     "penalty": "the cost of one more phase, in squared miles",
@@ -31,6 +33,8 @@ _OPTION_HELP = {
     "sheet_name": "the exact name of the log spreadsheet",
     "since": "the first date of the log",
     "tab_name": "the tab that holds the log",
+    "table": "the table of the export to read",
+    "tables": "the tables of the export to read; without any, all",
     "train_before": "the first date that training does not see",
 }
 

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import stack
+from stridebook.defaults import EXPORT_NAME
+from stridebook.operators.frames import look_up, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
@@ -16,28 +17,54 @@ from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES, Table
 
 
 def fetched_activities(parsed: DataFrame) -> DataFrame:
-    """One row per activity and fetch. Of two sightings in one fetch, the later stands."""
+    """One row per athlete, activity and fetch. Of two sightings in one fetch, the later stands.
+
+    The activities table takes an id to name one workout. So if several athletes list the same id,
+    only the first of them keeps it. The others get a negative id, the same in every run, and
+    ``listed_id`` has the id as the service gave it.
+    """
     last = [F.desc("page_id"), F.desc("place")]
-    return top_rows(pages.sightings(parsed), ["activity_id", "fetched_at"], last)
+    fetched = top_rows(pages.sightings(parsed), [*pages.SIGHTING_KEY, "fetched_at"], last)
+    owners = pages.sightings(parsed).groupBy("activity_id").agg(
+        F.min("athlete_id").alias("first_owner"), F.max("athlete_id").alias("last_owner")
+    )
+    shared = owners.where("first_owner != last_owner")
+    stand_in = F.xxhash64(*pages.SIGHTING_KEY).bitwiseOR(-(2**63))
+    own_id = F.when(F.col("athlete_id") != F.col("first_owner"), stand_in)
+    return look_up(fetched, shared, ["activity_id"], "left").withColumns(
+        {"listed_id": F.col("activity_id"), "activity_id": F.coalesce(own_id, "activity_id")}
+    )
 
 
 def unpack_inputs(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    output: str | None = None,
 ) -> DataFrame:
     """Turn exports and responses into the three health record tables and the activities table.
 
     They are written to ``tables``, which the other jobs can then take as their data folder. What
-    cannot be used goes to ``export_quarantine`` and ``page_quarantine``. Returns each table's
-    numbers of rows and athletes.
+    cannot be used goes to ``export_quarantine`` and ``page_quarantine``. ``renumbered`` lists the
+    activities that got a new id because another athlete has theirs. Returns each table's numbers
+    of rows and athletes.
     """
     folder = job_folder(spark, "unpack_inputs", output)
     fields = pages.ACTIVITY_FIELDS | pages.DETAIL_FIELDS
-    scan, parsed = materialize_all(
-        exports.scan_all_records(current_exports(spark, data_dir, landing)),
-        pages.parse_pages(current_pages(spark, data_dir, landing), fields),
-    )
+    with pages.repeated_keys_allowed(spark):
+        scan, parsed = materialize_all(
+            exports.scan_all_records(current_exports(spark, data_dir, landing, file_name)),
+            pages.parse_pages(current_pages(spark, data_dir, landing), fields),
+        )
+    fetched = fetched_activities(parsed)
+    renumbered = fetched.where("activity_id != listed_id")[[*pages.SIGHTING_KEY, "listed_id"]]
     write_tables(
-        folder, export_quarantine=exports.unreadable(scan), page_quarantine=pages.rejects(parsed)
+        folder,
+        export_quarantine=exports.unreadable(scan),
+        page_quarantine=pages.rejects(parsed),
+        renumbered=renumbered.distinct(),
     )
 
     def store(table: Table, rows: DataFrame) -> DataFrame:
@@ -48,5 +75,5 @@ def unpack_inputs(
         )
 
     unpacked = [(table, scan.where(F.col("table_name") == table.name)) for table in RECORD_TABLES]
-    unpacked.append((ACTIVITIES, fetched_activities(parsed)))
+    unpacked.append((ACTIVITIES, fetched))
     return stack(run_together(spark, [partial(store, *pair) for pair in unpacked]))

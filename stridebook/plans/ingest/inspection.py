@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridebook.defaults import EXPORT_NAME
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources import exports
@@ -29,30 +30,40 @@ def archive_validation(
     )
 
 
-def archive_tables(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
+def archive_tables(
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, file_name: str = EXPORT_NAME
+) -> DataFrame:
     """The names of the tables in each athlete's export, without views and indexes."""
-    scan = exports.scan_tables(current_exports(spark, data_dir, landing))
+    files = current_exports(spark, data_dir, landing, file_name)
+    scan = exports.scan_tables(files)
     return exports.contents(scan).select("athlete_id", "table_name")
 
 
 def table_row_counts(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    output: str | None = None,
 ) -> DataFrame:
     """Every table in each athlete's export with its number of rows.
 
     Unreadable exports give no rows and are listed in ``quarantine``.
     """
     folder = job_folder(spark, "table_row_counts", output)
-    scan = materialize(exports.scan_tables(current_exports(spark, data_dir, landing)))
+    files = current_exports(spark, data_dir, landing, file_name)
+    scan = materialize(exports.scan_tables(files))
     write_table(exports.unreadable(scan), f"{folder}/quarantine")
     return exports.contents(scan).select("athlete_id", "table_name", "row_count")
 
 
 def archive_schema_census(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, file_name: str = EXPORT_NAME
 ) -> DataFrame:
     """Tables and columns across all athletes' exports, to show schema drift between phones."""
-    scan = exports.scan_columns(current_exports(spark, data_dir, landing))
+    files = current_exports(spark, data_dir, landing, file_name)
+    scan = exports.scan_columns(files)
     return (
         exports.contents(scan)
         .groupBy("table_name", "column_name", "declared_type")

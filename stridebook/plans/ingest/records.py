@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridebook.defaults import EXPORT_NAME
+from stridebook.plans.ingest.unload import as_table
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_tables
 from stridebook.sources import exports
@@ -12,32 +14,53 @@ from stridebook.sources.tables import SPANS, WEIGHINGS, RecordTable
 RECORD_KEY = ["athlete_id", "row_id"]
 
 
-def archive_scan(spark: SparkSession, data_dir: str, *, landing: str | None = None) -> DataFrame:
-    """The raw weighings and spans of each athlete's export in one list; nothing is written."""
-    scan = exports.scan_records(current_exports(spark, data_dir, landing))
-    return exports.measurements(scan)
+def archive_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | None = None,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+) -> DataFrame:
+    """One named table of each athlete's export, or else all raw weighings and spans."""
+    files = current_exports(spark, data_dir, landing, file_name)
+    if table is None:
+        return exports.measurements(exports.scan_records(files))
+    return as_table(materialize(exports.scan_cells(files, [table])), table)
 
 
 def weight_records(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    output: str | None = None,
 ) -> DataFrame:
     """Unpack all weighings from each athlete's export into a typed table.
 
     Writes ``records`` and a ``quarantine`` of unreadable exports. No older export stands in.
     """
     folder = job_folder(spark, "weight_records", output)
-    return _write_typed(current_exports(spark, data_dir, landing), WEIGHINGS, folder)
+    files = current_exports(spark, data_dir, landing, file_name)
+    return _write_typed(files, WEIGHINGS, folder)
 
 
 def distance_records(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    output: str | None = None,
 ) -> DataFrame:
     """Unpack all distance spans from each athlete's export into a typed table.
 
     Writes ``records`` and a ``quarantine`` of unreadable exports. No older export stands in.
     """
     folder = job_folder(spark, "distance_records", output)
-    return _write_typed(current_exports(spark, data_dir, landing), SPANS, folder)
+    files = current_exports(spark, data_dir, landing, file_name)
+    return _write_typed(files, SPANS, folder)
 
 
 def _write_typed(files: DataFrame, table: RecordTable, folder: str) -> DataFrame:
@@ -68,13 +91,19 @@ def merge_records(held: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def distance_record_merge(
-    spark: SparkSession, data_dir: str, *, landing: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    output: str | None = None,
 ) -> DataFrame:
     """Upsert the spans of each athlete's newest export into the table already unpacked.
 
     Writes the merged ``records`` and a ``quarantine`` of unreadable exports.
     """
     folder = job_folder(spark, "distance_record_merge", output)
-    scan = materialize(exports.scan_records(current_exports(spark, data_dir, landing), [SPANS]))
+    files = current_exports(spark, data_dir, landing, file_name)
+    scan = materialize(exports.scan_records(files, [SPANS]))
     merged = merge_records(SPANS.read(spark, data_dir), exports.records_of(scan, SPANS))
     return write_tables(folder, records=merged, quarantine=exports.unreadable(scan))["records"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.defaults import REPORT_ROWS
+from stridebook.defaults import EXPORT_NAME, REPORT_ROWS
 from stridebook.functions.values import positive
 from stridebook.operators import health
 from stridebook.operators.frames import stack
@@ -32,6 +32,7 @@ def recent_health_stats(
     *,
     days: int = REPORT_ROWS,
     landing: str | None = None,
+    file_name: str = EXPORT_NAME,
     output: str | None = None,
 ) -> DataFrame:
     """Each athlete's latest days of weight and distance, straight from their export.
@@ -40,9 +41,8 @@ def recent_health_stats(
     """
     check_count(days)
     folder = job_folder(spark, "recent_health_stats", output)
-    scanned = materialize(
-        health.export_days(scan_records(current_exports(spark, data_dir, landing)))
-    )
+    files = current_exports(spark, data_dir, landing, file_name)
+    scanned = materialize(health.export_days(scan_records(files)))
     write_table(unreadable(scanned), f"{folder}/quarantine")
 
     stats = health.summary(health.daily_stats(health.dated_days(scanned)))

@@ -16,7 +16,7 @@ from stridebook.defaults import (
 from stridebook.functions.units import health_miles, minutes, pounds, run_miles
 from stridebook.operators import activities, health
 from stridebook.operators.activities import RUN_KEY
-from stridebook.operators.frames import stack
+from stridebook.operators.frames import restrict, stack
 from stridebook.operators.log import LOG_DAY, export_rows, join_log, last_rows
 from stridebook.sinks.folders import job_folder, write_note
 from stridebook.sinks.reports import write_csv, write_report
@@ -35,10 +35,13 @@ def log_of(
     as_of: date,
     limit: int = LOG_ACTIVITIES,
     since: date | None = None,
+    athletes: DataFrame | None = None,
 ) -> DataFrame:
-    """The log of health records and fetched activities, wherever they were read from."""
-    stats = health.daily_stats(health.health_days(weighings, spans))
-    return join_log(stats, activities.recent_runs(activities.current(fetched), as_of, limit), since)
+    """The log of health records and fetched activities, for all or only the given ``athletes``."""
+    days, current = health.health_days(weighings, spans), activities.current(fetched)
+    if athletes is not None:
+        days, current = restrict(days, athletes), restrict(current, athletes)
+    return join_log(health.daily_stats(days), activities.recent_runs(current, as_of, limit), since)
 
 
 def build_log(
@@ -47,9 +50,11 @@ def build_log(
     as_of: date = AS_OF,
     limit: int = LOG_ACTIVITIES,
     since: date | None = None,
+    athletes: DataFrame | None = None,
 ) -> DataFrame:
     """The log of a data folder as a lazy plan; nothing is written."""
-    return log_of(*(table.read(spark, data_dir) for table in LOG_INPUTS), as_of, limit, since)
+    inputs = (table.read(spark, data_dir) for table in LOG_INPUTS)
+    return log_of(*inputs, as_of, limit, since, athletes)
 
 
 def training_log(

@@ -44,7 +44,8 @@ def sheet_overwrite_losses(
 
     ``kind`` is 'undated_row' for any cell in a row without a valid date, 'own_column' under a
     header that is not the log's, and 'text_in_metric' where a number belongs. Of these,
-    ``sheet_upsert`` keeps the own columns.
+    ``sheet_upsert`` keeps the own columns up to the last header. It quarantines the undated rows,
+    and those with a cell further right.
     """
     targets = log_spreadsheets(DRIVE_FILES.read(spark, data_dir), sheet_name)
     column_no = (F.col("place") + 1).alias("column_no")

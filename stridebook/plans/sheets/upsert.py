@@ -20,7 +20,10 @@ _ENTRY = ["athlete_id", "file_id", "date", "seq"]
 
 
 def with_own_columns(targets: DataFrame, sheet_rows: DataFrame, tab_name: str) -> DataFrame:
-    """Add ``own_columns``: the place and name of each header cell that is the athlete's own."""
+    """Add ``own_columns``: the place and name of each header cell that is the athlete's own.
+
+    ``width`` is the number of header cells.
+    """
     headers = sheet_rows.where((F.col("tab_name") == tab_name) & (F.col("row_no") == 1))
 
     def column(name: Column, place: Column) -> Column:
@@ -31,7 +34,8 @@ def with_own_columns(targets: DataFrame, sheet_rows: DataFrame, tab_name: str) -
         lambda cell: (cell.place > 0) & ~cell.header.isin(tabs.METRIC_HEADERS),
     )
     headed = targets.join(headers, "file_id", "left")
-    return headed.select(*targets.columns, own.alias("own_columns"))
+    width = F.greatest(F.array_size("cells"), F.lit(1))
+    return headed.select(*targets.columns, own.alias("own_columns"), width.alias("width"))
 
 
 def merge_entries(log: DataFrame, targets: DataFrame, dated_rows: DataFrame) -> DataFrame:
@@ -83,24 +87,30 @@ def sheet_upsert(
 ) -> DataFrame:
     """Update each log spreadsheet with fresh metrics, keeping the columns added by hand.
 
-    Writes the updated copy of ``sheet_rows``, and a ``quarantine`` of the rows that hold something
-    but no valid date. Returns the merged rows, with own cells listed as 'header=cell'.
+    Writes the updated copy of ``sheet_rows``, and a ``quarantine`` of whole rows that the new tab
+    cannot hold in full: 'no_date' for those without a valid date, and 'no_header' for those with
+    a cell to the right of the last header. Returns the merged rows, with own cells listed as
+    'header=cell'.
     """
     folder = job_folder(spark, "sheet_upsert", output)
-    log = build_log(spark, data_dir, as_of, limit, since)
     sheet_rows = SHEET_ROWS.read(spark, data_dir)
     spreadsheets = log_spreadsheets(DRIVE_FILES.read(spark, data_dir), sheet_name)
     targets = materialize(with_own_columns(spreadsheets, sheet_rows, tab_name))
+    log = build_log(spark, data_dir, as_of, limit, since, athletes=targets.select("athlete_id"))
 
     body = tabs.target_tabs(sheet_rows, targets, tab_name).where("row_no > 1")
     body = body.withColumn("date", parse_date(F.get("cells", 0)))
-    undated = body.where(F.isnull("date") & F.exists("cells", lambda cell: cell != ""))
+    used = tabs.cells_used("cells")
+    reason = F.when(F.isnull("date") & (used > 0), "no_date").when(
+        used > F.col("width"), "no_header"
+    )
+    set_aside = body.select("athlete_id", *sheet_rows.columns, reason.alias("reason"))
 
     merged = materialize(merge_entries(log, targets, body.where("date IS NOT NULL")))
     write_tables(
         folder,
         sheet_rows=_rewritten(sheet_rows, targets, tab_name, merged),
-        quarantine=undated.select("athlete_id", *sheet_rows.columns),
+        quarantine=set_aside.where("reason IS NOT NULL"),
     )
     return merged.drop("own_values")
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,10 @@ LOCAL_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each changed setting, the values of the open blocks, latest first, and then its own.
+_held_settings: dict[tuple[SparkSession, str], list] = {}
+_settings_lock = Lock()
+
 
 def get_session(local_cores: int | None = None, **settings: str) -> SparkSession:
     """The active session, or a new one. Without ``local_cores``, spark-submit picks the cluster."""
@@ -36,13 +41,22 @@ def get_session(local_cores: int | None = None, **settings: str) -> SparkSession
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a session setting for the length of a block.
+
+    Blocks in different threads may overlap. The original value returns when the last one ends.
+    """
+    with _settings_lock:
+        values = _held_settings.setdefault((spark, name), [spark.conf.get(name)])
+        values.insert(0, value)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _settings_lock:
+            values.remove(value)
+            spark.conf.set(name, values[0])
+            if len(values) == 1:
+                del _held_settings[spark, name]
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable], at_once: int = 4) -> list:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stridebook.defaults import EXPORT_NAME, SHEET_NAME
 from stridebook.functions.clock import timestamp_from_ms
 from stridebook.operators.ranking import top_rows
+from stridebook.sinks.landing import landed_files
 from stridebook.sources.tables import ACTIVITY_PAGES, DRIVE_FILES
 
 SPREADSHEET_MIME_TYPE = "application/vnd.google-apps.spreadsheet"
@@ -23,9 +24,17 @@ def newest_per_athlete(files: DataFrame) -> DataFrame:
     return top_rows(files, ["athlete_id"], newest_first())
 
 
-def all_exports(files: DataFrame, file_name: str = EXPORT_NAME) -> DataFrame:
-    """Every health export, old or new. The name must match exactly."""
-    return files.where(F.col("file_name") == file_name)
+def all_exports(
+    files: DataFrame, file_name: str = EXPORT_NAME, file_pattern: str | None = None
+) -> DataFrame:
+    """Every health export, old or new: files of exactly this name, or those that fit a pattern.
+
+    In a pattern, which takes the place of the name, ``*`` is any text and ``?`` any character.
+    """
+    if file_pattern is None:
+        return files.where(F.col("file_name") == file_name)
+    as_like = {"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"}
+    return files.where(F.col("file_name").like(file_pattern.translate(str.maketrans(as_like))))
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -33,9 +42,17 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition("file_id")
 
 
-def newest_exports(files: DataFrame, file_name: str = EXPORT_NAME) -> DataFrame:
+def spread_landed(files: DataFrame) -> DataFrame:
+    """Deal landed files out over all tasks, which Spark would merge for rows that are so small."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "file_id")
+
+
+def newest_exports(
+    files: DataFrame, file_name: str = EXPORT_NAME, file_pattern: str | None = None
+) -> DataFrame:
     """Each athlete's newest health export, readable or not."""
-    return newest_per_athlete(all_exports(files, file_name))
+    return newest_per_athlete(all_exports(files, file_name, file_pattern))
 
 
 def log_spreadsheets(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
@@ -46,16 +63,9 @@ def log_spreadsheets(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFram
     return newest_per_athlete(named).select("athlete_id", "file_id")
 
 
-def landed_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The exports in a landing folder's ``athlete_id=<n>`` folders, with paths for ids."""
-    return _landed(spark, folder, EXPORT_NAME).selectExpr(
-        "athlete_id", "path AS file_id", "content AS file_bytes"
-    )
-
-
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as ``athlete_id=<n>/*.json``, each fetched when its file was last changed."""
-    return _landed(spark, folder, "*.json").select(
+    return spark.read.load(folder, "binaryFile", _LANDED, pathGlobFilter="*.json").select(
         F.xxhash64("path").alias("page_id"),
         "athlete_id",
         timestamp_from_ms(F.unix_millis("modificationTime")).alias("fetched_at"),
@@ -64,18 +74,19 @@ def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def current_exports(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
-    """One export per athlete: from a landing folder if one is given, else the newest stored."""
+def current_exports(
+    spark: SparkSession,
+    data_dir: str,
+    landing: str | None = None,
+    file_name: str = EXPORT_NAME,
+    file_pattern: str | None = None,
+) -> DataFrame:
+    """Each athlete's newest export: in a landing folder if one is given, else in shared storage."""
     if landing:
-        return landed_exports(spark, landing)
-    return newest_exports(DRIVE_FILES.read(spark, data_dir))
+        return spread_landed(newest_exports(landed_files(spark, landing), file_name, file_pattern))
+    return newest_exports(DRIVE_FILES.read(spark, data_dir), file_name, file_pattern)
 
 
 def current_pages(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """All responses: from a landing folder if one is given, else from their table."""
     return landed_pages(spark, landing) if landing else ACTIVITY_PAGES.read(spark, data_dir)
-
-
-def _landed(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Whole files by name. Spark passes over those that have no bytes."""
-    return spark.read.load(folder, "binaryFile", _LANDED, pathGlobFilter=pattern)

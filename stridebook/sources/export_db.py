@@ -1,22 +1,23 @@
 """Read one health export inside a task: a zip that holds a SQLite database."""
 
-import io
 import lzma
 import sqlite3
 import struct
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import NamedTuple
+from pathlib import Path
+
+import pyarrow as pa
 
 MEMBER = "health_connect_export.db"
 
 # Tables by name, each with its columns and their SQL types.
 Layout = dict[str, dict[str, str]]
 
-# SQLite cannot hold a larger database in one block of memory.
-_MAX_DATABASE_BYTES = 2**31 - 512
+_COPY_BYTES = 1 << 20
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
@@ -30,13 +31,6 @@ _ZIP_ERRORS = (
 )
 
 
-class Share(NamedTuple):
-    """One of several equal parts of a table's rows, numbered from 0."""
-
-    number: int
-    out_of: int
-
-
 class UnreadableExport(Exception):
     """An export that cannot be loaded, with a short status and a reason in words."""
 
@@ -46,33 +40,35 @@ class UnreadableExport(Exception):
 
 
 @contextmanager
-def open_export(content: bytes | None) -> Iterator[sqlite3.Connection]:
-    """Open an export's database in memory, so that no extracted copy ever touches a disk."""
-    image = _extract(content)
-    # Header bytes 18 and 19 are 2 in write-ahead-log mode, which a database in memory cannot use.
-    # The pages are the same in both modes.
-    if image[18:20] == b"\x02\x02":
-        image[18:20] = b"\x01\x01"
-    with closing(sqlite3.connect(":memory:")) as database:
-        try:
-            if image:
-                database.deserialize(image)
-            del image
-            yield database
-        except (sqlite3.Error, UnicodeDecodeError) as error:
-            raise UnreadableExport("bad_database", str(error)) from error
-
-
-def _extract(content: bytes | None) -> bytearray:
-    if not content:
+def open_export(content: pa.NativeFile) -> Iterator[sqlite3.Connection]:
+    """Open an export's database, of any size, for reading.
+
+    It is streamed into a file that only this task uses and that is gone when the block ends,
+    however it ends. Text that is no valid UTF-8 is read with replacement characters.
+    """
+    with tempfile.NamedTemporaryFile(prefix="export-", suffix=".db") as copy:
+        copy.writelines(_inflate(content))
+        copy.flush()
+        # As an immutable file it needs no lock, journal or write-ahead log beside it.
+        address = f"{Path(copy.name).as_uri()}?mode=ro&immutable=1"
+        with closing(sqlite3.connect(address, uri=True)) as database:
+            database.text_factory = lambda text: text.decode(errors="replace")
+            try:
+                yield database
+            except (sqlite3.Error, UnicodeDecodeError) as error:
+                raise UnreadableExport("bad_database", str(error)) from error
+
+
+def _inflate(content: pa.NativeFile) -> Iterator[bytes]:
+    if not content.size():
         raise UnreadableExport("empty", "the file has no bytes")
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(content) as archive:
             if MEMBER not in archive.namelist():
                 raise UnreadableExport("no_member", f"the zip has no {MEMBER} at top level")
-            if archive.getinfo(MEMBER).file_size > _MAX_DATABASE_BYTES:
-                raise UnreadableExport("bad_database", f"{MEMBER} is larger than 2 GiB")
-            return bytearray(archive.read(MEMBER))
+            with archive.open(MEMBER) as member:
+                while part := member.read(_COPY_BYTES):
+                    yield part
     except _ZIP_ERRORS as error:
         raise UnreadableExport("bad_zip", str(error)) from error
 
@@ -122,16 +118,24 @@ def require(database: sqlite3.Connection, wanted: Layout) -> None:
 
 
 def select_numbers(
-    database: sqlite3.Connection, table: str, columns: dict[str, str], share: Share
+    database: sqlite3.Connection, table: str, columns: dict[str, str]
 ) -> sqlite3.Cursor:
-    """A share of a table's bigint and double columns. Any cell may hold text; that is null."""
+    """A table's bigint and double columns. Any cell may hold text; that is null."""
     cells = ", ".join(
         f"CASE WHEN typeof({quoted(name)}) IN ('integer', 'real') "
         f"THEN CAST({quoted(name)} AS {kind}) END"
         for name, kind in columns.items()
     )
-    # Without indexes every task meets the rows in the same order: that in which they are stored.
-    rows = f"FROM {quoted(table)} NOT INDEXED"
-    (total,) = database.execute(f"SELECT count(*) {rows}").fetchone()
-    first, stop = (total * number // share.out_of for number in (share.number, share.number + 1))
-    return database.execute(f"SELECT {cells} {rows} LIMIT ? OFFSET ?", (stop - first, first))
+    return database.execute(f"SELECT {cells} FROM {quoted(table)}")
+
+
+def select_all(database: sqlite3.Connection, table: str) -> sqlite3.Cursor:
+    """All of a table, by ascending rowid, or by primary key if it has no rowid."""
+    # Read without an index, a table comes in rowid order, even if a column hides that name.
+    order = "NOT INDEXED"
+    if database.execute("SELECT wr FROM pragma_table_list(?)", (table,)).fetchone()[0]:
+        key = database.execute(
+            "SELECT name FROM pragma_table_info(?) WHERE pk ORDER BY pk", (table,)
+        )
+        order = f"ORDER BY {', '.join(quoted(name) for (name,) in key)}"
+    return database.execute(f"SELECT * FROM {quoted(table)} {order}")

@@ -1,27 +1,30 @@
-"""Scan health exports, spread over tasks file by file, and a large file share by share.
+"""Scan health exports, spread over tasks file by file.
 
-Every scan takes rows with ``athlete_id``, ``file_id`` and ``file_bytes``. For each file it gives
-one *verdict* row, which has a ``status`` and perhaps a ``reason``, and, if the status is 'ok',
-the *content* rows, which have a ``table_name``. So one pass over the bytes feeds both a table and
-its quarantine, and no bad file stops a job or leaves half of its rows behind.
+Every scan takes rows with ``athlete_id``, ``file_id`` and either ``file_bytes`` or the ``location``
+of a landed file. For each file it gives one *verdict* row, which has a ``status`` and perhaps a
+``reason``, and, if the status is 'ok', the *content* rows, which have a ``table_name``. So one pass
+over the bytes feeds both a table and its quarantine, and no bad file stops a job or leaves half of
+its rows behind. Rows leave a task in small batches, however large the export.
 """
 
 import sqlite3
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.sources.export_db import (
     Layout,
-    Share,
     UnreadableExport,
     count_filled,
     declared_types,
     open_export,
     present,
     require,
+    select_all,
     select_numbers,
     table_names,
 )
@@ -37,17 +40,23 @@ VERDICT_COLUMNS = {
     "reason": "string",
 }
 
-# A larger zip is unpacked by several tasks. Each of them must unzip all of it, so beyond a
-# certain number they would finish no sooner, and the shares grow instead.
-_SHARE_BYTES = 2 * 2**20
-_MOST_SHARES = 16
-_FILE = ["athlete_id", "file_id", "file_bytes"]
+CELL_COLUMNS = {
+    "row_no": "bigint",
+    "column_name": "string",
+    "value_type": "string",
+    "integer_value": "bigint",
+    "real_value": "double",
+    "text_value": "string",
+}
+
+# SQLite's names for the types of value that it hands to Python.
+_VALUE_TYPES = {type(None): "null", int: "integer", float: "real", str: "text", bytes: "blob"}
 _BATCH_ROWS = 50_000
 _ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 
 # Reads an open database as chunks: a table's name, and values by column. Any fault must show in
 # the call itself, before the first chunk is asked for.
-_Reader = Callable[[sqlite3.Connection, Share], Iterable[tuple[str, dict[str, Sequence]]]]
+_Reader = Callable[[sqlite3.Connection], Iterable[tuple[str, dict[str, Sequence]]]]
 # Some rows of a scan: the values that they all have, and the others by column. The rest are null.
 _Chunk = tuple[dict, dict[str, Sequence]]
 
@@ -79,11 +88,11 @@ def scan_verdicts(exports: DataFrame) -> DataFrame:
 def scan_tables(exports: DataFrame) -> DataFrame:
     """Every table of each export with its ``row_count``."""
 
-    def read(database, _share):
+    def read(database):
         tables = table_names(database)
         return [(table, {"row_count": count_filled(database, table, [])}) for table in tables]
 
-    return _scan(_whole(exports), {"row_count": "bigint"}, read)
+    return _scan(exports, {"row_count": "bigint"}, read)
 
 
 def scan_columns(exports: DataFrame) -> DataFrame:
@@ -101,10 +110,49 @@ def scan_columns(exports: DataFrame) -> DataFrame:
         rows = [(*column, total, total - count) for column, count in zip(types.items(), filled)]
         return dict(zip(columns, zip(*rows)))
 
-    def read(database, _share):
+    def read(database):
         return [(table, describe(database, table)) for table in table_names(database)]
 
-    return _scan(_whole(exports), columns, read)
+    return _scan(exports, columns, read)
+
+
+def scan_cells(exports: DataFrame, tables: Sequence[str] = ()) -> DataFrame:
+    """Every cell of the named tables, by default of all, as it is stored.
+
+    Each table found also gives one row without a ``row_no`` for each of its columns, with the
+    column's place from 0 as ``integer_value``. So an empty table differs from an absent one.
+    """
+
+    def chunks(database, found):
+        for table in found:
+            cursor, done = select_all(database, table), 0
+            names = [column[0] for column in cursor.description]
+            yield table, {"column_name": names, "integer_value": range(len(names))}
+            while rows := cursor.fetchmany(_BATCH_ROWS // len(names)):
+                yield table, _as_cells(rows, names, first_row_no=done + 1)
+                done += len(rows)
+
+    def read(database):
+        found = [table for table in table_names(database) if table in tables or not tables]
+        for table in found:
+            deque(select_all(database, table), maxlen=0)
+        return chunks(database, found)
+
+    return _scan(exports, CELL_COLUMNS, read)
+
+
+def _as_cells(rows: list[tuple], names: list[str], first_row_no: int) -> dict[str, Sequence]:
+    values = [value for row in rows for value in row]
+    kinds = [_VALUE_TYPES[type(value)] for value in values]
+    texts = (value.hex() if isinstance(value, bytes) else value for value in values)
+    return {
+        "row_no": [first_row_no + number for number in range(len(rows)) for _ in names],
+        "column_name": names * len(rows),
+        "value_type": kinds,
+        "integer_value": [value if isinstance(value, int) else None for value in values],
+        "real_value": [value if isinstance(value, float) else None for value in values],
+        "text_value": [value if isinstance(value, str) else None for value in texts],
+    }
 
 
 def verdicts(scan: DataFrame) -> DataFrame:
@@ -135,7 +183,7 @@ def records_of(scan: DataFrame, table: RecordTable) -> DataFrame:
 
 
 def measurements(scan: DataFrame) -> DataFrame:
-    """The rows of both log tables in one shape, with ``local_time`` and ``value``."""
+    """The rows of the record tables in one shape, with ``local_time`` and ``value``."""
     return contents(scan).select(
         "athlete_id",
         "file_id",
@@ -154,69 +202,58 @@ def _needs(tables: Sequence[RecordTable]) -> Layout:
 def _scan_numbers(exports: DataFrame, needed: Layout, wanted: Layout) -> DataFrame:
     """Refuse exports that lack something ``needed``; unpack what the others have of ``wanted``."""
 
-    def chunks(database, layout, share):
+    def chunks(database, layout):
         for table, columns in layout.items():
-            cursor = select_numbers(database, table, columns, share)
+            cursor = select_numbers(database, table, columns)
             while rows := cursor.fetchmany(_BATCH_ROWS):
                 yield table, dict(zip(columns, zip(*rows)))
 
-    def read(database, share):
+    def read(database):
         require(database, needed)
         layout = present(database, wanted)
         if layout != needed:
             require(database, layout)
-        return chunks(database, layout, share)
+        return chunks(database, layout)
 
     all_columns = {name: kind for columns in wanted.values() for name, kind in columns.items()}
-    return _scan(_in_shares(exports) if wanted else _whole(exports), all_columns, read)
-
-
-def _whole(exports: DataFrame) -> DataFrame:
-    return exports.selectExpr(*_FILE, "0 AS share", "1 AS shares")
+    return _scan(exports, all_columns, read)
 
 
-def _in_shares(exports: DataFrame) -> DataFrame:
-    """Send copies of each large export to several tasks. The small ones are not shuffled.
-
-    A zip cannot be split, but unzipping costs little beside turning its contents into rows.
-    """
-    shares = F.ceil(F.zeroifnull(F.length("file_bytes")) / _SHARE_BYTES)
-    copies = (
-        exports.where(shares > 1)
-        .withColumn("shares", F.least(shares, F.lit(_MOST_SHARES)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .select(*_FILE, "share", "shares")
-    )
-    return _whole(exports.where(shares <= 1)).union(copies.repartition("file_id", "share"))
-
-
-def _scan(shares: DataFrame, content_columns: dict[str, str], read: _Reader) -> DataFrame:
+def _scan(exports: DataFrame, content_columns: dict[str, str], read: _Reader) -> DataFrame:
     columns = VERDICT_COLUMNS | {"table_name": "string"} | content_columns
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
+    is_landed = "location" in exports.columns
+    opened = _open_landed if is_landed else _open_stored
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
         for batch in batches:
-            for row in zip(*batch.columns):
-                athlete_id, file_id, content, *share = (cell.as_py() for cell in row)
-                file = {"athlete_id": athlete_id, "file_id": file_id}
-                yield from _decode_file(file, content, Share(*share), read)
+            for athlete_id, file_id, source in zip(*batch.columns):
+                file = {"athlete_id": athlete_id.as_py(), "file_id": file_id.as_py()}
+                with opened(source) as content:
+                    yield from _decode_file(file, content, read)
+
+    files = exports.select("athlete_id", "file_id", "location" if is_landed else "file_bytes")
+    return files.mapInArrow(lambda batches: _in_batches(chunks(batches), schema), ddl(columns))
+
+
+def _open_stored(content: pa.BinaryScalar) -> pa.NativeFile:
+    return pa.BufferReader(content.as_buffer() if content.is_valid else b"")
+
 
-    return shares.mapInArrow(lambda batches: _in_batches(chunks(batches), schema), ddl(columns))
+def _open_landed(location: pa.StringScalar) -> pa.NativeFile:
+    storage, path = fs.FileSystem.from_uri(location.as_py())
+    return storage.open_input_file(path)
 
 
-def _decode_file(
-    file: dict, content: bytes | None, share: Share, read: _Reader
-) -> Iterator[_Chunk]:
-    """Every share checks the whole file, so all reach the same verdict; the first reports it."""
+def _decode_file(file: dict, content: pa.NativeFile, read: _Reader) -> Iterator[_Chunk]:
     status, reason = "ok", None
     try:
         with open_export(content) as database:
-            for table, values in read(database, share):
+            for table, values in read(database):
                 yield file | {"table_name": table}, values
     except UnreadableExport as fault:
         status, reason = fault.status, str(fault)
-    if share.number == 0:
-        yield file, {"status": [status], "reason": [reason]}
+    yield file, {"status": [status], "reason": [reason]}
 
 
 def _in_batches(chunks: Iterable[_Chunk], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -4,22 +4,26 @@ Bodies are parsed as variants, which keep each value's JSON type. So a wrongly t
 stray array element spoils only itself, not its page.
 """
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import parse_wall_clock
 from stridebook.operators.ranking import top_rows
+from stridebook.session import setting
+from stridebook.sinks.tables import materialize
 
 # The declared schema of an activity: each column's JSON field and SQL type.
-ACTIVITY_FIELDS = {
+LOG_FIELDS = {
     "activity_id": ("id", "bigint"),
     "start_date": ("start_date", "timestamp_ntz"),
     "start_date_local": ("start_date_local", "timestamp_ntz"),
     "type": ("type", "string"),
     "distance": ("distance", "double"),
     "moving_time": ("moving_time", "bigint"),
-    "activity_name": ("name", "string"),
 }
+ACTIVITY_FIELDS = LOG_FIELDS | {"activity_name": ("name", "string")}
 # Further fields that the analyses use but the log does not.
 DETAIL_FIELDS = {
     "elapsed_time": ("elapsed_time", "bigint"),
@@ -48,6 +52,20 @@ _RAW_TYPES = {
 }
 
 
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
+    """The block in which parsed pages must be computed.
+
+    JSON allows a key to repeat, and the last value counts; variants refuse that by default.
+    """
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Materialize rows that come from parsing pages."""
+    with repeated_keys_allowed(parsed.sparkSession):
+        return materialize(parsed)
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Each page's ``outcome`` alone, without unpacking its activities."""
     return _with_elements(pages, "struct<>").select(*_PAGE, "outcome")
@@ -59,8 +77,6 @@ def _with_elements(pages: DataFrame, element: str) -> DataFrame:
     Parsing a body costs far more than shuffling it. So repeats are dropped first, which also deals
     the pages out evenly over tasks, however they were stored.
     """
-    # JSON allows a key to repeat, and the last value counts; variants refuse that by default.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, body = F.col("http_status"), F.col("response_body")
 
     # Spark stops parsing after the first JSON value. Putting the body in an array before its own
@@ -92,7 +108,8 @@ def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
     """One row per array element, with its ``place`` from 0, or one for a page that has none.
 
     Every row has its page's ``outcome`` and the schema's fields. ``rejected`` is the body of a
-    page that is not 'ok', or the JSON of an element without an integer id.
+    page that is not 'ok', or the JSON of an element without an integer id. Compute the rows with
+    ``store_parsed`` or inside ``repeated_keys_allowed``.
     """
     raw = ", ".join(f"{field}: {_RAW_TYPES[kind]}" for field, kind in schema.values())
     fields = {name: _typed(F.col("raw")[field], kind) for name, (field, kind) in schema.items()}

@@ -5,7 +5,7 @@ NaN becomes null as a table is read, so the rest of the library meets one kind o
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +125,18 @@ STEPS = RecordTable(
 )
 RECORD_TABLES = (WEIGHINGS, SPANS, STEPS)
 
+TRACKER_SPANS = replace(SPANS, name="tracker_spans")
+SPAN_REVIEWS = Table(
+    "span_reviews",
+    {
+        "athlete_id": "bigint",
+        "table_name": "string",
+        "row_id": "bigint",
+        "reviewed_as": "string",
+        "reviewed_at": "timestamp_ntz",
+    },
+)
+
 ACTIVITIES = Table(
     "activities",
     {
@@ -186,6 +198,8 @@ SOURCE_APPS = Table(
 
 INPUT_TABLES = (
     *RECORD_TABLES,
+    TRACKER_SPANS,
+    SPAN_REVIEWS,
     ACTIVITIES,
     ACTIVITY_PAGES,
     DRIVE_FILES,

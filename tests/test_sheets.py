@@ -2,6 +2,7 @@
 
 import pytest
 
+from stridebook.plans.sheets.importing import sheet_log_import
 from stridebook.plans.sheets.sync import daily_sync
 from stridebook.plans.sheets.tabs import LOG_HEADER
 from stridebook.plans.sheets.update import sheet_update
@@ -157,3 +158,56 @@ def test_upsert_moves_own_columns_behind_the_metrics(spark, tmp_path):
         sheets = read_rows(tmp_path / "sheet_rows")
         assert grids(sheets) == expected
         assert [row["row_no"] for row in read_rows(tmp_path / "quarantine")] == set_aside
+
+
+def test_upsert_sets_aside_cells_to_the_right_of_the_last_header(spark, tmp_path):
+    grid = [
+        ["date", "notes"], ["2025-01-02", "windy", "", "knee hurts"], ["2025-01-03", "calm", ""]
+    ]
+    data_dir = write_tables(
+        tmp_path / "in", drive_files=[tables.spreadsheet("log")], sheet_rows=tables.tab("log", grid)
+    )
+    merged = sheet_upsert(spark, data_dir, output=str(tmp_path))
+    assert_same_rows(merged.select("own_cells"), [(["notes=windy"],), (["notes=calm"],)])
+    (set_aside,) = read_rows(tmp_path / "quarantine")
+    assert (set_aside["reason"], set_aside["cells"]) == ("no_header", grid[1])
+
+
+def test_import_finds_metrics_by_header_and_reports_what_it_cannot_read(spark, tmp_path):
+    grid = [
+        ["weight_lbs", "distance_miles", "Weight_lbs", "weight_lbs", "weight_lbs"],
+        ["2025-01-02", "3,5", "1", "1.5e2", "2"],
+        ["2025-01-02", "-0.5"],
+        ["2025-01-03", "1e999", "", "07"],
+        ["2025-02-30", "1"],
+        ["", None],
+    ]
+    files = [
+        tables.spreadsheet("log"), tables.spreadsheet("bare", 2), tables.drive_file("zip", b"", 3)
+    ]
+    rows = [*tables.tab("log", grid), *tables.tab("bare", grid)[1:]]
+    data_dir = write_tables(tmp_path / "in", drive_files=files, sheet_rows=rows)
+
+    log = sheet_log_import(spark, data_dir, output=str(tmp_path))
+    assert_same_rows(
+        log.select("row_no", "weight_lbs", "distance_miles_hc", "minutes_per_mile", "bad_cells"),
+        [(2, 150.0, None, None, 1), (3, None, -0.5, None, 0), (4, None, None, None, 2)],
+    )
+    assert_same_rows(
+        [
+            (row["row_no"], row["column_no"], row["text"])
+            for row in read_rows(tmp_path / "quarantine")
+        ],
+        [(2, 2, "3,5"), (4, 2, "1e999"), (4, 4, "07"), (5, None, '["2025-02-30","1"]')],
+    )
+    assert read_rows(tmp_path / "without_sheet") == [{"athlete_id": 3}]
+
+
+def test_import_gives_back_what_an_update_wrote(spark, season, tmp_path):
+    written = sheet_update(spark, season, output=str(tmp_path)).collect()
+    files, rows = read_rows(f"{season}/drive_files.parquet"), read_rows(tmp_path / "sheet_rows")
+    imported = sheet_log_import(
+        spark, write_tables(tmp_path / "in", drive_files=files, sheet_rows=rows)
+    )
+    found = {(*row[:3], row.date.isoformat(), *row[4:]) for row in imported.collect()}
+    assert written and {(*row, 0) for row in written} <= found

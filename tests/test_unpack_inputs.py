@@ -55,3 +55,16 @@ def test_one_athletes_files_become_a_log(spark, tmp_path):
     unpack_inputs(spark, str(own.parent), landing=str(own.parent), output=str(tmp_path))
     expected = [(7, date(2025, 1, 2), 1, 176.3696, None, None, 1.0, 10.0, 10.0)]
     assert_same_rows(training_log(spark, f"{tmp_path}/tables"), expected)
+
+
+def test_athletes_who_share_an_activity_id_both_keep_their_run(spark, tmp_path):
+    starts = dict.fromkeys(["start_date", "start_date_local"], "2025-01-02T07:00:00Z")
+    pages = [tables.page(n, [{"id": 9, "type": "Run", **starts}], athlete_id=n) for n in (1, 2)]
+    unpack_inputs(
+        spark, tables.write_tables(tmp_path / "in", activity_pages=pages), output=str(tmp_path)
+    )
+
+    (renumbered,) = tables.read_rows(tmp_path / "renumbered")
+    assert (renumbered["athlete_id"], renumbered["listed_id"]) == (2, 9)
+    log = training_log(spark, f"{tmp_path}/tables").select("athlete_id", "activity_id")
+    assert_same_rows(log, [(1, 9), (2, renumbered["activity_id"])])
