@@ -65,11 +65,6 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_of_ms(ms: Column) -> Column:
-    """The month of an epoch time, as a partition value: January 1970 rather than null."""
-    return month_start(F.coalesce(date_from_ms(ms), F.date_from_unix_date(F.lit(0))))
-
-
 def parse_date(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd`` as a date; null for any other text."""
     return F.regexp_extract(text, rf"\A({_ISO_DATE})\z", 1).try_cast("date")

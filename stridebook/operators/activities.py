@@ -20,6 +20,9 @@ WORKOUT_TYPES = {"race": 1, "long_run": 2, "hard_session": 3}
 # Metres a second above which a run is taken for a ride or a faulty track.
 FASTEST_RUN = 6
 
+# Far beyond the calendar; an activity that claims to last longer ends here instead of overflowing.
+_END_OF_TIME_US = 2**62
+
 
 def is_run() -> Column:
     """Whether the type is exactly 'Run'; case and white space matter."""
@@ -121,5 +124,5 @@ def with_period(activities: DataFrame) -> DataFrame:
     return (
         activities.where("start_date IS NOT NULL AND elapsed_time > 0")
         .withColumn("start", epoch_us(F.col("start_date")))
-        .withColumn("end", F.try_add("start", length))
+        .withColumn("end", F.least(F.try_add("start", length), F.lit(_END_OF_TIME_US)))
     )

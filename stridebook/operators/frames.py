@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Crowded keys are found in this share of the rows, and hold at least this share of them.
+_SAMPLED_SHARE, _CROWDED_SHARE = 0.02, 0.02
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -23,13 +26,28 @@ def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join rows, of which very many may share a key, to a summary that has few rows per key.
 
     Spark splits a crowded key over tasks only if the join has its shuffles to itself, not if it
     shares one with the aggregation that made the summary or with one that follows. Joining on the
     keys' hash as well keeps them apart. A small summary is still broadcast.
+
+    Spark also judges by compressed bytes, and so overlooks a crowd of copies. With ``spread_by``, a
+    column that tells a key's rows apart, the crowded keys are found in one more pass over the rows
+    and salted. There are at most fifty, and only their summary rows are repeated.
     """
     rows, summary = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
-    return rows.join(summary, ["_hash", *keys], how).drop("_hash")
+    if spread_by:
+        (crowded,) = rows.sample(_SAMPLED_SHARE, 0).freqItems(["_hash"], _CROWDED_SHARE).first()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.col("_hash").isin(crowded), partitions).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        summary = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
+    return rows.join(summary, ["_hash", *keys], how).drop("_hash", "_salt")

@@ -1,12 +1,12 @@
 """Straight lines that minimise the Huber loss, one per key, for keys of any size.
 
-Spark reduces a key's points to bins, and a task fits many keys' bins at once. A small key keeps
-every distinct point as a bin. A large key's points are binned by their distance from the last
-line, more finely near the two kinks of the loss. A bin that lies wholly on one side of each kink
-pulls on the line exactly as its points do, so the fit is final once no bin of any weight
-straddles a kink; until then the key is binned again around its new line.
+Spark reduces a key's points to bins, and a task fits many keys' bins at once. Points are binned by
+their distance from the last line, more finely near the two kinks of the loss. A bin that lies
+wholly on one side of each kink pulls on the line exactly as its points do, so the fit is final once
+no bin of any weight straddles a kink; until then the key is binned again around its new line.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,24 +18,20 @@ from pyspark.sql import functions as F
 from stridebook.operators.frames import look_up, stack
 from stridebook.sinks.tables import materialize
 
-_UNBINNED_POINTS = 4096
+logger = logging.getLogger(__name__)
+
 _FINEST_BIN = 1e-6
-_MAX_PASSES = 30
-_MAX_STEPS = 500
 _BIN_FIELDS = ("x", "y", "count", "low", "high", "variance")
 
 
 def huber_lines(
-    points: DataFrame,
-    key: str,
-    delta: float,
-    unbinned_points: int = _UNBINNED_POINTS,
-    least_x_values: int = 2,
+    points: DataFrame, key: str, delta: float, least_x_values: int = 2, max_passes: int = 30
 ) -> DataFrame:
     """``size``, ``intercept``, ``slope`` and ``loss`` for each key's points ``x`` and ``y``.
 
     The key is a bigint. ``x`` must take few values per key, as dates do; a key with fewer than
-    ``least_x_values`` gets no line.
+    ``least_x_values`` gets no line. ``point_id`` tells a key's points apart. A key whose line still
+    moves after ``max_passes`` keeps the last one, with ``is_final`` false, and a warning is logged.
     """
     lines = (
         points.groupBy(key)
@@ -50,19 +46,18 @@ def huber_lines(
     residual = F.col("y") - F.col("intercept") - F.col("slope") * F.col("x")
     past_kink = F.abs(residual) - delta
     ring = F.floor(2 * F.signum(past_kink) * F.log1p(F.abs(past_kink) / _FINEST_BIN))
-    bin_id = F.when(F.col("size") <= unbinned_points, F.col("y")).otherwise(
-        2 * ring + (residual > 0).cast("int")
-    )
+    bin_id = 2 * ring + (residual > 0).cast("int")
 
     finished = []
-    for _ in range(_MAX_PASSES):
-        binned = look_up(points, lines, [key]).withColumn("bin", bin_id)
+    for _ in range(max_passes):
+        binned = look_up(points, lines, [key], spread_by="point_id").withColumn("bin", bin_id)
         fits = materialize(_fit_bins(binned, key, delta))
         finished.append(fits.where("is_final"))
         lines = fits.where("NOT is_final")
         if lines.isEmpty():
-            return stack(finished).drop("is_final")
-    raise ArithmeticError(f"some lines still moved after {_MAX_PASSES} passes")
+            return stack(finished)
+    logger.warning("%d lines still moved after %d passes", lines.count(), max_passes)
+    return stack([*finished, lines])
 
 
 def _fit_bins(points: DataFrame, key: str, delta: float) -> DataFrame:
@@ -109,7 +104,10 @@ def _fit_lines(owner, x, y, count, low, high, variance, delta) -> dict[str, np.n
 
 
 def _descend(owner, x, y, count, delta) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Damped Newton steps. Full damping is reweighted least squares, which always descends."""
+    """Damped Newton steps. Full damping is reweighted least squares, which always descends.
+
+    A line stops moving only when not even such a step lowers its loss.
+    """
 
     def total(values):
         return np.bincount(owner, count * values)
@@ -121,7 +119,7 @@ def _descend(owner, x, y, count, delta) -> tuple[np.ndarray, np.ndarray, np.ndar
     level = total(y) / total(1)
     slope, damping = np.zeros_like(level), np.ones_like(level)
     loss, moving = loss_of(level, slope), np.ones(len(level), bool)
-    for _ in range(_MAX_STEPS):
+    while moving.any():
         residual = y - level[owner] - slope[owner] * x
         pull = np.clip(residual, -delta, delta)
         curve = np.where(pull == residual, 1, damping[owner] * pull / residual)
@@ -137,6 +135,4 @@ def _descend(owner, x, y, count, delta) -> tuple[np.ndarray, np.ndarray, np.ndar
             value[better] = new[better]
         moving &= better | (damping < 1)
         damping = np.clip(np.where(better, damping / 4, damping * 16), 1e-10, 1)
-        if not moving.any():
-            break
     return level, slope, loss

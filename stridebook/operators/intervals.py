@@ -1,7 +1,8 @@
 """Time intervals, held in the whole-number columns ``start`` and ``end``.
 
-Intervals are compared only within fixed-width *cells* of time. That spreads one busy athlete
-over as many tasks as they have hours, and no operator here pairs up overlapping intervals.
+A broken clock can make an interval last for centuries, and one athlete can hold a third of all
+intervals. So the work here grows with neither an interval's length nor the square of a key's size,
+except where the result itself does.
 """
 
 from collections.abc import Sequence
@@ -12,31 +13,69 @@ from pyspark.sql import functions as F
 from stridebook.functions.clock import slot
 from stridebook.functions.values import sum_or_zero
 from stridebook.operators.frames import look_up, stack
+from stridebook.operators.running import with_preceding
 
-# Totals smaller than this are what is left when running sums of doubles cancel.
-_NOISE = 1e-9
 _CELLS_AT_ONCE = 2**16
+# The narrowest cells for finding points span 2^31 microseconds, about 36 minutes, and each wider
+# kind 16 times as much as the one before.
+_NARROWEST_BITS, _WIDENING_BITS = 31, 4
 
 
-def with_cells(rows: DataFrame, width: int, last_instant: Column | None = None) -> DataFrame:
-    """Repeat each interval for every ``cell`` it touches; by default its end is excluded."""
-    last_instant = F.col("end") - 1 if last_instant is None else last_instant
-    first, last = slot(F.col("start"), width), slot(last_instant, width)
+def cut_at_cells(rows: DataFrame, width: int) -> DataFrame:
+    """For results with a row per cell: the pieces, ``low`` to ``high`` within each ``cell``."""
+    first, last = slot(F.col("start"), width), slot(F.col("end") - 1, width)
     # In two steps, so that an interval of centuries never becomes one huge array.
     strides = F.sequence(first, last, F.lit(_CELLS_AT_ONCE))
     cells = F.sequence("cell", F.least(F.col("cell") + (_CELLS_AT_ONCE - 1), last))
-    return rows.withColumn("cell", F.explode(strides)).withColumn("cell", F.explode(cells))
+    origin = F.col("cell") * width
+    return (
+        rows.withColumn("cell", F.explode(strides))
+        .withColumn("cell", F.explode(cells))
+        .withColumn("low", F.greatest(F.col("start") - origin, F.lit(0)))
+        .withColumn("high", F.least(F.col("end") - origin, F.lit(width)))
+    )
 
 
-def cut_at_cells(rows: DataFrame, width: int) -> DataFrame:
-    """Cut intervals of positive length into pieces, from ``low`` to ``high`` within each cell."""
-    origin = F.col("cell") * width
-    return with_cells(rows, width).withColumns(
-        {
-            "low": F.greatest(F.col("start") - origin, F.lit(0)),
-            "high": F.least(F.col("end") - origin, F.lit(width)),
-        }
+def points_within(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """Pair each interval, in microseconds, with its key's points ``at`` or after its start.
+
+    The end is excluded. An interval takes the narrowest cells of which it spans at most 17. Points
+    are copied into wider cells only for the keys that have intervals there.
+    """
+    length, bits = F.col("end") - F.col("start"), F.col("_bits")
+    widths = range(_NARROWEST_BITS, 64 - _WIDENING_BITS, _WIDENING_BITS)
+    fitting = (F.when(F.shiftright(length, n + _WIDENING_BITS) == 0, n) for n in widths)
+    intervals = intervals.withColumn("_bits", F.coalesce(*fitting))
+    wider = intervals.where(bits > _NARROWEST_BITS).select(key, bits).distinct()
+    points = stack(
+        [points.withColumn("_bits", F.lit(_NARROWEST_BITS)), look_up(points, wider, [key])]
+    )
+    return (
+        intervals.withColumn(
+            "_cell", F.expr("explode(sequence(start >> _bits, (end - 1) >> _bits))")
+        )
+        .join(points.withColumn("_cell", F.expr("at >> _bits")), [key, "_bits", "_cell"])
+        .where("start <= at AND at < end")
+        .drop("_bits", "_cell")
+    )
+
+
+def with_furthest_reach(
+    rows: DataFrame, at: Column, intervals: DataFrame, key: str, tie_break: str
+) -> DataFrame:
+    """Add ``reach``: of the key's intervals that have started ``at`` a row's time, the last to end.
+
+    It is a struct of the interval's ``end`` and its other columns. ``tie_break`` names a column
+    that tells apart rows of one key and time.
+    """
+    reach = F.struct(
+        "end", *(name for name in intervals.columns if name not in (key, "start", "end"))
     )
+    starts = intervals.groupBy(key, F.col("start").alias("_at")).agg(F.max(reach).alias("_reach"))
+    order = ["_at", F.isnull("_reach"), tie_break]
+    both = stack([rows.withColumn("_at", at), starts])
+    swept = with_preceding(both, "max", F.col("_reach"), keys=[key], order=order)
+    return swept.where("_reach IS NULL").select(*rows.columns, F.col("preceding").alias("reach"))
 
 
 def merge_intervals(rows: DataFrame, key: str, gap: int, totals: Sequence[str]) -> DataFrame:
@@ -64,80 +103,20 @@ def merge_intervals(rows: DataFrame, key: str, gap: int, totals: Sequence[str])
     return merge(numbered, F.col("_number"))
 
 
-def _edges(pieces: DataFrame) -> DataFrame:
-    """Two rows per piece: ``sign`` 1 ``at`` its low end and -1 at its high end."""
-    signed = pieces.withColumn("sign", F.explode(F.lit([1, -1])))
-    return signed.withColumn("at", F.when(F.col("sign") > 0, F.col("low")).otherwise(F.col("high")))
-
-
-def subtract_pieces(pieces: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Disjoint pieces that cover what ``pieces`` do and ``taken`` don't. Keys include the cell."""
-    edges = _edges(stack([pieces.withColumn("open", F.lit(1)), taken.withColumn("shut", F.lit(1))]))
-    depths, sweep = ("open", "shut"), Window.partitionBy(*keys).orderBy("low")
+def subtract_intervals(intervals: DataFrame, taken: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, disjoint intervals that cover what ``intervals`` do and ``taken`` don't."""
+    both = stack([intervals.withColumn("open", F.lit(1)), taken.withColumn("shut", F.lit(1))])
+    edges = both.withColumn("sign", F.explode(F.lit([1, -1])))
+    depths, sweep = ("open", "shut"), Window.partitionBy(*keys).orderBy("start")
     return (
-        edges.groupBy(*keys, F.col("at").alias("low"))
+        edges.groupBy(*keys, F.expr("if(sign > 0, start, end)").alias("start"))
         .agg(*(sum_or_zero(F.col("sign") * F.col(name)).alias(name) for name in depths))
         .select(
             *keys,
-            "low",
-            F.lead("low").over(sweep).alias("high"),
+            "start",
+            F.lead("start").over(sweep).alias("end"),
             *(F.sum(name).over(sweep).alias(name) for name in depths),
         )
         .where("open > 0 AND shut = 0")
         .drop(*depths)
     )
-
-
-def with_overlap_totals(
-    periods: DataFrame, spans: DataFrame, key: str, amount: str, width: int
-) -> DataFrame:
-    """Add to each period how many of its key's spans it ``overlaps``, and their amount ``inside``.
-
-    A span's ``amount`` is spread evenly over its length. Each cell is swept once, keeping running
-    totals of the spans; a period takes the difference between the totals at its two ends.
-    ``periods`` is read several times.
-    """
-    period = [key, "start", "end"]
-    rising = F.col("sign") > 0
-    begins_here = slot(F.col("start"), width) == F.col("cell")
-
-    rate = (F.col(amount) / (F.col("end") - F.col("start"))).alias("rate")
-    wanted_cells = with_cells(periods, width).select(key, "cell").distinct()
-    span_pieces = cut_at_cells(spans.select(*period, rate), width)
-    span_edges = (
-        _edges(look_up(span_pieces, wanted_cells, [key, "cell"], "semi"))
-        .groupBy(key, "cell", "at", F.col("sign").alias("turn"))
-        .agg(
-            F.sum(F.col("sign") * F.col("rate")).alias("change"),
-            F.count_if(rising).alias("entered"),
-            F.count_if(rising & begins_here).alias("begun"),
-            F.count_if(~rising).alias("left"),
-        )
-    )
-    period_edges = _edges(cut_at_cells(periods.select(*period).distinct(), width))
-
-    # At one instant spans end, then periods are read, then spans start: touching is no overlap.
-    sweep = Window.partitionBy("cell", key).orderBy("at", F.zeroifnull("turn"))
-
-    def so_far(value: Column | str) -> Column:
-        return F.zeroifnull(F.sum(value).over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
-
-    covered = F.col("at") * so_far("change") - so_far(F.col("change") * F.col("at"))
-    # A span that reaches into a period's later cell was already counted in an earlier one.
-    met = (
-        F.when(rising, -so_far("left"))
-        .when(begins_here, so_far("entered"))
-        .otherwise(so_far("begun"))
-    )
-    inside = F.sum(-F.col("sign") * F.col("covered"))
-    totals = (
-        stack([period_edges, span_edges])
-        .select(*period, "sign", covered.alias("covered"), met.alias("met"))
-        .where("sign IS NOT NULL")
-        .groupBy(*period)
-        .agg(
-            F.sum("met").alias("overlaps"),
-            F.when(F.abs(inside) < _NOISE, 0.0).otherwise(inside).alias("inside"),
-        )
-    )
-    return look_up(periods, totals, period, "left")

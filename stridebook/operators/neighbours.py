@@ -1,6 +1,6 @@
 """Approximate nearest neighbours of sparse vectors, by Euclidean distance.
 
-Points are split again and again around randomly chosen pivots until every region is small. In the
+Points are split around randomly chosen pivots, and split again until every region is small. In the
 first splits a point joins several of its nearest pivots, so that neighbours across a border still
 meet. Each small region is then searched exactly and gives only its best few peers per point. The
 work grows in step with the number of points, and no task sees more than a fixed number of them.
@@ -12,14 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import exclude, stack
+from stridebook.operators.frames import exclude, look_up, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.sinks.tables import materialize
 
 _POINT = ["id", "axes", "values"]
 _REGION_POINTS = 2048
 _CHUNK_POINTS = 20_000
-_MAX_PIVOTS = 512
+# One split makes at most this many regions. Those that are still too large are split again.
+_FAN_OUT = 512
 # Squares of larger values would overflow, and leave no nearest point to choose.
 _LARGEST_VALUE = 1e100
 # How many pivots a point joins in the first splits; in later ones it joins one.
@@ -37,14 +38,15 @@ def nearest_neighbours(
     # Offered in every region, so that even a point alone in its region gets enough peers.
     spares = members.select(*_POINT).orderBy("id").limit(count + 1).toArrow()
 
-    small = []
-    while True:
-        sizes = members.groupBy("region").agg(F.count("*").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > region_points))
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("region").agg(F.count("*").alias("size"))
+
+    small, crowded = [], sized(members)
+    while not (small and crowded.isEmpty()):
+        splitting = look_up(members, crowded, ["region"], spread_by="id")
+        members = materialize(_split(splitting, len(small) + 1, region_points))
+        crowded = materialize(sized(members).where(F.col("size") > region_points))
         small.append(exclude(members, crowded.select("region")))
-        if crowded.isEmpty():
-            break
-        members = materialize(_split(members.join(crowded, "region"), len(small), region_points))
 
     def search(region: pa.Table) -> pa.Table:
         return _search_region(region.select(_POINT), spares, count)
@@ -61,8 +63,8 @@ def _split(members: DataFrame, depth: int, region_points: int) -> DataFrame:
     draw = F.xxhash64("id", "region")
     chunks = F.ceil(F.col("size") / _CHUNK_POINTS)
     pivots = (
-        top_rows(members, ["region"], [draw], _MAX_PIVOTS, "pivot_no")
-        .where(F.col("pivot_no") <= 4 * overlap * F.col("size") / region_points)
+        top_rows(members, ["region"], [draw], _FAN_OUT, "pivot_no")
+        .where(F.col("pivot_no") <= 4 * overlap * F.ceil(F.col("size") / region_points))
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     )
     schema = members.select(*_POINT, "region", F.col("id").alias("pivot")).schema

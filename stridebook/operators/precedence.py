@@ -6,11 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stridebook.operators.intervals import cut_at_cells
-
-_CHUNK_ROWS = 100_000
+from stridebook.operators import sweeps
 
 # Column names, each with 'ascending' or 'descending'. Nulls come last.
 Preference = Sequence[tuple[str, str]]
@@ -20,16 +17,16 @@ def winning_pieces(
     intervals: DataFrame,
     key: str,
     preference: Preference,
-    width: int,
-    chunk_rows: int = _CHUNK_ROWS,
+    cuts: sweeps.Cuts,
+    chunk_rows: int = sweeps.CHUNK_ROWS,
 ) -> DataFrame:
-    """The stretches, ``low`` to ``high`` in a ``cell``, where an interval beats its key's others.
+    """The stretches, ``low`` to ``high``, where an interval beats its key's others.
 
-    Spark spreads the cells over tasks and sorts them. A task works through its pieces in chunks
-    and carries over only the stretches that a later piece could still take, so its memory does
-    not grow with the depth of the overlaps.
+    Spark spreads the blocks between the cuts over tasks and sorts them. A task works through its
+    pieces in chunks and carries over only the stretches that a later piece could still take, so
+    its memory does not grow with the depth of the overlaps.
     """
-    pieces = cut_at_cells(intervals, width).drop("start", "end")
+    pieces = sweeps.in_sweep_order(intervals, key, cuts).drop("start", "end")
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, fresh, carried = [], 0, 0
@@ -37,52 +34,27 @@ def winning_pieces(
             pending.append(batch)
             fresh += batch.num_rows
             if fresh >= max(chunk_rows, carried):
-                won = _uppermost(pa.concat_batches(pending), key, preference, width)
-                contested = _reaching_last_piece(won, batch, key)
+                won = _uppermost(pa.concat_batches(pending), key, preference)
+                contested = sweeps.reaching_past(won, batch, key)
                 yield won.filter(~contested)
                 pending, fresh, carried = [won.filter(contested)], 0, int(contested.sum())
         if fresh or carried:
-            yield _uppermost(pa.concat_batches(pending), key, preference, width)
-
-    # Spark sorts fastest when the first column settles most comparisons, as a hash does.
-    cell = [key, "cell"]
-    ordered = pieces.repartition(*cell).sortWithinPartitions(F.xxhash64(*cell), *cell, "low")
-    return ordered.mapInArrow(resolve, pieces.schema)
-
-
-def _reaching_last_piece(won: pa.RecordBatch, seen: pa.RecordBatch, key: str) -> np.ndarray:
-    last = seen.slice(seen.num_rows - 1).select([key, "cell", "low"]).to_pylist()[0]
-    return (
-        (won[key].to_numpy() == last[key])
-        & (won["cell"].to_numpy() == last["cell"])
-        & (won["high"].to_numpy() > last["low"])
-    )
+            yield _uppermost(pa.concat_batches(pending), key, preference)
 
+    return pieces.mapInArrow(resolve, pieces.schema)
 
-def _uppermost(
-    pieces: pa.RecordBatch, key: str, preference: Preference, width: int
-) -> pa.RecordBatch:
-    """The winning stretches of pieces that are grouped by key and cell."""
-    keys, cells, low, high = (pieces[name].to_numpy() for name in (key, "cell", "low", "high"))
-    # Cells are laid end to end on one axis, so that all of them are resolved at once.
-    new_cell = np.r_[False, (keys[1:] != keys[:-1]) | (cells[1:] != cells[:-1])]
-    origin = np.cumsum(new_cell) * width
-    edges, places = np.unique(np.r_[origin + low, origin + high], return_inverse=True)
 
+def _uppermost(pieces: pa.RecordBatch, key: str, preference: Preference) -> pa.RecordBatch:
+    """The winning stretches of the pieces of many keys at once."""
+    times, first, stop = sweeps.on_one_axis(pieces, key)
     by_rank = pc.sort_indices(pieces, sort_keys=preference).to_numpy().astype(np.int64)
-    first, stop = places.reshape(2, -1)[:, by_rank]
-    best = _least_covering(first, stop, len(edges))
+    best = _least_covering(first[by_rank], stop[by_rank], len(times))
 
     changes = np.flatnonzero(np.diff(best, prepend=-1))
     covered = best[changes[:-1]] < len(by_rank)
     opens, closes = changes[:-1][covered], changes[1:][covered]
-    winners = by_rank[best[opens]]
-    bounds = {"low": edges[opens] - origin[winners], "high": edges[closes] - origin[winners]}
-    columns = [
-        pa.array(bounds[name]) if name in bounds else pieces[name].take(winners)
-        for name in pieces.schema.names
-    ]
-    return pa.record_batch(columns, schema=pieces.schema)
+    winners = pieces.take(by_rank[best[opens]])
+    return sweeps.with_bounds(winners, low=times[opens], high=times[closes])
 
 
 def _least_covering(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:

@@ -17,6 +17,9 @@ from stridebook.functions.values import magnitude_band
 # For each result column, its rank from 1 given the size of the group.
 _Ranks = dict[str, Callable[[Column], Column]]
 
+# How many bits of a band's number are dropped in each step of a search from coarse to fine.
+_COARSENINGS = (12, 6, 0)
+
 _MIDDLE: _Ranks = {
     "_lower": lambda size: F.shiftright(size + 1, 1),
     "_upper": lambda size: F.shiftright(size, 1) + 1,
@@ -47,22 +50,28 @@ def expanding_median(
 ) -> DataFrame:
     """``size`` and ``median`` of a group's values up to and including each of its cutoff days.
 
-    ``cutoffs`` has distinct rows of the keys and ``cutoff``. Only band counts are carried from
-    cutoff to cutoff, so rows are not copied once for every cutoff that follows them.
+    ``cutoffs`` has distinct rows of the keys and ``cutoff``. Each cutoff finds the coarse band that
+    holds its median, then looks only at the parts of that band, and so on. So its work depends
+    neither on the number of the group's rows nor on that of its narrow bands.
     """
-    keys = list(keys)
+    keys, groups = list(keys), [*keys, "cutoff"]
     counts = _count_values(rows, [*keys, day], value, F.lit(1))
-    daily = counts.groupBy(*keys, "_band", day).agg(F.sum("_count").alias("_count"))
-    probes = daily.select(*keys, "_band").distinct().join(cutoffs, keys)
-    so_far = Window.partitionBy(*keys, "_band").orderBy(F.coalesce(day, "cutoff"))
-    bands = (
-        daily.unionByName(probes, allowMissingColumns=True)
-        .withColumn("_count", F.sum("_count").over(so_far))
-        .where("cutoff IS NOT NULL AND _count IS NOT NULL")
-    )
-    groups = [*keys, "cutoff"]
+    holding, outer = _unplaced(cutoffs).withColumn("_band", F.lit(0)), F.lit(0).cast("long")
+    for bits in _COARSENINGS:
+        band, nested = F.shiftright("_band", bits), [*keys, "_outer", "_band"]
+        daily = counts.withColumns({"_outer": outer, "_band": band}).groupBy(*nested, day)
+        daily = daily.agg(F.sum("_count").alias("_count"))
+        asking = holding.withColumnRenamed("_band", "_outer")
+        probes = daily.select(*nested).distinct().join(asking, [*keys, "_outer"])
+        so_far = Window.partitionBy(*nested).orderBy(F.coalesce(day, "cutoff"))
+        bands = (
+            daily.unionByName(probes, allowMissingColumns=True)
+            .withColumn("_count", F.sum("_count").over(so_far))
+            .where("cutoff IS NOT NULL AND _count IS NOT NULL")
+        )
+        holding, outer = _bands_holding(bands, [*groups, "_outer"], _MIDDLE).drop("_outer"), band
     members = (
-        counts.join(_bands_holding(bands, groups, _MIDDLE), [*keys, "_band"])
+        counts.join(holding, [*keys, "_band"])
         .where(F.col(day) <= F.col("cutoff"))
         .groupBy(*groups, "_band", "_below", "size", "_value")
         .agg(F.sum("_count").alias("_count"))
@@ -76,7 +85,7 @@ def _at_ranks(
     # Keys travel as one struct, in which a join takes null as equal to null.
     counts = _count_values(rows.withColumn("_group", F.struct(*keys)), ["_group"], value, copies)
     bands = counts.groupBy("_group", "_band").agg(F.sum("_count").alias("_count"))
-    members = counts.join(_bands_holding(bands, ["_group"], ranks), ["_group", "_band"])
+    members = counts.join(_bands_holding(_unplaced(bands), ["_group"], ranks), ["_group", "_band"])
     return _pick(members, ["_group"], ranks).select("_group.*", "size", *ranks)
 
 
@@ -89,14 +98,19 @@ def _count_values(rows: DataFrame, keys: list[str], value: Column, copies: Colum
     )
 
 
+def _unplaced(rows: DataFrame) -> DataFrame:
+    """Start a search: no values are known to lie below, and the group's size is not known yet."""
+    return rows.withColumns({"_below": F.lit(0), "size": F.lit(None).cast("long")})
+
+
 def _bands_holding(bands: DataFrame, keys: list[str], ranks: _Ranks) -> DataFrame:
     """The bands in which a wanted rank lies, with the number of values below each."""
     group = Window.partitionBy(*keys)
     below, count, size = F.col("_below"), F.col("_count"), F.col("size")
     placed = bands.withColumns(
         {
-            "size": F.sum(count).over(group),
-            "_below": F.sum(count).over(group.orderBy("_band")) - count,
+            "size": F.coalesce(size, F.sum(count).over(group)),
+            "_below": below + F.sum(count).over(group.orderBy("_band")) - count,
         }
     )
     wanted = [rank(size).between(below + 1, below + count) for rank in ranks.values()]

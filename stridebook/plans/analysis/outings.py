@@ -3,31 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import HOUR_MS, HOUR_US, MS_US
+from stridebook.functions.clock import MS_US
 from stridebook.operators import activities, sessions
-from stridebook.operators.intervals import with_cells
+from stridebook.operators.intervals import with_furthest_reach
 from stridebook.sources.tables import ACTIVITIES, SPANS
 
 
 def mark_logged(outings: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``is_logged``: whether a session shares an instant with one of the athlete's activities.
-
-    Sessions lie more than ten minutes apart, so an activity meets at most six in an hour's cell.
-    """
-    periods = activities.with_period(current)
-    longest = periods.groupBy("athlete_id", "start").agg(F.max("end").alias("end"))
-    logged = with_cells(longest, HOUR_US, F.col("end")).select(
-        "athlete_id", "cell", F.col("start").alias("from_us"), F.col("end").alias("to_us")
-    )
-    shares_instant = (F.col("from_us") <= F.col("end") * MS_US) & (
-        F.col("to_us") >= F.col("start") * MS_US
-    )
-    return (
-        with_cells(outings, HOUR_MS, F.col("end"))
-        .join(logged, ["athlete_id", "cell"], "left")
-        .groupBy(*outings.columns)
-        .agg((F.count_if(shares_instant) > 0).alias("is_logged"))
-    )
+    """Add ``is_logged``: whether a session shares an instant with an activity of its athlete."""
+    periods = activities.with_period(current).select("athlete_id", "start", "end")
+    reached = with_furthest_reach(outings, F.col("end") * MS_US, periods, "athlete_id", "start")
+    is_logged = F.coalesce(F.col("reach.end") >= F.col("start") * MS_US, F.lit(False))
+    return reached.select(*outings.columns, is_logged.alias("is_logged"))
 
 
 def movement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,9 +127,10 @@ def fit_weight_trends(weighings: DataFrame, cutoff: date) -> DataFrame:
         "athlete_id",
         (F.datediff("local_date", F.lit(cutoff)) / 7).alias("x"),
         pounds(F.col("weight")).alias("y"),
+        F.col("row_id").alias("point_id"),
     )
     lines = huber_lines(points, "athlete_id", TREND_TOLERANCE_LBS, least_x_values=MIN_TREND_DATES)
-    return lines.withColumnsRenamed(
+    return lines.drop("is_final").withColumnsRenamed(
         {"size": "weighings", "intercept": "lbs_at_cutoff", "slope": "lbs_per_week"}
     )
 

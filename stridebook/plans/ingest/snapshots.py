@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import restrict
+from stridebook.operators.frames import look_up, restrict
 from stridebook.operators.running import with_preceding
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_tables
@@ -28,7 +28,8 @@ def changes_between(records: DataFrame, pairs: DataFrame) -> DataFrame:
     compared = F.struct("last_modified_time", "local_time", "value")
 
     def side(file: str, name: str) -> DataFrame:
-        paired = records.join(pairs, F.col("file_id") == F.col(file))
+        files = pairs.select(F.col(file).alias("file_id"), "later")
+        paired = look_up(records, files, ["file_id"], spread_by="row_id")
         return paired.select(*key, compared.alias(name))
 
     old, new = F.col("old"), F.col("new")

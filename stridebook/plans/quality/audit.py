@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import stack
+from stridebook.operators.frames import look_up, stack
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import write_table
 from stridebook.sources.tables import ATHLETES, RECORD_TABLES, SOURCE_APPS, RecordTable
@@ -33,7 +33,7 @@ def failing_records(
     known_athletes = athletes.selectExpr("athlete_id", "true AS athlete_known")
     known_apps = apps.selectExpr("app_info_id", "true AS app_known")
     return (
-        records.join(known_athletes, "athlete_id", "left")
+        look_up(records, known_athletes, ["athlete_id"], "left", spread_by="row_id")
         .join(known_apps, "app_info_id", "left")
         .where(F.greatest(*_checks(table).values()))
         .select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stridebook.functions.clock import SECOND_US, epoch_us, slot
 from stridebook.operators import activities
 from stridebook.operators.components import connected_components
-from stridebook.operators.frames import look_up, restrict, stack
+from stridebook.operators.frames import look_up, stack
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
 
@@ -33,14 +33,15 @@ def duplicate_groups(current: DataFrame) -> DataFrame:
         *_KIND, "activity_id", epoch_us(F.col("start_date")).alias("start"), "distance"
     )
     uploads = uploads.withColumn("cell", slot(F.col("start"), START_WITHIN_US))
-    crowded = materialize(restrict(uploads, _cells_with_company(uploads)))
+    cells = _cells_with_company(uploads)
+    crowded = materialize(look_up(uploads, cells, cells.columns, "semi", spread_by="activity_id"))
 
     links = _links(crowded.withColumn("band", _band()))
     followers = connected_components(links).toDF("activity_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     leaders = sizes.withColumn("activity_id", F.col("group_id"))
     return (
-        stack([look_up(followers, sizes, ["group_id"]), leaders])
+        stack([look_up(followers, sizes, ["group_id"], spread_by="activity_id"), leaders])
         .join(crowded, "activity_id")
         .select("activity_id", "athlete_id", "group_id", "group_size")
         .withColumn("is_kept", F.col("activity_id") == F.col("group_id"))
@@ -65,8 +66,8 @@ def _links(uploads: DataFrame) -> DataFrame:
     stand_ins = firsts.select(
         *alike, F.col("first_id").alias("activity_id"), F.explode("extremes").alias("distance")
     )
-    to_first = look_up(uploads, firsts, alike).select("activity_id", "first_id")
-    return to_first.union(_witness_links(stand_ins))
+    to_first = look_up(uploads, firsts, alike, spread_by="activity_id")
+    return to_first.select("activity_id", "first_id").union(_witness_links(stand_ins))
 
 
 def _cells_with_company(uploads: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridebook.operators.frames import look_up
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.quantiles import exact_median
 from stridebook.sources.tables import WEIGHINGS
@@ -63,7 +64,7 @@ def find_outliers(weighings: DataFrame) -> DataFrame:
     )
     medians = exact_median(neighbours, HEALTH_DAY, F.col("weight"), copies=F.col("count"))
     return (
-        usable.join(medians, HEALTH_DAY)
+        look_up(usable, medians, HEALTH_DAY, spread_by="row_id")
         .where(_is_off(F.col("weight"), F.col("median")))
         .select(
             "athlete_id",

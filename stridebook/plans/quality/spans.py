@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import HOUR_MS, HOUR_US, MS_US
+from stridebook.functions.clock import MS_US
 from stridebook.functions.values import positive, sum_or_zero
 from stridebook.operators import activities
-from stridebook.operators.frames import stack
+from stridebook.operators.frames import look_up, stack
 from stridebook.operators.health import HEALTH_DAY
-from stridebook.operators.intervals import with_overlap_totals
+from stridebook.operators.overlaps import overlap_totals
 from stridebook.operators.precedence import winning_pieces
+from stridebook.operators.sweeps import even_cuts
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources.tables import ACTIVITIES, SOURCE_APPS, SPANS
@@ -58,6 +59,12 @@ def _lasting(spans: DataFrame) -> DataFrame:
     return lasting.withColumnsRenamed({"start_time": "start", "end_time": "end"})
 
 
+def unresolvable(spans: DataFrame) -> DataFrame:
+    """The spans that ``resolve_overlaps`` leaves out for lack of a length or of a distance."""
+    is_usable = F.expr("start_time < end_time AND distance >= 0")
+    return SPANS.with_sound_clocks(spans).where(~F.coalesce(is_usable, F.lit(False)))
+
+
 def resolve_overlaps(spans: DataFrame, apps: DataFrame) -> DataFrame:
     """Daily metres as recorded, and with each instant left to its most trusted span."""
     usable = SPANS.dated(_lasting(spans).where("distance >= 0"))
@@ -73,7 +80,8 @@ def resolve_overlaps(spans: DataFrame, apps: DataFrame) -> DataFrame:
         )
     )
     won_ms = F.col("high") - F.col("low")
-    won = winning_pieces(rivals, "athlete_id", _MOST_TRUSTED, HOUR_MS).select(
+    cuts = even_cuts(usable, "athlete_id")
+    won = winning_pieces(rivals, "athlete_id", _MOST_TRUSTED, cuts).select(
         *HEALTH_DAY, won_ms.alias("won_ms"), (won_ms * F.col("rate")).alias("won_metres")
     )
 
@@ -108,9 +116,10 @@ def reconcile_runs(current: DataFrame, spans: DataFrame) -> DataFrame:
     )
     in_microseconds = {name: F.col(name) * MS_US for name in ("start", "end")}
     measured = _lasting(spans).where("distance IS NOT NULL").withColumns(in_microseconds)
-    totals = with_overlap_totals(materialize(runs), measured, "athlete_id", "distance", HOUR_US)
+    runs = materialize(runs)
+    totals = overlap_totals(runs, measured, "athlete_id", "distance")
     health_metres = F.when(F.col("overlaps") > 0, F.col("inside"))
-    return totals.select(
+    return look_up(runs, totals, ["athlete_id", "start", "end"], spread_by="activity_id").select(
         "athlete_id",
         "activity_id",
         "run_metres",

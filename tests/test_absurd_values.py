@@ -1,6 +1,7 @@
 """One athlete's absurd records must neither stop a job nor change anyone else's rows."""
 
 import math
+from datetime import date
 
 import pyarrow.compute as pc
 import pytest
@@ -8,8 +9,8 @@ import pytest
 from stridebook.catalog import jobs
 from stridebook.equivalents import sql_equivalents
 from stridebook.models.run_times import run_time_model
-from tests.support.compare import assert_matches_sql
-from tests.support.tables import activity, span, write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.tables import activity, at, ms, span, write_tables
 
 SOUND = {
     "distance_record_table": [span(1, "2025-03-01 23:50", 900.0), span(2, "2025-03-02", 400.0)],
@@ -53,3 +54,58 @@ def test_other_athletes_are_unaffected(spark, with_absurd_athlete, tmp_path, nam
 def test_training_survives_absurd_examples(spark, with_absurd_athlete):
     (run,) = run_time_model(spark, with_absurd_athlete).collect()
     assert 0 < run.predicted_seconds < math.inf
+
+
+@pytest.fixture(scope="module")
+def with_endless_intervals(tmp_path_factory):
+    # Corrupted on purpose: a span that began in 1970, and runs that last for 68 years and for ever.
+    spans = [span(1, "2025-03-01", 600.0, start_time=0), span(2, "2025-03-03", 50.0)]
+    runs = [
+        activity(number, "2025-03-02", 100.0, 60, elapsed_time=seconds)
+        for number, seconds in enumerate([60, 2**31 - 1, 2**63 - 1])
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("endless"), distance_record_table=spans, activities=runs
+    )
+
+
+ENDLESS_RESULTS = {
+    "movement_sessions": [
+        (1, at("1970-01-01"), at("2025-03-01 00:20"), 1, 600.0, False),
+        (1, at("2025-03-03"), at("2025-03-03 00:20"), 1, 50.0, True),
+    ],
+    "overlap_resolved_distance": [
+        (1, date(2025, 3, 1), 600.0, 600.0, ms("2025-03-01 00:20")),
+        (1, date(2025, 3, 3), 50.0, 50.0, 1_200_000),
+    ],
+    "run_distance_reconciliation": [
+        (1, 0, 100.0, None, 0, None),
+        *((1, run, 100.0, 50.0, 1, 0.5) for run in (1, 2)),
+    ],
+    "stream_run_span_match": [
+        (1, 0, None, None, None),
+        *((1, run, 2, at("2025-03-03"), 50.0) for run in (1, 2)),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", ENDLESS_RESULTS)
+def test_endless_intervals_count_like_any_other(spark, with_endless_intervals, name):
+    assert_same_rows(jobs()[name](spark, with_endless_intervals), ENDLESS_RESULTS[name])
+
+
+def test_an_endless_run_is_stored_as_one_period(spark, with_endless_intervals, tmp_path):
+    jobs()["stream_run_span_match"](spark, with_endless_intervals, output=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "periods")).count() == 3
+
+
+def test_a_huge_span_affects_only_the_runs_that_it_overlaps(spark, tmp_path):
+    metres = {"08:00": 1e18, "08:10": 1234.5, "08:20": math.inf, "08:30": 0.25}
+    times = [f"2025-03-01 {time}" for time in metres]
+    data_dir = write_tables(
+        tmp_path,
+        distance_record_table=[span(n, times[n], own, 10) for n, own in enumerate(metres.values())],
+        activities=[activity(n, time, 1000.0, 600) for n, time in enumerate(times)],
+    )
+    result = jobs()["run_distance_reconciliation"](spark, data_dir)
+    assert_same_rows(result.select("activity_id", "health_metres"), enumerate(metres.values()))

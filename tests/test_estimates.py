@@ -90,17 +90,21 @@ def test_heavy_writers_among_more_writers_than_counters(spark):
     assert rows_of(heavy_writers(records)) == [(-1, None, pytest.approx(2000, abs=1000), 1_000_000)]
 
 
-def test_similar_athletes_are_exact_in_a_small_field(spark, data_dir):
+def test_similar_athletes_are_within_a_tenth_of_the_nearest(spark, data_dir):
     seasons = weekly_miles(data_dir)
 
     def gap(one, other) -> float:
         return sum((one.get(week, 0) - other.get(week, 0)) ** 2 for week in one | other) ** 0.5
 
-    expected = []
+    found, close = rows_of(similar_athletes(spark, data_dir)), 0
     for athlete, own in seasons.items():
         gaps = sorted((gap(own, seasons[peer]), peer) for peer in seasons if peer != athlete)
-        expected += [(athlete, rank, peer, g) for rank, (g, peer) in enumerate(gaps[:5], start=1)]
-    assert_same_rows(similar_athletes(spark, data_dir), expected)
+        rows = [row for row in found if row[0] == athlete]
+        chosen = [(true, peer) for true, peer in gaps if peer in {row[2] for row in rows}]
+        assert len(chosen) == len(gaps[:5])
+        assert_same_rows(rows, [(athlete, n, peer, g) for n, (g, peer) in enumerate(chosen, 1)])
+        close += sum(true <= 1.1 * gaps[:5][-1][0] for true, _ in chosen)
+    assert close >= 0.98 * len(found)
 
 
 def test_weight_trend_reaches_the_least_loss(spark, data_dir):

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from stridebook.operators.components import connected_components
 from stridebook.operators.huber import huber_lines
-from stridebook.operators.intervals import with_overlap_totals
+from stridebook.operators.intervals import points_within
 from stridebook.operators.neighbours import nearest_neighbours
+from stridebook.operators.overlaps import overlap_totals
 from stridebook.operators.precedence import winning_pieces
 from stridebook.operators.quantiles import exact_median, exact_percentiles, expanding_median
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
 from stridebook.operators.series import with_decayed_mean
+from stridebook.operators.sweeps import even_cuts, in_sweep_order
 from stridebook.session import setting
 from tests.support.brute_force import huber_loss, least_huber_loss
 from tests.support.compare import assert_same_rows, rows_of
@@ -92,24 +94,52 @@ def random_intervals(seed: int, count: int) -> list[tuple[int, int, int, int]]:
     return [(n % 2, n, s, s + random.choice([1, 2, 5, 9, 30, 120])) for n, s in enumerate(starts)]
 
 
-def test_overlap_totals(spark):
+@pytest.mark.parametrize("chunk_rows", [1, 10_000])
+def test_overlap_totals(spark, tiny_arrow_batches, many_partitions, chunk_rows):
     periods, spans = random_intervals(1, 80), random_intervals(2, 300)
     expected = []
-    for key, period, start, end in periods:
+    for key, start, end in {(key, start, end) for key, _, start, end in periods}:
         shares = [
             amount * (min(end, high) - max(start, low)) / (high - low)
             for owner, amount, low, high in spans
             if owner == key and low < end and start < high
         ]
-        expected.append((period, len(shares), float(sum(shares))))
-    totals = with_overlap_totals(
+        expected.append((key, start, end, len(shares), float(sum(shares))))
+    totals = overlap_totals(
         spark.createDataFrame(periods, "key long, period long, start long, end long"),
         spark.createDataFrame(spans, "key long, amount long, start long, end long"),
         "key",
         "amount",
-        width=25,
+        chunk_rows,
     )
-    assert_same_rows(totals.select("period", "overlaps", "inside"), expected)
+    assert_same_rows(totals, expected)
+
+
+def test_a_sweep_shares_a_dense_hour_and_ignores_length(spark, many_partitions):
+    intervals = spark.range(30_000).selectExpr(
+        "0L AS key", "if(id = 0, -1e17, id)::long AS start", "if(id = 0, 1e17, id + 5)::long AS end"
+    )
+    pieces = in_sweep_order(intervals, "key", even_cuts(intervals, "key"))
+    tasks = pieces.select(F.spark_partition_id()).toPandas().iloc[:, 0]
+    assert len(tasks) < 30_500 and tasks.value_counts().max() < 10_000
+
+
+def test_points_within_intervals_of_every_width(spark):
+    random = Random(5)
+    starts = [random.randrange(-(2**41), 2**41) for _ in range(124)]
+    intervals = [(n % 3, start, start + 2 ** (n // 2) + n % 2) for n, start in enumerate(starts)]
+    points = [
+        (key, edge + shift) for key, *edges in intervals for edge in edges for shift in (-1, 0)
+    ]
+    found = points_within(
+        spark.createDataFrame(intervals, "key long, start long, end long"),
+        spark.createDataFrame(points, "key long, at long"),
+        "key",
+    )
+    inside = [
+        (*own, at) for own in intervals for k, at in points if k == own[0] and own[1] <= at < own[2]
+    ]
+    assert_same_rows(found, inside)
 
 
 @pytest.fixture
@@ -131,7 +161,7 @@ def test_winning_pieces_across_many_chunks(spark, tiny_arrow_batches, count):
 
     rows = spark.createDataFrame(intervals, "key long, id long, start long, end long, trust int")
     preference = [("trust", "ascending"), ("id", "descending")]
-    won = winning_pieces(rows, "key", preference, width=50, chunk_rows=1)
+    won = winning_pieces(rows, "key", preference, even_cuts(rows, "key"), chunk_rows=1)
     lengths = won.groupBy("id").agg(F.sum(F.col("high") - F.col("low")))
     assert_same_rows(lengths, Counter(owners.values()).items())
 
@@ -144,8 +174,7 @@ def test_components_of_long_shuffled_chains(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("unbinned_points", [0, 10_000])
-def test_huber_lines_on_hard_shapes(spark, unbinned_points):
+def test_huber_lines_on_hard_shapes(spark):
     random = np.random.default_rng(1)
     shapes = [
         lambda x: 150 + 0.3 * x + random.normal(0, 1.5, len(x)),
@@ -162,12 +191,16 @@ def test_huber_lines_on_hard_shapes(spark, unbinned_points):
     points = [(key, float(x), float(y)) for key, pair in enumerate(series) for x, y in zip(*pair)]
 
     rows = spark.createDataFrame(points, "key long, x double, y double")
-    lines = sorted(rows_of(huber_lines(rows, "key", 2.0, unbinned_points)))
-    for (_, size, intercept, slope, loss), (x, y) in zip(lines, series, strict=True):
-        assert size == len(x)
+    rows = rows.withColumn("point_id", F.hash("x", "y"))
+    lines = sorted(rows_of(huber_lines(rows, "key", 2.0)))
+    for (_, size, intercept, slope, loss, is_final), (x, y) in zip(lines, series, strict=True):
+        assert is_final and size == len(x)
         assert loss == pytest.approx(huber_loss(y - intercept - slope * x), rel=1e-9, abs=1e-9)
         assert loss == pytest.approx(least_huber_loss(x, y), rel=1e-8, abs=1e-6)
 
+    hurried = huber_lines(rows, "key", 2.0, max_passes=1).collect()
+    assert len(hurried) == len(series) and not all(line.is_final for line in hurried)
+
 
 def test_nearest_neighbours_with_a_crowd_of_equal_points(spark):
     random = np.random.default_rng(2)

@@ -55,6 +55,16 @@ def test_a_crowded_key_is_split_when_rows_look_up_their_own_summary(spark, as_if
     assert largest_task(look_up(rows, means, ["key"])) < 10_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_a_crowd_of_copies_is_salted_without_sparks_help(spark, as_if_large, how):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) key", "id")
+    summary = spark.range(500).selectExpr("id AS key", "-id AS value")
+    with setting(spark, "spark.sql.adaptive.skewJoin.enabled", "false"):
+        joined = look_up(rows, summary, ["key"], how, spread_by="id")
+        assert joined.select(F.spark_partition_id()).toPandas().value_counts().max() < 5000
+        assert sorted(joined.collect()) == sorted(rows.join(summary, "key", how).collect())
+
+
 def test_health_records_are_shuffled_only_as_daily_sums(spark, season, plan_of):
     plan = plan_of(health_daily_stats(spark, season))
     assert plan.count("Exchange") == 2
