@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import midnight, month_start
+from stridebook.functions.clock import midnight
 from stridebook.operators import activities
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import stack
 from stridebook.operators.running import with_preceding
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import MergeTable, load_past_cursor
@@ -27,10 +27,10 @@ STORED_FIELDS = [
 
 
 def activity_table(spark: SparkSession, path: str) -> MergeTable:
-    """Current activities by the month of their local start, or else of their fetch."""
+    """Current activities, with the first and the last load that held each."""
     columns = {name: ACTIVITIES.columns[name] for name in STORED_FIELDS}
-    columns |= {"first_load": "int", "last_load": "int", "month": "date"}
-    return MergeTable(spark, path, columns, "month")
+    columns |= {"first_load": "int", "last_load": "int"}
+    return MergeTable(spark, path, columns, ["activity_id"])
 
 
 def apply_fetches(
@@ -41,12 +41,10 @@ def apply_fetches(
     latest = latest.withColumn("first_load", F.lit(load))
     if not table.is_new():
         # At most two rows per activity: the stored one and this load's latest.
-        both = stack([restrict(table.read(), latest.select("activity_id")), latest])
+        both = stack([table.read(among=latest.select("activity_id")), latest])
         first_load = F.min("first_load").over(Window.partitionBy("activity_id"))
         latest = activities.current(both.withColumn("first_load", first_load))
-    month = month_start(F.coalesce("start_date_local", "fetched_at").cast("date"))
-    rows = latest.withColumns({"last_load": F.lit(load), "month": month})
-    table.upsert(load, rows, ["activity_id"], cursor)
+    table.merge(load, latest.withColumn("last_load", F.lit(load)), cursor=cursor)
 
 
 def activity_incremental_load(
@@ -65,7 +63,7 @@ def activity_incremental_load(
     table = activity_table(spark, f"{folder}/activities")
     bounds = [midnight(day) for day in sorted(loads_before)]
     load_past_cursor(table, ACTIVITIES.read(spark, data_dir), "fetched_at", bounds, apply_fetches)
-    return table.read().drop("month")
+    return table.read()
 
 
 def cursor_misses(fetched: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from stridebook.operators.log import join_unlimited_log
 from stridebook.plans.log.health import health_daily_stats
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder, names_in
-from stridebook.sinks.merging import in_partitions, partition_values
 from stridebook.sinks.tables import is_finished, materialize_all, write_finished
 from stridebook.sources.tables import ACTIVITIES
 
@@ -51,10 +50,11 @@ def training_log_backfill(
     stats, runs = materialize_all(due(stats, "local_date"), due(runs, "date"), partition_by=_MONTH)
 
     def write_month(month: str) -> None:
-        sides = (in_partitions(side, _MONTH, [month]).drop(_MONTH) for side in (stats, runs))
+        sides = (side.where(F.col(_MONTH) == month).drop(_MONTH) for side in (stats, runs))
         write_finished(join_unlimited_log(*sides), f"{path}/{_MONTH}={month}")
 
-    months = {*partition_values(stats[[_MONTH]].union(runs[[_MONTH]])), *present} - set(done)
+    filled = stats[[_MONTH]].union(runs[[_MONTH]]).distinct().collect()
+    months = {*(month.isoformat() for (month,) in filled), *present} - set(done)
     run_together(spark, [partial(write_month, month) for month in sorted(months)])
 
     layout = join_unlimited_log(stats, runs).withColumn(_MONTH, month_start("date"))

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import midnight_ms, month_start
+from stridebook.functions.clock import midnight_ms
 from stridebook.operators import health
-from stridebook.operators.frames import restrict, stack
+from stridebook.operators.frames import exclude, stack
 from stridebook.operators.health import HEALTH_DAY, ROLLING_ROWS, SUMMARY_METRICS
 from stridebook.operators.ranking import top_rows
-from stridebook.sinks.folders import job_folder
-from stridebook.sinks.merging import MergeTable, load_past_cursor
+from stridebook.sinks.folders import job_folder, scratch_scope
+from stridebook.sinks.merging import AppendTable, MergeTable
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import SPANS, WEIGHINGS
 
@@ -25,10 +25,11 @@ STATISTICS = [
     "distance_km_7d_sum",
 ]
 _SUMS = ["weight_sum", "weighings", "distance"]
+_RECORD = ["athlete_id", "row_id", "is_span"]
 
 
 def stats_table(spark: SparkSession, path: str) -> MergeTable:
-    """Daily statistics by month, with the sums that let later records be added to a day."""
+    """Daily statistics, with the sums that let later records be added to a day."""
     columns = {
         "athlete_id": "bigint",
         "local_date": "date",
@@ -37,14 +38,11 @@ def stats_table(spark: SparkSession, path: str) -> MergeTable:
         "weighings": "bigint",
         "first_load": "int",
         "last_load": "int",
-        "month": "date",
     }
-    return MergeTable(spark, path, columns, "month")
+    return MergeTable(spark, path, columns, HEALTH_DAY)
 
 
-def apply_readings(
-    table: MergeTable, readings: DataFrame, load: int, cursor: str | None = None
-) -> None:
+def apply_readings(table: MergeTable, readings: DataFrame, load: int) -> None:
     """Add readings to their days, and restate the rolling sums of the six rows after each."""
     if table.has(load):
         return
@@ -52,25 +50,26 @@ def apply_readings(
         {"first_load": F.lit(load), "arrived": F.lit(True)}
     )
     if not table.is_new():
-        days = _added_to_stored(materialize(days), table.read())
+        days = _added_to_stored(materialize(days), table)
     changed = (
         health.daily_stats(days.withColumn("weight", health.mean_weight()))
         .withColumn("affected", F.max("arrived").over(health.rolling_window()))
         .where("affected")
-        .withColumns({"last_load": F.lit(load), "month": month_start("local_date")})
+        .withColumn("last_load", F.lit(load))
     )
-    table.upsert(load, changed, [*HEALTH_DAY, "month"], cursor)
+    table.merge(load, changed)
 
 
-def _added_to_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def _added_to_stored(arrived: DataFrame, table: MergeTable) -> DataFrame:
     """The arrived days added to the stored ones, among all rows that share a rolling window."""
-    first_month = F.lit(arrived.agg(F.min(month_start("local_date"))).first()[0]).cast("date")
-    stored = stored.select(*HEALTH_DAY, *_SUMS, "first_load", "month")
-    older = stored.where(F.col("month") < first_month)
-    lead_in = top_rows(older, ["athlete_id"], [F.desc("local_date")], ROLLING_ROWS - 1)
-    nearby = stack([lead_in, stored.where(F.col("month") >= first_month)])
+    firsts = arrived.groupBy("athlete_id").agg(F.min("local_date").alias("first_arrived"))
+    stored = table.read(among=firsts.select("athlete_id")).join(firsts, "athlete_id")
+    # The days before an athlete's first arrival form one group, of which only the last few matter.
+    since = F.when(F.col("local_date") >= F.col("first_arrived"), F.col("local_date"))
+    stored = stored.select(*HEALTH_DAY, *_SUMS, "first_load", since.alias("since"))
+    nearby = top_rows(stored, ["athlete_id", "since"], [F.desc("local_date")], ROLLING_ROWS - 1)
     return (
-        stack([restrict(nearby, arrived.select("athlete_id")), arrived])
+        stack([nearby, arrived])
         .repartition("athlete_id")
         .groupBy(*HEALTH_DAY)
         .agg(
@@ -91,18 +90,32 @@ def health_stats_incremental_refresh(
     """Apply new and late health records to stored daily statistics.
 
     The table ``stats`` starts from the records stored before ``first_load_before``. This and each
-    later run then apply what was stored since, rewriting only the months affected.
-    ``refresh_state`` says what the latest refresh did to a day: 'new', 'restated' or 'kept'.
+    later run then apply the records that are not yet in the table ``applied``, whatever the phone's
+    clock says of them. ``refresh_state`` says what the latest refresh did to a day: 'new',
+    'restated' or 'kept'.
     """
     folder = job_folder(spark, "health_stats_incremental_refresh", output)
     table = stats_table(spark, f"{folder}/stats")
     readings = health.readings(
-        WEIGHINGS.read(spark, data_dir), SPANS.read(spark, data_dir), "last_modified_time"
-    )
-    bounds = [F.lit(midnight_ms(first_load_before))]
-    load_past_cursor(table, readings, "last_modified_time", bounds, apply_readings)
+        WEIGHINGS.read(spark, data_dir), SPANS.read(spark, data_dir), "row_id", "last_modified_time"
+    ).withColumn("is_span", F.isnotnull("distance"))
+    applied = AppendTable(spark, f"{folder}/applied", dict(readings.dtypes))
+
+    def take(fresh: DataFrame, load: int) -> None:
+        # Listed records count as applied only once the statistics have their load.
+        applied.append(load, fresh)
+        apply_readings(table, applied.read().where(F.col("load") == load), load)
+
+    with scratch_scope():
+        if table.is_new():
+            is_later = F.col("last_modified_time") >= midnight_ms(first_load_before)
+            take(readings.where(~F.coalesce(is_later, F.lit(False))), 1)
+        known = applied.read().where(F.col("load") <= table.last_load()).select(*_RECORD)
+        fresh = exclude(readings, known)
+        if table.last_load() == 1 or not fresh.isEmpty():
+            take(fresh, table.last_load() + 1)
 
-    refresh = max(table.last_load() or 0, len(bounds) + 1)
+    refresh = table.last_load()
     state = (
         F.when(F.col("first_load") == refresh, "new")
         .when(F.col("last_load") == refresh, "restated")

@@ -73,6 +73,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def write_note(spark: SparkSession, location: str, content: Any) -> None:
     """Save a small JSON document that appears whole or not at all. Notes are never replaced."""
     files, path = _locate(spark, location)

@@ -9,11 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import exclude, restrict
-from stridebook.sinks.folders import exists, names_in, read_note, write_note
-from stridebook.sinks.tables import materialize, write_table
+from stridebook.operators.frames import restrict, stack
+from stridebook.sinks.folders import exists, names_in, read_note, size_of, write_note
+from stridebook.sinks.tables import overwrite_table
 from stridebook.sources.tables import ddl
 
+_MOST_SEGMENTS = 8
+
 
 class AppendTable:
     """A table that only grows. Each load owns one folder, so a repeated load replaces itself."""
@@ -25,7 +27,7 @@ class AppendTable:
 
     def append(self, load: int, rows: DataFrame) -> None:
         """Store the rows of a load."""
-        write_table(_typed(rows, self.columns), f"{self.path}/load={load}")
+        overwrite_table(_typed(rows, self.columns), f"{self.path}/load={load}")
 
     def read(self) -> DataFrame:
         """The stored rows, each with its ``load``."""
@@ -36,34 +38,42 @@ class AppendTable:
 
 
 class MergeTable:
-    """A partitioned table, under ``<path>/rows``, in which a load rewrites only what it touches.
+    """A keyed table to which a load writes just its own changes, once.
+
+    A load's rows, and markers for the keys that it drops, become a new *segment*. For each key,
+    the rows of its latest load count. A note in ``<path>/loads`` then lists the segments, and only
+    that makes the load part of the table, so a stop at any earlier point changes nothing.
 
-    New partitions are first staged whole and then published. A load stopped while publishing is
-    finished from the staged copy, and a finished load is never applied twice.
+    When there are too many segments, the latest ones are compacted into one. A segment joins in
+    only once those after it have grown as large, so a row is rewritten only a few times in its
+    life. The folders of retired segments are used again, which keeps the space bounded.
 
-    The partition column must be a non-null date or integer with few values, such as a month.
+    A key may have several rows, which are replaced together. Its columns must not be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], partition: str):
+    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], key: Sequence[str]):
         self.spark = spark
+        self.path = path
         self.columns = columns
-        self.partition = partition
-        self._rows = f"{path}/rows"
-        self._staged = f"{path}/staged"
-        self._loads = f"{path}/loads"
-
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first load has finished."""
-        return _no_rows(self.spark, self.columns) if self.is_new() else self._read(self._rows)
+        self.key = list(key)
+        self._stored_columns = columns | {"_load": "int", "_dropped": "boolean"}
+        loads = [int(name) for name in names_in(spark, f"{path}/loads") if name.isdigit()]
+        self._state = {"load": None, "cursor": None, "segments": []}
+        if loads:
+            self._state = read_note(spark, f"{path}/loads/{max(loads)}")
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The stored rows: all, or those that equal a row of ``among`` in some key columns."""
+        return self._standing(self._latest(self._state["segments"], among))
+
+    def last_rows(self) -> DataFrame:
+        """The rows that the last load stored."""
+        last_segment = self._latest(self._state["segments"][-1:])
+        return self._standing(last_segment.where(F.col("_load") == self.last_load()))
 
     def last_load(self) -> int | None:
-        """The number of the last load, after finishing one that was stopped while publishing."""
-        notes = names_in(self.spark, self._loads)
-        numbers = (note.removesuffix(".staged") for note in notes)
-        last = max((int(number) for number in numbers if number.isdigit()), default=None)
-        if last is not None and str(last) not in notes:
-            self._publish(last)
-        return last
+        """The number of the last load."""
+        return self._state["load"]
 
     def is_new(self) -> bool:
         """Whether no load has been stored yet."""
@@ -71,67 +81,67 @@ class MergeTable:
 
     def has(self, load: int) -> bool:
         """Whether this load, or a later one, is stored."""
-        last = self.last_load()
-        return last is not None and load <= last
+        return not self.is_new() and load <= self.last_load()
 
     def cursor(self) -> str | None:
         """The cursor saved with the last load."""
-        last = self.last_load()
-        return None if last is None else read_note(self.spark, f"{self._loads}/{last}")["cursor"]
-
-    def upsert(
-        self, load: int, rows: DataFrame, keys: Sequence[str], cursor: str | None = None
-    ) -> None:
-        """Add ``rows`` in place of the stored rows that have their keys."""
-        self._merge(load, rows, lambda fresh: fresh.select(*keys), cursor)
+        return self._state["cursor"]
 
-    def replace(self, load: int, rows: DataFrame, scope: DataFrame) -> None:
-        """Drop the stored rows that equal a row of ``scope`` in its columns, and add ``rows``."""
-        self._merge(load, rows, lambda _: scope, None)
-
-    def _merge(
+    def merge(
         self,
         load: int,
         rows: DataFrame,
-        scope_of: Callable[[DataFrame], DataFrame],
-        cursor: str | None,
+        dropping: DataFrame | None = None,
+        cursor: str | None = None,
     ) -> None:
+        """Put ``rows`` in place of the stored rows with their keys or those of ``dropping``."""
         if self.has(load):
             return
-        rows = _typed(rows, self.columns)
-        if self.is_new():
-            write_table(rows, self._rows, self.partition)
-            write_note(self.spark, f"{self._loads}/{load}", {"cursor": cursor})
-            return
-
-        rows, stored = materialize(rows), self.read()
-        scope = scope_of(rows)
-        # A scope that names its partitions spares a search of the whole table.
-        outgoing = scope if self.partition in scope.columns else restrict(stored, scope)
-        touched = partition_values(outgoing[[self.partition]].union(rows[[self.partition]]))
-        kept = exclude(in_partitions(stored, self.partition, touched), scope)
-        write_table(kept.unionByName(rows), self._staged, self.partition)
-        plan = {"partitions": touched, "cursor": cursor}
-        write_note(self.spark, f"{self._loads}/{load}.staged", plan)
-        self._publish(load)
-
-    def _publish(self, load: int) -> None:
-        plan = read_note(self.spark, f"{self._loads}/{load}.staged")
-        (
-            self._read(self._staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._rows, partitionBy=self.partition)
-        )
-        # A dynamic overwrite passes over partitions that have lost their last row.
-        touched = {f"{self.partition}={value}" for value in plan["partitions"]}
-        for emptied in touched - set(names_in(self.spark, self._staged)):
-            nothing = _no_rows(self.spark, self.columns).drop(self.partition)
-            write_table(nothing, f"{self._rows}/{emptied}")
-        write_note(self.spark, f"{self._loads}/{load}", {"cursor": plan["cursor"]})
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(path)
+        changes = rows.select(*self.columns, F.lit(False).alias("_dropped"))
+        if dropping is not None and not self.is_new():
+            changes = stack([changes, dropping.select(*self.key, F.lit(True).alias("_dropped"))])
+        segments = list(self._state["segments"])
+        segments.append(self._write(changes.withColumn("_load", F.lit(load)), segments))
+        if len(segments) > _MOST_SEGMENTS:
+            segments = self._compacted(segments)
+        state = {"load": load, "cursor": cursor, "segments": segments}
+        write_note(self.spark, f"{self.path}/loads/{load}", state)
+        self._state = state
+
+    def _compacted(self, segments: list[dict]) -> list[dict]:
+        sizes, first = [segment["bytes"] for segment in segments], len(segments) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._latest(segments[first:])
+        # A marker is needed only while an older segment may still hold its key.
+        return [
+            *segments[:first], self._write(rows if first else rows.where("NOT _dropped"), segments)
+        ]
+
+    def _write(self, rows: DataFrame, in_use: list[dict]) -> dict:
+        slot = min(set(range(len(in_use) + 1)) - {segment["slot"] for segment in in_use})
+        overwrite_table(_typed(rows, self._stored_columns), self._folder(slot))
+        return {"slot": slot, "bytes": size_of(self.spark, self._folder(slot))}
+
+    def _latest(self, segments: list[dict], among: DataFrame | None = None) -> DataFrame:
+        """Each key's rows and markers from its latest load in some segments."""
+
+        def stored(part: list[dict]) -> DataFrame:
+            folders = (self._folder(segment["slot"]) for segment in part)
+            rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*folders)
+            return rows if among is None else restrict(rows, among)
+
+        if len(segments) < 2:
+            return stored(segments) if segments else _no_rows(self.spark, self._stored_columns)
+        # The first segment, by far the largest, replaces nothing, so its keys need no grouping.
+        newest = stored(segments[1:]).groupBy(*self.key).agg(F.max("_load").alias("_newest"))
+        return stored(segments).join(newest, self.key, "left").where("_load >= nvl(_newest, _load)")
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _dropped").select(*self.columns)
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/segments/{slot}"
 
 
 def _typed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -143,17 +153,6 @@ def _no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def partition_values(column: DataFrame) -> list[str]:
-    """The distinct values, as text, of a frame's only column: a partition column."""
-    values = column.select(column[0].cast("string")).dropna().distinct()
-    return sorted(value for (value,) in values.collect())
-
-
-def in_partitions(table: DataFrame, partition: str, values: list[str]) -> DataFrame:
-    """Read only the listed partitions of a stored table."""
-    return table.where(F.col(partition).cast("string").isin(values))
-
-
 def load_past_cursor(
     table: MergeTable,
     rows: DataFrame,
@@ -163,9 +162,9 @@ def load_past_cursor(
 ) -> None:
     """Merge the rows whose ``arrival`` lies past the table's cursor.
 
-    Load 1 takes the rows before the first bound and those without an arrival time, load 2 those
-    before the second bound, and so on; one more load takes the rest. The cursor is saved by the
-    same note that marks its load as stored, so it can neither run ahead nor fall behind.
+    Load 1 takes the rows before the first bound, load 2 those before the second, and so on; one
+    more load takes the rest. ``arrival`` must come from one clock and never be null. The cursor is
+    saved by the note that marks its load as stored, so it can neither run ahead nor fall behind.
     """
     arrived = F.col(arrival)
     for number, bound in enumerate([*bounds, None], start=1):
@@ -175,7 +174,7 @@ def load_past_cursor(
             due &= arrived > F.lit(cursor).cast(rows.schema[arrival].dataType)
         if bound is not None:
             due &= arrived < bound
-        fresh = rows.where(due | arrived.isNull() if load == 1 else due)
+        fresh = rows.where(due)
         count, newest = fresh.agg(F.count("*"), F.max(arrived).cast("string")).first()
         if count:
             merge(table, fresh, load, newest)

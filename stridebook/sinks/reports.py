@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions.values import one_decimal
+from stridebook.sinks.tables import staged_for
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace all that the folder holds by CSV with a header, and return it as stored.
 
-    Nulls are empty fields. The files are read back with the schema of ``rows``.
+    Nulls are empty fields. The files are read back with the schema of ``rows``. If the rows cannot
+    be computed, the earlier files stay as they were.
     """
-    rows.write.mode("overwrite").csv(path, header=True)
+    with staged_for(path, rows) as complete:
+        complete.write.mode("overwrite").csv(path, header=True)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True, mode="FAILFAST")
 
 
@@ -26,4 +29,5 @@ def for_display(rows: DataFrame) -> DataFrame:
 
 def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write rows for people to read: sorted, with one decimal."""
-    write_csv(for_display(rows.orderBy(*order)), path)
+    with staged_for(path, rows) as complete:
+        for_display(complete.orderBy(*order)).write.mode("overwrite").csv(path, header=True)

@@ -1,19 +1,40 @@
 """Parquet tables that are written whole."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebook.session import run_together
-from stridebook.sinks.folders import ScratchFolder, exists, write_note
+from stridebook.sinks.folders import ScratchFolder, exists, scratch_scope, write_note
 
 _FINISHED = "_FINISHED"
 _scratch_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, leaving no stale rows, and return it as stored."""
+    """Replace the table at ``path``, leaving no stale rows, and return it as stored.
+
+    If the new rows cannot be computed, the earlier table stays as it was.
+    """
+    with staged_for(path, rows) as complete:
+        return overwrite_table(complete, path, partition_by)
+
+
+@contextmanager
+def staged_for(path: str, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows to write to ``path``, first computed in full if it holds something to lose."""
+    if not exists(rows.sparkSession, path):
+        yield rows
+        return
+    with scratch_scope():
+        yield materialize(rows)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Like ``write_table``, for a place whose earlier contents are of no use to anyone."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -34,7 +55,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a cache this survives the loss of executors, and Spark learns the true size.
     """
     folder = ScratchFolder(rows.sparkSession)
-    stored = write_table(rows, f"{folder.location}/rows", partition_by)
+    stored = overwrite_table(rows, f"{folder.location}/rows", partition_by)
     _scratch_of[stored] = folder
     return stored
 

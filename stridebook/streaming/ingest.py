@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import month_start
 from stridebook.operators import activities, health
 from stridebook.operators.activities import RUN_METRICS
 from stridebook.operators.frames import restrict, stack
@@ -23,7 +22,6 @@ _DAY_COLUMNS = {
     "modified_time": "timestamp_ntz",
     "weight": "double",
     "distance": "double",
-    "uploaded": "date",
 }
 _SIGHTING_COLUMNS = {
     "athlete_id": "bigint",
@@ -35,15 +33,12 @@ _SIGHTING_COLUMNS = {
     "type": "string",
     "distance": "double",
     "moving_time": "bigint",
-    "last_load": "int",
-    "month": "date",
 }
 _RUN_COLUMNS = {
     "athlete_id": "bigint",
     "activity_id": "bigint",
     "date": "date",
     **dict.fromkeys(RUN_METRICS, "double"),
-    "month": "date",
 }
 
 
@@ -57,13 +52,9 @@ def apply_exports(table: MergeTable, quarantine: AppendTable, files: DataFrame,
 
     upload = ["athlete_id", "file_id", "modified_time"]
     good = restrict(files.select(*upload), exports.readable(scanned).select("file_id"))
-    standing = table.read().where("local_date IS NULL").select(*upload)
+    standing = table.read(among=good[["athlete_id"]]).where("local_date IS NULL").select(*upload)
     newest = newest_per_athlete(stack([standing, good.withColumn("arrived", F.lit(True))]))
-    winners = materialize(newest.where("arrived"))
-    rows = scanned.join(winners, ["athlete_id", "file_id"]).withColumn(
-        "uploaded", month_start(F.col("modified_time").cast("date"))
-    )
-    table.replace(load, rows, winners.select("athlete_id"))
+    table.merge(load, scanned.join(newest.where("arrived"), ["athlete_id", "file_id"]))
 
 
 def stream_export_ingest(
@@ -78,7 +69,7 @@ def stream_export_ingest(
     Maintains ``days``. Broken exports change nothing and are listed in ``quarantine``.
     """
     folder = job_folder(spark, "stream_export_ingest", output)
-    days = MergeTable(spark, f"{folder}/days", _DAY_COLUMNS, "uploaded")
+    days = MergeTable(spark, f"{folder}/days", _DAY_COLUMNS, ["athlete_id"])
     quarantine = AppendTable(spark, f"{folder}/quarantine", exports.VERDICT_COLUMNS)
     uploads = all_exports(DRIVE_FILES.stream(spark, data_dir, files_per_batch))
     catch_up(uploads, lambda batch, load: apply_exports(days, quarantine, batch, load), folder)
@@ -90,15 +81,10 @@ def apply_sightings(standing: MergeTable, runs: MergeTable, seen: DataFrame, loa
 
     Sightings of all types are kept, or a late older page could bring back a withdrawn run.
     """
-    known = restrict(standing.read(), seen.select(*SIGHTING_KEY).distinct())
-    month = month_start(F.coalesce("start_date_local", "fetched_at").cast("date"))
-    latest = pages.last_sightings(stack([known, seen]))
-    latest = latest.withColumns({"last_load": F.lit(load), "month": month})
-    standing.upsert(load, latest, SIGHTING_KEY)
-
-    touched = standing.read().where(F.col("last_load") == load)
-    rows = activities.with_metrics(activities.only_runs(touched))
-    runs.replace(load, rows.withColumn("month", month_start("date")), touched.select(*SIGHTING_KEY))
+    known = standing.read(among=seen.select(*SIGHTING_KEY).distinct())
+    standing.merge(load, pages.last_sightings(stack([known, seen])))
+    touched = standing.last_rows()
+    runs.merge(load, activities.with_metrics(activities.only_runs(touched)), dropping=touched)
 
 
 def stream_run_log(
@@ -113,14 +99,14 @@ def stream_run_log(
     Maintains ``sightings`` and ``runs``. What cannot be used goes to ``quarantine``.
     """
     folder = job_folder(spark, "stream_run_log", output)
-    standing = MergeTable(spark, f"{folder}/sightings", _SIGHTING_COLUMNS, "month")
-    runs = MergeTable(spark, f"{folder}/runs", _RUN_COLUMNS, "month")
+    standing = MergeTable(spark, f"{folder}/sightings", _SIGHTING_COLUMNS, SIGHTING_KEY)
+    runs = MergeTable(spark, f"{folder}/runs", _RUN_COLUMNS, SIGHTING_KEY)
     quarantine = AppendTable(spark, f"{folder}/quarantine", pages.REJECT_COLUMNS)
 
     def apply(batch: DataFrame, load: int) -> None:
-        parsed = materialize(pages.parse_pages(batch))
+        parsed = pages.store_parsed(pages.parse_pages(batch, pages.LOG_FIELDS))
         quarantine.append(load, pages.rejects(parsed))
         apply_sightings(standing, runs, pages.sightings(parsed), load)
 
     catch_up(ACTIVITY_PAGES.stream(spark, data_dir, files_per_batch), apply, folder)
-    return runs.read().drop("month")
+    return runs.read()

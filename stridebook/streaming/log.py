@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import LOG_SINCE
-from stridebook.functions.clock import month_start
 from stridebook.operators import activities, health
 from stridebook.operators.frames import restrict, stack
 from stridebook.operators.health import HEALTH_DAY
@@ -15,7 +14,7 @@ from stridebook.plans.ingest.incremental import STORED_FIELDS, activity_table, a
 from stridebook.plans.log.refresh import STATISTICS, apply_readings, stats_table
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.merging import MergeTable, in_partitions, partition_values
+from stridebook.sinks.merging import MergeTable
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES, SPANS, WEIGHINGS
 from stridebook.streaming.runner import catch_up
@@ -25,7 +24,6 @@ _LOG_COLUMNS = {
     "date": "date",
     "activity_id": "bigint",
     **dict.fromkeys(LOG_METRICS, "double"),
-    "month": "date",
 }
 
 
@@ -55,24 +53,24 @@ def stream_health_daily_stats(
 
 
 def restate_log(
-    log: MergeTable, stats: DataFrame, current: DataFrame, load: int, since: date
+    log: MergeTable, stats: MergeTable, current: MergeTable, load: int, since: date
 ) -> None:
     """Join again the days that a load changed in the stored statistics and activities."""
-    runs = activities.only_runs(current)
-    is_fresh = F.col("last_load") == load
-    # An edit can take a run away from the day on which the log still shows it.
-    former = restrict(log.read(), current.where(is_fresh).select("activity_id"))
-    changed = [stats.where(is_fresh).withColumnRenamed("local_date", "date"), runs.where(is_fresh)]
-    days = stack(rows.select(*LOG_DAY, "month") for rows in (*changed, former))
-
+    if log.has(load):
+        return
+    health_days, runs, days = stats.read(), activities.only_runs(current.read()), None
     if not log.is_new():
+        changed = [
+            stats.last_rows().withColumnRenamed("local_date", "date"),
+            activities.only_runs(current.last_rows()),
+            # An edit can take a run away from the day on which the log still shows it.
+            restrict(log.read(), current.last_rows().select("activity_id")),
+        ]
+        days = stack(rows.select(*LOG_DAY) for rows in changed)
         days = materialize(days.where(F.col("date") >= since).distinct())
-        months = partition_values(days.select("month"))
-        health_days = days.withColumnRenamed("date", "local_date")
-        stats = restrict(in_partitions(stats, "month", months), health_days)
-        runs = restrict(in_partitions(runs, "month", months), days)
-    rows = join_unlimited_log(stats, activities.with_metrics(runs), since)
-    log.replace(load, rows.withColumn("month", month_start("date")), days)
+        health_days, runs = stats.read(among=days.toDF(*HEALTH_DAY)), restrict(runs, days)
+    rows = join_unlimited_log(health_days, activities.with_metrics(runs), since)
+    log.merge(load, rows, dropping=days)
 
 
 def stream_training_log(
@@ -90,7 +88,7 @@ def stream_training_log(
     folder = job_folder(spark, "stream_training_log", output)
     stats = stats_table(spark, f"{folder}/stats")
     current = activity_table(spark, f"{folder}/activities")
-    log = MergeTable(spark, f"{folder}/log", _LOG_COLUMNS, "month")
+    log = MergeTable(spark, f"{folder}/log", _LOG_COLUMNS, LOG_DAY)
 
     def apply(batch: DataFrame, load: int) -> None:
         merges = [
@@ -98,8 +96,8 @@ def stream_training_log(
             lambda: apply_fetches(current, batch.where("activity_id IS NOT NULL"), load),
         ]
         run_together(spark, merges)
-        restate_log(log, stats.read(), current.read(), load, since)
+        restate_log(log, stats, current, load, since)
 
     fetches = ACTIVITIES.stream(spark, data_dir, files_per_batch).select(*STORED_FIELDS)
     catch_up(stack([_reading_stream(spark, data_dir, files_per_batch), fetches]), apply, folder)
-    return log.read().drop("month")
+    return log.read()

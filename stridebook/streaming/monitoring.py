@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import month_of_ms, month_start, timestamp_from_ms
+from stridebook.functions.clock import timestamp_from_ms
 from stridebook.operators.frames import look_up, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_preceding
 from stridebook.plans.quality.delivery import LATE_AFTER_MS, sync_lag
-from stridebook.session import setting
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import AppendTable, MergeTable
 from stridebook.sinks.tables import materialize
@@ -25,7 +24,6 @@ _ALERT_COLUMNS = {
     "weight": "double",
     "previous_row_id": "bigint",
     "previous_weight": "double",
-    "month": "date",
 }
 _COUNTS = ["record_count", "late_count", "undated_count"]
 # Every partition of stream state writes files in every batch, and the window counts are few.
@@ -38,10 +36,11 @@ def apply_weighings(alerts: MergeTable, history: DataFrame, load: int) -> None:
     is_first = alerts.is_new()
     if not is_first:
         arrived = history.where(F.col("load") == load)
-        is_older = F.col("time") < arrived.agg(F.min("time")).first()[0]
+        firsts = arrived.groupBy("athlete_id").agg(F.min("time").alias("first_arrived"))
+        history = look_up(history, firsts, ["athlete_id"], spread_by="row_id")
+        is_older = F.col("time") < F.col("first_arrived")
         lead_in = top_rows(history.where(is_older), ["athlete_id"], [*map(F.desc, order)])
-        nearby = stack([lead_in, history.where(~is_older)])
-        history = look_up(nearby, arrived.select("athlete_id").distinct(), ["athlete_id"], "semi")
+        history = stack([lead_in, history.where(~is_older)]).drop("first_arrived")
 
     weighing = F.struct(*order, "weight", "load")
     linked = with_preceding(history, "max", weighing, keys=["athlete_id"], order=order)
@@ -50,14 +49,13 @@ def apply_weighings(alerts: MergeTable, history: DataFrame, load: int) -> None:
             "weighed_at": timestamp_from_ms(F.col("time")),
             "previous_row_id": F.col("preceding.row_id"),
             "previous_weight": F.col("preceding.weight"),
-            "month": month_of_ms(F.col("time")),
         }
     )
     if not is_first:
         judged = materialize(judged.select(*_ALERT_COLUMNS))
     previous = F.col("previous_weight")
     jumps = judged.where(100 * F.abs(F.col("weight") - previous) > ALERT_PERCENT * previous)
-    alerts.replace(load, jumps, judged.select("athlete_id", "row_id", "month"))
+    alerts.merge(load, jumps, dropping=judged)
 
 
 def stream_weight_alerts(
@@ -79,14 +77,14 @@ def stream_weight_alerts(
         .select("athlete_id", "row_id", "time", "weight")
     )
     weighings = AppendTable(spark, f"{folder}/weighings", dict(arriving.dtypes))
-    alerts = MergeTable(spark, f"{folder}/alerts", _ALERT_COLUMNS, "month")
+    alerts = MergeTable(spark, f"{folder}/alerts", _ALERT_COLUMNS, ["athlete_id", "row_id"])
 
     def apply(batch: DataFrame, load: int) -> None:
         weighings.append(load, batch)
         apply_weighings(alerts, weighings.read(), load)
 
     catch_up(arriving, apply, folder)
-    return alerts.read().drop("month")
+    return alerts.read()
 
 
 def window_counts(spans: DataFrame) -> DataFrame:
@@ -117,21 +115,17 @@ def stream_sync_monitor(
     are upserted into ``windows``.
     """
     folder = job_folder(spark, "stream_sync_monitor", output)
-    counts = window_counts(SPANS.stream(spark, data_dir, files_per_batch)).withColumns(
-        {
-            "app_key": F.concat_ws("", "app_info_id"),
-            "month": month_start(F.col("window_start").cast("date")),
-        }
-    )
-    windows = MergeTable(spark, f"{folder}/windows", dict(counts.dtypes), "month")
+    counts = window_counts(SPANS.stream(spark, data_dir, files_per_batch))
+    counts = counts.withColumn("app_key", F.concat_ws("", "app_info_id"))
+    key = ["window_start", "app_key"]
+    windows = MergeTable(spark, f"{folder}/windows", dict(counts.dtypes), key)
 
     def apply(changed: DataFrame, load: int) -> None:
         if windows.has(load):
             # Spark saves a batch's state only as the batch is computed, even a repeated one's.
             changed.write.format("noop").mode("append").save()
-        windows.upsert(load, changed, ["window_start", "app_key", "month"])
+        windows.merge(load, changed)
 
-    with setting(spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        catch_up(counts, apply, folder, mode="update")
+    catch_up(counts, apply, folder, mode="update", state_partitions=_STATE_PARTITIONS)
     named = windows.read().join(SOURCE_APPS.read(spark, data_dir), "app_info_id", "left")
     return named.select("window_start", "app_info_id", "app_name", *_COUNTS)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import HOUR_MS, HOUR_US, MS_US, month_of_ms, slot, timestamp_from_ms
+from stridebook.functions.clock import MS_US, timestamp_from_ms
 from stridebook.operators import activities, sessions
 from stridebook.operators.frames import exclude, restrict, stack
-from stridebook.operators.intervals import cut_at_cells, subtract_pieces
+from stridebook.operators.intervals import points_within, subtract_intervals
 from stridebook.operators.sessions import SESSION_GAP_MS
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.merging import AppendTable, MergeTable
@@ -20,7 +20,6 @@ _SESSION_COLUMNS = {
     "end": "bigint",
     "span_count": "bigint",
     "distance": "double",
-    "month": "date",
 }
 _MATCH_COLUMNS = {
     "athlete_id": "bigint",
@@ -42,16 +41,10 @@ def apply_spans(table: MergeTable, spans: DataFrame, load: int) -> None:
             (F.min("start") - SESSION_GAP_MS).alias("earliest"),
             (F.max("end") + SESSION_GAP_MS).alias("latest"),
         )
-        # Sessions are stored by their end, so this bound lets the scan skip the older files.
-        earliest = reach.agg(F.min("earliest")).first()[0]
-        nearby = materialize(
-            nearby.where(F.col("end") >= earliest)
-            .join(reach, "athlete_id")
-            .where("end >= earliest AND start <= latest")
-        )
+        known = table.read(among=reach.select("athlete_id")).join(reach, "athlete_id")
+        nearby = materialize(known.where("end >= earliest AND start <= latest"))
         arrived = sessions.merge_sessions(stack([nearby, arrived]))
-    rows = arrived.withColumn("month", month_of_ms(F.col("end")))
-    table.replace(load, rows, nearby.select("athlete_id", "start", "month"))
+    table.merge(load, arrived, dropping=nearby)
 
 
 def stream_movement_sessions(
@@ -66,7 +59,7 @@ def stream_movement_sessions(
     Maintains ``sessions``.
     """
     folder = job_folder(spark, "stream_movement_sessions", output)
-    table = MergeTable(spark, f"{folder}/sessions", _SESSION_COLUMNS, "month")
+    table = MergeTable(spark, f"{folder}/sessions", _SESSION_COLUMNS, ["athlete_id", "start"])
     spans = SPANS.stream(spark, data_dir, files_per_batch)
     spans = spans.select("athlete_id", "start_time", "end_time", "distance")
     catch_up(spans, lambda batch, load: apply_spans(table, batch, load), folder)
@@ -74,26 +67,23 @@ def stream_movement_sessions(
 
 
 def _run_periods(fetched: DataFrame) -> DataFrame:
-    """The period of every fetched run, cut at the hours."""
-    pieces = cut_at_cells(activities.with_period(fetched.where(activities.is_run())), HOUR_US)
-    return pieces.select(*_RUN, "cell", "low", "high")
+    """The period of every fetched run."""
+    return activities.with_period(fetched.where(activities.is_run())).select(*_RUN, "start", "end")
 
 
 def _span_starts(spans: DataFrame) -> DataFrame:
-    """The start of every span, with its hour."""
-    hour = slot(F.col("start_time"), HOUR_MS).alias("cell")
-    started = spans.where("start_time IS NOT NULL")
-    return started.select("athlete_id", "row_id", hour, "start_time", "distance")
+    """The start of every span, also as ``at``, in the microseconds of the periods."""
+    at = F.try_multiply("start_time", F.lit(MS_US)).alias("at")
+    return spans.select(
+        "athlete_id", "row_id", at, "start_time", "distance"
+    ).where("at IS NOT NULL")
 
 
 def _match(periods: DataFrame, spans: DataFrame) -> DataFrame:
-    into_hour = F.pmod("start_time", F.lit(HOUR_MS)) * MS_US
-    return (
-        periods.join(spans, ["athlete_id", "cell"])
-        .where((F.col("low") <= into_hour) & (into_hour < F.col("high")))
-        .withColumn("span_start", timestamp_from_ms(F.col("start_time")))
-        .select(*_MATCH_COLUMNS)
-    )
+    matched = points_within(periods, spans, "athlete_id")
+    return matched.withColumn(
+        "span_start", timestamp_from_ms(F.col("start_time"))
+    )[[*_MATCH_COLUMNS]]
 
 
 def match_arrivals(
@@ -105,16 +95,17 @@ def match_arrivals(
     periods never overlap, no match arises twice, and matches need no shuffle to weed out repeats.
     """
     # The tables are written as time goes by, so this bound lets their scans skip the older files.
-    in_reach = F.col("cell") >= arrivals.agg(F.min("cell")).first()[0]
+    earliest = F.lit(arrivals.agg(F.min(F.coalesce("start", "at"))).first()[0]).cast("long")
     is_new = F.col("load") == load
-    key = [*_RUN, "cell"]
-    fetched, older = arrivals.where("row_id IS NULL"), periods.read().where(in_reach & ~is_new)
-    covered = restrict(older, fetched.select(*key).distinct())
-    periods.append(load, subtract_pieces(fetched, covered, key))
+    older = periods.read().where((F.col("end") > earliest) & ~is_new)
+    fetched = arrivals.where("row_id IS NULL")
+    covered = restrict(older, fetched.select(*_RUN).distinct())
+    periods.append(load, subtract_intervals(fetched, covered, _RUN))
     spans.append(load, arrivals.where("row_id IS NOT NULL"))
 
-    newer, known = periods.read().where(is_new), spans.read().where(in_reach)
-    return stack([_match(newer, known), _match(older, known.where(is_new))])
+    known = spans.read().where(F.col("at") >= earliest)
+    matches = _match(periods.read().where(is_new), known)
+    return stack([matches, _match(older, known.where(is_new))]) if load else matches
 
 
 def stream_run_span_match(

@@ -1,25 +1,44 @@
 """Run a stream until it has caught up."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
+from stridebook.session import setting
+from stridebook.sinks.folders import scratch_scope
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def catch_up(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass every micro-batch not yet finished to ``apply``, with its number.
 
     After a stop Spark repeats the last batch under the same number. The tables in
     ``stridebook.sinks.merging`` take each number once, so every row counts exactly once.
+    A batch's scratch tables are released when it ends.
     """
-    query = (
-        stream.writeStream.foreachBatch(apply)
+
+    def apply_and_release(batch: DataFrame, load: int) -> None:
+        with scratch_scope():
+            apply(batch, load)
+
+    writer = (
+        stream.writeStream.foreachBatch(apply_and_release)
         .outputMode(mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A query copies the session's settings as it starts, so they need not stay changed.
+    spark = stream.sparkSession
+    with setting(spark, _PARTITIONS, state_partitions) if state_partitions else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -18,7 +18,7 @@ def stopped_before(module, ending: str):
         return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("write_note", "write_table"):
+        for name in ("write_note", "overwrite_table"):
             patch.setattr(module, name, guarded(getattr(module, name)))
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

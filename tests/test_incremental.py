@@ -1,20 +1,23 @@
-"""Loads past a cursor: stops, reruns and later arrivals."""
+"""Tables kept up load by load: stops, reruns, later arrivals and what a load costs."""
+
+from random import Random
 
 import pytest
 
 from stridebook.equivalents import sql_equivalents
 from stridebook.plans.ingest.incremental import activity_incremental_load
+from stridebook.plans.log.health import health_daily_stats
 from stridebook.plans.log.refresh import health_stats_incremental_refresh
 from stridebook.sinks import merging
 from stridebook.sinks.merging import MergeTable
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.stops import file_stamps, stopped_before
-from tests.support.tables import activity, at, span, write_tables
+from tests.support.tables import activity, at, ms, span, weighing, write_tables
 
 
 @pytest.mark.parametrize("job", [activity_incremental_load, health_stats_incremental_refresh])
 def test_stops_lose_nothing_and_a_rerun_writes_nothing(spark, awkward_data, tmp_path, job):
-    for note in ("loads/1", "loads/2.staged", "loads/2"):
+    for note in ("loads/1", "segments/1", "loads/2"):
         with stopped_before(merging, note):
             job(spark, awkward_data, output=str(tmp_path))
     job(spark, awkward_data, output=str(tmp_path))
@@ -43,16 +46,41 @@ def test_refresh_state_tells_of_the_latest_refresh(spark, tmp_path):
     assert states == ["kept", "new", "restated"]
 
 
-def test_a_partition_lost_while_publishing_is_restored(spark, tmp_path):
-    def rows(*values):
-        return spark.createDataFrame(values, "id int, part int")
+def test_refresh_trusts_no_phones_clock(spark, tmp_path):
+    clocks = [ms("2025-03-20"), ms("2099-01-01"), ms("2025-03-05"), None, ms("2024-01-01")]
+    for row_id, clock in enumerate(clocks):
+        own = {"athlete_id": row_id % 2, "last_modified_time": clock}
+        data_dir = write_tables(
+            tmp_path / "in",
+            distance_record_table=[span(row_id, f"2025-03-0{1 + row_id // 3}", 100.0, **own)],
+            weight_record_table=[weighing(row_id + 2, "2025-03-01", 7e4 + row_id, **own)],
+        )
+        stats = health_stats_incremental_refresh(spark, data_dir, output=str(tmp_path / "out"))
+        rebuilt = health_daily_stats(spark, data_dir).select(*stats.columns[:-1])
+        assert_same_rows(stats.drop("refresh_state"), rows_of(rebuilt))
+
+
+def test_many_loads_with_stops_equal_a_dictionary_in_bounded_space(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "_MOST_SEGMENTS", 3)
+    random, expected = Random(1), {}
 
-    table = MergeTable(spark, str(tmp_path), {"id": "int", "part": "int"}, "part")
-    table.upsert(0, rows((1, 1), (2, 1), (3, 2)), ["id"], cursor="a")
-    with stopped_before(merging, "loads/1"):
-        table.upsert(1, rows((3, 1)), ["id"], cursor="b")
-    for file in (tmp_path / "rows" / "part=1").iterdir():
-        file.unlink()
+    def table():
+        return MergeTable(spark, str(tmp_path), {"id": "int", "value": "int"}, ["id"])
 
-    assert_same_rows(table.read(), [(1, 1), (2, 1), (3, 1)])
-    assert table.cursor() == "b"
+    for load in range(14):
+        added = random.sample(range(12), 3) if load else range(2000)
+        dropped = random.sample(range(12), 3)
+        rows = spark.createDataFrame([(key, load) for key in added], "id int, value int")
+        dropping = spark.createDataFrame([(key,) for key in dropped], "id int").coalesce(1)
+        if load in (3, 6):
+            with stopped_before(merging, f"loads/{load}"):
+                table().merge(load, rows, dropping)
+            assert_same_rows(table().read(), expected.items())
+        table().merge(load, rows.coalesce(1), dropping, cursor=str(load))
+        expected = {
+            k: v for k, v in expected.items() if k not in dropped
+        } | dict.fromkeys(added, load)
+        assert_same_rows(table().read(), expected.items())
+        assert_same_rows(table().last_rows(), [(key, load) for key in added])
+    assert table().cursor() == "13"
+    assert len(list((tmp_path / "segments").iterdir())) <= 5

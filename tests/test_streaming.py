@@ -1,8 +1,11 @@
 """Streams end at the batch answer, in any order and batching and across stops."""
 
 import os
+from datetime import timedelta
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from stridebook.catalog import jobs
@@ -19,7 +22,7 @@ from tests.support.tables import activity, at, span, weighing, write_tables
 from tests.support.unpacking import all_exports, as_input_tables, good, newest
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
-MERGE_STOPS = ("loads/0", "loads/1.staged", "loads/2")
+MERGE_STOPS = ("loads/0", "segments/1", "loads/2")
 APPEND_STOPS = ("spans/load=0", "matches/load=1", "spans/load=2")
 
 
@@ -79,17 +82,55 @@ def test_export_ingest(spark, data_dir, tmp_path):
     assert_same_rows(quarantine.select("file_id", "status"), broken)
 
 
-def test_a_late_day_restates_later_sums_but_not_earlier_months(deliver, tmp_path):
+def test_a_late_day_restates_later_sums_and_rewrites_nothing(deliver, tmp_path):
     days = [f"2024-11-0{n}" for n in range(1, 7)] + ["2025-03-01"]
     spans = [span(n, day, 1000.0) for n, day in enumerate(days)]
     shown = stream_health_daily_stats, ["local_date", "distance_km_7d_sum"]
     assert deliver(*shown, distance_record_table=spans)[-1][1] == 7
-    november = tmp_path / "out" / "stats" / "rows" / "month=2024-11-01"
-    before = file_stamps(november)
+    first_load = tmp_path / "out" / "stats" / "segments" / "0"
+    before = file_stamps(first_load)
 
     restated = deliver(*shown, distance_record_table=[span(9, "2025-01-01", 5000.0)])
     assert [total for _, total in restated[-2:]] == [11, 11]
-    assert before and file_stamps(november) == before
+    assert before and file_stamps(first_load) == before
+
+
+def season_of(athlete, days, uploaded="2025-03-01"):
+    """Every kind of input of one athlete, for some days of 2025 given by their numbers."""
+    times = {1000 * athlete + day: at("2025-01-01 08:00") + timedelta(days=day) for day in days}
+    spans = [span(n, time, 900.0, athlete_id=athlete) for n, time in times.items()]
+    listed = [{"id": n, "type": "Run", "start_date_local": t.isoformat()} for n, t in times.items()]
+    export = tables.export(spans=spans)
+    return {
+        "distance_record_table": spans,
+        "weight_record_table": [
+            weighing(n, t, 7e4 + 5e3 * (n % 2), athlete) for n, t in times.items()
+        ],
+        "activities": [
+            activity(n, time, 5e3, 1500, athlete_id=athlete) for n, time in times.items()
+        ],
+        "activity_pages": [tables.page(max(times), listed, athlete)],
+        "drive_files": [tables.drive_file(str(max(times)), export, athlete, uploaded)],
+    }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_writes_only_its_own_rows_and_leaves_no_scratch(spark, tmp_path, name):
+    def scratch():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("stridebook/scratch-*"))
+
+    for athlete in range(20):
+        data_dir = write_tables(tmp_path / "in", **season_of(athlete, range(25)))
+    scratch_before = scratch()
+    STREAMS[name](spark, data_dir, output=str(tmp_path / "out"))
+    stored = file_stamps(tmp_path / "out").items()
+
+    write_tables(tmp_path / "in", **season_of(1, [25], uploaded="2025-03-02"))
+    STREAMS[name](spark, data_dir, output=str(tmp_path / "out"))
+    written = [path for path, _ in file_stamps(tmp_path / "out").items() - stored]
+    # The month holds 500 rows; the batch brings one day of one athlete.
+    assert 0 < sum(pq.read_metadata(p).num_rows for p in written if p.suffix == ".parquet") <= 4
+    assert scratch() == scratch_before
 
 
 def test_a_bridging_span_merges_two_sessions(deliver):
