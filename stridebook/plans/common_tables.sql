@@ -132,7 +132,8 @@ sighted_activities AS (
               item ->> 'distance', NULL)::DOUBLE AS distance,
            if(json_type(item, 'moving_time') IN ('BIGINT', 'UBIGINT'),
               item ->> 'moving_time', NULL)::BIGINT AS moving_time,
-           if(json_type(item, 'name') = 'VARCHAR', item ->> 'name', NULL) AS activity_name
+           if(json_type(item, 'name') = 'VARCHAR', item ->> 'name', NULL) AS activity_name,
+           fetched_at
     FROM listed WHERE json_type(item, 'id') IN ('BIGINT', 'UBIGINT')
     QUALIFY row_number() OVER (
         PARTITION BY athlete_id, activity_id ORDER BY fetched_at DESC, page_id DESC, place DESC

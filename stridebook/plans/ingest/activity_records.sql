@@ -1 +1 @@
-SELECT * FROM sighted_activities
+SELECT * EXCLUDE (fetched_at) FROM sighted_activities

@@ -2,13 +2,14 @@
 
 Some phones hold only the last few weeks, so a log built from the newest export alone forgets a day
 for each one it gains. Adding up all exports instead would bring back what athletes have deleted.
-The two cases can be told apart: a phone that ages records out keeps none that are older.
+The two cases can be told apart: a phone that ages records out keeps none that are older, in any
+of its tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.operators.frames import restrict
+from stridebook.operators.frames import look_up, restrict
 from stridebook.operators.ranking import top_rows
 from stridebook.operators.running import with_position, with_preceding
 from stridebook.sinks.folders import job_folder
@@ -17,24 +18,23 @@ from stridebook.sources import exports
 from stridebook.sources.drive import all_exports, newest_first, spread
 from stridebook.sources.tables import DRIVE_FILES
 
-_PHONE_TABLE = ["athlete_id", "table_name"]
-
 
 def standing_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """The last version of each record, unless a later one of ``files`` reaches back to its time."""
     listing = files.select("athlete_id", "file_id", "modified_time")
     numbered = with_position(listing, "recency", keys=["athlete_id"], order=newest_first())
     reaches = (
-        records.groupBy(*_PHONE_TABLE, "file_id")
+        records.groupBy("athlete_id", "file_id")
         .agg(F.min("local_time").alias("reach"))
         .join(numbered.select("file_id", "recency"), "file_id")
     )
-    dumps = with_preceding(reaches, "min", F.col("reach"), keys=_PHONE_TABLE, order=["recency"])
+    dumps = with_preceding(reaches, "min", F.col("reach"), keys=["athlete_id"], order=["recency"])
 
-    versions = records.join(dumps, [*_PHONE_TABLE, "file_id"])
+    logged = records.where(F.col("table_name").isin([table.name for table in exports.LOG_TABLES]))
+    versions = look_up(logged, dumps, ["athlete_id", "file_id"], spread_by="row_id")
     later_reach = F.col("preceding")
     return (
-        top_rows(versions, [*_PHONE_TABLE, "row_id"], [F.asc("recency")])
+        top_rows(versions, ["athlete_id", "table_name", "row_id"], [F.asc("recency")])
         .where(later_reach.isNull() | (F.col("local_time") < later_reach))
         .select(*records.columns, (F.col("recency") > 1).alias("is_recovered"))
     )
@@ -50,7 +50,7 @@ def export_record_recovery(
     """
     folder = job_folder(spark, "export_record_recovery", output)
     files = all_exports(DRIVE_FILES.read(spark, data_dir))
-    scan = materialize(exports.scan_records(spread(files)))
+    scan = materialize(exports.scan_all_records(spread(files)))
     readable = restrict(files, exports.readable(scan).select("file_id"))
     standing = standing_records(exports.measurements(scan), readable)
     return write_tables(folder, records=standing, quarantine=exports.unreadable(scan))["records"]

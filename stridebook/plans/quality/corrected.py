@@ -1,35 +1,55 @@
 """The training log with its known distortions taken out."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import LOG_SINCE
 from stridebook.operators import activities, health
-from stridebook.operators.frames import exclude
+from stridebook.operators.frames import exclude, restrict, stack
 from stridebook.operators.health import HEALTH_DAY
 from stridebook.operators.log import join_unlimited_log
 from stridebook.plans.quality.duplicates import duplicate_groups
 from stridebook.plans.quality.outliers import find_outliers
-from stridebook.plans.quality.spans import resolve_overlaps
-from stridebook.sinks.tables import materialize_all
+from stridebook.plans.quality.spans import resolve_overlaps, unresolvable, without_copies
+from stridebook.session import run_together
+from stridebook.sinks.tables import materialize, materialize_all
 from stridebook.sources.tables import ACTIVITIES, SOURCE_APPS, SPANS, WEIGHINGS
 
 
 def corrected_days(weighings: DataFrame, spans: DataFrame, apps: DataFrame) -> DataFrame:
-    """Health days from positive weights that are no outliers, and with overlaps counted once."""
-    outliers = find_outliers(weighings).select("athlete_id", "row_id")
-    weights = health.weight_days(exclude(weighings.where("weight > 0"), outliers))
-    distances = resolve_overlaps(spans, apps).select(
-        *HEALTH_DAY, F.col("resolved_distance").alias("distance")
+    """Health days without impossible or outlying weights, and with overlaps counted once.
+
+    A span whose overlaps cannot be worked out counts as in the plain log, but without its copies.
+    """
+    outliers, resolved = run_together(
+        spans.sparkSession,
+        [
+            lambda: materialize(find_outliers(weighings).select("athlete_id", "row_id")),
+            lambda: materialize(resolve_overlaps(spans, apps)),
+        ],
     )
-    return weights.join(distances, HEALTH_DAY, "full")
+    believed = exclude(weighings.where("weight IS NULL OR weight > 0"), outliers)
+    readings = [
+        health.readings(believed, without_copies(unresolvable(spans))),
+        resolved.select(*HEALTH_DAY, F.col("resolved_distance").alias("distance")),
+    ]
+    return health.day_totals(stack(readings)).select(*HEALTH_DAY, health.mean_weight(), "distance")
 
 
-def single_uploads(current: DataFrame) -> DataFrame:
-    """The activities without the repeated uploads of any workout."""
-    return exclude(current, duplicate_groups(current).where("NOT is_kept").select("activity_id"))
+def single_runs(fetched: DataFrame) -> DataFrame:
+    """The dated runs, with only the first of those that are uploads of the same workout."""
+    needed = [
+        "athlete_id", "activity_id", "start_date", "start_date_local", "distance", "moving_time"
+    ]
+    uploads = materialize(activities.current(fetched).where("is_run").select(*needed))
+    uploads = uploads.withColumn("type", F.lit(activities.RUN))
+    runs = activities.only_runs(uploads)
+    grouped = materialize(restrict(duplicate_groups(uploads), runs.select("activity_id")))
+    firsts = grouped.groupBy("group_id").agg(F.min("activity_id").alias("activity_id"))
+    return exclude(runs, exclude(grouped, firsts).select("activity_id"))
 
 
 def corrected_training_log(
@@ -40,7 +60,9 @@ def corrected_training_log(
     Has the columns of ``training_log`` and no activity limit.
     """
     inputs = (table.read(spark, data_dir) for table in (WEIGHINGS, SPANS, SOURCE_APPS))
-    summary = health.summary(health.daily_stats(corrected_days(*inputs)))
-    current = activities.current(ACTIVITIES.read(spark, data_dir))
-    runs = activities.with_metrics(activities.only_runs(single_uploads(current)))
-    return join_unlimited_log(*materialize_all(summary, runs), since)
+    sides = [
+        partial(corrected_days, *inputs), partial(single_runs, ACTIVITIES.read(spark, data_dir))
+    ]
+    days, runs = run_together(spark, sides)
+    summary = health.summary(health.daily_stats(days))
+    return join_unlimited_log(*materialize_all(summary, activities.with_metrics(runs)), since)

@@ -1,11 +1,13 @@
 """Check the activities table against the raw responses that it should have been loaded from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridebook.operators import activities
 from stridebook.operators.differences import differences
-from stridebook.operators.frames import look_up
-from stridebook.sinks.tables import materialize
+from stridebook.operators.frames import exclude, restrict, stack
+from stridebook.operators.running import with_preceding
+from stridebook.sinks.tables import materialize_all
 from stridebook.sources import pages
 from stridebook.sources.pages import SIGHTING_KEY
 from stridebook.sources.tables import ACTIVITIES, ACTIVITY_PAGES
@@ -13,16 +15,56 @@ from stridebook.sources.tables import ACTIVITIES, ACTIVITY_PAGES
 # The fields that decide whether an activity is in the log, and with which figures.
 LOG_FIELDS = ["start_date", "start_date_local", "type", "distance", "moving_time"]
 
+_FETCH = ["athlete_id", "fetched_at"]
+
+
+def complete_fetches(responses: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The fetches with no page missing or faulty, each with its ``oldest`` and ``newest`` start."""
+    gapless = F.count_distinct("page_no") == F.max("page_no")
+    numbered = responses.groupBy(*_FETCH).agg(gapless.alias("gapless")).where("gapless")
+    fetches = parsed.groupBy(*_FETCH).agg(
+        F.bool_and("is_sound").alias("is_sound"),
+        F.min("start_date").alias("oldest"),
+        F.max("start_date").alias("newest"),
+    )
+    return restrict(fetches.where("is_sound AND oldest IS NOT NULL"), numbered.select(*_FETCH))
+
+
+def passed_over(unlisted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The activities that the latest complete fetch to reach back past them should have listed.
+
+    That fetch must also list a later activity, and be no older than the one that saw this one.
+    """
+    window = F.struct("fetched_at", "newest").alias("window")
+    windows = fetches.select("athlete_id", F.col("oldest").alias("start_date"), window)
+    order = ["start_date", F.isnotnull("window"), "activity_id"]
+    swept = with_preceding(
+        stack([unlisted, windows]), "max", F.col("window"), keys=["athlete_id"], order=order
+    )
+    return swept.where("start_date < preceding.newest AND fetched_at <= preceding.fetched_at")
+
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what must change in the activities table for it to agree with the raw responses.
 
-    ``change_kind`` is 'insert' for an activity that was never loaded, 'delete' for one that no
-    response lists, and 'update' where ``changed_columns`` differ. Athletes whose responses list
-    no activity at all are not judged.
+    ``change_kind`` is 'insert' for an activity that was never loaded, and 'update' where
+    ``changed_columns`` differ from a response that is no older than the stored row. It is 'delete'
+    for one that no response lists although a complete, later fetch covers its start.
     """
-    parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir))
-    seen = pages.sightings(materialize(parsed.drop("activity_name", "rejected")))
-    current = activities.current(ACTIVITIES.read(spark, data_dir))
-    loaded = look_up(current, seen.select("athlete_id").distinct(), ["athlete_id"], "semi")
-    return differences(loaded, pages.last_sightings(seen), SIGHTING_KEY, LOG_FIELDS)
+    responses, compared = ACTIVITY_PAGES.read(spark, data_dir), [
+        *_FETCH, "activity_id", *LOG_FIELDS
+    ]
+    is_sound = F.expr("outcome = 'ok' AND rejected IS NULL")
+    parsed = pages.parse_pages(responses, pages.LOG_FIELDS).withColumn("is_sound", is_sound)
+    parsed = pages.store_parsed(parsed.drop("rejected"))
+    loaded, seen, fetches = materialize_all(
+        activities.current(ACTIVITIES.read(spark, data_dir)).select(*compared),
+        pages.last_sightings(pages.sightings(parsed)).select(*compared),
+        complete_fetches(responses, parsed),
+    )
+    seen_at = seen.select(*SIGHTING_KEY, F.col("fetched_at").alias("seen_at"))
+    loaded = loaded.join(seen_at, SIGHTING_KEY, "left")
+    gone = passed_over(loaded.where("seen_at IS NULL"), fetches)
+    outdated = loaded.where("seen_at < fetched_at").select(*SIGHTING_KEY)
+    judged = stack([loaded.where("seen_at >= fetched_at"), gone])
+    return differences(judged, exclude(seen, outdated), SIGHTING_KEY, LOG_FIELDS)

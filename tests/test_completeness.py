@@ -10,9 +10,11 @@ from stridebook.plans.ingest.outages import fetch_outages
 from stridebook.plans.ingest.recovery import export_record_recovery
 from stridebook.plans.log.training import build_log
 from stridebook.plans.quality.completeness import activity_limit_losses, training_log_restatements
+from stridebook.plans.quality.corrected import corrected_training_log
+from stridebook.plans.quality.feed import feed_reconciliation
 from stridebook.sources.tables import ACTIVITIES, SPANS, WEIGHINGS
 from tests.support import tables
-from tests.support.compare import assert_same_rows, query
+from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.tables import activity, at, drive_file, input_rows, ms, page, span, write_tables
 
 
@@ -91,3 +93,69 @@ def test_aged_out_records_come_back_and_deleted_ones_do_not(spark, tmp_path):
         export_record_recovery(spark, data_dir).select("row_id", "value", "is_recovered"),
         [(1, 100.0, True), (3, 300.0, True), (4, 100.0, False), (6, 100.0, False)],
     )
+
+
+def test_a_deleted_first_weighing_stays_deleted_while_older_spans_remain(spark, tmp_path):
+    spans = [span(1, "2025-01-01", 100.0)]
+    typo, real = tables.weighing(1, "2025-01-02", 700_000.0), tables.weighing(2, "2025-01-03", 7e4)
+    files = [
+        drive_file("dump-1", tables.export([typo], spans)),
+        drive_file("dump-2", tables.export([real], spans)),
+    ]
+    recovered = export_record_recovery(spark, write_tables(tmp_path, drive_files=files))
+    assert_same_rows(recovered.select("value"), [(100.0,), (7e4,)])
+
+
+def test_without_doubles_or_typos_the_corrected_log_is_the_plain_one(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        weight_record_table=[
+            tables.weighing(1, "2025-01-01", None), tables.weighing(2, "2025-01-02", 7e4)
+        ],
+        distance_record_table=[
+            span(1, "2025-01-02", 100.0, start_time=None),
+            span(2, "2025-01-03", 200.0, minutes=0),
+            span(3, "2025-01-04", None),
+            span(4, "2025-01-05", -1.0),
+            span(5, "2025-01-05 12:00", 300.0),
+        ],
+        activities=[
+            activity(1, "2025-01-06", 5000.0, 1500, start_date_local=None),
+            activity(2, "2025-01-06", 5000.0, 1500),
+        ],
+    )
+    plain = rows_of(build_log(spark, data_dir))
+    assert len(plain) == 6
+    assert_same_rows(corrected_training_log(spark, data_dir), plain)
+
+
+def test_the_feed_is_believed_only_where_it_is_complete_and_newer(spark, tmp_path):
+    def stored(activity_id, day, fetched="2025-02-01"):
+        own = {"athlete_id": activity_id // 10, "fetched_at": at(fetched)}
+        return activity(activity_id, f"2025-01-{day}", 5000.0, 1500, **own)
+
+    def listed(activity_id, day, distance=5000.0):
+        starts = dict.fromkeys(["start_date", "start_date_local"], f"2025-01-{day}T00:00:00Z")
+        return {
+            "id": activity_id, "type": "Run", "distance": distance, "moving_time": 1500, **starts
+        }
+
+    pages = [
+        page(1, [listed(10, 10, 4000.0), listed(11, 20, 4000.0), listed(12, 12)]),
+        page(2, [listed(20, 10), listed(21, 20)], athlete_id=2),
+        page(3, "slow down", athlete_id=2, status=429) | {"page_no": 2},
+    ]
+    rows = [
+        stored(10, 10),
+        stored(11, 20, fetched="2025-03-02"),
+        stored(13, 15),
+        stored(14, 15, fetched="2025-03-02"),
+        stored(15, 25),
+        stored(16, "05"),
+        *(stored(activity_id, day) for activity_id, day in [(20, 10), (21, 20), (22, 15)]),
+    ]
+    advice = feed_reconciliation(
+        spark, write_tables(tmp_path, activity_pages=pages, activities=rows)
+    )
+    expected = [(10, "update"), (12, "insert"), (13, "delete")]
+    assert_same_rows(advice.select("activity_id", "change_kind"), expected)

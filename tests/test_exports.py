@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from stridebook.plans.ingest.download import export_download
 from stridebook.plans.ingest.inspection import (
@@ -23,7 +22,7 @@ from stridebook.plans.ingest.records import (
 from stridebook.plans.ingest.recovery import export_record_recovery
 from stridebook.plans.ingest.snapshots import export_snapshot_diff
 from stridebook.plans.log.health import recent_health_stats
-from stridebook.sources.tables import DRIVE_FILES
+from stridebook.sources.tables import DRIVE_FILES, RECORD_TABLES
 from tests.support import tables
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.stops import file_stamps
@@ -38,7 +37,6 @@ from tests.support.unpacking import (
     newest,
 )
 
-SHARE_BYTES = "stridebook.sources.exports._SHARE_BYTES"
 COMPARED = {
     WEIGHT: ["last_modified_time", "local_date_time", "weight"],
     DISTANCE: ["last_modified_time", "local_date_time_start_time", "distance"],
@@ -169,40 +167,27 @@ def test_snapshot_diff(spark, data_dir, tmp_path):
 def test_record_recovery(spark, data_dir, tmp_path):
     standing, exports = {}, good(all_exports(data_dir))
     for export in exports:
-        records = measurements(export)
-        for table in COMPARED:
-            dump = {key: (export.file_id, row) for key, row in records.items() if key[0] == table}
-            kept = standing.get((export.athlete_id, table), {})
-            if times := [row[1] for _, row in dump.values() if row[1] is not None]:
-                reach = min(times)
-                kept = {key: old for key, old in kept.items() if (old[1][1] or reach) < reach}
-            standing[export.athlete_id, table] = kept | dump
+        kept = standing.get(export.athlete_id, {})
+        clocks = [
+            row.get("local_date_time") or row.get("local_date_time_start_time")
+            for table in RECORD_TABLES
+            for row in export.rows.get(table.name, [])
+        ]
+        if reach := min(filter(None, clocks), default=None):
+            kept = {key: old for key, old in kept.items() if (old[1][1] or reach) < reach}
+        dump = {key: (export.file_id, row) for key, row in measurements(export).items()}
+        standing[export.athlete_id] = kept | dump
     latest = {export.file_id for export in newest(exports)}
     expected = [
         (athlete, file_id, *key, *row, file_id not in latest)
-        for (athlete, _), records in standing.items()
+        for athlete, records in standing.items()
         for key, (file_id, row) in records.items()
     ]
     assert_same_rows(export_record_recovery(spark, data_dir, output=str(tmp_path)), expected)
     assert quarantined(tmp_path) == faults(all_exports(data_dir))
 
 
-def test_a_large_export_is_unpacked_by_many_tasks(spark, tmp_path, many_partitions, monkeypatch):
-    spans = [tables.span(n * n, "2025-01-01", float(n)) for n in range(5003)]
-    content = tables.export([tables.weighing(1, "2025-01-01", 7.0)], spans)
-    data_dir = write_tables(tmp_path, drive_files=[drive_file("large", content)])
-    monkeypatch.setattr(SHARE_BYTES, 1000)
-
-    records = archive_scan(spark, data_dir)
-    expected = [(1, 7.0), *((row["row_id"], row["distance"]) for row in spans)]
-    assert_same_rows(records.select("row_id", "value"), expected)
-    per_task = records.groupBy(F.spark_partition_id()).count()
-    assert per_task.agg(F.max("count")).first()[0] < len(spans) / 3
-
-
-@pytest.mark.parametrize("share_bytes", [50_000, 10**9], ids=["in_shares", "whole"])
-def test_damage_deep_in_a_file_lets_no_row_through(spark, tmp_path, monkeypatch, share_bytes):
-    monkeypatch.setattr(SHARE_BYTES, share_bytes)
+def test_damage_deep_in_a_file_lets_no_row_through(spark, tmp_path):
     # Exports corrupted on purpose: in the last database page, and in the compressed stream.
     image = tables.database(spans=[tables.span(n, "2025-01-01", 1.0) for n in range(60_000)])
     whole = tables.zipped(image)

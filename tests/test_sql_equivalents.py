@@ -25,16 +25,23 @@ def test_corrected_log_is_the_plain_log_of_corrected_tables(spark, data_dir, tmp
     corrected = {
         "weight_record_table": f"""
             FROM weight_record_table ANTI JOIN ({EQUIVALENTS["weight_outliers"]})
-            USING (athlete_id, row_id) WHERE weight > 0 AND weight::VARCHAR != 'nan'
+            USING (athlete_id, row_id) WHERE weight IS NULL OR weight::VARCHAR = 'nan' OR weight > 0
         """,
         "distance_record_table": f"""
             SELECT athlete_id, resolved_distance AS distance,
                    epoch_ms(local_date::TIMESTAMP) AS local_date_time_start_time
             FROM ({EQUIVALENTS["overlap_resolved_distance"]})
+            UNION ALL
+            SELECT athlete_id, distance, local_date_time_start_time
+            FROM ({EQUIVALENTS["distance_record_dedupe"]})
+            WHERE (start_time < end_time AND distance >= 0) IS NOT TRUE
         """,
         "activities": f"""
-            FROM activities ANTI JOIN ({EQUIVALENTS["duplicate_activity_groups"]}) grouped
-            ON activities.activity_id = grouped.activity_id AND NOT is_kept
+            FROM activities ANTI JOIN (
+                FROM ({EQUIVALENTS["duplicate_activity_groups"]})
+                SEMI JOIN ({EQUIVALENTS["runs_only"]}) USING (activity_id)
+                QUALIFY activity_id > min(activity_id) OVER (PARTITION BY group_id)
+            ) USING (activity_id)
         """,
     }
     rows = {name: pa.table(connect(data_dir).sql(sql)) for name, sql in corrected.items()}
