@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import midnight
 from stridebook.functions.values import clamp, positive
 from stridebook.models.evaluation import error_rate, report_errors
-from stridebook.models.examples import as_features, for_mllib, in_fixed_order, with_prior
+from stridebook.models.examples import as_features, for_mllib, in_fixed_order
+from stridebook.models.forest import fit_forest, predicted_class
 from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.sinks.folders import job_folder
@@ -40,40 +40,34 @@ def activity_type_classifier(
     data_dir: str,
     *,
     train_before: date = date(2025, 3, 1),
+    max_examples: int = 1_000_000,
     output: str | None = None,
 ) -> DataFrame:
     """Learn an activity's type from its measurements, to find runs that the type filter misses.
 
-    A random forest predicts the later activities and those of a null or unknown type. The baseline
-    always guesses the commonest type.
+    A random forest, trained on about ``max_examples`` activities at most, predicts all the later
+    ones and those of a null or unknown type. The baseline always guesses the commonest type.
     """
     folder = job_folder(spark, "activity_type_classifier", output)
     features, shown = _features(), ["athlete_id", "activity_id", "type"]
-    label = (positive(F.array_position(F.lit(KNOWN_TYPES), F.col("type"))) - 1).cast("double")
-    is_training = label.isNotNull() & (F.col("start_date_local") < midnight(train_before))
+    is_known = F.col("type").isin(KNOWN_TYPES).eqNullSafe(True)
+    is_training = is_known & (F.col("start_date_local") < midnight(train_before))
     # Missing measurements are -1, below all real ones, where a tree can split them off.
     described = materialize(
         activities.current(ACTIVITIES.read(spark, data_dir))
         .where("start_date_local IS NOT NULL")
-        .withColumns({"label": label, "is_training": is_training})
-        .select(*shown, "label", "is_training", as_features(features, missing=-1.0))
+        .select(*shown, is_training.alias("is_training"), as_features(features, missing=-1.0))
     )
     training = described.where("is_training")
-    weighted = in_fixed_order(training, "activity_id").withColumn("weight", F.lit(1.0))
-    examples = with_prior(weighted, len(features)).withMetadata(
-        "label", {"ml_attr": {"type": "nominal", "vals": KNOWN_TYPES}}
-    )
-    learner = RandomForestClassifier(
-        numTrees=12, maxDepth=8, maxBins=64, featureSubsetStrategy="0.7", weightCol="weight", seed=1
-    )
-    model = learner.fit(examples)
+    examples = in_fixed_order(training, "activity_id", max_examples)
+    model = fit_forest(examples, len(features), "type", KNOWN_TYPES)
 
-    name = F.get(F.lit(KNOWN_TYPES), F.col("prediction").cast("int")).alias("predicted_type")
+    name = predicted_class(KNOWN_TYPES).alias("predicted_type")
     predicted = model.transform(for_mllib(described.where("NOT is_training")))
     stored = store_fit(folder, model.write().overwrite().save, predicted.select(*shown, name))
     (commonest,) = training.agg(F.mode("type")).first()
     report_errors(
-        stored.where(F.col("type").isin(KNOWN_TYPES)),
+        stored.where(is_known),
         folder,
         error_rate,
         actual="type",

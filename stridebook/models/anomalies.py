@@ -1,24 +1,31 @@
 """Distance spans that look like vehicle trips or sensor faults rather than the athlete moving."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridebook.functions.clock import HOUR_MS, HOUR_US, slot, timestamp_from_ms
+from stridebook.functions.clock import HOUR_MS, MS_US, on_calendar, timestamp_from_ms
 from stridebook.functions.values import positive
 from stridebook.operators import activities
 from stridebook.operators.activities import FASTEST_RUN
 from stridebook.operators.frames import look_up
 from stridebook.operators.health import HEALTH_DAY
-from stridebook.operators.intervals import with_cells
+from stridebook.operators.intervals import with_furthest_reach
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize, write_table
 from stridebook.sources.tables import ACTIVITIES, SPANS, STEPS
 
+SPAN_FIELDS = ["athlete_id", "row_id", "start_time", "end_time", SPANS.local_time, "distance"]
+
 # A span is suspicious from this many spreads above the athlete's brisk speed.
 SUSPICIOUS_SCORE = 3.5
-# Metres a second beyond any road or rail trip, and metres beyond any one step.
+# Metres a second beyond any walk and beyond any road or rail trip, and metres beyond any one step.
+FASTEST_WALK = 2.5
 FASTEST_VEHICLE = 90
 LONGEST_STEP = 2.0
+# A span that lasts longer was left open.
+LONGEST_SPAN_MS = 12 * HOUR_MS
 
 # A logged activity accounts for spans up to this many times its mean speed.
 _SPEED_MARGIN = 1.5
@@ -35,20 +42,40 @@ def span_speed() -> Column:
     return positive(F.col("distance")) * 1000 / positive(F.try_subtract("end_time", "start_time"))
 
 
-def movement_profiles(spans: DataFrame) -> DataFrame:
+def with_evidence(spans: DataFrame, steps: DataFrame, current: DataFrame) -> DataFrame:
+    """Add ``speed``, the day's ``steps`` and the ``logged_speed`` of an activity at that time."""
+    day_steps = STEPS.dated(steps).groupBy(*HEALTH_DAY).agg(F.sum("step_count").alias("steps"))
+    logged = activities.with_period(current.where(activities.is_timed())).select(
+        "athlete_id", "start", "end", (F.col("distance") / F.col("moving_time")).alias("speed")
+    )
+    measured = spans.select("*", SPANS.local_date, span_speed().alias("speed"))
+    middle = (on_calendar(F.col("start_time")) + on_calendar(F.col("end_time"))) * (MS_US // 2)
+    reached = with_furthest_reach(measured, middle, logged, "athlete_id", "row_id")
+    logged_speed = F.when(F.col("reach.end") >= middle, F.col("reach.speed"))
+    known = reached.withColumn("logged_speed", logged_speed).drop("reach")
+    return look_up(known, day_steps, HEALTH_DAY, "left", spread_by="row_id")
+
+
+def _not_on_foot() -> Column:
+    too_far = F.col("distance") > positive(F.col("steps")) * LONGEST_STEP
+    return (F.col("speed") > FASTEST_RUN) | F.coalesce(too_far, F.lit(False))
+
+
+def movement_profiles(evidence: DataFrame) -> DataFrame:
     """Each athlete's ``brisk`` log speed and its ``spread``, drawn towards the typical athlete's.
 
-    Walking and running make two humps, and a spread across both would excuse a runner's car trips.
-    So ``brisk`` is the 90th percentile, and the spread comes from the slower half alone. Being
-    quantiles, neither is moved much by the anomalies themselves.
+    Only spans that are surely on foot count: walks, and runs that the athlete logged. So no number
+    of trips can move a profile. Walking and running make two humps, and a spread across both would
+    excuse too much. So ``brisk`` is the 90th percentile, and the spread is that of the slower half.
     """
+    is_walk_or_logged = (F.col("speed") <= FASTEST_WALK) | F.isnotnull("logged_speed")
+    on_foot = F.when(is_walk_or_logged & ~_not_on_foot(), F.col("speed"))
     # Speeds are first counted in steps of one percent, which leaves few values per athlete.
-    level = (F.rint(F.log(span_speed()) * 100) / 100).alias("level")
+    level = (F.rint(F.log(on_foot) * 100) / 100).alias("level")
     quantiles = F.percentile("level", [0.1, 0.5, 0.9], F.col("count"))
     own = materialize(
-        spans.groupBy("athlete_id", level)
-        .count()
-        .dropna()
+        evidence.groupBy("athlete_id", level)
+        .agg(F.count(on_foot).alias("count"))
         .groupBy("athlete_id")
         .agg(
             F.sum("count").alias("spans"),
@@ -59,60 +86,32 @@ def movement_profiles(spans: DataFrame) -> DataFrame:
     brisk, spread = own.agg(*(F.percentile_approx(n, 0.5) for n in ("brisk", "spread"))).first()
     trust = F.col("spans") / (F.col("spans") + _HALF_TRUST_SPANS)
 
-    def blend(name: str, typical: float | None) -> Column:
-        return trust * F.col(name) + (1 - trust) * typical
+    def blend(name: str, typical: float) -> Column:
+        return trust * F.zeroifnull(name) + (1 - trust) * typical
 
-    return own.withColumns(
-        {
-            "brisk": blend("brisk", brisk),
-            "spread": F.greatest(blend("spread", spread), F.lit(_LEAST_SPREAD)),
-        }
-    )
+    # However widely an athlete's walks vary, a speed that nobody runs has a suspicious score.
+    widest = (math.log(FASTEST_RUN) - F.col("brisk")) / SUSPICIOUS_SCORE
+    own_spread = F.least(F.greatest(blend("spread", spread or 0.0), F.lit(_LEAST_SPREAD)), widest)
+    own_brisk = blend("brisk", math.log(FASTEST_WALK) if brisk is None else brisk)
+    return own.withColumn("brisk", own_brisk).withColumn("spread", own_spread)
 
 
-def score_spans(
-    spans: DataFrame, profiles: DataFrame, steps: DataFrame, current: DataFrame
-) -> DataFrame:
+def score_spans(evidence: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each span against its athlete's profile, and judge it by steps and activities."""
-    day_steps = STEPS.dated(steps).groupBy(*HEALTH_DAY).agg(F.sum("step_count").alias("steps"))
-    logged_hours = (
-        with_cells(activities.with_period(current.where(activities.is_timed())), HOUR_US)
-        .groupBy("athlete_id", "cell")
-        .agg(F.max(F.col("distance") / F.col("moving_time")).alias("logged_speed"))
-    )
-
     speed, metres, score = F.col("speed"), F.col("distance"), F.col("score")
-    impossible = (
-        (metres < 0)
-        | (F.col("end_time") < F.col("start_time"))
-        | ((F.col("end_time") == F.col("start_time")) & (metres > 0))
-        | (speed > FASTEST_VEHICLE)
-    )
-    not_on_foot = (speed > FASTEST_RUN) | (metres > positive(F.col("steps")) * LONGEST_STEP)
+    length = F.try_subtract("end_time", "start_time")
+    impossible = (metres <= 0) | ~length.between(1, LONGEST_SPAN_MS) | (speed > FASTEST_VEHICLE)
     verdict = (
         F.when(impossible, "sensor_fault")
         .when(score.isNull(), "unscored")
         .when(score < SUSPICIOUS_SCORE, "usual")
         .when(speed <= F.col("logged_speed") * _SPEED_MARGIN, "logged_activity")
-        .when(not_on_foot, "vehicle")
+        .when(_not_on_foot(), "vehicle")
         .otherwise("unusual")
     )
-    middle = F.col("start_time") / 2 + F.col("end_time") / 2
-    known = spans.select(
-        "*", SPANS.local_date, span_speed().alias("speed"), slot(middle, HOUR_MS).alias("cell")
-    ).join(profiles, "athlete_id", "left")
-    known = look_up(known, day_steps, HEALTH_DAY, "left")
-    known = look_up(known, logged_hours, ["athlete_id", "cell"], "left")
-    return known.withColumn("score", (F.log(speed) - F.col("brisk")) / F.col("spread")).select(
-        "athlete_id",
-        "row_id",
-        timestamp_from_ms(F.col("start_time")).alias("span_start"),
-        "distance",
-        "speed",
-        F.exp("brisk").alias("brisk_speed"),
-        "score",
-        verdict.alias("verdict"),
-    )
+    known = look_up(evidence, profiles, ["athlete_id"], "left", spread_by="row_id")
+    scored = known.withColumn("score", (F.log(speed) - F.col("brisk")) / F.col("spread"))
+    return scored.withColumn("verdict", verdict)
 
 
 def span_anomaly_scores(
@@ -120,12 +119,23 @@ def span_anomaly_scores(
 ) -> DataFrame:
     """Learn how fast each athlete usually moves, and score every span by how far it exceeds that.
 
-    ``verdict`` is 'sensor_fault' for impossible values, 'unscored' without a speed, and 'usual'
-    for a low score. A high score is a 'logged_activity' if one explains it, a 'vehicle' if speed or
-    the day's steps rule out walking and running, else 'unusual'. The profiles are the ``model``.
+    ``verdict`` is 'sensor_fault' for impossible values and for spans without any movement or left
+    open, 'unscored' without a speed, and 'usual' for a low score. A high score is a
+    'logged_activity' if one explains it, a 'vehicle' if speed or the day's steps rule out walking
+    and running, else 'unusual'. The profiles are the ``model``.
     """
     folder = job_folder(spark, "span_anomaly_scores", output)
-    spans = SPANS.read(spark, data_dir)
-    profiles = write_table(movement_profiles(spans), f"{folder}/model")
+    spans, steps = SPANS.read(spark, data_dir), STEPS.read(spark, data_dir)
     current = activities.current(ACTIVITIES.read(spark, data_dir))
-    return score_spans(spans, profiles, STEPS.read(spark, data_dir), current)
+    evidence = materialize(with_evidence(spans.select(*SPAN_FIELDS), steps, current))
+    profiles = write_table(movement_profiles(evidence), f"{folder}/model")
+    return score_spans(evidence, profiles).select(
+        "athlete_id",
+        "row_id",
+        timestamp_from_ms(F.col("start_time")).alias("span_start"),
+        "distance",
+        "speed",
+        F.exp("brisk").alias("brisk_speed"),
+        "score",
+        "verdict",
+    )

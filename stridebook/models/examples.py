@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.values import clamp
 
-_PARTITION_ROWS = 200_000
+_PARTITION_ROWS = 10_000
 
 
 def as_features(values: Sequence[Column], missing: float = 0.0) -> Column:
@@ -37,11 +37,13 @@ def with_prior(examples: DataFrame, width: int, labels: Sequence[float] = (0.0,)
     return for_mllib(examples.select("features", "label", "weight").union(prior))
 
 
-def in_fixed_order(examples: DataFrame, key: str) -> DataFrame:
-    """Lay rows out by a unique key alone.
+def in_fixed_order(examples: DataFrame, key: str, most: int | None = None) -> DataFrame:
+    """Lay rows out by a unique key alone. With ``most``, the key also draws about that many.
 
     MLlib draws its random numbers by partition and position, so only then do the same rows and
     seed give the same model, however the input happened to be split into files.
     """
-    partitions = 1 + examples.count() // _PARTITION_ROWS
-    return examples.repartition(partitions, key).sortWithinPartitions(key)
+    total = examples.count() or 1
+    size = min(total, most or total)
+    drawn = examples.where(F.pmod(F.xxhash64(key), F.lit(total)) < size)
+    return drawn.repartition(1 + size // _PARTITION_ROWS, key).sortWithinPartitions(key)

@@ -1,5 +1,6 @@
 """What a runner will do next, as seen from a Monday: next week's miles, or a lapse."""
 
+import math
 from datetime import date, timedelta
 from functools import reduce
 from operator import add
@@ -10,15 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.defaults import AS_OF
-from stridebook.functions.clock import week_start
+from stridebook.functions.clock import DAY_MS, week_start
 from stridebook.functions.units import run_miles
-from stridebook.functions.values import sum_or_zero
+from stridebook.functions.values import positive, sum_or_zero
 from stridebook.models.evaluation import mean_absolute_error, report, report_errors
 from stridebook.models.examples import as_features, with_prior
 from stridebook.models.regression import fit_robust, linear_score
 from stridebook.models.storing import store_fit
 from stridebook.operators import activities
-from stridebook.operators.activities import ATHLETE_WEEK
+from stridebook.operators.activities import ATHLETE_WEEK, FASTEST_RUN
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize
 from stridebook.sources.tables import ACTIVITIES
@@ -28,8 +29,8 @@ HISTORY_WEEKS = 8
 ACTIVE_WEEKS = 4
 LAPSE_WEEKS = 2
 
-# In the history, a longer run is taken for a faulty track and counts as this long.
-_LONGEST_RUN_MILES = 30.0
+# Metres a second at which the history counts a run whose track is faster than anyone runs.
+_EASY_RUN = 2.8
 _TOLERANCE_MILES = 3.0
 
 
@@ -40,10 +41,13 @@ def monday_views(runs: DataFrame, before: date) -> DataFrame:
     ``days_idle``. The sequel is ``actual_miles`` in the coming week and ``lapsed``.
     """
     miles = run_miles(F.greatest("distance", F.lit(0.0)))
+    seconds = F.coalesce(*(positive(F.col(name)) for name in ("moving_time", "elapsed_time")))
+    is_faulty = F.col("distance") > F.coalesce(seconds, F.lit(DAY_MS / 1000)) * FASTEST_RUN
+    sane_miles = F.when(is_faulty, run_miles(seconds * _EASY_RUN)).otherwise(miles)
     weeks = runs.groupBy("athlete_id", week_start("date").alias("week")).agg(
         F.count("*").alias("runs"),
         F.sum(miles).alias("miles"),
-        F.sum(F.least(miles, F.lit(_LONGEST_RUN_MILES))).alias("sane_miles"),
+        F.sum(sane_miles).alias("sane_miles"),
         F.max("date").alias("last_run"),
     )
     back = F.col("weeks_back")
@@ -110,8 +114,9 @@ def weekly_mileage_forecast(
     views = materialize(monday_views(runs, as_of).select(*shown, mean, as_features(features)))
 
     finished = views.where(F.col("week_start") <= train_before - timedelta(weeks=1))
-    training = finished.withColumn("label", F.least("actual_miles", F.lit(1e3)) - F.col("mean"))
-    model = fit_robust(training, len(features), _TOLERANCE_MILES)
+    training = finished.withColumn("label", F.col("actual_miles") - F.col("mean"))
+    # An endless track would get no weight in the fit, but would turn its sums into NaN.
+    model = fit_robust(training.where(F.abs("label") < math.inf), len(features), _TOLERANCE_MILES)
 
     miles = F.greatest(F.col("mean") + linear_score(model), F.lit(0.0)).alias("predicted_miles")
     predicted = views.where(F.col("week_start") >= train_before)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from stridebook.models.outlook import lapse_risk, weekly_mileage_forecast
 from stridebook.models.regression import PersonalModel
 from stridebook.models.run_times import race_time_forecast, run_time_model
 from stridebook.models.segments import HABITS, athlete_segments
+from stridebook.models.span_kinds import KINDS, span_kind_classifier
 from stridebook.models.strides import distance_from_steps
 from stridebook.sources.tables import ACTIVITIES, SPANS, STEPS
 from tests.support.compare import assert_same_rows, query, rows_of
@@ -239,6 +241,52 @@ def test_planted_car_trips_stand_out_in_a_real_season(spark, season, tmp_path):
     assert is_vehicle.drop(-1).mean() <= 0.01
 
 
+@pytest.mark.parametrize("share", [0.01, 0.15, 0.3])
+def test_trips_are_found_however_often_an_athlete_makes_them(spark, season, tmp_path, share):
+    random, spans = Random(1), input_rows(season, SPANS)
+    is_slow = "distance * 1000 <= 6 * (end_time - start_time)"
+    on_foot = set(query(season, f"SELECT athlete_id, row_id FROM spans WHERE {is_slow}"))
+    spans = [row for row in spans if (row["athlete_id"], row["row_id"]) in on_foot]
+    # Twenty minutes at about 25 to 110 km/h.
+    trips = [
+        span(-n, "2025-01-15 02:00", random.uniform(8500, 36_000), athlete_id=row["athlete_id"])
+        for n, row in enumerate(random.sample(spans, int(len(spans) * share / (1 - share))), 1)
+    ]
+    data_dir = write_tables(tmp_path, distance_record_table=spans + trips)
+    scored = span_anomaly_scores(spark, data_dir).toPandas()
+    is_trip, is_vehicle = scored.row_id < 0, scored.verdict == "vehicle"
+    assert is_vehicle[is_trip].mean() >= 0.99 and is_trip[is_vehicle].mean() >= 0.99
+    assert scored.score[is_trip].quantile(0.01) > scored.score[~is_trip].quantile(0.99)
+
+
+def test_flagged_spans_are_those_that_athletes_disown(spark, large_season):
+    reviews = spark.read.parquet(f"{large_season}/span_reviews.parquet")
+    reviews = reviews.where(reviews.reviewed_as.isin(KINDS) & (reviews.table_name == SPANS.name))
+    judged = span_anomaly_scores(spark, large_season).join(reviews, ["athlete_id", "row_id"])
+    judged = judged.toPandas()
+    flagged, disowned = judged.verdict.isin(
+        ["vehicle", "sensor_fault"]
+    ), judged.reviewed_as != "on_foot"
+    assert disowned[flagged].mean() > 0.97 and flagged[disowned].mean() > 0.85
+
+
+def test_reviews_teach_the_slow_trips_that_rules_miss(spark, large_season):
+    reviews = spark.read.parquet(f"{large_season}/span_reviews.parquet")
+    later = reviews.where(reviews.reviewed_as.isin(KINDS)).where("reviewed_at >= '2025-03-01'")
+    kinds = span_kind_classifier(spark, large_season)
+    held_out = kinds.join(later, ["athlete_id", "table_name", "row_id"]).toPandas()
+    is_right = held_out.predicted_kind == held_out.reviewed_as
+    is_trip = held_out.reviewed_as == "vehicle"
+    assert is_right.mean() > 0.97 and is_right[is_trip].mean() > 0.93
+    assert (held_out.baseline_kind[is_trip] == "vehicle").mean() < 0.8
+
+
+def test_every_span_of_both_tables_gets_a_kind(spark, data_dir):
+    kinds = span_kind_classifier(spark, data_dir).where("predicted_kind IS NOT NULL")
+    both = "SELECT athlete_id, row_id FROM (FROM spans UNION ALL BY NAME FROM tracker_spans)"
+    assert_same_rows(kinds.select("athlete_id", "row_id"), query(data_dir, both))
+
+
 def test_every_span_is_judged_once(spark, data_dir):
     judged = span_anomaly_scores(spark, data_dir).where("verdict IS NOT NULL")
     expected = query(data_dir, "SELECT athlete_id, row_id FROM spans")
