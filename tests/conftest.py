@@ -13,6 +13,12 @@ DATA_KINDS = ["season", "awkward_data", "no_data"]
 COALESCE = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
+def sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC and with daylight saving, which no result may depend on."""
@@ -30,13 +36,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def season():
     """A realistic season of about fifty athletes."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_season():
     """A season with enough athletes to measure a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
