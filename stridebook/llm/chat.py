@@ -66,7 +66,10 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """Read the turns, each with ``role`` and ``text``, back from formatted text."""
-        forms = {role.name: f"{re.escape(role.opening)}(.*?){re.escape(role.closing)}" for role in self.roles}
+        forms = {
+            role.name: f"{re.escape(role.opening)}(.*?){re.escape(role.closing)}"
+            for role in self.roles
+        }
         stranger = "(.*?)".join(map(re.escape, self.stranger))
 
         def read(turn: Column) -> Column:
@@ -76,7 +79,9 @@ class ChatTemplate:
             declared = (
                 F.when(
                     turn.startswith(role.opening),
-                    F.struct(F.lit(role.name).alias("role"), part(forms[role.name], 1).alias("text")),
+                    F.struct(
+                        F.lit(role.name).alias("role"), part(forms[role.name], 1).alias("text")
+                    ),
                 )
                 for role in self.roles
             )
@@ -119,7 +124,9 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
 
     def of_role(field: str, otherwise: Column) -> Column:
         values = F.lit([getattr(declared, field) for declared in template.roles])
-        return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(names), values), role), otherwise)
+        return F.coalesce(
+            F.try_element_at(F.map_from_arrays(F.lit(names), values), role), otherwise
+        )
 
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))

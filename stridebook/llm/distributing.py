@@ -91,7 +91,7 @@ class Blocks:
 
 
 def parcels(block: pa.Table, to: np.ndarray, **fields: np.ndarray) -> pa.Table:
-    """What a block sends: entries sorted by the block they go ``to``, as a row of lists for each."""
+    """What a block sends: entries sorted by the block they go ``to``, as one row of lists each."""
     bounds = run_bounds(to)
     receivers = to[bounds[:-1]].astype(np.int32)
     address = {"block": receivers, "sender": np.full_like(receivers, block["block"][0].as_py())}

@@ -29,7 +29,7 @@ class InvertedLists:
     def first_reaching(
         self, query: np.ndarray, wanted: np.ndarray, required: np.ndarray
     ) -> int | None:
-        """The first of the ``wanted`` sets that holds its ``required`` count of the query's elements.
+        """The first ``wanted`` set that holds its ``required`` count of the query's elements.
 
         The longest lists are set aside, fewer of them than any set needs. So a result must stand
         out already in a merge of the short lists, and only such sets are looked for in the long.

@@ -1,9 +1,9 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables of paragraphs.
 
 After Eppstein et al., "What's the Difference?" (2011). Each paragraph's digest is added to three
-cells of a small table. Subtracting the tables of two versions cancels all common paragraphs, however
-many. A cell left with a single digest gives it away; taking that digest out of its other cells
-frees more, and so on. If this peeling gets stuck, it is tried again with wider tables.
+cells of a small table. Subtracting the tables of two versions cancels all common paragraphs,
+however many. A cell left with a single digest gives it away; taking that digest out of its other
+cells frees more, and so on. If this peeling gets stuck, it is tried again with wider tables.
 
 Everything here is a Spark expression within one row: no Python in tasks and no shuffle. A table is
 the array of its non-empty cells, so the work on it does not grow with its width.
@@ -34,7 +34,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def compare_versions(versions: DataFrame, old: str, new: str) -> DataFrame:
-    """Add the ``reconcile``d ``difference`` of two text columns, replacing a column of that name."""
+    """Add or replace ``difference``: what ``reconcile`` finds between two text columns."""
     sides = (signature(F.col(name)) for name in (old, new))
     return versions.withColumn("difference", reconcile(*sides))
 
@@ -48,7 +48,7 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def sketch(digests: Column, width: Column | int = WIDTH) -> Column:
-    """The table of some digests: per ``cell``, their ``count`` and the XORs ``digest``, ``check``."""
+    """A table of digests: per ``cell``, their ``count`` and the XORs ``digest``, ``check``."""
     return _summed(_entries(digests, 1, width))
 
 
@@ -76,7 +76,7 @@ def subtract(old: Column, new: Column) -> Column:
 
 
 def peel(difference: Column, width: Column | int = WIDTH) -> Column:
-    """The digests ``removed`` and ``added`` in a difference, and whether it was wholly ``decoded``."""
+    """The digests ``removed`` and ``added`` in a difference, and if all were ``decoded``."""
 
     def peel_round(state: Column) -> Column:
         def take_out(lone: Column) -> Column:
@@ -154,7 +154,9 @@ def _entries(digests: Column, count: int, width: Column | int) -> Column:
             check=F.xxhash64(digest),
         )
 
-    return F.flatten(F.transform(digests, lambda d: F.array(*(in_part(d, n) for n in range(_PARTS)))))
+    return F.flatten(
+        F.transform(digests, lambda d: F.array(*(in_part(d, n) for n in range(_PARTS))))
+    )
 
 
 def _lone_digests(cells: Column, count: int) -> Column:

@@ -4,8 +4,9 @@
 2. Two sets can link only if they share one of their rarest shingles (the prefix filter). Each such
    shingle sends its sets to one *home*, the first set that has it. Near copies mostly share their
    homes, so a set is copied only a few times.
-3. At a home, every set is a T-occurrence query against inverted lists of the smaller sets. Sets that
-   are already in its class are skipped, so a large group costs one link per member, not all pairs.
+3. At a home, every set is a T-occurrence query against inverted lists of the smaller sets. Sets
+   that are already in its class are skipped, so a large group costs one link per member, not all
+   pairs.
 4. A crowded home is searched in tiles. Members that this leaves outside its largest class are then
    compared with every tile, so no link between classes is lost.
 """

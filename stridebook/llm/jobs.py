@@ -41,15 +41,19 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(read_table(spark, data_dir, "pages"), model).drop("probabilities")
 
 
-def learn_toxicity(spark: SparkSession, data_dir: str, *, max_labels: int = 30_000) -> ToxicityModel:
-    """A chain from the kinds of toxicity to the overall label, from at most ``max_labels`` labels."""
+def learn_toxicity(
+    spark: SparkSession, data_dir: str, *, max_labels: int = 30_000
+) -> ToxicityModel:
+    """A chain from the kinds of toxicity to the overall label, from ``max_labels`` at most."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
     # Both sides are drawn before they are joined, so only the texts that are used get shuffled.
     draw = F.xxhash64("doc_id")
     last = labels.orderBy(draw).limit(max_labels).select(F.max(draw)).first()[0]
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labelled = texts.where(draw <= F.lit(last)).join(labels, "doc_id")
-    return train_toxicity(with_categories(labelled), [*CATEGORY_SEEDS, "toxic"], max_examples=max_labels)
+    return train_toxicity(
+        with_categories(labelled), [*CATEGORY_SEEDS, "toxic"], max_examples=max_labels
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     families = [TEMPLATES.index(phrase) for phrase in FAMILY_PHRASES]
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
-    return scanned.withColumn("base", F.filter("matches", lambda m: m.template.isin(families))).select(
+    base = F.filter("matches", lambda match: match.template.isin(families))
+    return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
         F.size("base").cast("bigint").alias("n_base"),

@@ -75,9 +75,10 @@ def identify_languages(
     priors = _host_priors(hosts, crawl, model.languages, smoothing)
 
     own_prior = _smoothed(_others("of_host", "vote"), F.col("prior"), smoothing)
-    with_priors = look_up(addressed, priors, ["host"]).withColumn("prior", own_prior)
     judged = (
-        with_priors.drop("of_host")
+        look_up(addressed, priors, ["host"], spread_by="page_id")
+        .withColumn("prior", own_prior)
+        .drop("of_host")
         .unionByName(evidence.where("host IS NULL").withColumn("prior", crawl))
         .withColumn("belief", F.zip_with("evidence", "prior", lambda seen, p: seen + F.log(p)))
         .withColumn("belief", _normalised(F.col("belief")))
@@ -87,12 +88,13 @@ def identify_languages(
         best = F.array_position(scores, F.array_max(scores)).cast("int")
         return F.when(known, F.element_at(languages, best)).otherwise(UNDETERMINED)
 
+    has_evidence = _tells(F.col("evidence")) | F.col("host").isNotNull()
     return judged.select(
         "page_id",
         "host",
         "declared_language",
         likeliest("of_text", _tells(F.col("of_text"))).alias("text_language"),
-        likeliest("belief", _tells(F.col("evidence")) | F.col("host").isNotNull()).alias("language"),
+        likeliest("belief", has_evidence).alias("language"),
         F.array_max("belief").alias("confidence"),
         F.map_from_arrays(languages, "belief").alias("probabilities"),
     )
@@ -146,7 +148,7 @@ def _host_priors(
     levels = hosts
     for level in ("domain", "suffix"):
         votes = hosts.groupBy(level).agg(_total("of_host", len(languages)).alias(f"of_{level}"))
-        levels = look_up(levels, votes, [level])
+        levels = look_up(levels, votes, [level], spread_by="host")
 
     country = F.substring_index("suffix", ".", -1)
     usual = F.array(*(country.isin(*SUFFIX_LANGUAGES.get(name, ())) for name in languages))
@@ -192,4 +194,5 @@ def _tells(logs: Column) -> Column:
 
 def _vote(logs: Column) -> Column:
     """A page's one vote, shared among the languages; none if it tells nothing."""
-    return F.when(_tells(logs), _normalised(logs)).otherwise(F.array_repeat(F.lit(0.0), F.size(logs)))
+    nothing = F.array_repeat(F.lit(0.0), F.size(logs))
+    return F.when(_tells(logs), _normalised(logs)).otherwise(nothing)

@@ -48,7 +48,9 @@ def train_language_model(docs: DataFrame, *, docs_per_language: int = 20_000) ->
     """
     labelled = docs.select("lang", "text").dropna()
     sizes = docs.groupBy("lang").agg(F.count("*").alias("docs"))
-    drawn = labelled.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), "docs") < docs_per_language)
+    drawn = labelled.join(sizes, "lang").where(
+        F.pmod(F.xxhash64("text"), "docs") < docs_per_language
+    )
     counts = (
         drawn.mapInArrow(_count_trigrams, "lang string, trigram bigint, n bigint")
         .groupBy("lang", "trigram")
@@ -74,13 +76,17 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             totals[lang] = totals.get(lang, 0) + np.bincount(trigrams, minlength=1 << _FEATURE_BITS)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "trigram": seen, "n": counts[seen]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(seen)), "trigram": seen, "n": counts[seen]}
+        )
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed trigram around every byte of a letter, and the bounds of the texts."""
     data, bounds = flat_bytes(texts)
-    spaced = np.frombuffer(np.insert(data, bounds, ord(" ")).tobytes().translate(_LETTERS), np.uint8)
+    spaced = np.frombuffer(
+        np.insert(data, bounds, ord(" ")).tobytes().translate(_LETTERS), np.uint8
+    )
     starts = np.flatnonzero(spaced[1:] != ord(" "))
     hashes = scramble(octets(spaced, 3)[starts] >> np.uint64(40)) >> np.uint64(64 - _FEATURE_BITS)
     return hashes.view(np.int64), np.searchsorted(starts, bounds + np.arange(len(bounds)))

@@ -45,7 +45,9 @@ def scan_licenses(
     if sum(lengths) <= _BROADCAST_WORDS:
         places = F.broadcast(places)
 
-    grams = _grams(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), sizes)
+    grams = _grams(
+        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), sizes
+    )
     # Each document's first gram is kept in any case, so that the texts are read only once.
     is_first = F.coalesce("place", F.lit(0)) == 0
     votes = materialize(
@@ -67,8 +69,10 @@ def scan_licenses(
 
 
 def _grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """In place of ``text``, a row per word and ``size``: ``place``, the words ``ahead``, ``gram``."""
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """For ``text``, a row per word and ``size``: ``place``, the words ``ahead``, ``gram``."""
+    text = F.translate(
+        F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     others, longest = [name for name in texts.columns if name != "text"], max(sizes)
     shifted = (F.slice("words", n + 1, F.size("words")).alias(f"word{n}") for n in range(longest))
     return (

@@ -58,7 +58,7 @@ def remove_repeats(
 
 
 def kept_text(cleaned: DataFrame) -> DataFrame:
-    """Turn ``kept`` back into ``text``, without the halves of characters that a cut went through."""
+    """Turn ``kept`` back into ``text``, without the remains of characters that were cut."""
 
     def decode(chunk: pa.RecordBatch) -> list:
         kept = chunk["text"].to_numpy(zero_copy_only=False)

@@ -78,7 +78,7 @@ class RunLengthIndex:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Sort the suffixes of a text that ends in its only 0, by prefix doubling on those still tied."""
+    """Sort the suffixes of a text that ends in its only 0, by prefix doubling on the tied ones."""
     size, depth = len(text), 63 // _SYMBOL_BITS
     padded, keys = np.append(text, np.zeros(depth, text.dtype)), np.zeros(size, np.int64)
     for shift in range(depth):

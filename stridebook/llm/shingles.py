@@ -43,7 +43,9 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes: i
         # The answers come in the order of the offers, which is that of the sorted addresses.
         _, offered_as = np.unique(_addresses(shingles, count), return_inverse=True)
         commonness = opened(answers)["commonness"][offered_as]
-        described = [_describe(shingles[a:b], commonness[a:b], threshold) for a, b in pairwise(bounds)]
+        described = [
+            _describe(shingles[a:b], commonness[a:b], threshold) for a, b in pairwise(bounds)
+        ]
         digests, shared = zip(*described)
         return pa.table(
             {
@@ -54,7 +56,8 @@ def ranked_sets(docs: DataFrame, words: int, threshold: Fraction, block_bytes: i
             }
         )
 
-    answers = blocks.deliver(blocks.rows.applyInArrow(offer, _OFFERS)).applyInArrow(_tally, _ANSWERS)
+    offers = blocks.rows.applyInArrow(offer, _OFFERS)
+    answers = blocks.deliver(offers).applyInArrow(_tally, _ANSWERS)
     return blocks.rows.cogroup(blocks.deliver(answers)).applyInArrow(rank, _SETS)
 
 

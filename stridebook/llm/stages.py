@@ -70,7 +70,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stages: Sequence[tuple[str, Stage]],
+    output: str | None = None,
 ) -> DataFrame:
     """Apply named stages to ``documents``, each writing the Parquet table that the next one reads.
 

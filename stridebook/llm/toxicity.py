@@ -5,19 +5,29 @@ significantly more common in toxic training documents. Beginnings carry over to
 compounds that training never saw. Spark counts and selects the markers; scoring needs no shuffle.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.batches import bounds_of, chunks, elements, lists, owners, run_bounds
+from stridebook.llm.batches import (
+    CHUNK_BYTES,
+    bounds_of,
+    chunks,
+    elements,
+    lists,
+    owners,
+    run_bounds,
+)
 from stridebook.llm.classifier_chain import Link, Marks, fit_chain, predict_chain
 from stridebook.llm.distributing import Shared, annotate, store
 from stridebook.llm.words import LOWER_CASE_NO_PUNCTUATION, beginnings, hash_each, split_words
+from stridebook.operators.frames import stack
 from stridebook.sinks.tables import release
 
 # English words that show what kind of toxicity a document already known to be toxic holds.
@@ -48,13 +58,13 @@ def with_categories(
 
     A toxic document is in a category if it holds one of its seed words. Unknown stays unknown.
     """
-    text = F.coalesce("text", F.lit(""))
-    return labelled.withColumns(
-        {
-            name: F.col("toxic").cast("int") * text.rlike(rf"(?i)\b({'|'.join(words)})\b").cast("int")
-            for name, words in seeds.items()
-        }
-    )
+
+    def holds_any(words: Sequence[str]) -> Column:
+        pattern = rf"(?i)\b({'|'.join(map(re.escape, words))})\b"
+        return F.coalesce("text", F.lit("")).rlike(pattern).cast("int")
+
+    toxic = F.col("toxic").cast("int")
+    return labelled.withColumns({name: toxic * holds_any(words) for name, words in seeds.items()})
 
 
 def train_toxicity(
@@ -145,7 +155,7 @@ def _marks(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndar
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per fold and feature, the texts that hold it and the positive ones among them."""
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, CHUNK_BYTES // 2):
         for fold in chunk["fold"].unique():
             part = chunk.filter(pc.equal(chunk["fold"], fold))
             features, marks = _marks(part["text"])
@@ -183,15 +193,14 @@ def _choose_markers(examples: DataFrame, folds: int, max_markers: int) -> pa.Tab
         + _log_likelihood(all_positive - positive, all_texts - texts)
         - _log_likelihood(all_positive, all_texts)
     )
-    best_first = Window.partitionBy("left_out").orderBy(F.desc("significance"), "feature")
-    return (
+    significant = store(
         counts.where(positive * all_texts > all_positive * texts)
         .select("left_out", "feature", significance.alias("significance"))
         .where(F.col("significance") > _SIGNIFICANT)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= max_markers)
-        .toArrow()
     )
+    best_first = significant.orderBy(F.desc("significance"), "feature")
+    best = (best_first.where(left_out == n).limit(max_markers) for n in range(folds + 1))
+    return stack(best).toArrow()
 
 
 def _log_likelihood(successes: Column, trials: Column) -> Column:
