@@ -10,7 +10,7 @@ from stridebook.operators.frames import look_up, stack
 from stridebook.operators.ranking import top_rows
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import materialize_all, write_table, write_tables
+from stridebook.sinks.tables import materialize, write_table, write_tables
 from stridebook.sources import exports, pages
 from stridebook.sources.drive import current_exports, current_pages
 from stridebook.sources.tables import ACTIVITIES, RECORD_TABLES, Table
@@ -53,11 +53,9 @@ def unpack_inputs(
     """
     folder = job_folder(spark, "unpack_inputs", output)
     fields = pages.ACTIVITY_FIELDS | pages.DETAIL_FIELDS
-    with pages.repeated_keys_allowed(spark):
-        scan, parsed = materialize_all(
-            exports.scan_all_records(current_exports(spark, data_dir, landing, file_name)),
-            pages.parse_pages(current_pages(spark, data_dir, landing), fields),
-        )
+    records = exports.scan_all_records(current_exports(spark, data_dir, landing, file_name))
+    parse = partial(pages.parse_pages, current_pages(spark, data_dir, landing), fields)
+    scan, parsed = run_together(spark, [partial(materialize, records), parse])
     fetched = fetched_activities(parsed)
     renumbered = fetched.where("activity_id != listed_id")[[*pages.SIGHTING_KEY, "listed_id"]]
     write_tables(

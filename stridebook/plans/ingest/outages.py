@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.operators.running import with_preceding
-from stridebook.sources.pages import page_outcomes, store_parsed
+from stridebook.sources.pages import page_outcomes
 from stridebook.sources.tables import ACTIVITY_PAGES
 
 
@@ -48,4 +48,4 @@ def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     A fetch fails if any of its pages is unusable. ``recovered_at`` is null while an outage lasts,
     and ``last_success`` is where a fetch that makes up for it has to start.
     """
-    return outages(store_parsed(fetch_results(ACTIVITY_PAGES.read(spark, data_dir))))
+    return outages(fetch_results(ACTIVITY_PAGES.read(spark, data_dir)))

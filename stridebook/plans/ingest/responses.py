@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebook.sinks.folders import job_folder
-from stridebook.sinks.tables import write_table, write_tables
+from stridebook.sinks.tables import materialize, write_table, write_tables
 from stridebook.sources import pages
 from stridebook.sources.tables import ACTIVITY_PAGES
 
@@ -16,18 +16,22 @@ def page_validation(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     folder = job_folder(spark, "page_validation", output)
     id_only = {"activity_id": pages.ACTIVITY_FIELDS["activity_id"]}
-    parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir), id_only)
+    checked = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir), id_only, _store_per_page)
+    faulty = checked.where("outcome != 'ok'").drop("elements", "without_id")
+    write_table(faulty, f"{folder}/quarantine")
+    return checked.drop("response_body")
+
+
+def _store_per_page(parsed: DataFrame) -> DataFrame:
     is_ok = F.col("outcome") == "ok"
     elements = F.count("place").cast("int")
     without_id = F.count(F.when(F.isnull("activity_id"), F.col("place"))).cast("int")
     body = F.when(~is_ok, F.col("rejected")).alias("response_body")
-    checked = pages.store_parsed(
+    return materialize(
         parsed.groupBy("page_id", "athlete_id", "outcome", body).agg(
             F.when(is_ok, elements).alias("elements"), F.when(is_ok, without_id).alias("without_id")
         )
     )
-    write_table(checked.where(~is_ok).drop("elements", "without_id"), f"{folder}/quarantine")
-    return checked.drop("response_body")
 
 
 def activity_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -36,6 +40,6 @@ def activity_records(spark: SparkSession, data_dir: str, *, output: str | None =
     Writes ``activities``, and a ``quarantine`` of unusable pages and of elements without an id.
     """
     folder = job_folder(spark, "activity_records", output)
-    parsed = pages.store_parsed(pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir)))
+    parsed = pages.parse_pages(ACTIVITY_PAGES.read(spark, data_dir))
     current = pages.last_sightings(pages.sightings(parsed))[["athlete_id", *pages.ACTIVITY_FIELDS]]
     return write_tables(folder, activities=current, quarantine=pages.rejects(parsed))["activities"]

@@ -1,6 +1,7 @@
 """The combined report in one step, from raw exports and responses."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from stridebook.operators import health
 from stridebook.operators.activities import RUN_KEY
 from stridebook.operators.log import LOG_METRICS, last_rows
 from stridebook.operators.ranking import check_count
-from stridebook.plans.sheets.update import first_lack, input_facts, log_from_raw, log_pages
+from stridebook.plans.sheets.update import first_lack, input_facts, log_from_raw
 from stridebook.session import run_together
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.landing import land_files
@@ -51,10 +52,7 @@ def daily_report(
         landed = materialize(files if landing else land_files(files, f"{folder}/landing"))
         return landed, materialize(health.export_days(exports.scan_records(spread_landed(landed))))
 
-    def take_responses() -> DataFrame:
-        with pages.repeated_keys_allowed(spark):
-            return materialize(log_pages(ACTIVITY_PAGES.read(spark, data_dir)).drop("rejected"))
-
+    take_responses = partial(pages.log_pages, ACTIVITY_PAGES.read(spark, data_dir))
     (landed, scanned), parsed = run_together(spark, [take_exports, take_responses])
     details = [landed[["athlete_id", "file_name"]], exports.unreadable(scanned).drop("status")]
     outcomes = input_facts(scanned, parsed, *owners, *details).agg(

@@ -51,12 +51,14 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``changed_columns`` differ from a response that is no older than the stored row. It is 'delete'
     for one that no response lists although a complete, later fetch covers its start.
     """
-    responses, compared = ACTIVITY_PAGES.read(spark, data_dir), [
-        *_FETCH, "activity_id", *LOG_FIELDS
-    ]
-    is_sound = F.expr("outcome = 'ok' AND rejected IS NULL")
-    parsed = pages.parse_pages(responses, pages.LOG_FIELDS).withColumn("is_sound", is_sound)
-    parsed = pages.store_parsed(parsed.drop("rejected"))
+
+    def store(rows: DataFrame) -> DataFrame:
+        is_sound = F.expr("outcome = 'ok' AND rejected IS NULL")
+        return materialize(rows.withColumn("is_sound", is_sound).drop("rejected"))
+
+    responses = ACTIVITY_PAGES.read(spark, data_dir)
+    parsed = pages.parse_pages(responses, pages.LOG_FIELDS, store)
+    compared = [*_FETCH, "activity_id", *LOG_FIELDS]
     loaded, seen, fetches = materialize_all(
         activities.current(ACTIVITIES.read(spark, data_dir)).select(*compared),
         pages.last_sightings(pages.sightings(parsed)).select(*compared),

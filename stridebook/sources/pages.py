@@ -4,9 +4,9 @@ Bodies are parsed as variants, which keep each value's JSON type. So a wrongly t
 stray array element spoils only itself, not its page.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.functions.clock import parse_wall_clock
@@ -42,6 +42,9 @@ REJECT_COLUMNS = {
     "rejected": "string",
 }
 
+# JSON allows a key to repeat, and the last value counts; variants refuse that by default. Spark
+# reads this setting as it builds and as it runs a plan, so pages are parsed and stored in one step.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _PAGE = ["page_id", "athlete_id", "fetched_at"]
 # How a field is first taken out. Any JSON value would convert to a string, but only text to binary.
 _RAW_TYPES = {
@@ -52,23 +55,10 @@ _RAW_TYPES = {
 }
 
 
-def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
-    """The block in which parsed pages must be computed.
-
-    JSON allows a key to repeat, and the last value counts; variants refuse that by default.
-    """
-    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def store_parsed(parsed: DataFrame) -> DataFrame:
-    """Materialize rows that come from parsing pages."""
-    with repeated_keys_allowed(parsed.sparkSession):
-        return materialize(parsed)
-
-
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Each page's ``outcome`` alone, without unpacking its activities."""
-    return _with_elements(pages, "struct<>").select(*_PAGE, "outcome")
+    """Each page's ``outcome`` alone, stored, without unpacking its activities."""
+    with setting(pages.sparkSession, _REPEATED_KEYS, "true"):
+        return materialize(_with_elements(pages, "struct<>").select(*_PAGE, "outcome"))
 
 
 def _with_elements(pages: DataFrame, element: str) -> DataFrame:
@@ -104,13 +94,27 @@ def _with_elements(pages: DataFrame, element: str) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, schema: dict = ACTIVITY_FIELDS) -> DataFrame:
+def parse_pages(
+    pages: DataFrame,
+    schema: dict = ACTIVITY_FIELDS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """One row per array element, with its ``place`` from 0, or one for a page that has none.
 
     Every row has its page's ``outcome`` and the schema's fields. ``rejected`` is the body of a
-    page that is not 'ok', or the JSON of an element without an integer id. Compute the rows with
-    ``store_parsed`` or inside ``repeated_keys_allowed``.
+    page that is not 'ok', or the JSON of an element without an integer id. The rows are returned
+    as ``store`` has written them; it may narrow or aggregate them first.
     """
+    with setting(pages.sparkSession, _REPEATED_KEYS, "true"):
+        return store(_parsed(pages, schema))
+
+
+def log_pages(pages: DataFrame) -> DataFrame:
+    """Like ``parse_pages``, with just the fields that the log needs and without ``rejected``."""
+    return parse_pages(pages, LOG_FIELDS, lambda rows: materialize(rows.drop("rejected")))
+
+
+def _parsed(pages: DataFrame, schema: dict) -> DataFrame:
     raw = ", ".join(f"{field}: {_RAW_TYPES[kind]}" for field, kind in schema.values())
     fields = {name: _typed(F.col("raw")[field], kind) for name, (field, kind) in schema.items()}
     element = F.variant_get("sealed", F.concat(F.lit("$[0]["), "place", F.lit("]")), "variant")

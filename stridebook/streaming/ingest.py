@@ -104,7 +104,7 @@ def stream_run_log(
     quarantine = AppendTable(spark, f"{folder}/quarantine", pages.REJECT_COLUMNS)
 
     def apply(batch: DataFrame, load: int) -> None:
-        parsed = pages.store_parsed(pages.parse_pages(batch, pages.LOG_FIELDS))
+        parsed = pages.parse_pages(batch, pages.LOG_FIELDS)
         quarantine.append(load, pages.rejects(parsed))
         apply_sightings(standing, runs, pages.sightings(parsed), load)
 

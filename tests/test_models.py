@@ -264,9 +264,8 @@ def test_flagged_spans_are_those_that_athletes_disown(spark, large_season):
     reviews = reviews.where(reviews.reviewed_as.isin(KINDS) & (reviews.table_name == SPANS.name))
     judged = span_anomaly_scores(spark, large_season).join(reviews, ["athlete_id", "row_id"])
     judged = judged.toPandas()
-    flagged, disowned = judged.verdict.isin(
-        ["vehicle", "sensor_fault"]
-    ), judged.reviewed_as != "on_foot"
+    flagged = judged.verdict.isin(["vehicle", "sensor_fault"])
+    disowned = judged.reviewed_as != "on_foot"
     assert disowned[flagged].mean() > 0.97 and flagged[disowned].mean() > 0.85
 
 
