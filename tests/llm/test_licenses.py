@@ -21,9 +21,8 @@ def base_figures(doc_id, text):
         if own[at : at + len(theirs)] == theirs
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(own), len(places), min(starts, default=None), max(
-        starts, default=None
-    ), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(own), len(places), first, last, labels
 
 
 def test_phrases_at_every_place(spark, tmp_path):
