@@ -46,11 +46,12 @@ def train_language_model(docs: DataFrame, *, docs_per_language: int = 20_000) ->
     Rows without a language or without letters are left out. If none remain, the model knows the
     single language ``und``.
     """
-    labelled = docs.select("lang", "text").dropna()
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("docs"))
-    drawn = labelled.join(sizes, "lang").where(
-        F.pmod(F.xxhash64("text"), "docs") < docs_per_language
-    )
+    sizes = docs.groupBy("lang").count().dropna().collect()
+    size = F.create_map(
+        *(F.lit(value) for row in sizes or [("", 1)] for value in row)
+    )[F.col("lang")]
+    is_drawn = F.pmod(F.xxhash64("text"), size) < docs_per_language
+    drawn = docs.select("lang", "text").dropna().where(is_drawn)
     counts = (
         drawn.mapInArrow(_count_trigrams, "lang string, trigram bigint, n bigint")
         .groupBy("lang", "trigram")
