@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridebook.functions.values import clamp
 from stridebook.llm.anchors import Anchoring, shared_stretches
 from stridebook.llm.batches import bounds_of, flat_bytes, run_bounds, whole_groups
 from stridebook.llm.distributing import BLOCK_BYTES, annotate, store
@@ -98,17 +99,17 @@ def _passages(docs: DataFrame, window: int, windows_each: int) -> DataFrame:
 
 def _in_cells(stretches: DataFrame, cell_bytes: int) -> DataFrame:
     """Sort stretches into a ``cell`` per home. A crowded home is copied into several cells."""
-    crowded = (
-        stretches.where("NOT at_home")
-        .groupBy(*_HOME)
-        .agg(F.ceil(F.sum(F.length("text")) / cell_bytes).alias("shares"))
-        .where("shares > 1")
-    )
+    own = F.sum(F.when(F.col("at_home"), F.length("text")))
+    visiting = F.sum(F.length("text")) - own
+    # Cells are small, but a long home gets enough visitors in each to be worth indexing again.
+    per_cell = clamp(4 * own, cell_bytes // 16, cell_bytes)
+    needed = F.ceil(visiting / per_cell)
+    crowded = stretches.groupBy(*_HOME).agg(needed.alias("shares")).where("shares > 1")
     count = F.coalesce("shares", F.lit(1))
     own_share = F.array(F.pmod(F.xxhash64("doc_id", "start"), count))
     shares = F.when(F.col("at_home"), F.sequence(F.lit(0), count - 1)).otherwise(own_share)
     return (
-        look_up(stretches, store(crowded), _HOME, "left")
+        look_up(stretches, store(crowded), _HOME, "left", spread_by="doc_id")
         .withColumn("share", F.explode(shares))
         .withColumn("cell", F.xxhash64(*_HOME, "share"))
         .drop("home_start", "shares", "share")
