@@ -26,10 +26,10 @@ class InvertedLists:
         self._lengths = np.bincount(list_of)
         self._bounds = bounds_of(self._lengths)
 
-    def first_reaching(
+    def reaching(
         self, query: np.ndarray, wanted: np.ndarray, required: np.ndarray
-    ) -> int | None:
-        """The first ``wanted`` set that holds its ``required`` count of the query's elements.
+    ) -> Iterator[tuple[int, int]]:
+        """The ``wanted`` sets that reach their ``required`` overlap, each with its overlap, lazily.
 
         The longest lists are set aside, fewer of them than any set needs. So a result must stand
         out already in a merge of the short lists, and only such sets are looked for in the long.
@@ -37,17 +37,15 @@ class InvertedLists:
         lists = self._lists_of(query)
         least = int(required[wanted].min())
         if len(lists) < least:
-            return None
+            return
         n_long = min(least - 1, int(least / (_MU * math.log2(self._lengths[lists[-1]]) + 1)))
         short, long = np.split(lists, [len(lists) - n_long])
         candidates, at_once = self._merge_skip(short, least - n_long, wanted.tolist()), 1
         while batch := list(islice(candidates, at_once)):
             holders, counts = np.array(batch).T
-            reaching = self._probe(long, holders, counts + n_long - required[holders])
-            if reaching.size:
-                return int(reaching[0])
+            holders, spare = self._probe(long, holders, counts + n_long - required[holders])
+            yield from zip(holders.tolist(), (required[holders] + spare).tolist())
             at_once *= 8
-        return None
 
     def _lists_of(self, query: np.ndarray) -> np.ndarray:
         """The numbers of the query's lists, the shortest first."""
@@ -80,12 +78,14 @@ class InvertedLists:
                 if bisect_left(wanted, top) < bisect_left(wanted, target):
                     yield top, len(moving)
 
-    def _probe(self, lists: np.ndarray, holders: np.ndarray, may_miss: np.ndarray) -> np.ndarray:
-        """The sets that binary search finds on all the lists but as many as they ``may_miss``."""
+    def _probe(
+        self, lists: np.ndarray, holders: np.ndarray, may_miss: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that binary search finds on enough lists, and how many more they could miss."""
         while True:
             holders, may_miss = holders[may_miss >= 0], may_miss[may_miss >= 0]
             if not (lists.size and holders.size):
-                return holders
+                return holders, may_miss
             now, lists = np.split(lists, [1 + _PROBES_AT_ONCE // len(holders)])
             sought = now[:, None] * self._stride + holders
             met = self._postings.take(np.searchsorted(self._postings, sought), mode="clip")

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, returned as classes of linked documents.
+"""An exact Jaccard self-join on word shingles, as classes of linked documents or as all links.
 
 1. Equal sets are linked directly, and only the first of them goes on.
 2. Two sets can link only if they share one of their rarest shingles (the prefix filter). Each such
@@ -9,16 +9,21 @@
    pairs.
 4. A crowded home is searched in tiles. Members that this leaves outside its largest class are then
    compared with every tile, so no link between classes is lost.
+
+``similar_pairs`` skips nothing in the last two steps, and so lists every link between distinct
+sets.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridebook.llm.batches import elements, run_bounds, whole_groups
 from stridebook.llm.distributing import BLOCK_BYTES, store
@@ -27,6 +32,10 @@ from stridebook.llm.shingles import ranked_sets
 from stridebook.operators.components import connected_components
 from stridebook.operators.frames import look_up, stack
 
+TILE_SHINGLES = 500_000
+
+_LINKS = "doc_id bigint, peer bigint"
+_LINKS_PER_BATCH = 50_000
 # A set weighs this much on top of its shingles, which bounds the number of sets in a tile.
 _SET_WEIGHT = 256
 
@@ -36,7 +45,7 @@ def similarity_classes(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    tile_shingles: int = 500_000,
+    tile_shingles: int = TILE_SHINGLES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
@@ -48,26 +57,63 @@ def similarity_classes(
     ignored. Shingles are compared by 64-bit hashes. The last two parameters bound a task's memory
     and do not affect the result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
+    least = _as_fraction(threshold)
     sets = store(ranked_sets(docs, shingle_words, least, block_bytes))
-    linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    copies = look_up(linkable, firsts.withColumnRenamed("doc_id", "peer"), ["digest"])
-
+    linkable, firsts, copies = _equal_sets(sets)
     members = store(_members(linkable, firsts, least, tile_shingles))
-    links = _search(linkable, _tiles(members), least)
-    passes = [connected_components(store(stack([links, copies.select("doc_id", "peer")])))]
+    connect = partial(_spanning_links, least=least)
+    links = _search(linkable, _tiles(members), connect, _LINKS)
+    passes = [connected_components(store(stack([links, copies])))]
     crowded = members.where("tiles > 1")
     if not crowded.isEmpty():
         cells = _across_tiles(_labelled(crowded, passes), tile_shingles)
-        passes.append(connected_components(_search(linkable, cells, least)))
+        passes.append(connected_components(_search(linkable, cells, connect, _LINKS)))
     return _labelled(sets, passes).select(
         "doc_id", "n_shingles", F.col("label").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_shingles: int = TILE_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Every link of ``similarity_classes``: ``doc_id``, the smaller ``peer``, and ``jaccard``.
+
+    Of documents with equal sets, each links only to the first, which stands for them all. A group
+    of near copies still has very many links, so prefer the classes unless the links are what you
+    need.
+    """
+    least = _as_fraction(threshold)
+    linkable, firsts, copies = _equal_sets(
+        store(ranked_sets(docs, shingle_words, least, block_bytes))
+    )
+    members = _labelled(store(_members(linkable, firsts, least, tile_shingles)), [])
+    cells = _grids(members, members.where("indexed"), ["home"], tile_shingles)
+    links = _search(linkable, cells, partial(_all_links, least=least), f"{_LINKS}, jaccard double")
+    # Two sets may meet at several homes.
+    return stack(
+        [links, copies.withColumn("jaccard", F.lit(1.0))]
+    ).where("doc_id > peer").distinct()
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets that could link, the first of each kind, and the links from the others to those."""
+    linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    copies = look_up(linkable, firsts.withColumnRenamed("doc_id", "peer"), ["digest"])
+    return linkable, firsts, copies.select("doc_id", "peer")
+
+
 def _labelled(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """Add ``label``, the least id of the row's class after these passes."""
     rows = rows.withColumn("label", F.col("doc_id"))
@@ -133,15 +179,20 @@ def _across_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     largest = classes.groupBy("home").agg(F.max(F.struct("count", "label")).label.alias("largest"))
     members = store(look_up(members, largest, ["home"]))
     stray = F.col("label") != F.col("largest")
-    answering = members.where("indexed").withColumn("asks", F.lit(False))
+    asked = F.explode(F.when(stray, F.lit([True, False])).otherwise(F.lit([True])))
+    answering = members.where("indexed").withColumn("strays_ask", asked)
+    asking = members.withColumn("strays_ask", stray)
+    return _grids(asking, answering, ["home", "strays_ask"], tile_shingles)
+
+
+def _grids(
+    asking: DataFrame, answering: DataFrame, grid: list[str], tile_shingles: int
+) -> DataFrame:
+    """In each ``grid``, a cell for every tile of asking sets and every tile of answering ones."""
     seats = stack(
-        [
-            members.withColumns({"asks": F.lit(True), "strays_ask": stray}),
-            answering.withColumn("strays_ask", F.lit(True)),
-            answering.where(stray).withColumn("strays_ask", F.lit(False)),
-        ]
+        [asking.withColumn("asks", F.lit(True)), answering.withColumn("asks", F.lit(False))]
     )
-    grid, asks = ["home", "strays_ask"], F.col("asks")
+    asks = F.col("asks")
     shapes = seats.groupBy(*grid).agg(
         _tile_count(tile_shingles, asks).alias("height"),
         _tile_count(tile_shingles, ~asks).alias("width"),
@@ -157,40 +208,68 @@ def _across_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
-def _search(sets: DataFrame, cells: DataFrame, least: Fraction) -> DataFrame:
-    """Links, as ``doc_id`` and ``peer``, between the labels that each cell finds connected."""
+def _search(
+    sets: DataFrame, cells: DataFrame, find: Callable[[pa.RecordBatch], Iterable[tuple]], found: str
+) -> DataFrame:
+    """The rows, with columns ``found``, that ``find`` gives for each cell, sorted by set size."""
+    names = StructType.fromDDL(found).names
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "cell"):
-            each = pairwise(run_bounds(batch["cell"].to_numpy()))
-            after = np.concatenate([_connect(batch[a:b], least) for a, b in each])
-            links = pa.record_batch({"doc_id": batch["label"], "peer": after})
-            yield links.filter(batch["label"].to_numpy() != after)
+        rows = (
+            row
+            for batch in whole_groups(batches, "cell")
+            for start, stop in pairwise(run_bounds(batch["cell"].to_numpy()))
+            for row in find(batch[start:stop])
+        )
+        while some := list(islice(rows, _LINKS_PER_BATCH)):
+            yield pa.record_batch(list(map(np.array, zip(*some))), names)
 
     return (
         cells.join(sets.select("doc_id", "n_shingles", "shared"), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell", "n_shingles", "doc_id")
-        .mapInArrow(search, "doc_id bigint, peer bigint")
+        .mapInArrow(search, found)
     )
 
 
-def _connect(cell: pa.RecordBatch, least: Fraction) -> np.ndarray:
-    """The labels of a cell's sets, which come smallest first, once all its links are followed."""
-    labels, sizes = cell["label"].to_numpy().copy(), cell["n_shingles"].to_numpy()
-    shingles, bounds = elements(cell["shared"])
-    n_shared, indexed = np.diff(bounds), np.flatnonzero(cell["indexed"])
-    index = InvertedLists(*elements(cell["shared"].take(indexed)))
-    part, whole = (least / (1 + least)).as_integer_ratio()
+def _spanning_links(cell: pa.RecordBatch, least: Fraction) -> Iterable[tuple]:
+    """Each label that the cell's links connect to a smaller one, with the least such."""
+    given, queries = cell["label"].to_numpy(), _Queries(cell, least)
+    labels, indexed = given.copy(), queries.indexed
     for asker in np.flatnonzero(cell["asks"]):
-        query = shingles[bounds[asker] : bounds[asker + 1]]
-        required = -(-part * (sizes[indexed] + sizes[asker]) // whole)
-        possible = (indexed < asker) & (np.minimum(n_shared[indexed], len(query)) >= required)
-        while (wanted := np.flatnonzero(possible & (labels[indexed] != labels[asker]))).size:
-            found = index.first_reaching(query, wanted, required)
-            if found is None:
-                break
-            possible[:found] = False
-            kept, merged = sorted(labels[[asker, indexed[found]]])
+        apart = labels[indexed] != labels[asker]
+        while link := next(queries.links(asker, apart), None):
+            found, _ = link
+            kept, merged = sorted(labels[[asker, found]])
             labels[labels == merged] = kept
-    return labels
+            apart = (labels[indexed] != kept) & (indexed > found)
+    return set(zip(given[given != labels], labels[given != labels]))
+
+
+def _all_links(cell: pa.RecordBatch, least: Fraction) -> Iterator[tuple]:
+    ids, queries = cell["doc_id"].to_pylist(), _Queries(cell, least)
+    for asker in np.flatnonzero(cell["asks"]):
+        for found, jaccard in queries.links(asker):
+            yield max(ids[asker], ids[found]), min(ids[asker], ids[found]), jaccard
+
+
+class _Queries:
+    """A cell's sets as T-occurrence queries against the inverted lists of its indexed ones."""
+
+    def __init__(self, cell: pa.RecordBatch, least: Fraction):
+        self.indexed = np.flatnonzero(cell["indexed"])
+        self._index = InvertedLists(*elements(cell["shared"].take(self.indexed)))
+        self._sizes = cell["n_shingles"].to_numpy()
+        self._shingles, self._bounds = elements(cell["shared"])
+        self._n_shared = np.diff(self._bounds)[self.indexed]
+        self._part, self._whole = (least / (1 + least)).as_integer_ratio()
+
+    def links(self, asker: int, among: np.ndarray | bool = True) -> Iterator[tuple[int, float]]:
+        """The rows before ``asker`` that link with it, of those ``among`` the indexed, lazily."""
+        query = self._shingles[self._bounds[asker] : self._bounds[asker + 1]]
+        together = self._sizes[self.indexed] + self._sizes[asker]
+        required = -(-self._part * together // self._whole)
+        possible = (self.indexed < asker) & (np.minimum(self._n_shared, len(query)) >= required)
+        if (wanted := np.flatnonzero(possible & among)).size:
+            for found, overlap in self._index.reaching(query, wanted, required):
+                yield self.indexed[found], overlap / (together[found] - overlap)

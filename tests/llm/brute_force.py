@@ -68,19 +68,29 @@ def repeats_removed(rows, size):
     return results
 
 
-def similarity_classes(rows, size, threshold):
-    """For each (doc_id, text): doc_id, the number of its shingles and the least id it reaches."""
-    least, sets = Fraction(str(threshold)), []
-    for doc_id, text in rows:
-        own = words(text, r"[^\x20\x09-\x0D]+")
-        starts = range(max(len(own) - size + 1, bool(own)))
-        sets.append((doc_id, {tuple(own[at : at + size]) for at in starts}))
-    label = {doc_id: doc_id for doc_id, _ in rows}
+def shingles(text, size):
+    own = words(text, r"[^\x20\x09-\x0D]+")
+    return frozenset(
+        tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))
+    )
+
+
+def links(sets, threshold):
+    """For each two (doc_id, set) that link: the greater id, the smaller, and their similarity."""
+    least = Fraction(str(threshold))
     for (one, ours), (other, theirs) in combinations(sets, 2):
         smaller, larger = sorted([len(ours), len(theirs)])
         if smaller and smaller >= 0.99 * threshold * larger and None not in (one, other):
             common = len(ours & theirs)
             if common >= least * (smaller + larger - common):
-                kept, merged = sorted([label[one], label[other]])
-                label = {doc: kept if old == merged else old for doc, old in label.items()}
-    return [(doc_id, len(shingles), label[doc_id]) for doc_id, shingles in sets]
+                yield max(one, other), min(one, other), common / (smaller + larger - common)
+
+
+def similarity_classes(rows, size, threshold):
+    """For each (doc_id, text): doc_id, the number of its shingles and the least id it reaches."""
+    sets = [(doc_id, shingles(text, size)) for doc_id, text in rows]
+    label = {doc_id: doc_id for doc_id, _ in rows}
+    for one, other, _ in links(sets, threshold):
+        kept, merged = sorted([label[one], label[other]])
+        label = {doc: kept if old == merged else old for doc, old in label.items()}
+    return [(doc_id, len(own), label[doc_id]) for doc_id, own in sets]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from stridebook.llm.batches import bounds_of
 from stridebook.llm.divide_skip import InvertedLists
-from stridebook.llm.jaccard_join import similarity_classes
+from stridebook.llm.jaccard_join import similar_pairs, similarity_classes
 from stridebook.llm.jobs import near_copy_classes, read_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, edited, frame, in_any_order, numbered, pairs, prose
@@ -24,7 +24,7 @@ def assert_as_defined(spark, rows, size, threshold, **options):
 
 @settings(deadline=None, max_examples=200)
 @given(st.integers(0, 2**32), st.integers(1, 400), st.floats(0.3, 1))
-def test_divide_skip_finds_the_first_set_with_enough_overlap(seed, universe, density):
+def test_divide_skip_finds_the_sets_with_enough_overlap(seed, universe, density):
     rng = np.random.default_rng(seed)
     query, *sets = (
         np.union1d(np.flatnonzero(line), 0) for line in rng.random((40, universe)) < density
@@ -33,8 +33,8 @@ def test_divide_skip_finds_the_first_set_with_enough_overlap(seed, universe, den
     required = np.maximum(1, overlaps + rng.integers(0, 8, len(sets)))
     wanted = np.union1d(np.flatnonzero(rng.random(len(sets)) < 0.6), 7)
     index = InvertedLists(np.concatenate(sets), bounds_of([len(own) for own in sets]))
-    expected = next((n for n in wanted if overlaps[n] >= required[n]), None)
-    assert index.first_reaching(query, wanted, required) == expected
+    expected = [(n, overlaps[n]) for n in wanted if overlaps[n] >= required[n]]
+    assert list(index.reaching(query, wanted, required)) == expected
 
 
 @pytest.mark.parametrize(
@@ -62,6 +62,19 @@ def test_links_that_only_a_search_across_tiles_can_find(spark, many_partitions):
     assert 100 < len(set(found.values())) < 240
 
 
+def test_pairs_list_every_link_between_distinct_sets(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 120), *ODD_TEXTS, *ODD_TEXTS]
+    texts += [edited(rng, texts[0], rng.randrange(4), vocabulary=3) for _ in range(120)]
+    sets = [(n, own) for n, text in enumerate(texts) if (own := brute_force.shingles(text, 5))]
+    first = {own: n for n, own in reversed(sets)}
+    copies = [(n, first[own], 1.0) for n, own in sets if n != first[own]]
+    near = list(brute_force.links([(n, own) for own, n in first.items()], 0.8))
+
+    found = similar_pairs(frame(spark, numbered(texts)), tile_shingles=5000).collect()
+    assert len(near) > 500 and in_any_order(found) == in_any_order(copies + near)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{n}" for n in range(22)]
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[3:])]
@@ -79,6 +92,7 @@ def test_very_long_texts_and_repeated_or_missing_ids(spark):
 
 def test_empty_table(spark):
     assert similarity_classes(frame(spark, [])).collect() == []
+    assert similar_pairs(frame(spark, [])).collect() == []
 
 
 def test_classes_of_the_sample_corpus(spark, season):
