@@ -56,7 +56,7 @@ class PersonalModel:
         The regression is fitted to differences from each athlete's median, so that it learns what
         changes within an athlete rather than which athletes tend to do what.
         """
-        rough = look_up(examples, _medians(examples, F.col("label")), ["athlete_id"])
+        rough = look_up(examples, _medians(examples, F.col("label")), ["athlete_id"], spread_by="*")
         centred = rough.select("features", (F.col("label") - F.col("level")).alias("label"))
         shared = fit_robust(materialize(centred), width, tolerance)
         levels = _medians(examples, F.col("label") - linear_score(shared))
@@ -67,7 +67,7 @@ class PersonalModel:
         trust = F.col("examples") / (F.col("examples") + _HALF_TRUST_ROWS)
         own = F.coalesce(trust * (F.col("level") - self.usual_level), F.lit(0.0))
         return (
-            rows.join(self.levels, "athlete_id", "left")
+            look_up(rows, self.levels, ["athlete_id"], "left", spread_by="*")
             .withColumn("prediction", linear_score(self.shared) + self.usual_level + own)
             .drop("level", "examples")
         )

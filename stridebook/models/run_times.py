@@ -13,6 +13,7 @@ from stridebook.models.regression import PersonalModel, fit_robust, linear_score
 from stridebook.models.storing import store_fit
 from stridebook.operators import activities
 from stridebook.operators.activities import WORKOUT_TYPES
+from stridebook.operators.frames import look_up
 from stridebook.operators.quantiles import expanding_median
 from stridebook.sinks.folders import job_folder
 from stridebook.sinks.tables import materialize
@@ -84,7 +85,8 @@ def races_with_history(runs: DataFrame) -> DataFrame:
     races = runs.where("is_race").withColumn("cutoff", F.date_sub("date", FORECAST_DAYS))
     eve = ["athlete_id", "cutoff"]
     history = expanding_median(runs, ["athlete_id"], "date", _pace(), races[eve].distinct())
-    return races.join(history.where(F.col("size") >= MIN_HISTORY_RUNS), eve).select(
+    history = history.where(F.col("size") >= MIN_HISTORY_RUNS)
+    return look_up(races, history, eve, spread_by="activity_id").select(
         *_RUN,
         F.col("size").alias("history_runs"),
         "actual_seconds",

@@ -32,7 +32,7 @@ def _least_peers(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's smaller end on to that end's own least neighbour."""
     onward = _least_peers(links).withColumnRenamed("node", "peer")
-    moved = look_up(links, onward, ["peer"], "left")
+    moved = look_up(links, onward, ["peer"], "left", spread_by="node")
     return moved.select("node", F.coalesce("least", "peer").alias("peer")).distinct()
 
 

@@ -39,8 +39,9 @@ def look_up(
     keys' hash as well keeps them apart. A small summary is still broadcast.
 
     Spark also judges by compressed bytes, and so overlooks a crowd of copies. With ``spread_by``, a
-    column that tells a key's rows apart, the crowded keys are found in one more pass over the rows
-    and salted. There are at most fifty, and only their summary rows are repeated.
+    column that tells a key's rows apart (or '*' for all), the crowded keys are found in one more
+    pass over the rows and salted. There are at most fifty, and only their summary rows are
+    repeated.
     """
     rows, summary = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
     if spread_by:

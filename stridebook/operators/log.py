@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.values import nan_to_null
 from stridebook.operators.activities import RUN_KEY
-from stridebook.operators.frames import exclude, stack
+from stridebook.operators.frames import exclude, look_up, stack
 from stridebook.operators.health import summary
 from stridebook.operators.ranking import top_rows
 
@@ -38,11 +38,13 @@ def join_log(stats: DataFrame, runs: DataFrame, since: date | None = None) -> Da
 def join_unlimited_log(stats: DataFrame, runs: DataFrame, since: date | None = None) -> DataFrame:
     """The rows of ``join_log`` where one day may have any number of runs.
 
-    Spark can split a crowded key in a left join but not in a full one. Both inputs are read twice.
+    A crowded key can be split in a left join but not in a full one. Both inputs are read
+    repeatedly.
     """
     days, runs = _sides(stats, runs, since)
     rest_days = exclude(days, runs.select(*LOG_DAY).distinct())
-    return stack([runs.join(days, LOG_DAY, "left"), rest_days]).select(*RUN_KEY, *LOG_METRICS)
+    run_days = look_up(runs, days, LOG_DAY, "left", spread_by="activity_id")
+    return stack([run_days, rest_days]).select(*RUN_KEY, *LOG_METRICS)
 
 
 def last_rows(log: DataFrame, count: int) -> DataFrame:

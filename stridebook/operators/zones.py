@@ -51,10 +51,9 @@ def with_zone_date(rows: DataFrame, instant: str, athletes: DataFrame) -> DataFr
         .withColumns({"offset": morning, "clocks_change": morning != night})
     )
     offset = F.when(F.col("clocks_change"), _offset_ms(F.col(instant))).otherwise(F.col("offset"))
-    return (
-        look_up(dated, zones, ["athlete_id"], "left")
-        .join(offsets, ["time_zone", "utc_date"], "left")
-        .select(*rows.columns, date_from_ms(F.col(instant) + offset).alias("zone_date"))
+    zoned = look_up(dated, zones, ["athlete_id"], "left", spread_by="row_id")
+    return look_up(zoned, offsets, ["time_zone", "utc_date"], "left", spread_by="row_id").select(
+        *rows.columns, date_from_ms(F.col(instant) + offset).alias("zone_date")
     )
 
 

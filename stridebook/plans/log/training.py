@@ -38,10 +38,11 @@ def log_of(
     athletes: DataFrame | None = None,
 ) -> DataFrame:
     """The log of health records and fetched activities, for all or only the given ``athletes``."""
-    days, current = health.health_days(weighings, spans), activities.current(fetched)
+    days = health.health_days(weighings, spans)
+    runs = activities.recent_runs(activities.current(fetched), as_of, limit)
     if athletes is not None:
-        days, current = restrict(days, athletes), restrict(current, athletes)
-    return join_log(health.daily_stats(days), activities.recent_runs(current, as_of, limit), since)
+        days, runs = restrict(days, athletes), restrict(runs, athletes)
+    return join_log(health.daily_stats(days), runs, since)
 
 
 def build_log(

@@ -18,8 +18,8 @@ def true_local_days(weighings: DataFrame, spans: DataFrame, athletes: DataFrame)
     """Daily weight and distance by the athlete's zone; the stored date stands in without one."""
     readings = stack(
         [
-            health.weight_readings(weighings, F.col("time").alias("instant")),
-            health.distance_readings(spans, F.col("start_time").alias("instant")),
+            health.weight_readings(weighings, F.col("time").alias("instant"), "row_id"),
+            health.distance_readings(spans, F.col("start_time").alias("instant"), "row_id"),
         ]
     ).withColumnRenamed("local_date", "stored_date")
     return (

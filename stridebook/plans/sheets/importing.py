@@ -34,8 +34,10 @@ def sheet_log_import(
     folder = job_folder(spark, "sheet_log_import", output)
     files, sheet_rows = DRIVE_FILES.read(spark, data_dir), SHEET_ROWS.read(spark, data_dir)
     targets = log_spreadsheets(files, sheet_name)
-    headers = target_tabs(sheet_rows.where("row_no = 1"), targets, tab_name)
-    layouts = headers.select("athlete_id", "file_id", _metric_columns().alias("column_nos"))
+    headers = sheet_rows.where((F.col("tab_name") == tab_name) & (F.col("row_no") == 1))
+    layouts = headers.join(targets, "file_id").select(
+        "athlete_id", "file_id", _metric_columns().alias("column_nos")
+    )
 
     body = target_tabs(sheet_rows.where("row_no > 1"), materialize(layouts), tab_name)
     body = body.withColumns(
