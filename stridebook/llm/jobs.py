@@ -46,11 +46,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """A chain from the kinds of toxicity to the overall label, from ``max_labels`` at most."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
-    # Both sides are drawn before they are joined, so only the texts that are used get shuffled.
-    draw = F.xxhash64("doc_id")
-    last = labels.orderBy(draw).limit(max_labels).select(F.max(draw)).first()[0]
+    drawn = labels.orderBy(F.xxhash64("doc_id")).limit(max_labels)
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = texts.where(draw <= F.lit(last)).join(labels, "doc_id")
+    labelled = texts.join(F.broadcast(drawn), "doc_id")
     return train_toxicity(
         with_categories(labelled), [*CATEGORY_SEEDS, "toxic"], max_examples=max_labels
     )
