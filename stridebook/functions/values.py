@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _BANDS_PER_E_FOLD = 2**14
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def nan_to_null(value: Column) -> Column:
     """Null in place of NaN, which Spark would count, add up and sort above every number."""
     return F.nanvl(value, F.lit(None).cast("double"))

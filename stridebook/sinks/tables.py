@@ -7,6 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stridebook.functions.values import named
 from stridebook.session import run_together
 from stridebook.sinks.folders import ScratchFolder, exists, scratch_scope, write_note
 
@@ -40,7 +41,8 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: str | None = None)
         .option("partitionOverwriteMode", "static")
         .parquet(path, partitionBy=partition_by)
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(named, rows.columns)) if partition_by else stored
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
