@@ -32,7 +32,7 @@ from stridebook.llm.shingles import ranked_sets
 from stridebook.operators.components import connected_components
 from stridebook.operators.frames import look_up, stack
 
-TILE_SHINGLES = 500_000
+TILE_SHINGLES = 100_000
 
 _LINKS = "doc_id bigint, peer bigint"
 _LINKS_PER_BATCH = 50_000
@@ -110,7 +110,8 @@ def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sets that could link, the first of each kind, and the links from the others to those."""
     linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    copies = look_up(linkable, firsts.withColumnRenamed("doc_id", "peer"), ["digest"])
+    peers = firsts.withColumnRenamed("doc_id", "peer")
+    copies = look_up(linkable, peers, ["digest"], spread_by="doc_id")
     return linkable, firsts, copies.select("doc_id", "peer")
 
 
@@ -147,14 +148,14 @@ def _members(sets: DataFrame, firsts: DataFrame, least: Fraction, tile_shingles:
     )
     homes = rare.where("indexed").groupBy("shingle").agg(F.min("doc_id").alias("home"))
     members = store(
-        look_up(rare, homes, ["shingle"])
+        look_up(rare, homes, ["shingle"], spread_by="doc_id")
         .groupBy("home", "doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.max("indexed").alias("indexed"))
     )
     sizes = members.groupBy("home").agg(
         F.count("*").alias("sets"), _tile_count(tile_shingles, F.lit(True)).alias("tiles")
     )
-    return look_up(members, sizes.where("sets > 1").drop("sets"), ["home"])
+    return look_up(members, sizes.where("sets > 1").drop("sets"), ["home"], spread_by="doc_id")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def _across_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """
     classes = members.groupBy("home", "label").count()
     largest = classes.groupBy("home").agg(F.max(F.struct("count", "label")).label.alias("largest"))
-    members = store(look_up(members, largest, ["home"]))
+    members = store(look_up(members, largest, ["home"], spread_by="doc_id"))
     stray = F.col("label") != F.col("largest")
     asked = F.explode(F.when(stray, F.lit([True, False])).otherwise(F.lit([True])))
     answering = members.where("indexed").withColumn("strays_ask", asked)
@@ -201,7 +202,7 @@ def _grids(
     row = F.when(asks, F.pmod(F.xxhash64("doc_id"), "height")).otherwise(F.col("along"))
     column = F.when(asks, F.col("along")).otherwise(F.pmod(F.xxhash64("doc_id"), "width"))
     return (
-        look_up(seats, shapes.dropna(), grid)
+        look_up(seats, shapes.dropna(), grid, spread_by="doc_id")
         .withColumn("along", along)
         .withColumns({"cell": F.xxhash64(*grid, row, column), "indexed": ~asks})
         .select("cell", "doc_id", "label", "asks", "indexed")
