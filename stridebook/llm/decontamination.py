@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebook.llm.distributing import Shared, annotate, store
+from stridebook.llm.distributing import Shared, annotate, store, text_bytes
 from stridebook.llm.suffix_automaton import SuffixAutomaton
 from stridebook.llm.words import LOWER_CASE_NO_PUNCTUATION, Words, split_words
 from stridebook.operators.frames import stack
@@ -63,8 +63,7 @@ def decontaminate(
     listed. An empty benchmark hits nothing. About ``shard_bytes`` of items are broadcast at a time.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    total = items.select(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    count = math.ceil(total / shard_bytes)
+    count = math.ceil(text_bytes(items) / shard_bytes)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     *earlier, last = (items.where(F.col("text").isNotNull() & (shard == n)) for n in range(count))
     share = Fraction(coverage).limit_denominator(10**6)

@@ -18,8 +18,8 @@ from stridebook.session import setting
 from stridebook.sinks.tables import materialize
 
 BLOCK_BYTES = 8 << 20
-# Below this, the cost of one more task outweighs its share of the work.
-_SMALLEST_BLOCK_BYTES = 256 << 10
+# Smaller tasks would each write a small file. They are worth that only to keep idle cores busy.
+_TASK_BYTES, _SMALLEST_TASK_BYTES = 48 << 20, 256 << 10
 
 
 class Shared:
@@ -69,6 +69,21 @@ def annotate(
     return rows.mapInArrow(annotated, StructType(kept.fields + added.fields))
 
 
+def text_bytes(rows: DataFrame) -> int:
+    """The size of all texts, with a little for each row; at least 1."""
+    return rows.select(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 1
+
+
+def task_count(spark: SparkSession, total_bytes: int) -> int:
+    """How many tasks should share so much text: whole waves, up to the shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(
+        cores * math.ceil(total_bytes / _TASK_BYTES / cores),
+        math.ceil(total_bytes / _SMALLEST_TASK_BYTES),
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+
+
 class Blocks:
     """Rows with a ``text``, dealt by hash into numbered blocks that each fit one task.
 
@@ -78,9 +93,8 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, identity: Sequence[str], block_bytes: int = BLOCK_BYTES):
-        total = rows.select(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-        available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = min(available, math.ceil(total / _SMALLEST_BLOCK_BYTES))
+        total = text_bytes(rows)
+        self._tasks = task_count(rows.sparkSession, total)
         self.count = self._tasks * math.ceil(total / block_bytes / self._tasks)
         block = F.pmod(F.xxhash64(*identity), F.lit(self.count)).cast("int")
         self.rows = self.deliver(rows.withColumn("block", block))

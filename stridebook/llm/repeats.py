@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stridebook.functions.values import clamp
 from stridebook.llm.anchors import Anchoring, shared_stretches
 from stridebook.llm.batches import bounds_of, flat_bytes, run_bounds, whole_groups
-from stridebook.llm.distributing import BLOCK_BYTES, annotate, store
+from stridebook.llm.distributing import BLOCK_BYTES, annotate, store, task_count, text_bytes
 from stridebook.llm.run_length_index import RunLengthIndex
 from stridebook.operators.frames import look_up, stack
 from stridebook.sinks.tables import release
@@ -113,7 +113,7 @@ def _in_cells(stretches: DataFrame, cell_bytes: int) -> DataFrame:
         .withColumn("share", F.explode(shares))
         .withColumn("cell", F.xxhash64(*_HOME, "share"))
         .drop("home_start", "shares", "share")
-        .repartition("cell")
+        .repartition(task_count(stretches.sparkSession, text_bytes(stretches)), "cell")
         .sortWithinPartitions("cell")
     )
 
