@@ -59,6 +59,11 @@ def annotate(
     As with ``withColumn``, a new column replaces a given one of the same name.
     """
     added = StructType.fromDDL(columns)
+    names = [*rows.drop(*added.names, *without).columns, *added.names]
+    # Spark cannot hand a column with a dot in its name to Python.
+    rows = rows.toDF(
+        *(own if own.isidentifier() else f"_odd{n}" for n, own in enumerate(rows.columns))
+    )
     kept = rows.drop(*added.names, *without).schema
 
     def annotated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +71,7 @@ def annotate(
             values = [*(chunk[name] for name in kept.names), *compute(chunk)]
             yield pa.record_batch(values, names=kept.names + added.names)
 
-    return rows.mapInArrow(annotated, StructType(kept.fields + added.fields))
+    return rows.mapInArrow(annotated, StructType(kept.fields + added.fields)).toDF(*names)
 
 
 def text_bytes(rows: DataFrame) -> int:

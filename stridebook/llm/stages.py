@@ -6,9 +6,10 @@ the labels and the benchmark. All but the last return the columns that they were
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridebook.functions.values import named
 from stridebook.llm.decontamination import decontaminate
 from stridebook.llm.distributing import freeing_shuffles
 from stridebook.llm.jaccard_join import similarity_classes
@@ -93,7 +94,7 @@ def run_stages(
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with all else in one column, where no operator's names can clash."""
-    rest = [_column(name) for name in docs.columns if name != "text"]
+    rest = [named(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
 
 
@@ -104,7 +105,3 @@ def _unwrapped(rows: DataFrame, docs: DataFrame, changed: str) -> DataFrame:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.expr(changed), counted).otherwise(columns["n_chars"])
     return rows.select(*(value.alias(name) for name, value in columns.items()))
-
-
-def _column(name: str) -> Column:
-    return F.col("`{}`".format(name.replace("`", "``")))

@@ -12,7 +12,7 @@ NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
 
 def write_folder(spark, folder, rows, toxic=(), items=()):
-    docs = frame(spark, rows, spans="mine", kept=1, is_toxic=True, rest=2.5)
+    docs = frame(spark, rows, spans="mine", kept=1, is_toxic=True, rest=2.5, **{"a.b": 0})
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(
         f"{folder}/documents.parquet"
     )

@@ -86,7 +86,8 @@ def test_very_long_texts_keep_what_they_repeat_of_themselves(spark):
 def test_empty_table_and_clashing_columns(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
     docs = frame(spark, numbered(["z" * 60] * 2), spans="mine", start=7, block="b", version=1)
-    later = remove_repeats(docs).where("doc_id = 1").first()
+    later = remove_repeats(docs.selectExpr("*", "5 AS `a.b`")).where("doc_id = 1").first()
+    assert later["a.b"] == 5
     assert (later.spans, later.start, later.block, later.version) == ([(0, 60)], 7, "b", 1)
 
 
