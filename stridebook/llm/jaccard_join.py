@@ -36,6 +36,8 @@ TILE_SHINGLES = 100_000
 
 _LINKS = "doc_id bigint, peer bigint"
 _LINKS_PER_BATCH = 50_000
+# A grid copies each set once per tile of the other side, so its tiles are this many times larger.
+_GRID_TILES = 5
 # A set weighs this much on top of its shingles, which bounds the number of sets in a tile.
 _SET_WEIGHT = 256
 
@@ -140,22 +142,36 @@ def _members(sets: DataFrame, firsts: DataFrame, least: Fraction, tile_shingles:
         "digest",
         "doc_id",
         "n_shingles",
+        F.size("shared").alias("n_shared"),
         F.slice("shared", 1, prefix_size(least)).alias("prefix"),
         prefix_size(2 * least / (1 + least)).alias("n_indexed"),
     ).join(firsts, ["digest", "doc_id"], "semi")
     rare = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "doc_id", "n_shingles", "shingle", F.expr("place < n_indexed").alias("indexed")
+        "doc_id",
+        "n_shingles",
+        "shingle",
+        F.expr("place < n_indexed").alias("indexed"),
+        F.expr("bigint(n_shared - place)").alias("most_overlap"),
     )
     homes = rare.where("indexed").groupBy("shingle").agg(F.min("doc_id").alias("home"))
     members = store(
         look_up(rare, homes, ["shingle"], spread_by="doc_id")
         .groupBy("home", "doc_id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.max("indexed").alias("indexed"))
+        .agg(*(F.max(name).alias(name) for name in ("n_shingles", "indexed", "most_overlap")))
     )
     sizes = members.groupBy("home").agg(
-        F.count("*").alias("sets"), _tile_count(tile_shingles, F.lit(True)).alias("tiles")
+        F.count("*").alias("sets"),
+        F.min(F.when(F.col("indexed"), F.col("n_shingles"))).alias("smallest"),
+        _tile_count(tile_shingles, F.lit(True)).alias("tiles"),
+    )
+    # Two sets need only meet at the home of their rarest common shingle. A set that has too few
+    # shingles from there on, even for the home's smallest set, has no partner there.
+    part, whole = (least / (1 + least)).as_integer_ratio()
+    return (
+        look_up(members, sizes.where("sets > 1"), ["home"], spread_by="doc_id")
+        .where(f"most_overlap * {whole} >= (n_shingles + smallest) * {part}")
+        .select("home", "doc_id", "n_shingles", "indexed", "tiles")
     )
-    return look_up(members, sizes.where("sets > 1").drop("sets"), ["home"], spread_by="doc_id")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -195,8 +211,8 @@ def _grids(
     )
     asks = F.col("asks")
     shapes = seats.groupBy(*grid).agg(
-        _tile_count(tile_shingles, asks).alias("height"),
-        _tile_count(tile_shingles, ~asks).alias("width"),
+        _tile_count(_GRID_TILES * tile_shingles, asks).alias("height"),
+        _tile_count(_GRID_TILES * tile_shingles, ~asks).alias("width"),
     )
     along = F.explode(F.sequence(F.lit(0), F.expr("IF(asks, width, height) - 1")))
     row = F.when(asks, F.pmod(F.xxhash64("doc_id"), "height")).otherwise(F.col("along"))

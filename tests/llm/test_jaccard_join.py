@@ -58,7 +58,7 @@ def test_links_that_only_a_search_across_tiles_can_find(spark, many_partitions):
     # Every word is common, so a few homes get all sets, and few pairs of them link.
     rng = random.Random(4)
     texts = [" ".join(rng.sample("abcdefghijklmnopqr", 9)) for _ in range(250)]
-    found = assert_as_defined(spark, numbered(texts), 1, 0.8, tile_shingles=3000)
+    found = assert_as_defined(spark, numbered(texts), 1, 0.8, tile_shingles=600)
     assert 100 < len(set(found.values())) < 240
 
 
@@ -71,7 +71,7 @@ def test_pairs_list_every_link_between_distinct_sets(spark):
     copies = [(n, first[own], 1.0) for n, own in sets if n != first[own]]
     near = list(brute_force.links([(n, own) for own, n in first.items()], 0.8))
 
-    found = similar_pairs(frame(spark, numbered(texts)), tile_shingles=5000).collect()
+    found = similar_pairs(frame(spark, numbered(texts)), tile_shingles=1000).collect()
     assert len(near) > 500 and in_any_order(found) == in_any_order(copies + near)
 
 
