@@ -1,9 +1,13 @@
 """Bringing equal byte strings of a corpus together, without shuffling one row per position.
 
-A window's *anchor* is the least hash among its grams, so equal windows have equal anchors. An
-anchor's *home* is the earliest passage that has it. A window can repeat only if another passage
-shares its anchor, and neighbouring windows of a repeat mostly share their home. So a repeat travels
-as one *stretch* of text to its home, and text that repeats nothing does not travel at all.
+A window's *anchor* is the hash of one of its grams, chosen by the window's bytes alone, so equal
+windows have equal anchors. An anchor's *home* is the earliest passage that has it. A window can
+repeat only if another passage shares its anchor, and neighbouring windows of a repeat mostly share
+their home. So a repeat travels as one *stretch* of text to its home, and text that repeats no gram
+does not travel at all.
+
+A gram should be most of its window. The larger a corpus, the more of its short phrases recur, and
+each that is an anchor sends a stretch on its way in vain.
 
 Blocks tell each other about an anchor once, however often they hold it, so no anchor is crowded.
 """
@@ -15,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stridebook.llm.batches import chunks, flat_bytes, run_bounds
+from stridebook.llm.batches import chunks, flat_bytes, owners, run_bounds
 from stridebook.llm.distributing import Blocks, opened, parcels
 from stridebook.llm.words import octets, scramble
 
@@ -38,6 +42,11 @@ class Anchoring(NamedTuple):
     gram: int
     seed: int
 
+    @classmethod
+    def sparse(cls, window: int) -> "Anchoring":
+        """Grams of three quarters of a window, which about ten windows of 50 bytes share."""
+        return cls(window, gram=max(1, window * 3 // 4), seed=0)
+
 
 def shared_stretches(passages: DataFrame, anchoring: Anchoring, block_bytes: int) -> DataFrame:
     """The maximal runs of windows that have one home and an anchor shared with another passage.
@@ -125,31 +134,53 @@ def _anchor_runs(block: pa.Table, anchoring: Anchoring) -> list[np.ndarray]:
     found, rows_before = [], 0
     for chunk in chunks(block.select(["text"]).to_batches(), _HASHED_BYTES):
         data, bounds = flat_bytes(chunk["text"])
-        anchors = _window_anchors(data, anchoring)
+        grams = _chosen_grams(data, anchoring)
         window_stops = bounds[1:] - anchoring.window + 1
-        is_edge = np.zeros(len(anchors) + 1, bool)
-        is_edge[1:-1] = anchors[1:] != anchors[:-1]
+        is_edge = np.zeros(len(grams) + 1, bool)
+        is_edge[1:-1] = grams[1:] != grams[:-1]
         is_edge[bounds[:-1]] = is_edge[window_stops] = True
         edges = np.flatnonzero(is_edge)
-        row = np.searchsorted(bounds, edges[:-1], "right") - 1
+        row = owners(np.searchsorted(edges[:-1], bounds))
         inside = edges[:-1] < window_stops[row]
         row, start, stop = row[inside], edges[:-1][inside], edges[1:][inside]
-        anchor = scramble(anchors[start]).view(np.int64)
-        found.append((anchor, rows_before + row, start - bounds[row], stop - bounds[row]))
+        anchor = _gram_hashes(data, grams[start], anchoring)
+        # In periodic text, neighbours choose different copies of one gram.
+        breaks = np.ones(len(row) + 1, bool)
+        breaks[1:-1] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+        anchor, row, start = (values[breaks[:-1]] for values in (anchor, row, start))
+        places = rows_before + row, start - bounds[row], stop[breaks[1:]] - bounds[row]
+        found.append((anchor, *(values.astype(np.int32) for values in places)))
         rows_before += len(chunk)
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
-def _window_anchors(data: np.ndarray, anchoring: Anchoring) -> np.ndarray:
-    """The anchor of the window at every position."""
-    window, gram, seed = anchoring
-    width, count = min(8, gram), len(data) - gram + 1
-    parts = scramble(scramble(octets(data, width) + np.uint64(seed)))
-    least = np.zeros(count, np.uint64)
-    for shift in (*range(0, gram - width, width), gram - width):
-        least = scramble(least + parts[shift : shift + count])
-    covered, grams = 1, window - gram + 1
-    while covered < grams:
-        step = min(covered, grams - covered)
+def _chosen_grams(data: np.ndarray, anchoring: Anchoring) -> np.ndarray:
+    """Where the gram starts that anchors the window at every position.
+
+    By mod-sampling (Groot Koerkamp and Pibiri, 2024): the place of the window's least few bytes,
+    modulo its number of grams. Neighbours agree on that for longer than on their least gram.
+    """
+    window, gram, _ = anchoring
+    places = np.arange(len(data), dtype=np.uint32)
+    width, grams, starts = min(8, gram), window - gram + 1, places[: len(data) - window + 1]
+    if grams == 1:
+        return starts
+    least = scramble(octets(data, width))
+    least <<= np.uint64(32)
+    least |= places
+    covered, candidates = 1, (window - width + 1) // grams * grams
+    while covered < candidates:
+        step = min(covered, candidates - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least
+    least_at = least[: len(starts)].astype(np.uint32)
+    return least_at - (least_at - starts) // grams * grams
+
+
+def _gram_hashes(data: np.ndarray, starts: np.ndarray, anchoring: Anchoring) -> np.ndarray:
+    """The hashes of the grams that start at these positions."""
+    _, gram, seed = anchoring
+    width, starts = min(8, gram), starts.astype(np.intp)
+    parts, hashes = octets(data, width), np.full(len(starts), seed, np.uint64)
+    for shift in (*range(0, gram - width, width), gram - width):
+        hashes = scramble(scramble(hashes + parts[shift:].take(starts)))
+    return hashes.view(np.int64)

@@ -72,7 +72,7 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
     """Byte ranges, which may overlap, that together cover all that is to be removed."""
     index_bytes = block_bytes // 8
     passages = _passages(docs, window, index_bytes // 4)
-    anchoring, spans = Anchoring(window, gram=max(1, window // 2 - 1), seed=0), []
+    anchoring, spans = Anchoring.sparse(window), []
     while True:
         stretches = store(shared_stretches(passages, anchoring, block_bytes))
         match = partial(_match, window=window, index_bytes=index_bytes)
@@ -83,6 +83,8 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
         if passages.isEmpty():
             return stack(spans)
         anchoring = Anchoring(window, gram=window, seed=anchoring.seed + 1)
+        # Every window now has an anchor of its own, so less text fills a block.
+        block_bytes = 2 * index_bytes
 
 
 def _passages(docs: DataFrame, window: int, windows_each: int) -> DataFrame:
