@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import numpy as np
@@ -20,6 +20,8 @@ from stridebook.sinks.tables import materialize
 BLOCK_BYTES = 8 << 20
 # Smaller tasks would each write a small file. They are worth that only to keep idle cores busy.
 _TASK_BYTES, _SMALLEST_TASK_BYTES = 48 << 20, 256 << 10
+# A worker needs a few seconds at most for ``BLOCK_BYTES``.
+_STALL_SECONDS = 60
 
 
 class Shared:
@@ -41,6 +43,24 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+@contextmanager
+def retrying_stalls(spark: SparkSession, block_bytes: int) -> Iterator[None]:
+    """For steps that work block by block: fail a task whose Python worker has fallen silent.
+
+    Spark then runs it again, as often as ``spark.task.maxFailures`` allows. By default it would
+    wait for ever, and one such task among thousands would hold up the whole job. A session whose
+    input comes from slower Python code can set a timeout of its own.
+    """
+    timeout = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+    own = spark.conf.get(timeout)
+    usual = _STALL_SECONDS * math.ceil(block_bytes / BLOCK_BYTES)
+    with (
+        setting(spark, timeout, usual if own in ("0", "0s", "0ms") else own),
+        setting(spark, "spark.sql.execution.pyspark.udf.killOnIdleTimeout", "true"),
+    ):
+        yield
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Materialize rows in the shared folder, and let go of the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebook.llm.batches import elements, run_bounds, whole_groups
-from stridebook.llm.distributing import BLOCK_BYTES, store
+from stridebook.llm.distributing import BLOCK_BYTES, retrying_stalls, store
 from stridebook.llm.divide_skip import InvertedLists
 from stridebook.llm.shingles import ranked_sets
 from stridebook.operators.components import connected_components
@@ -60,7 +60,7 @@ def similarity_classes(
     and do not affect the result.
     """
     least = _as_fraction(threshold)
-    sets = store(ranked_sets(docs, shingle_words, least, block_bytes))
+    sets = _stored_sets(docs, shingle_words, least, block_bytes)
     linkable, firsts, copies = _equal_sets(sets)
     members = store(_members(linkable, firsts, least, tile_shingles))
     connect = partial(_spanning_links, least=least)
@@ -90,9 +90,7 @@ def similar_pairs(
     need.
     """
     least = _as_fraction(threshold)
-    linkable, firsts, copies = _equal_sets(
-        store(ranked_sets(docs, shingle_words, least, block_bytes))
-    )
+    linkable, firsts, copies = _equal_sets(_stored_sets(docs, shingle_words, least, block_bytes))
     members = _labelled(store(_members(linkable, firsts, least, tile_shingles)), [])
     cells = _grids(members, members.where("indexed"), ["home"], tile_shingles)
     links = _search(linkable, cells, partial(_all_links, least=least), f"{_LINKS}, jaccard double")
@@ -108,6 +106,11 @@ def _as_fraction(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def _stored_sets(docs: DataFrame, words: int, least: Fraction, block_bytes: int) -> DataFrame:
+    with retrying_stalls(docs.sparkSession, block_bytes):
+        return store(ranked_sets(docs, words, least, block_bytes))
+
+
 def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sets that could link, the first of each kind, and the links from the others to those."""
     linkable = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")

@@ -19,7 +19,8 @@ class RunLengthIndex:
     """The runs of the transform of some texts, with the suffix array sampled at their two ends.
 
     Runs are kept in order of symbol, then row. That is also the order of the rows that they map
-    to, so one binary search finds a row's run and takes the step backwards through the text.
+    to, so a step backwards through the text shifts all rows of a run alike. Only a step whose
+    symbol is not that of its row's run needs a binary search.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
@@ -30,11 +31,15 @@ class RunLengthIndex:
         by_symbol = np.argsort(transform[edges[:-1]], kind="stable")
         heads, self._lengths = edges[:-1][by_symbol], np.diff(edges)[by_symbol]
         # A last run of an impossible symbol gives every real run one that follows it.
-        self._symbols = np.append(transform[heads], 1 << _SYMBOL_BITS)
-        self._keys = self._symbols * len(self._text) + np.append(heads, 0)
+        self._symbols = np.append(transform[heads], np.int16(1 << _SYMBOL_BITS))
+        self._keys = self._symbols * np.int64(len(self._text)) + np.append(heads, 0)
         self._targets = bounds_of(self._lengths)
         self._head_samples = np.append(suffixes[heads], 0)
         self._tail_samples = suffixes[heads + self._lengths - 1]
+        self._shifts = self._targets[:-1] - heads
+        numbers = np.empty(len(heads), np.int32)
+        numbers[by_symbol] = np.arange(len(heads))
+        self._run_of_row = np.repeat(numbers, np.diff(edges))
 
     @property
     def runs(self) -> int:
@@ -47,30 +52,29 @@ class RunLengthIndex:
         Counting ends at ``enough``. That lets a long query be read as several overlapping lanes.
         """
         query = _symbols(data, bounds, _QUERY_END)
-        query_ahead = _lookahead(query, enough, _QUERY_END)
+        query_ahead = _lookahead(query, enough + 1, _QUERY_END)
         text_ahead = _lookahead(self._text, enough, _TERMINATOR)
 
-        def agreement(runs: np.ndarray, samples: np.ndarray, places: np.ndarray) -> np.ndarray:
-            differs = text_ahead[samples[runs]] != query_ahead[places + 1]
+        def agreement(runs: np.ndarray, samples: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            differs = text_ahead[samples[runs]] != wanted[:, 1:]
             differs[:, -1] = True
-            return np.where(self._symbols[runs] == query[places], differs.argmax(axis=1) + 1, 0)
+            return np.where(self._symbols[runs] == wanted[:, 0], differs.argmax(axis=1) + 1, 0)
 
         stops, sizes = _lanes(bounds, enough)
         found, size = np.zeros(len(query), np.int32), np.int64(len(self._text))
-        row, length = np.zeros_like(stops), np.zeros_like(stops)
-        for step in range(1, sizes.max(initial=0) + 1):
-            live = np.count_nonzero(sizes >= step)
-            at = stops[:live] - step
-            key = query[at] * size + row[:live]
-            run = np.searchsorted(self._keys, key, "right") - 1
-            into = key - self._keys[run]
-            row, length = self._targets[run] + into, length[:live] + 1
-            missed = np.flatnonzero(into >= self._lengths[run])
+        row, length = np.zeros_like(stops), np.zeros(len(stops), np.int32)
+        still_live = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
+        for step, live in enumerate(still_live.tolist(), 1):
+            at, before = stops[:live] - step, row[:live]
+            symbol, run = query.take(at), self._run_of_row.take(before)
+            row, length = before + self._shifts.take(run), length[:live] + 1
+            missed = np.flatnonzero(self._symbols.take(run) != symbol)
             if missed.size:
                 # The best match that this symbol extends is at the nearest run end above or below.
-                above, places = run[missed], at[missed]
-                up = agreement(above, self._tail_samples, places)
-                down = agreement(above + 1, self._head_samples, places)
+                above = np.searchsorted(self._keys, symbol[missed] * size + before[missed]) - 1
+                wanted = query_ahead[at[missed]]
+                up = agreement(above, self._tail_samples, wanted)
+                down = agreement(above + 1, self._head_samples, wanted)
                 row[missed] = self._targets[above + 1] - (up >= down)
                 length[missed] = np.maximum(up, down)
             found[at] = length

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stridebook.llm import distributing, repeats
 from stridebook.llm.batches import flat_bytes
 from stridebook.llm.jobs import read_table, repeat_report
 from stridebook.llm.repeats import kept_text, remove_repeats
@@ -99,6 +101,32 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
     }
 
 
+def test_only_whole_characters_are_kept(spark):
+    # Deliberately corrupted text, made up for the test from the bytes at UTF-8's boundaries.
+    rng, edges = random.Random(3), bytes.fromhex("00617f808f909fa0bdbfc0c2dfe0e1edeff0f1f4f5ff")
+    broken = [bytes(rng.choices(edges, k=12)) for _ in range(3000)] + [b"\xef\xbf\xbd\xbd"]
+    cleaned = spark.createDataFrame(list(enumerate(broken)), "doc_id long, kept binary")
+    expected = [text.decode(errors="ignore") for text in broken]
+    assert dict(pairs(kept_text(cleaned))) == dict(enumerate(expected))
+
+
+def test_texts_are_cut_without_a_trip_through_python(spark, capsys):
+    kept_text(remove_repeats(frame(spark, numbered(["z" * 60] * 2)))).explain()
+    plan = capsys.readouterr().out
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_a_silent_worker_fails_its_task_instead_of_holding_up_the_job(spark, monkeypatch):
+    def stall(batches, **_):
+        time.sleep(40)
+        yield from ()
+
+    monkeypatch.setattr(distributing, "_STALL_SECONDS", 5)
+    monkeypatch.setattr(repeats, "_match", stall)
+    with pytest.raises(Exception, match="idle timeout|worker exited unexpectedly"):
+        remove_repeats(frame(spark, numbered(["z" * 60] * 2)))
+
+
 def test_report_on_the_sample_corpus(spark, season):
     expected = brute_force.repeats_removed(pairs(read_table(spark, season, "documents")), 50)
     assert in_any_order(repeat_report(spark, season).collect()) == in_any_order(
