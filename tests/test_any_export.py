@@ -15,6 +15,7 @@ from stridebook.plans.ingest.records import archive_scan, weight_records
 from stridebook.plans.ingest.unload import archive_table_unload, read_unloaded
 from stridebook.plans.log.report import daily_report, season_end_report
 from stridebook.plans.sheets.update import sheet_update
+from stridebook.sources import drive
 from stridebook.sources.export_db import MEMBER, UnreadableExport, open_export, table_names
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, query
@@ -165,3 +166,24 @@ def test_named_tables_come_back_with_their_own_columns(spark, tmp_path):
     assert_same_rows(missing, [(2, name) for name in names])
     assert [row["status"] for row in read_rows(tmp_path / "quarantine")] == ["bad_zip"]
     assert_same_rows(archive_scan(spark, data_dir, table="keyed"), [(1, 1, "z", 1), (1, 2, "a", 2)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_exports_are_chosen_without_sorting_their_bytes(
+    spark, tmp_path, monkeypatch, capsys, broadcast_rows
+):
+    monkeypatch.setattr(drive, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    files = [
+        drive_file("z", b"older", modified="2025-02-01"),
+        drive_file("a", b"tied"),
+        drive_file("b", b"newest"),
+        drive_file("c", b"undated", athlete_id=2) | {"modified_time": None},
+    ]
+    chosen = drive.current_exports(spark, write_tables(tmp_path, drive_files=files))
+    chosen.explain("formatted")
+    sorts = [node for node in capsys.readouterr().out.split("\n\n") if ") Sort" in node]
+    assert sorts and not any("file_bytes" in node for node in sorts)
+    assert sorted(row.file_bytes for row in chosen.collect()) == [b"newest", b"undated"]
+
+    listed_twice = drive.current_exports(spark, write_tables(tmp_path, drive_files=files))
+    assert sorted(row.file_bytes for row in listed_twice.collect()) == [b"newest", b"undated"]
