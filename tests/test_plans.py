@@ -5,12 +5,14 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
+from stridebook.models.span_kinds import span_kind_classifier
 from stridebook.operators.frames import look_up
 from stridebook.operators.running import BLOCK, in_blocks
 from stridebook.plans.ingest.history import versions
 from stridebook.plans.log.health import health_daily_stats
 from stridebook.plans.log.stages import log_since
 from stridebook.session import setting
+from stridebook.sinks import tables
 from stridebook.sources.drive import current_exports
 from tests.support.compare import assert_same_rows
 
@@ -87,6 +89,22 @@ def test_older_exports_are_dropped_before_their_bytes_are_shuffled(spark, season
     assert "row_number(), 1, Partial" in plan
 
 
+def test_the_measurements_of_all_spans_are_shuffled_once(spark, season, plan_of, monkeypatch):
+    write, shuffled = tables.overwrite_table, []
+
+    def watched(rows, *place):
+        nodes = plan_of(rows, "formatted").split("\n\n")
+        moves = [n for n in nodes if ") Exchange" in n and "row_id" in n and "distance" in n]
+        stored = write(rows, *place)
+        shuffled.append(len(moves) * stored.count())
+        return stored
+
+    monkeypatch.setattr(tables, "overwrite_table", watched)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        spans = span_kind_classifier(spark, season, max_examples=200).count()
+    assert spans <= sum(shuffled) < spans + 400
+
+
 def test_blocks_stay_even_when_most_rows_share_athlete_and_time(spark, many_partitions):
     rows = spark.range(80_000).selectExpr("if(id % 4 = 0, id, 0) AS athlete", "0 AS time", "id")
     sizes = in_blocks(rows, rows.columns).groupBy(BLOCK).count()
