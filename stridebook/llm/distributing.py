@@ -43,6 +43,14 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
+def batches_of(spark: SparkSession, size: int) -> AbstractContextManager:
+    """A block in which rows reach Python about ``size`` bytes at a time.
+
+    Outside the JVM's heap, a task holds several copies of a batch, which Spark lets grow to 64 MB.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 @contextmanager
 def retrying_stalls(spark: SparkSession, block_bytes: int) -> Iterator[None]:
     """For steps that work block by block: fail a task whose Python worker has fallen silent.

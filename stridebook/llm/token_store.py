@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridebook.llm.batches import chunks, lists
-from stridebook.llm.distributing import Shared
+from stridebook.llm.distributing import Shared, batches_of, retrying_stalls
 from stridebook.llm.tokens import ENCODER_CHUNK_BYTES, Encoder
 
 _TOKENS = "shard int, doc_id bigint, shard_start bigint, shard_stop bigint, ids array<int>"
@@ -67,15 +67,15 @@ def write_token_store(
         "parquet.enable.dictionary": "false",
         **_ENCODINGS[encoding],
     }
-    (
+    tokens = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(encode_shard, _TOKENS)
-        .write.options(**layout)
-        .parquet(f"{path}/tokens")
     )
+    with batches_of(spark, ENCODER_CHUNK_BYTES), retrying_stalls(spark, ENCODER_CHUNK_BYTES):
+        tokens.write.options(**layout).parquet(f"{path}/tokens")
     _describe_shards(_stored_tokens(spark, path)).write.parquet(f"{path}/shards")
 
 

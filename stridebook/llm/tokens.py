@@ -45,6 +45,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of the texts. Null counts as empty."""
         ids, bounds = self._by_word(texts) if self._ignores_spacing else self._by_text(texts)
+        # The known words are copied as they grow, and Arrow would hold on to the old copies' room.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def _ids(self, text: str) -> list[int]:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 # Null, empty, blank, non-ASCII, and letters that only Unicode lower-casing would turn into ASCII.
@@ -16,6 +17,24 @@ def frame(spark, rows, **extra):
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
+def large_task(spark):
+    """300 texts of 100,000 bytes, under one id and in one partition."""
+    return spark.range(300, numPartitions=1).selectExpr(
+        "id DIV 300 AS doc_id", "rpad(id, 100000, ' word') AS text"
+    )
+
+
+def batch_gauge():
+    """An encoder whose one id for a text is the size of the batch that brought it."""
+
+    class Gauge:
+        def encode(self, texts):
+            sizes = np.full(len(texts), texts.get_total_buffer_size(), np.int32)
+            return sizes, np.arange(len(texts) + 1)
+
+    return Gauge()
+
+
 def numbered(texts, first=0):
     return list(enumerate(texts, first))
 

@@ -13,7 +13,7 @@ from stridebook.llm.jobs import read_table, token_export
 from stridebook.llm.token_store import read_token_range, read_token_store, write_token_store
 from stridebook.llm.tokens import Encoder
 from tests.llm.brute_force import crc32, token_ids, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, frame, numbered, pairs, prose
+from tests.llm.corpora import ODD_TEXTS, batch_gauge, frame, large_task, numbered, pairs, prose
 
 # Parts whose tokens could depend on their neighbours.
 TRICKY = [*"aΣe'sé1.! \n\x1c\x85\u00a0\u0301\u2003", "'ll", "<|endoftext|>", "<|startoftext|>"]
@@ -76,6 +76,12 @@ def test_round_trip_and_layout(spark, many_partitions, encoder, tmp_path, encodi
         assert [token for part in parts for token in part.ids] == stream[start:stop]
 
 
+def test_a_large_shard_reaches_the_encoder_in_small_batches(spark, tmp_path):
+    write_token_store(large_task(spark), str(tmp_path), batch_gauge())
+    sizes = [row.ids[0] for row in read_token_store(spark, str(tmp_path)).collect()]
+    assert len(sizes) == 300 and max(sizes) < 8_000_000
+
+
 def test_empty_store_is_readable_and_is_not_replaced(spark, encoder, tmp_path):
     write_token_store(frame(spark, []), str(tmp_path), encoder)
     assert read_token_store(spark, str(tmp_path)).collect() == []
