@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebook.llm.batches import bounds_of, chunks, lists, owners, ranges
-from stridebook.llm.distributing import Shared, store
+from stridebook.llm.distributing import Shared, batches_of, store
 from stridebook.llm.tokens import ENCODER_CHUNK_BYTES, Encoder, checksums
 
 CAPACITY = 4096
@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, *, group_size: int = 50_00
     are placed one by one. All other columns are kept, except those that the new ones replace.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    numbered = store(pieces.withColumn(_KEY, F.monotonically_increasing_id()))
+    with batches_of(pieces.sparkSession, ENCODER_CHUNK_BYTES):
+        numbered = store(pieces.withColumn(_KEY, F.monotonically_increasing_id()))
     groups = max(1, math.ceil(numbered.count() / group_size))
 
     def place(rows: pa.Table) -> pa.Table:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from stridebook.functions.values import named
 from stridebook.llm.decontamination import decontaminate
-from stridebook.llm.distributing import freeing_shuffles
+from stridebook.llm.distributing import freeing_shuffles, retrying_stalls
 from stridebook.llm.jaccard_join import similarity_classes
 from stridebook.llm.jobs import learn_toxicity, read_table
 from stridebook.llm.packing import cut_pieces, pack
 from stridebook.llm.repeats import kept_text, remove_repeats
-from stridebook.llm.tokens import Encoder
+from stridebook.llm.tokens import ENCODER_CHUNK_BYTES, Encoder
 from stridebook.llm.toxicity import score_toxicity
 from stridebook.sinks.folders import ScratchFolder, scratch_scope
 from stridebook.sinks.tables import is_finished, write_finished
@@ -67,7 +67,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A null or empty text is one piece that holds just the end id.
     """
-    return pack(cut_pieces(docs, Encoder()))
+    with retrying_stalls(spark, ENCODER_CHUNK_BYTES):
+        return pack(cut_pieces(docs, Encoder()))
 
 
 def run_stages(

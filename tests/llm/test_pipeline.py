@@ -3,10 +3,11 @@ import random
 import pytest
 
 import corpus_pipeline
+from stridebook.llm import stages
 from stridebook.llm.jobs import read_table
 from stridebook.llm.stages import run_stages
 from tests.llm.brute_force import token_ids
-from tests.llm.corpora import edited, frame, numbered, pairs, prose
+from tests.llm.corpora import batch_gauge, edited, frame, large_task, numbered, pairs, prose
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -86,3 +87,9 @@ def test_a_second_run_resumes_after_the_last_finished_stage(spark, tmp_path):
         run_stages(spark, data_dir, stages, output)
     assert run_stages(spark, data_dir, stages, output).count() == 2
     assert calls == ["first", "second", "second"]
+
+
+def test_packing_encodes_a_large_partition_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(stages, "Encoder", batch_gauge)
+    sizes = [row.ids[0] for row in stages.pack_sequences(spark, large_task(spark), "").collect()]
+    assert len(sizes) == 300 and max(sizes) < 8_000_000
