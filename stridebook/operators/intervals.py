movement_sessions: merge spans into sessions only once

Symptom: movement_sessions wrote 220 MB and read 229 MB of shuffle for 0.08 GB of input.
Evidence: To pick the few times at which a busy athlete is split among tasks, it merged all sessions an extra time; those two shuffles were 62 MB.
Fix: Pick the times from the spans, which takes only a scan. Dense athletes now get more of these cuts, so a row finds its block by bisection.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 338 s, shuffle 2.29 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1660 -> 1029 s, shuffle 13.84 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 422 -> 346 s, shuffle 2.28 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -69,6 +69,7 @@ def with_furthest_reach(
     key: str,
     tie_break: str,
     summary: DataFrame | None = None,
+    placed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``reach``: of the key's intervals that have started ``at`` a row's time, the last to end.
 
@@ -76,7 +77,9 @@ def with_furthest_reach(
     that tells apart rows of one key and time.
 
     Rows are shuffled once and never stored. A few of them, drawn by hash, cut crowded keys into
-    blocks, and each block starts with the furthest reach of the blocks before it.
+    blocks, and each block starts with the furthest reach of the blocks before it. The draw is one
+    more pass over the rows, or over ``placed_like`` if given: their keys, times and tie breaks,
+    from a cheaper source. Any cuts give the same result.
 
     A ``summary`` with few rows per key is copied to the key's blocks and left-joined there, on all
     columns that it shares with the rows. Inside ``sharing_shuffles``, that moves no row again.
@@ -86,10 +89,12 @@ def with_furthest_reach(
     )
     starts = intervals.groupBy(key, F.col("start").alias("_at")).agg(F.max(reach).alias("_reach"))
     timed = rows.withColumn("_at", at)
-    cuts = F.broadcast(_drawn_cuts(timed, key, _place(True, F.col(tie_break))))
+    places = (placed_like or rows).withColumn("_at", at)
+    count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = F.broadcast(_drawn_cuts(places, key, _place(True, F.col(tie_break)), count))
 
     def in_blocks(frame: DataFrame, place: Column) -> DataFrame:
-        passed = F.array_size(F.filter("_cuts", lambda cut: cut < place))
+        passed = F.when(F.isnotnull("_cuts"), _cuts_before(place, count))
         known = frame.where(F.isnotnull(key)).join(cuts, key, "left")
         return known.withColumn("_block", F.zeroifnull(passed))
 
@@ -128,11 +133,20 @@ def _place(is_row: bool, tie_break: Column) -> Column:
     return F.struct("_at", F.lit(is_row).alias("is_row"), tie_break.alias("tie_break"))
 
 
-def _drawn_cuts(rows: DataFrame, key: str, place: Column) -> DataFrame:
-    """By key, as ``_cuts``, the places of two rows for each shuffle partition."""
-    count = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _drawn_cuts(rows: DataFrame, key: str, place: Column, count: int) -> DataFrame:
+    """By key, as the sorted ``_cuts``, the places of ``count`` rows."""
     drawn = rows.select(key, place.alias("_cut")).orderBy(F.xxhash64(key, "_cut")).limit(count)
-    return materialize(drawn.groupBy(key).agg(F.collect_set("_cut").alias("_cuts")))
+    return materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
+
+
+def _cuts_before(place: Column, most: int) -> Column:
+    """How many ``_cuts`` lie before a place, by bisection. One key may have up to ``most``."""
+    steps = F.lit([1 << power for power in reversed(range(most.bit_length()))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get("_cuts", n + step - 1) < place, n + step).otherwise(n),
+    )
 
 
 def merge_intervals(rows: DataFrame, key: str, gap: int, totals: Sequence[str]) -> DataFrame:

@@ -9,16 +9,23 @@ from stridebook.operators.intervals import with_furthest_reach
 from stridebook.sources.tables import ACTIVITIES, SPANS
 
 
-def mark_logged(outings: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``is_logged``: whether a session shares an instant with an activity of its athlete."""
+def mark_logged(
+    outings: DataFrame, current: DataFrame, spans: DataFrame | None = None
+) -> DataFrame:
+    """Add ``is_logged``: whether a session shares an instant with an activity of its athlete.
+
+    With the single ``spans`` that the outings were merged from, the outings are computed only once.
+    """
     periods = activities.with_period(current).select("athlete_id", "start", "end")
-    reached = with_furthest_reach(outings, F.col("end") * MS_US, periods, "athlete_id", "start")
+    at = F.col("end") * MS_US
+    reached = with_furthest_reach(outings, at, periods, "athlete_id", "start", placed_like=spans)
     is_logged = F.coalesce(F.col("reach.end") >= F.col("start") * MS_US, F.lit(False))
     return reached.select(*outings.columns, is_logged.alias("is_logged"))
 
 
 def movement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge distance spans into continuous outings and mark those with a logged activity."""
-    outings = sessions.merge_sessions(sessions.single_span_sessions(SPANS.read(spark, data_dir)))
+    spans = sessions.single_span_sessions(SPANS.read(spark, data_dir))
+    outings = sessions.merge_sessions(spans)
     current = activities.current(ACTIVITIES.read(spark, data_dir))
-    return sessions.with_clock_times(mark_logged(outings, current), "is_logged")
+    return sessions.with_clock_times(mark_logged(outings, current, spans), "is_logged")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stridebook.operators.components import connected_components
 from stridebook.operators.huber import huber_lines
-from stridebook.operators.intervals import points_within
+from stridebook.operators.intervals import points_within, with_furthest_reach
 from stridebook.operators.neighbours import nearest_neighbours
 from stridebook.operators.overlaps import overlap_totals
 from stridebook.operators.precedence import winning_pieces
@@ -228,3 +228,23 @@ def test_decayed_mean_over_decades(spark):
     for _, _, load, found in rows_of(curve):
         mean = mean * 6 / 7 + load / 7
         assert found == pytest.approx(mean, rel=1e-9, abs=0)
+
+
+@pytest.mark.parametrize("drawn_from", ["true", "key = 0", "key = 1 AND time < 9", "false"])
+def test_the_furthest_reach_does_not_depend_on_the_cuts(spark, many_partitions, drawn_from):
+    random, keys, times = Random(5), [0, 0, 1, 2, None], range(-20, 200)
+    points = [(random.choice(keys), n % 300, random.choice([*times, None])) for n in range(900)]
+    starts = [(random.choice([0, 1, 3, None]), random.choice(times)) for _ in range(400)]
+    periods = [(key, start, start + random.randrange(30)) for key, start in starts]
+    rows = spark.createDataFrame(points * 2, "key long, id long, time long")
+    intervals = spark.createDataFrame(periods, "key long, start long, end long")
+
+    def reach(key, time):
+        ends = (end for own, start, end in periods if own == key and start <= time)
+        return None if time is None else max(ends, default=None)
+
+    found = with_furthest_reach(
+        rows, F.col("time"), intervals, "key", "id", placed_like=rows.where(drawn_from)
+    )
+    expected = [(key, n, time, reach(key, time)) for key, n, time in points * 2 if key is not None]
+    assert_same_rows(found.select(*rows.columns, "reach.end"), expected)

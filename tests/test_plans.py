@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stridebook.models.span_kinds import span_kind_classifier
 from stridebook.operators.frames import look_up
 from stridebook.operators.running import BLOCK, in_blocks
+from stridebook.plans.analysis.outings import movement_sessions
 from stridebook.plans.ingest.history import versions
 from stridebook.plans.log.health import health_daily_stats
 from stridebook.plans.log.stages import log_since
@@ -105,6 +106,18 @@ def test_the_measurements_of_all_spans_are_shuffled_once(spark, season, plan_of,
     assert spans <= sum(shuffled) < spans + 400
 
 
+def test_spans_are_merged_into_sessions_once(spark, season, plan_of, monkeypatch):
+    write, plans = tables.overwrite_table, []
+
+    def watched(rows, *place):
+        plans.append(plan_of(rows))
+        return write(rows, *place)
+
+    monkeypatch.setattr(tables, "overwrite_table", watched)
+    plans.append(plan_of(movement_sessions(spark, season)))
+    assert sum("_opens" in plan for plan in plans) == 1
+
+
 def test_blocks_stay_even_when_most_rows_share_athlete_and_time(spark, many_partitions):
     rows = spark.range(80_000).selectExpr("if(id % 4 = 0, id, 0) AS athlete", "0 AS time", "id")
     sizes = in_blocks(rows, rows.columns).groupBy(BLOCK).count()
