movement_sessions: stop shuffling each session's end twice

Symptom: Matching sessions to logged activities shuffled 43 MB for 0.08 GB of input.
Evidence: Every session carried its end a second time, in microseconds, only to be sorted by it.
Fix: Work out the sort time from the row's own columns after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 338 s, shuffle 2.29 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1660 -> 1029 s, shuffle 13.84 -> 9.27 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 422 -> 346 s, shuffle 2.28 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -111,7 +111,13 @@ def with_furthest_reach(
         .orderBy("_at", F.isnull("_reach"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    swept = stack([timed, starts, carried]).withColumn("_furthest", F.max("_reach").over(so_far))
+    # A row's time follows from its other columns, so it is worked out again instead of shuffled.
+    swept = (
+        stack([timed.drop("_at"), starts, carried])
+        .repartition(key, "_block")
+        .withColumn("_at", F.when(F.isnull("_reach"), at).otherwise(F.col("_at")))
+        .withColumn("_furthest", F.max("_reach").over(so_far))
+    )
     reached = swept.where("_reach IS NULL").select(
         *rows.columns, F.col("_furthest").alias("reach"), "_block"
     )

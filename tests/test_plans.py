@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridebook.models.span_kinds import span_kind_classifier
 from stridebook.operators.frames import look_up
+from stridebook.operators.intervals import with_furthest_reach
 from stridebook.operators.running import BLOCK, in_blocks
 from stridebook.plans.analysis.outings import movement_sessions
 from stridebook.plans.ingest.history import versions
@@ -118,6 +119,15 @@ def test_spans_are_merged_into_sessions_once(spark, season, plan_of, monkeypatch
     assert sum("_opens" in plan for plan in plans) == 1
 
 
+def test_the_time_of_a_swept_row_is_derived_after_its_one_shuffle(spark, plan_of):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id")
+    intervals = rows.selectExpr("key", "id AS start", "id + 5 AS end")
+    plan = plan_of(with_furthest_reach(rows, F.col("id") * 1000, intervals, "key", "id"))
+    after_the_shuffle, _, before = plan.partition("Exchange")
+    assert "* 1000" in after_the_shuffle
+    assert "Exchange" not in before.partition("Union")[0]
+
+
 def test_blocks_stay_even_when_most_rows_share_athlete_and_time(spark, many_partitions):
     rows = spark.range(80_000).selectExpr("if(id % 4 = 0, id, 0) AS athlete", "0 AS time", "id")
     sizes = in_blocks(rows, rows.columns).groupBy(BLOCK).count()
