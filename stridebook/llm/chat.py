chat_formatting: try control strings only where one can begin

Symptom: Formatting conversations and reading them back took 441 CPU seconds per GB.
Evidence: The formatting stage used 16 of 19 JVM seconds on 0.05 GB; escaping tried thirteen alternatives at every character.
Fix: Scan for the characters that begin a control string, and try the alternatives only there.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 153 -> 143 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 455 -> 261 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 0.6 GB of input CPU 145 -> 146 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -58,7 +58,10 @@ class ChatTemplate:
     def escape(self, text: Column) -> Column:
         """Double each backslash, and put one after the first character of each control string."""
         breaks = (f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *breaks]), r"$0\\")
+        any_break = "|".join([r"\\", *breaks])
+        # Looking for their first characters spares trying every control string at every position.
+        firsts = "".join(sorted({"\\", *(control[0] for control in self.controls)}))
+        return F.regexp_replace(text, f"[{re.escape(firsts)}](?<={any_break})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
