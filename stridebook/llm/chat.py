chat_formatting: search once for the end of each turn

Symptom: Formatting conversations and reading them back still took 304 CPU seconds per GB.
Evidence: The stage that parses used 9 of 12 JVM seconds on 0.05 GB; it searched every turn twice, trying the closing marker at each character.
Fix: Pass over text that cannot begin the closing marker, then cut the markers off by position instead of searching again.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 153 -> 143 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 455 -> 261 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 0.6 GB of input CPU 145 -> 146 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -69,32 +69,38 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """Read the turns, each with ``role`` and ``text``, back from formatted text."""
-        forms = {
-            role.name: f"{re.escape(role.opening)}(.*?){re.escape(role.closing)}"
-            for role in self.roles
-        }
-        stranger = "(.*?)".join(map(re.escape, self.stranger))
+        forms = [re.escape(role.opening) + _up_to(role.closing) for role in self.roles]
+        stranger = re.escape(self.stranger[0]) + "".join(map(_up_to, self.stranger[1:]))
 
         def read(turn: Column) -> Column:
-            def part(form: str, group: int) -> Column:
-                return self.unescape(F.regexp_extract(turn, f"(?s){form}", group))
+            def text_of(role: Role) -> Column:
+                size = F.length(turn) - len(role.opening + role.closing)
+                text = self.unescape(F.substring(turn, len(role.opening) + 1, size))
+                return F.when(turn.endswith(role.closing), text).otherwise("")
+
+            def part(group: int) -> Column:
+                return self.unescape(F.regexp_extract(turn, f"(?s){stranger}", group))
 
             declared = (
                 F.when(
                     turn.startswith(role.opening),
-                    F.struct(
-                        F.lit(role.name).alias("role"), part(forms[role.name], 1).alias("text")
-                    ),
+                    F.struct(F.lit(role.name).alias("role"), text_of(role).alias("text")),
                 )
                 for role in self.roles
             )
-            other = F.struct(part(stranger, 1).alias("role"), part(stranger, 2).alias("text"))
+            other = F.struct(part(1).alias("role"), part(2).alias("text"))
             return F.coalesce(*declared, other)
 
-        any_turn = "(?s)" + "|".join([*forms.values(), stranger])
+        any_turn = "(?s)" + "|".join([*forms, stranger])
         return F.transform(F.regexp_extract_all(formatted, F.lit(any_turn), 0), read)
 
 
+def _up_to(marker: str) -> str:
+    """Like the pattern ``(.*?)marker``, but it passes over text that cannot begin the marker."""
+    end = re.escape(marker)
+    return f"((?:[^{re.escape(marker[0])}]+|(?!{end}).)*+){end}"
+
+
 INSTRUCTION_TEMPLATE = ChatTemplate(
     roles=(
         Role("system", "<<SYS>>\n", "\n<</SYS>>\n", follows=(START,)),
