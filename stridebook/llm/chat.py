chat_formatting: skip escaping for texts that need none

Symptom: Formatting conversations and reading them back took 220 CPU seconds per GB.
Evidence: The formatting stage used 6 of 8 JVM seconds on 0.05 GB; escaping and unescaping decoded and rebuilt every text, even one with nothing to change.
Fix: Run those patterns only on texts that hold a backslash, the first character of a control string, or invalid UTF-8.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 153 -> 143 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 455 -> 261 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 0.6 GB of input CPU 145 -> 146 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,11 +7,15 @@ order the machine carries on from that turn's role, so one fault is reported onc
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridebook.llm.expressions import let
+
 START = "<start>"
 
 _UNKNOWN = "<unknown>"
@@ -61,11 +65,13 @@ class ChatTemplate:
         any_break = "|".join([r"\\", *breaks])
         # Looking for their first characters spares trying every control string at every position.
         firsts = "".join(sorted({"\\", *(control[0] for control in self.controls)}))
-        return F.regexp_replace(text, f"[{re.escape(firsts)}](?<={any_break})", r"$0\\")
+        escaped = F.regexp_replace(text, f"[{re.escape(firsts)}](?<={any_break})", r"$0\\")
+        return F.when(_is_plain(text, firsts), text).otherwise(escaped)
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
-        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        unescaped = F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        return F.when(_is_plain(text, "\\"), text).otherwise(unescaped)
 
     def parse(self, formatted: Column) -> Column:
         """Read the turns, each with ``role`` and ``text``, back from formatted text."""
@@ -75,11 +81,11 @@ class ChatTemplate:
         def read(turn: Column) -> Column:
             def text_of(role: Role) -> Column:
                 size = F.length(turn) - len(role.opening + role.closing)
-                text = self.unescape(F.substring(turn, len(role.opening) + 1, size))
+                text = let(F.substring(turn, len(role.opening) + 1, size), self.unescape)
                 return F.when(turn.endswith(role.closing), text).otherwise("")
 
             def part(group: int) -> Column:
-                return self.unescape(F.regexp_extract(turn, f"(?s){stranger}", group))
+                return let(F.regexp_extract(turn, f"(?s){stranger}", group), self.unescape)
 
             declared = (
                 F.when(
@@ -95,6 +101,11 @@ class ChatTemplate:
         return F.transform(F.regexp_extract_all(formatted, F.lit(any_turn), 0), read)
 
 
+def _is_plain(text: Column, special: str) -> Column:
+    """Whether a text has no ``special`` character and no invalid byte, which a pattern replaces."""
+    return ~reduce(or_, map(text.contains, special)) & F.is_valid_utf8(text)
+
+
 def _up_to(marker: str) -> str:
     """Like the pattern ``(.*?)marker``, but it passes over text that cannot begin the marker."""
     end = re.escape(marker)
